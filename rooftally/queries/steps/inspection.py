@@ -16,6 +16,11 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.preview(history(spark, data_dir, HOUSE).select(HOUSE.columns))
 
 
+def mask_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole apartment history with the sellers' free text masked, fit to be shared."""
+    return profiling.mask_titles(apartments(spark, data_dir))
+
+
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column profile of the latest apartment snapshot alone."""
     return profiling.profile_columns(apartments_on(spark, data_dir, LATEST_CRAWL))
