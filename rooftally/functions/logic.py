@@ -23,7 +23,7 @@ def holds(condition: Column) -> Column:
 
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of a row's conditions hold. None of them may be null."""
-    return reduce(operator.add, (condition.cast("int") for condition in conditions), F.lit(0))
+    return reduce(operator.add, (condition.cast("int") for condition in conditions))
 
 
 def count_nulls(columns: Iterable[str]) -> Column:

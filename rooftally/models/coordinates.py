@@ -9,8 +9,8 @@ from rooftally.functions.listing import (
     place_name,
     town_and_district,
 )
+from rooftally.functions.logic import all_of, holds
 from rooftally.functions.text import first_group
-from rooftally.operators.estimates import QUANTILE_ACCURACY
 from rooftally.operators.joins import skew_join
 from rooftally.sources.scratch import materialize
 
@@ -20,45 +20,63 @@ TITLE_ZONE = r"\bzona\s+(\p{L}++(?: \p{L}++)*+)"
 TITLE_CENTRE = r"(semicentral|centr)"
 # An offer's own pin is believed if it lies this close to where its address points.
 TRUSTED_WITHIN_M = 900
+MEDIAN_ACCURACY = 1000
 
 
 def predict_coordinates(history: DataFrame) -> DataFrame:
     """The rows without a latitude, with `predicted_latitude` and `predicted_longitude`.
 
     Each clue stands for the median pin of the located rows that share it. The offer's own pin on
-    other days is best, unless the address contradicts it, as it does a default pin. Then come the
-    district of the address, the neighbourhood of the title, the town and the whole market.
+    other days is best, unless the row's address contradicts it, as it does a default pin. Then come
+    the district of the address, the neighbourhood of the title, the town and the whole market. A
+    row without an address borrows one from another sighting of its offer.
     """
-    title = F.lower("title")
-    clues = {
-        "offer": F.col("id"),
-        "district": place_name("website"),
-        "zone": F.coalesce(first_group(title, TITLE_ZONE), first_group(title, TITLE_CENTRE)),
-        "town": town_and_district("website")["town"],
-        "market": F.lit(""),
-    }
-    rows = history.withColumns(clues)
-    located = rows.dropna(subset=["latitude", "longitude"])
-    lost = rows.where(F.isnull("latitude"))
-
-    median_pin = F.struct(
-        *(F.percentile_approx(axis, 0.5, QUANTILE_ACCURACY).alias(axis) for axis in AXES)
+    lost = history.where(F.isnull("latitude"))
+    offers = (
+        skew_join(history, lost.select("id").distinct(), ["id"], "left_semi")
+        .groupBy("id")
+        .agg(_median_pin().alias("offer_pin"), F.min("website").alias("offer_website"))
     )
+    clues = _clues(F.coalesce("website", "offer_website"))
+    lost = skew_join(lost, offers, ["id"], "left").withColumns(clues)
+
     pins = materialize(
-        located.unpivot(AXES, list(clues), "clue", "value")
+        history.withColumns(_clues(F.col("website")))
+        .unpivot(AXES, list(clues), "clue", "value")
         .dropna()
         .groupBy("clue", "value")
-        .agg(median_pin.alias("pin"))
+        .agg(_median_pin().alias("pin"))
     )
     for clue in clues:
         known = pins.where(F.col("clue") == clue).select("value", "pin").toDF(clue, f"{clue}_pin")
         lost = skew_join(lost, known, [clue], "left")
 
-    is_contradicted = _metres_between("offer_pin", "district_pin") > TRUSTED_WITHIN_M
-    pin = F.coalesce(F.when(is_contradicted, F.col("district_pin")), *(f"{c}_pin" for c in clues))
+    is_far = _metres_between("offer_pin", "district_pin") > TRUSTED_WITHIN_M
+    own_pin = F.when(~holds(is_far & F.isnotnull("website")), F.col("offer_pin"))
+    pin = F.coalesce(own_pin, *(f"{clue}_pin" for clue in clues))
     return lost.select(*history.columns, *(pin[axis].alias(f"predicted_{axis}") for axis in AXES))
 
 
+def _clues(address: Column) -> dict[str, Column]:
+    title = F.lower("title")
+    return {
+        "district": place_name(address),
+        "zone": F.coalesce(first_group(title, TITLE_ZONE), first_group(title, TITLE_CENTRE)),
+        "town": town_and_district(address)["town"],
+        "market": F.lit(""),
+    }
+
+
+def _median_pin() -> Column:
+    """Over the rows that have both coordinates; null if there are none."""
+    is_located = all_of(map(F.isnotnull, AXES))
+    medians = (
+        F.percentile_approx(F.when(is_located, F.col(axis)), 0.5, MEDIAN_ACCURACY).alias(axis)
+        for axis in AXES
+    )
+    return F.when(F.bool_or(is_located), F.struct(*medians))
+
+
 def _metres_between(pin: str, other: str) -> Column:
     north, east = (F.col(pin)[axis] - F.col(other)[axis] for axis in AXES)
     return F.hypot(north * METRES_PER_DEGREE_LATITUDE, east * METRES_PER_DEGREE_LONGITUDE)

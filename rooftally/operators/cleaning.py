@@ -126,11 +126,10 @@ def apply_all_rules(
 
     Only size and price are tested for outliers: a rare feature, such as a garage, is no error.
     """
-    screened = correct_balconies(df, corrections).select(CLEANED_COLUMNS)
-    screened = screened.withColumn(
-        "removed_by",
-        F.when(gaps.is_sparse(CLEANED_COLUMNS), "sparse_row").when(~is_plausible(bounds), "bounds"),
-    )
+    corrected = gaps.count_gaps(correct_balconies(df, corrections).select(CLEANED_COLUMNS))
+    is_sparse = gaps.is_sparse(len(CLEANED_COLUMNS))
+    reason = F.when(is_sparse, "sparse_row").when(~is_plausible(bounds), "bounds")
+    screened = corrected.select(*CLEANED_COLUMNS, reason.alias("removed_by"))
     prepared = (
         categories.infer_building_types(screened.where(F.isnull("removed_by")))
         .select(CLEANED_COLUMNS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.listing import link_id
 from rooftally.operators.extraction import offer_fields, page_links
-from rooftally.operators.joins import task_count
+from rooftally.operators.frames import spread_by
 
 PAGES_PER_ROW = 1000
 PAGE_NUMBER_DIGITS = 10
@@ -22,7 +22,7 @@ def planned_pages(searches: DataFrame) -> DataFrame:
     return (
         searches.where(last_page >= 1)
         .withColumn("start", F.explode(starts))
-        .repartition(task_count(searches), "search_id", "start")
+        .transform(spread_by, "search_id", "start")
         .withColumn("page", F.explode(stretch))
         .select(
             "search_id",

@@ -14,8 +14,9 @@ from rooftally.functions.dates import latest_first
 from rooftally.functions.listing import position_in_metres
 from rooftally.functions.text import distinct_words, first_digit_run
 from rooftally.operators.components import label_groups
+from rooftally.operators.frames import spread_by
 from rooftally.operators.gaps import fill_implied_counts
-from rooftally.operators.joins import skew_join, task_count
+from rooftally.operators.joins import skew_join
 from rooftally.operators.ranking import best_row
 from rooftally.sources.scratch import materialize
 
@@ -59,7 +60,7 @@ def match_similar_offers(history: DataFrame, tolerance: Tolerance = Tolerance())
     rows = rows.select("id", "snapshot_date", *compared, *FIRM_FACTS, *LOOSE_FACTS)
     offers = materialize(best_row(rows, ["id"], [latest_first("snapshot_date")]))
 
-    keys = _likeness_keys(offers.repartition(task_count(offers), "id"), tolerance)
+    keys = _drop_lone_keys(_likeness_keys(spread_by(offers, "id"), tolerance))
     groups = _group_by_shared_keys(offers.select("id"), keys).where(F.col("group_size") > 1)
     members = materialize(groups.join(offers.select("id", *compared), "id"))
     is_first = F.col("id") == F.col("flat_id")
@@ -98,6 +99,13 @@ def _likeness_keys(offers: DataFrame, tolerance: Tolerance) -> DataFrame:
     return keyed.select("id", F.struct(*FIRM_FACTS, "ignored", *LOOSE_FACTS, *steps).alias("key"))
 
 
+def _drop_lone_keys(keys: DataFrame) -> DataFrame:
+    """Nearly all keys have one holder, and counting their hashes shuffles a tenth of the bytes."""
+    hashed = keys.withColumn("hash", F.xxhash64("key"))
+    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    return materialize(skew_join(hashed, repeated, ["hash"], "left_semi").drop("hash"))
+
+
 def _group_by_shared_keys(ids: DataFrame, keys: DataFrame) -> DataFrame:
     """`id`, `flat_id` (the smallest id of its group) and `group_size` for each of `ids`."""
     shared = (

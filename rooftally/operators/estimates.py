@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.dates import week_start
 from rooftally.functions.text import distinct_words
+from rooftally.operators.frames import aggregate_lines
 from rooftally.schema import numeric_columns
 
 # A rank error of 0.01%.
@@ -20,16 +21,15 @@ def estimate_quantiles(
 ) -> DataFrame:
     """Quantiles of every numeric column, from one scan that shuffles only a sketch per column."""
     lines = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, list(probabilities), QUANTILE_ACCURACY).alias("estimates"),
-        )
+        {
+            "column_name": name,
+            "value_count": F.count(name),
+            "estimates": F.percentile_approx(name, list(probabilities), QUANTILE_ACCURACY),
+        }
         for name in numeric_columns(df)
     )
     return (
-        df.agg(F.array(*lines).alias("lines"))
-        .select(F.inline("lines"))
+        aggregate_lines(df, lines)
         .select("*", F.posexplode(F.lit(list(probabilities))).alias("place", "probability"))
         .withColumn("estimate", F.get("estimates", "place"))
         .select("column_name", "probability", "value_count", "estimate")

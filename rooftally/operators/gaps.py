@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.logic import count_nulls, holds
+from rooftally.operators.frames import aggregate_lines, compute_once
 from rooftally.operators.quantiles import column_medians
 from rooftally.operators.ranking import best_row
 
@@ -39,30 +40,31 @@ def fill_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.fillna(dict(modes.select("column_name", "value").collect()))
 
 
-def is_sparse(columns: Sequence[str], max_share: float = MAX_MISSING_SHARE) -> Column:
-    return count_nulls(columns) / len(columns) > max_share
+def count_gaps(df: DataFrame) -> DataFrame:
+    """Add `missing_count`, the number of nulls in the row."""
+    return compute_once(df, "missing_count", count_nulls(df.columns))
+
+
+def is_sparse(width: int, max_share: float = MAX_MISSING_SHARE) -> Column:
+    """Whether `missing_count` is too much for a row of `width` columns."""
+    return F.col("missing_count") / width > max_share
 
 
 def drop_sparse_rows(df: DataFrame, max_share: float = MAX_MISSING_SHARE) -> DataFrame:
-    """Keep the rows in which at most `max_share` of the columns are null."""
-    return df.where(~is_sparse(df.columns, max_share))
+    """The rows in which at most `max_share` of the columns are null, with their `missing_count`."""
+    return count_gaps(df).where(~is_sparse(len(df.columns), max_share))
 
 
 def column_gaps(df: DataFrame, max_share: float = MAX_MISSING_SHARE) -> DataFrame:
     """Per column, how much of it is missing and whether that is little enough to keep it."""
+    rows = F.count("*")
     lines = (
-        F.struct(F.lit(name).alias("column_name"), F.count(name).alias("present"))
+        {"column_name": name, "row_count": rows, "null_count": rows - F.count(name)}
         for name in df.columns
     )
-    counts = df.agg(F.count("*").alias("row_count"), F.array(*lines).alias("lines"))
-    nulls = F.col("row_count") - F.col("present")
-    share = F.try_divide(nulls, "row_count")
-    return counts.select("row_count", F.inline("lines")).select(
-        "column_name",
-        "row_count",
-        nulls.alias("null_count"),
-        share.alias("null_share"),
-        (~holds(share > max_share)).alias("is_kept"),
+    share = F.try_divide("null_count", "row_count")
+    return aggregate_lines(df, lines).withColumns(
+        {"null_share": share, "is_kept": ~holds(share > max_share)}
     )
 
 

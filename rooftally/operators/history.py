@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.dates import latest_first, week_start
 from rooftally.functions.logic import count_nulls
-from rooftally.operators.joins import skew_join, union_all
+from rooftally.operators.frames import union_all
+from rooftally.operators.joins import skew_join
 from rooftally.operators.ranking import best_row
 
 SIGHTING_KEY = ["id", "snapshot_date"]

@@ -1,11 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.operators.frames import spread_by, union_all
 from rooftally.sources.scratch import materialize, materialize_with_size
 
 BROADCAST_BYTES = 8 * 1024 * 1024
@@ -13,21 +13,6 @@ HOT_KEY_SHARE = 0.002
 VALUES_PER_CELL = 32
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name; a column that one of them lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
-def task_count(df: DataFrame) -> int:
-    """A partition count for few rows that are about to become many.
-
-    Adaptive execution would size the tasks by the rows before they multiply.
-    """
-    spark = df.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -86,7 +71,7 @@ def combine_by_key(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
 
     cell = [*keys, *(f"{name}_place" for name in names)]
     combined = (
-        placed.repartition(task_count(placed), *cell)
+        spread_by(placed, *cell)
         .groupBy(*cell, "grid")
         .agg(*(F.collect_list(name).alias(name) for name in names))
         .where(F.size(names[0]) > 0)

@@ -19,6 +19,7 @@ from rooftally.functions.files import (
     unquote,
 )
 from rooftally.functions.text import plain_number
+from rooftally.operators.frames import compute_once
 from rooftally.operators.joins import skew_join
 from rooftally.schema import KINDS, DataError, Kind
 from rooftally.sources.scratch import materialize
@@ -136,8 +137,7 @@ class AlignedFiles:
         return values.dropna(subset="raw_value")
 
     def _split(self) -> DataFrame:
-        # Behind a generator the split runs once; a filter would otherwise get a copy of its own.
-        return self.records.withColumn("fields", F.explode(F.array(record_fields("record_text"))))
+        return compute_once(self.records, "fields", record_fields("record_text"))
 
     def _value(self, name: str) -> Column:
         data_type = self.kind.fields[self.kind.columns.index(name)].data_type

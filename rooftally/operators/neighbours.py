@@ -6,7 +6,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.operators.joins import skew_join, task_count
+from rooftally.operators.frames import spread_by
+from rooftally.operators.joins import skew_join
 from rooftally.operators.ranking import top_rows_per_group
 from rooftally.sources.scratch import materialize
 
@@ -28,7 +29,7 @@ def nearest_neighbours(
     needed = count + 1
     points = materialize(points)
     contenders = top_rows_per_group(points, spot, ["id"], needed)
-    contenders = materialize(contenders.repartition(task_count(points), "id"))
+    contenders = materialize(spread_by(contenders, "id"))
     spots = contenders.where(F.col("rank_no") == 1).select(*spot)
 
     sides = [2.0**level for level in range(math.ceil(math.log2(2 * radius + 1)) + 1)]
@@ -53,7 +54,7 @@ def nearest_neighbours(
     neighbour = F.struct("id", *points.drop("id", *spot).columns).alias("neighbour")
     others = placed.select(*cell, neighbour, *(F.col(axis).alias(f"other_{axis}") for axis in axes))
     candidates = (
-        _cells_within_reach(reaches.repartition(task_count(points), *spot), axes, sides)
+        _cells_within_reach(spread_by(reaches, *spot), axes, sides)
         .join(others, cell)
         .withColumn("distance", _length(F.col(axis) - F.col(f"other_{axis}") for axis in axes))
         .where(F.col("distance") <= F.col("reach"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.logic import all_of, count_true, holds
+from rooftally.operators.frames import aggregate_lines
 from rooftally.sources.scratch import materialize
 
 SIGMAS = 3.0
@@ -68,16 +69,16 @@ def explain_outliers(df: DataFrame, spreads: Mapping[str, Spread]) -> DataFrame:
     failures = df.select([(~spread.admits(name)).alias(name) for name, spread in spreads.items()])
     failures = failures.withColumn("is_single", count_true(map(F.col, spreads)) == 1)
     lines = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(spread.mean).cast("double").alias("mean_value"),
-            F.lit(spread.sd).cast("double").alias("sd_value"),
-            F.count_if(name).alias("rows_failing"),
-            F.count_if(F.col(name) & F.col("is_single")).alias("rows_failing_alone"),
-        )
+        {
+            "column_name": name,
+            "mean_value": F.lit(spread.mean).cast("double"),
+            "sd_value": F.lit(spread.sd).cast("double"),
+            "rows_failing": F.count_if(name),
+            "rows_failing_alone": F.count_if(F.col(name) & F.col("is_single")),
+        }
         for name, spread in spreads.items()
     )
-    return failures.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return aggregate_lines(failures, lines)
 
 
 def clip_until_settled(

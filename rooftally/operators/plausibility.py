@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.logic import all_of
+from rooftally.operators.frames import aggregate_lines
 from rooftally.operators.joins import skew_join
 from rooftally.operators.ranking import ascending, number_rows
 
@@ -75,17 +76,17 @@ def bounds_funnel(df: DataFrame, bounds: Sequence[Bound] = BOUNDS) -> DataFrame:
 
     failed = F.col("step")
     lines = (
-        F.struct(
-            F.lit(step).alias("step_no"),
-            F.lit(bound.column).alias("column_name"),
-            total("rows", failed.isNull() | (failed >= step)).alias("rows_in"),
-            total("rows", failed == step).alias("rows_removed"),
-            total("offers", failed == step).alias("offers_removed"),
-            F.max(F.when(failed == step, F.col("worst"))).alias("worst_value"),
-        )
+        {
+            "step_no": step,
+            "column_name": bound.column,
+            "rows_in": total("rows", failed.isNull() | (failed >= step)),
+            "rows_removed": total("rows", failed == step),
+            "offers_removed": total("offers", failed == step),
+            "worst_value": F.max(F.when(failed == step, F.col("worst"))),
+        }
         for step, bound in steps.items()
     )
-    return outcomes.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return aggregate_lines(outcomes, lines)
 
 
 def audit_extremes(df: DataFrame, limits: Mapping[str, float] = SUSPICIOUS_ABOVE) -> DataFrame:

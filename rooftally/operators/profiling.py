@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.logic import look_up
 from rooftally.operators import categories
-from rooftally.operators.joins import union_all
+from rooftally.operators.frames import aggregate_lines, union_all
 from rooftally.operators.quantiles import MEDIAN, QUARTILES, summarize_columns
 from rooftally.operators.ranking import ascending, top_rows
 from rooftally.schema import numeric_columns
@@ -30,18 +30,19 @@ def preview(df: DataFrame, rows: int = 10) -> DataFrame:
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Place, type, row count, nulls and smallest value of every column, from one scan."""
+    rows = F.count("*")
     lines = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(place).alias("column_no"),
-            F.lit(data_type.removesuffix("_ntz")).alias("data_type"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.min(name).cast("string").alias("sample_value"),
-        )
+        {
+            "column_name": name,
+            "column_no": place,
+            "data_type": data_type.removesuffix("_ntz"),
+            "row_count": rows,
+            "null_count": rows - F.count(name),
+            "sample_value": F.min(name).cast("string"),
+        }
         for place, (name, data_type) in enumerate(df.dtypes, start=1)
     )
-    return df.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return aggregate_lines(df, lines)
 
 
 def summarize_numbers(df: DataFrame) -> DataFrame:

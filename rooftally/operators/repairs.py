@@ -26,6 +26,16 @@ CONTRADICTION_FACTOR = 3.5
 # A retyped value must come this close to the expected one.
 MATCH_FACTORS = {"price": 2.0, **dict.fromkeys(AREAS, 1.15)}
 COUNT_MATCH_FACTOR = 1.25
+# Repairs, from that of the commonest slip to that of the rarest.
+REPAIRS = (
+    "drop_sign",
+    "add_century",
+    "move_decimal_point",
+    "drop_digit",
+    "swap_digits",
+    "use_next_key",
+)
+NUMBER_KEYS = "1234567890"
 
 
 def suggest_repairs(history: DataFrame) -> DataFrame:
@@ -33,8 +43,8 @@ def suggest_repairs(history: DataFrame) -> DataFrame:
 
     The rest of the row says what to expect: the title often repeats rooms and area, the areas
     follow each other, and the price follows the area. Among the values that one slip of the hand
-    separates from the typed one, the closest to that expectation wins, and `repair` names the
-    slip. If none comes close, the expectation itself is suggested as an `estimate`.
+    separates from the typed one and that come close to that expectation, the commonest slip wins,
+    and `repair` names it. If there is none, the expectation itself is suggested as an `estimate`.
     """
     expected = _expected_values(history)
     checks = (_check(name, expected[name]) for name in POSSIBLE)
@@ -44,7 +54,7 @@ def suggest_repairs(history: DataFrame) -> DataFrame:
         value = candidate["value"]
         miss = _factor_between(value, F.col("expected"))
         fits = value.between(F.col("low"), F.col("high")) & (miss <= F.col("match_factor"))
-        return F.when(fits, F.struct(miss.alias("miss"), candidate.alias("candidate")))
+        return F.when(fits, F.struct(candidate["rarity"], miss, candidate.alias("candidate")))
 
     best = F.array_min(F.transform(_retypings(F.col("found_value")), scored))["candidate"]
     estimate = F.least(F.greatest(F.round("expected"), "low"), "high")
@@ -110,22 +120,28 @@ def _retypings(value: Column) -> Column:
     places = F.sequence(F.lit(1), F.coalesce(F.length(digits), F.lit(1)))
 
     def repair(name: str, candidate: Column) -> Column:
-        return F.struct(candidate.try_cast("double").alias("value"), F.lit(name).alias("repair"))
-
-    def without_digit(at: Column) -> Column:
-        return repair("drop_digit", F.concat(F.left(digits, at - 1), F.substr(digits, at + 1)))
-
-    def swapped(at: Column) -> Column:
-        pair = F.reverse(F.substr(digits, at, F.lit(2)))
-        return repair("swap_digits", F.concat(F.left(digits, at - 1), pair, F.substr(digits, at + 2)))
+        return F.struct(
+            candidate.try_cast("double").alias("value"),
+            F.lit(name).alias("repair"),
+            F.lit(REPAIRS.index(name)).alias("rarity"),
+        )
+
+    def at_digit(at: Column) -> Column:
+        digit, pair = (F.substr(digits, at, F.lit(length)) for length in (1, 2))
+        left_keys, right_keys = NUMBER_KEYS[:-1], NUMBER_KEYS[1:]
+        beside = F.translate(digit, left_keys, right_keys), F.translate(digit, right_keys, left_keys)
+        return F.array(
+            repair("drop_digit", F.overlay(digits, F.lit(""), at, 1)),
+            repair("swap_digits", F.overlay(digits, F.reverse(pair), at)),
+            *(repair("use_next_key", F.overlay(digits, key, at)) for key in beside),
+        )
 
     is_short_year = (F.col("column_name") == "construction_year") & value.between(0, 99)
     century = F.when(value + 2000 <= F.col("high"), 2000).otherwise(1900)
+    shifted = [moved for scale in (10, 100, 1000) for moved in (value * scale, value / scale)]
     whole_value = F.array(
         repair("drop_sign", -value),
-        repair("add_thousands", value * 1000),
-        repair("add_decimal_point", value / 100),
         repair("add_century", F.when(is_short_year, value + century)),
-        repair("add_zero", value * 10),
+        *(repair("move_decimal_point", F.round(moved)) for moved in shifted),
     )
-    return F.concat(whole_value, F.transform(places, without_digit), F.transform(places, swapped))
+    return F.concat(whole_value, F.flatten(F.transform(places, at_digit)))

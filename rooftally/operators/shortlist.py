@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.dates import week_start
 from rooftally.functions.listing import floors_below_top, living_area, price_per_sqm
-from rooftally.functions.logic import all_of, holds
+from rooftally.functions.logic import all_of, count_true, holds
+from rooftally.operators.frames import aggregate_lines
 from rooftally.operators.joins import skew_join
 from rooftally.operators.ranking import ascending, number_rows, top_rows, top_rows_per_group
 
@@ -98,16 +99,15 @@ def rule_funnel(snapshot: DataFrame, rules: BuyerRules) -> DataFrame:
     """Per rule: the rows that pass it, that pass all rules up to it, and that fail only it."""
     verdicts = snapshot.select([holds(met).alias(name) for name, met in rules.conditions().items()])
     passed = [F.col(name) for name in verdicts.columns]
+    fails_just_one = count_true(passed) == len(passed) - 1
     lines = (
-        F.struct(
-            F.lit(place + 1).alias("rule_no"),
-            F.lit(name).alias("rule_name"),
-            F.count_if(name).alias("rows_passing"),
-            F.count_if(all_of(passed[: place + 1])).alias("rows_left"),
-            F.count_if(all_of([*passed[:place], ~passed[place], *passed[place + 1 :]])).alias(
-                "rows_failing_alone"
-            ),
-        )
-        for place, name in enumerate(verdicts.columns)
+        {
+            "rule_no": number,
+            "rule_name": name,
+            "rows_passing": F.count_if(name),
+            "rows_left": F.count_if(all_of(passed[:number])),
+            "rows_failing_alone": F.count_if(fails_just_one & ~F.col(name)),
+        }
+        for number, name in enumerate(verdicts.columns, start=1)
     )
-    return verdicts.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return aggregate_lines(verdicts, lines)

@@ -58,7 +58,7 @@ def drop_sparse(
     sightings: DataFrame, output: str, max_share: float = gaps.MAX_MISSING_SHARE
 ) -> DataFrame:
     """Store what is left without sparse rows and then sparse columns; return the column report."""
-    rows = gaps.drop_sparse_rows(sightings.select(CLEANED_COLUMNS), max_share)
+    rows = gaps.drop_sparse_rows(sightings.select(CLEANED_COLUMNS), max_share).drop("missing_count")
     report = store(gaps.column_gaps(rows, max_share), f"{output}/column_gaps")
     store(gaps.drop_sparse_columns(rows, report), f"{output}/dense")
     return report

@@ -1,6 +1,6 @@
 """Jobs on delivered CSV files: merging them into a history and exporting one again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators.layouts import align_files, current_header, number_records
@@ -10,9 +10,15 @@ from rooftally.sources.snapshots import CsvSnapshots
 from rooftally.sources.stored_table import store
 
 
-def read_drop_folder(spark: SparkSession, folder: str, kind: Kind | None = None) -> DataFrame:
-    """The records of a kind's CSV files, or of all files, anywhere below `folder`."""
-    return number_records(scan_drop_folder(spark, folder, kind))
+def read_drop_folder(
+    spark: SparkSession, folder: str, kind: Kind | None = None, only: Column | None = None
+) -> DataFrame:
+    """The records of a kind's CSV files, or of all files, anywhere below `folder`.
+
+    `only` is a condition on `file_path`; files that fail it are not opened.
+    """
+    scan = scan_drop_folder(spark, folder, kind)
+    return number_records(scan if only is None else scan.where(only))
 
 
 def merge_files(

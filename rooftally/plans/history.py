@@ -12,8 +12,7 @@ from rooftally.sources.scratch import materialize
 from rooftally.sources.snapshots import SnapshotStore
 from rooftally.sources.stored_table import StoredTable, store
 
-# Part of the stored layout of the current offers: another number needs a new table.
-OFFER_BUCKETS = 8
+OFFERS_PER_BUCKET = 1_000_000
 
 
 def snapshot_store(spark: SparkSession, output: str) -> SnapshotStore:
@@ -49,29 +48,40 @@ class MergedHistory:
 
 
 class CurrentOffers:
-    """The latest known state of every offer, in buckets of ids so that a small load stays cheap."""
+    """The latest known state of every offer.
+
+    Ids are hashed into buckets, and a load rewrites only the buckets that it has offers for. The
+    number of buckets follows the size of the first loads and then stays with the table.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = StoredTable(spark, f"{output}/current_offers", ["bucket"])
+        self.table = StoredTable(spark, f"{output}/current_offers", ["buckets", "bucket"])
 
     def apply_weekly_loads(self, history: DataFrame) -> None:
         """Apply a batch per week of `loaded_at`, oldest first, skipping those already applied.
 
-        The history is scanned once and reduced to a row per offer and batch beforehand.
+        Pass only weeks that are over. The history is scanned once, and reduced beforehand to a
+        row per offer and batch.
         """
         states = sightings_as_states(history).withColumn("load", week_start("loaded_at"))
-        bucket = F.pmod(F.xxhash64("id"), F.lit(OFFER_BUCKETS))
-        loads = merge_states(states, "load").withColumn("bucket", bucket)
-        loads = materialize(loads.sortWithinPartitions("load"))
+        loads = materialize(merge_states(states, "load"), partition_by=["load"])
+        buckets = F.lit(self._bucket_count(loads))
+        loads = loads.withColumns({"buckets": buckets, "bucket": F.pmod(F.xxhash64("id"), buckets)})
         if not self.table.exists():
             self.table.replace(loads.drop("load").limit(0))
-        for week in sorted(row.load for row in loads.select("load").distinct().collect()):
+        for week, touched in sorted(loads.groupBy("load").agg(F.collect_set("bucket")).collect()):
             if not self.table.has_applied(label := f"load of {week}"):
-                self.table.update(loads.where(F.col("load") == week).drop("load"), _upsert, label)
+                self._upsert(loads.where(F.col("load") == week).drop("load"), set(touched), label)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("loaded_at", "bucket")
+        return self.table.read().drop("loaded_at", "buckets", "bucket")
 
+    def _upsert(self, load: DataFrame, buckets: set[int], label: str) -> None:
+        stored = self.table.read(lambda partition: int(partition["bucket"]) in buckets)
+        self.table.replace_partitions(merge_states(stored.unionByName(load)), label)
 
-def _upsert(stored: DataFrame, load: DataFrame) -> DataFrame:
-    return merge_states(stored.unionByName(load))
+    def _bucket_count(self, loads: DataFrame) -> int:
+        if stored := self.table.partitions():
+            return int(stored[0]["buckets"])
+        offers = loads.agg(F.approx_count_distinct("id")).first()[0]
+        return offers // OFFERS_PER_BUCKET + 1

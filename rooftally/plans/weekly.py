@@ -2,14 +2,16 @@
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators.assembly import assemble_snapshot, linked_offers
 from rooftally.operators.cleaning import CLEANED_COLUMNS, clean_statistically, is_held_out
-from rooftally.operators.joins import union_all
+from rooftally.operators.frames import union_all
 from rooftally.operators.plausibility import is_plausible
 from rooftally.operators.shortlist import BuyerRules, rank_offers, suitable_offers
 from rooftally.plans.history import snapshot_store
@@ -63,10 +65,20 @@ def run_week(
     day = F.col("snapshot_date")
     history = snapshots.read(APARTMENT).where(day <= run_date).select(CLEANED_COLUMNS)
     latest, live = history.where(day == run_date), links.where(F.col("kind") == APARTMENT.name)
-    stage("threshold", lambda: history.where(is_plausible()))
-    stage("statistical", lambda: clean_statistically(history))
-    stage("holdout", lambda: history.where(is_held_out()))
-    stage("shortlist", lambda: rank_offers(suitable_offers(latest, live, rules)))
+    results = {
+        "threshold": lambda: history.where(is_plausible()),
+        "statistical": lambda: clean_statistically(history),
+        "holdout": lambda: history.where(is_held_out()),
+        "shortlist": lambda: rank_offers(suitable_offers(latest, live, rules)),
+    }
+    # These stages do not depend on each other, so their Spark jobs may share the cluster.
+    with ThreadPoolExecutor() as pool:
+        running = [
+            pool.submit(inheritable_thread_target(spark)(stage), name, compute)
+            for name, compute in results.items()
+        ]
+    for finished in running:
+        finished.result()
 
 
 def count_outputs(spark: SparkSession, output: str, run_dates: Sequence[dt.date]) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.functions.logic import count_nulls
 from rooftally.operators import categories, cleaning, gaps, outliers, plausibility, repairs
 from rooftally.operators.cleaning import CLEANED_COLUMNS, MODE_COLUMNS, SIZE_AND_PRICE
 from rooftally.operators.profiling import compare_variants
@@ -33,7 +32,7 @@ def drop_sparse_rows(
 ) -> DataFrame:
     """The sightings with few enough missing columns, and how many each is missing."""
     rows = inputs.apartments(spark, data_dir).select(CLEANED_COLUMNS)
-    return gaps.drop_sparse_rows(rows, max_share).withColumn("missing_count", count_nulls(rows.columns))
+    return gaps.drop_sparse_rows(rows, max_share)
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:

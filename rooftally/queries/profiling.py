@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftally.operators import estimates, plausibility, profiling
 from rooftally.operators.cleaning import CLEANED_COLUMNS
-from rooftally.operators.joins import union_all
+from rooftally.operators.frames import union_all
 from rooftally.operators.ranking import greatest_with_ties
 from rooftally.queries import inputs
 from rooftally.sources.tables import read_table

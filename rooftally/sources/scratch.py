@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.sources.folders import Folder
 
+_application_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -20,19 +22,18 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _session_folder(spark: SparkSession, shared: str) -> str:
-    return Folder(spark, shared).make_temporary_child("rooftally")
-
-
 def scratch_path(spark: SparkSession) -> str:
     """An unused location in the shared folder. It lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        shared = Folder(spark, shared_folder(spark))
+        _application_folders[application] = shared.make_temporary_child("rooftally")
+    return f"{_application_folders[application]}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once and cut its lineage, for a result that several steps read."""
-    return _write_and_read(df, scratch_path(df.sparkSession))
+    return _write_and_read(df, scratch_path(df.sparkSession), partition_by)
 
 
 def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:
@@ -41,6 +42,6 @@ def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:
     return _write_and_read(df, path), Folder(df.sparkSession, path).size_in_bytes()
 
 
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)

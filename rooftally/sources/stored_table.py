@@ -17,6 +17,8 @@ from rooftally.sources.tables import small_table
 
 # Picks partitions by their values as text, such as {"snapshot_date": "2020-09-29"}.
 PartitionFilter = Callable[[Mapping[str, str]], bool]
+# What Spark calls the partition of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable:
@@ -51,6 +53,9 @@ class StoredTable:
         """Where the current rows lie, for readers outside this library."""
         return self._located(self._latest_commit()["folders"])
 
+    def partitions(self) -> list[dict[str, str]]:
+        return [_partition(name) for name in self._latest_commit()["folders"]]
+
     def superseded_folders(self) -> list[str]:
         """Folders that were replaced, or that a stopped write left behind."""
         current = set(self._latest_commit()["folders"])
@@ -65,7 +70,8 @@ class StoredTable:
         if not folders:
             return small_table(self._spark, [], schema.toDDL())
         reader = self._spark.read.options(**self._options, basePath=self._root.location)
-        return reader.load(folders, self._format, schema).select([f"`{n}`" for n in schema.names])
+        columns = (f"`{name}`" for name in schema.names)
+        return reader.load(folders, self._format, schema).selectExpr(*columns)
 
     def read_like(self, df: DataFrame, only: PartitionFilter = lambda _: True) -> DataFrame:
         """The stored rows; before the first write, no rows with the columns of `df`."""
@@ -74,7 +80,7 @@ class StoredTable:
     def partitions_of(self, df: DataFrame) -> PartitionFilter:
         """A filter for the partitions that the rows of `df` belong to."""
         values = df.select([F.col(name).cast("string") for name in self._partition_by])
-        touched = {tuple(row) for row in values.distinct().collect()}
+        touched = {tuple(row) for row in values.fillna(NULL_PARTITION).distinct().collect()}
         return lambda partition: tuple(partition.values()) in touched
 
     def replace(self, df: DataFrame, label: str | None = None) -> None:

@@ -4,10 +4,30 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rooftally.schema import APARTMENT, HOUSE
+
+CAPTURES = "capture_id bigint, crawl_date date, fetched_at timestamp_ntz, url string, html string"
+TABLE_SCHEMAS = {
+    "apartment_history": f"{APARTMENT.ddl}, loaded_at timestamp_ntz",
+    "house_history": f"{HOUSE.ddl}, loaded_at timestamp_ntz",
+    "snapshot_records": (
+        "file_path string, record_no bigint, arrived_at timestamp_ntz, record_text string"
+    ),
+    "csv_headers": "header_name string, kind string, column_name string, column_no int",
+    "searches": "search_id bigint, kind string, url_prefix string, max_pages int",
+    "result_pages": CAPTURES,
+    "offer_pages": CAPTURES,
+    "page_labels": "page_label string, kind string, list_name string, column_name string",
+    "pages": "page_id bigint, url string, html string",
+    "corrections": "correction_id bigint, id string, balconies double, noted_at timestamp_ntz",
+    "buyer_rules": (
+        "buyer_id bigint, area_over double, built_after double, price_under double, "
+        "position_under double, needs_parking boolean, blocked_words array<string>"
+    ),
+}
 # A file stream would otherwise skip a late file that is a week older than the newest one.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
@@ -18,23 +38,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     `spread` is for work that costs much more per row than reading it, such as parsing. It deals a
     table with fewer splits than there are cores out to all of them; a larger one is not shuffled.
     """
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     if spread and table.rdd.getNumPartitions() < cores:
         table = table.repartition(cores)
     return nan_as_null(table)
 
 
-def watch_table(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """The Parquet files that land in `folder`, as a stream; by default typed like those there."""
-    reader = spark.readStream.schema(schema or spark.read.parquet(folder).schema)
-    return nan_as_null(reader.options(**KEEP_OLD_FILES).parquet(folder))
+def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The files that land in the folder `<data_dir>/<name>.parquet`, as a stream."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**KEEP_OLD_FILES)
+    return nan_as_null(reader.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Spark sorts NaN above every number, whereas in these tables it means missing."""
-    doubles = [name for name, data_type in df.dtypes if data_type == "double"]
-    return df.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name in doubles})
+    return df.selectExpr(
+        *(
+            f"nanvl(`{name}`, NULL) AS `{name}`" if data_type == "double" else f"`{name}`"
+            for name, data_type in df.dtypes
+        )
+    )
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

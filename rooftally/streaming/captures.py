@@ -7,7 +7,8 @@ from rooftally.functions.dates import seconds_between
 from rooftally.functions.logic import holds
 from rooftally.functions.text import plain_number
 from rooftally.operators.extraction import offer_fields, page_links
-from rooftally.operators.joins import replace_by_key, skew_join, union_all
+from rooftally.operators.frames import union_all
+from rooftally.operators.joins import replace_by_key, skew_join
 from rooftally.sources.scratch import materialize
 from rooftally.sources.stored_table import StoredTable
 from rooftally.streaming.job import IncrementalJob

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import week_start
+from rooftally.operators.frames import union_all
 from rooftally.operators.history import SIGHTING_KEY, SPELL_GAP_DAYS, listing_spells
-from rooftally.operators.joins import union_all
 from rooftally.operators.shortlist import BuyerRules
 from rooftally.schema import APARTMENT
 from rooftally.sources.scratch import materialize

@@ -4,8 +4,8 @@ import pytest
 
 from rooftally.operators import components, joins, ranking
 from rooftally.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import small_site
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,11 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def site_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("site"), **small_site.tables())
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

@@ -1,16 +1,22 @@
 """Building small tables and comparing results."""
 
+import contextlib
 import datetime as dt
+import io
+import itertools
 import math
-from collections.abc import Iterable
-from functools import cache
+from collections.abc import Iterable, Iterator
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow.parquet
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.schema import APARTMENT, Kind
-from rooftally.sources.tables import small_table
+from rooftally.sources.folders import Folder
+from rooftally.sources.tables import TABLE_SCHEMAS, small_table
 
 FIRST_TUESDAY = dt.date(2020, 6, 2)
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -31,6 +37,47 @@ def sightings(spark: SparkSession, rows: Iterable[dict], kind: Kind = APARTMENT)
     return small_table(spark, values, f"{kind.ddl}, loaded_at timestamp_ntz")
 
 
+def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
+    return small_table(spark, rows, TABLE_SCHEMAS[name])
+
+
+def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[tuple]) -> str:
+    """Add rows to the input tables in `folder`, and return it as a data folder."""
+    for name, rows in tables.items():
+        frame = rows if isinstance(rows, DataFrame) else table(spark, name, rows)
+        frame.coalesce(1).write.mode("append").parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pyarrow.parquet.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def values_of(df: DataFrame, column: str) -> list:
+    return [row[0] for row in df.select(column).collect()]
+
+
+def plan_of(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+@contextlib.contextmanager
+def stop_at_commit(table_name: str, after: int = 0) -> Iterator[None]:
+    """Stop the job inside once it has written rows to a table, just before they are committed."""
+    publish, commits = Folder.publish_text, itertools.count()
+
+    def stopping(folder: Folder, name: str, text: str) -> None:
+        if folder.location.endswith(f"/{table_name}") and next(commits) >= after:
+            raise InterruptedError("stopped by the test")
+        publish(folder, name, text)
+
+    with mock.patch.object(Folder, "publish_text", stopping):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def assert_rows(found: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows equally often, in any order, with doubles equal to nine digits."""
     found, expected = _sorted(found), _sorted(expected)
@@ -41,18 +88,18 @@ def assert_rows(found: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 
 
 def assert_matches_sql(found: DataFrame, sql: str, data_dir: str) -> None:
-    expected = database(data_dir).sql(sql)
-    types = [SPARK_TYPES.get(str(name), str(name).lower()) for name in expected.types]
-    assert found.dtypes == list(zip(expected.columns, types))
-    assert_rows(found, expected.fetchall())
+    with database(data_dir) as connection:
+        expected = connection.sql(sql)
+        types = [SPARK_TYPES.get(str(name), str(name).lower()) for name in expected.types]
+        assert found.dtypes == list(zip(expected.columns, types))
+        assert_rows(found, expected.fetchall())
 
 
-@cache
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in Path(data_dir).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
