@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import trim_white_space
-from rooftally.models.features import describe, fit_encoders
+from rooftally.models.features import describe, fit_encoders, training_examples
 from rooftally.operators.history import first_seen_from
 from rooftally.schema import BLOCK, VILLA
-from rooftally.sources.scratch import materialize
 
 RIDGE_PENALTY = 0.05
 MAX_PASSES = 25
@@ -41,11 +40,8 @@ def predict_building_types(history: DataFrame, split_date: dt.date) -> DataFrame
 def _villa_probabilities(training: DataFrame, wanted: DataFrame) -> DataFrame:
     """Villas are rare, so the two types are given equal total weight."""
     is_villa = F.col("label") == 1
-    examples = materialize(
-        describe(training, with_building_type=False).select(
-            "log_area", "traits", (F.col("known_type") == VILLA).cast("double").alias("label")
-        )
-    )
+    label = (F.col("known_type") == VILLA).cast("double")
+    examples = training_examples(training, label, with_building_type=False)
     villas, blocks = examples.agg(F.count_if(is_villa), F.count_if(~is_villa)).first()
     if not (villas and blocks):
         return wanted.withColumn("villa_probability", F.lit(1.0 if villas else 0.0))

@@ -11,6 +11,7 @@ from rooftally.functions.listing import (
 )
 from rooftally.functions.logic import all_of, holds
 from rooftally.functions.text import first_group
+from rooftally.operators.estimates import MEDIAN_ACCURACY
 from rooftally.operators.joins import skew_join
 from rooftally.sources.scratch import materialize
 
@@ -20,7 +21,6 @@ TITLE_ZONE = r"\bzona\s+(\p{L}++(?: \p{L}++)*+)"
 TITLE_CENTRE = r"(semicentral|centr)"
 # An offer's own pin is believed if it lies this close to where its address points.
 TRUSTED_WITHIN_M = 900
-MEDIAN_ACCURACY = 1000
 
 
 def predict_coordinates(history: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.listing import area_in_title, map_cell, place_name
 from rooftally.functions.text import distinct_words, first_digit_run, trim_white_space
 from rooftally.operators.repairs import if_possible
+from rooftally.sources.scratch import materialize
 
 VOCABULARY_SIZE = 600
 AREA_SOURCES = ("usable_area", "title", "total_usable_area", "built_area")
@@ -43,6 +44,16 @@ def describe(sightings: DataFrame, with_building_type: bool) -> DataFrame:
     )
 
 
+def training_examples(sightings: DataFrame, label: Column, with_building_type: bool) -> DataFrame:
+    """`log_area`, `traits` and `label`, stored for the passes of a fit.
+
+    An offer that stays unchanged counts once, however many weeks or copies repeat it.
+    """
+    versions = sightings.drop("snapshot_date", "loaded_at").distinct()
+    described = describe(versions, with_building_type)
+    return materialize(described.select("log_area", "traits", label.alias("label")))
+
+
 def fit_encoders(training: DataFrame) -> list[Transformer]:
     """The stages from `describe`'s columns to `features`, learnt from the training rows alone."""
     frequent = (

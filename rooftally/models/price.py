@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.logic import all_of, holds
-from rooftally.models.features import describe, fit_encoders
-from rooftally.operators.estimates import QUANTILE_ACCURACY
+from rooftally.models.features import describe, fit_encoders, training_examples
+from rooftally.operators.estimates import MEDIAN_ACCURACY
 from rooftally.operators.history import first_seen_from
 from rooftally.operators.quantiles import column_medians, summarize_columns
 from rooftally.sources.scratch import materialize
@@ -33,14 +33,10 @@ def fit_price_model(sightings: DataFrame) -> PipelineModel | None:
     The vocabulary is bounded, so the fit is a single pass that sums up the normal equations.
     """
     priced = sightings.where((F.col("price") > 0) & (F.col("price") < math.inf))
-    training = materialize(
-        describe(priced, with_building_type=True).select(
-            "log_area", "traits", F.log("price").alias("label")
-        )
-    )
+    training = training_examples(priced, F.log("price"), with_building_type=True)
     levels = {TYPO_FACTOR: F.col("label"), TYPO_FACTOR_PER_SQM: F.col("label") - F.col("log_area")}
     medians = training.agg(
-        *(F.percentile_approx(level, 0.5, QUANTILE_ACCURACY) for level in levels.values())
+        *(F.percentile_approx(level, 0.5, MEDIAN_ACCURACY) for level in levels.values())
     ).first()
     if medians[0] is None:
         return None

@@ -38,8 +38,10 @@ class Tolerance:
 def same_flat_groups(history: DataFrame) -> DataFrame:
     """Group the ids that ever gave exactly the same description, over chains of any length."""
     described = fill_implied_counts(history, ["floor"]).dropna(subset=["id", *FLAT_DESCRIPTION])
-    keys = materialize(described.select("id", F.struct(*FLAT_DESCRIPTION).alias("key")).distinct())
-    return _group_by_shared_keys(history.select("id").dropna().distinct(), keys)
+    key = F.struct(*FLAT_DESCRIPTION).alias("key")
+    keys = materialize(described.select(F.col("id").alias("node"), key).distinct())
+    ids = history.select("id", F.col("id").alias("node")).dropna().distinct()
+    return _group_by_shared_keys(ids, keys)
 
 
 def match_similar_offers(history: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -58,11 +60,12 @@ def match_similar_offers(history: DataFrame, tolerance: Tolerance = Tolerance())
     )
     compared = ("y", "x", "usable_area", "price", "title")
     rows = rows.select("id", "snapshot_date", *compared, *FIRM_FACTS, *LOOSE_FACTS)
-    offers = materialize(best_row(rows, ["id"], [latest_first("snapshot_date")]))
+    latest = best_row(rows, ["id"], [latest_first("snapshot_date")])
+    # An offer has dozens of keys, which are far cheaper to group with a number than with an id.
+    offers = materialize(latest.withColumn("node", F.monotonically_increasing_id()))
 
-    keys = _drop_lone_keys(_likeness_keys(spread_by(offers, "id"), tolerance))
-    groups = _group_by_shared_keys(offers.select("id"), keys).where(F.col("group_size") > 1)
-    members = materialize(groups.join(offers.select("id", *compared), "id"))
+    keys = _likeness_keys(spread_by(offers, "id"), tolerance)
+    members = _group_by_shared_keys(offers, keys).where(F.col("group_size") > 1)
     is_first = F.col("id") == F.col("flat_id")
     firsts = members.where(is_first).select("flat_id", F.struct(*compared).alias("first"))
 
@@ -96,24 +99,25 @@ def _likeness_keys(offers: DataFrame, tolerance: Tolerance) -> DataFrame:
     ).dropna(subset=LOOSE_FACTS)
     for name, position in steps.items():
         keyed = keyed.withColumn(name, F.explode(F.array(F.floor(position), F.floor(position + 1))))
-    return keyed.select("id", F.struct(*FIRM_FACTS, "ignored", *LOOSE_FACTS, *steps).alias("key"))
+    parts = [*FIRM_FACTS, "ignored", *LOOSE_FACTS, *steps]
+    # 128 bits, so that no two different keys collide even among trillions.
+    halves = (F.xxhash64(F.lit(half), *parts).alias(f"key_{half}") for half in (1, 2))
+    return keyed.select("node", *halves)
 
 
-def _drop_lone_keys(keys: DataFrame) -> DataFrame:
-    """Nearly all keys have one holder, and counting their hashes shuffles a tenth of the bytes."""
-    hashed = keys.withColumn("hash", F.xxhash64("key"))
-    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    return materialize(skew_join(hashed, repeated, ["hash"], "left_semi").drop("hash"))
+def _group_by_shared_keys(offers: DataFrame, keys: DataFrame) -> DataFrame:
+    """Replace each offer's `node` by `flat_id`, the smallest id of its group, and `group_size`.
 
-
-def _group_by_shared_keys(ids: DataFrame, keys: DataFrame) -> DataFrame:
-    """`id`, `flat_id` (the smallest id of its group) and `group_size` for each of `ids`."""
+    `keys` has a row for each node and key; all its other columns make up the key.
+    """
+    key = keys.drop("node").columns
     shared = (
-        keys.groupBy("key")
-        .agg(F.min("id").alias("other"), F.count("*").alias("holders"))
+        keys.groupBy(key)
+        .agg(F.min("node").alias("other"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
+        .drop("holders")
     )
-    links = skew_join(keys, shared, ["key"]).select(F.col("id").alias("node"), "other")
-    return label_groups(ids.toDF("node"), links, F.col("node")).select(
-        F.col("node").alias("id"), F.col("group_label").alias("flat_id"), "group_size"
-    )
+    node, other = (F.col(end).cast("string") for end in ("node", "other"))
+    links = skew_join(keys, shared, key).select(node, other)
+    grouped = label_groups(offers.withColumn("node", node), links, F.col("id"))
+    return grouped.drop("node").withColumnRenamed("group_label", "flat_id")

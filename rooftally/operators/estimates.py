@@ -10,8 +10,9 @@ from rooftally.functions.text import distinct_words
 from rooftally.operators.frames import aggregate_lines
 from rooftally.schema import numeric_columns
 
-# A rank error of 0.01%.
+# A rank error of 0.01% for reported quantiles, and of 0.1% for medians that only steer a model.
 QUANTILE_ACCURACY = 10_000
+MEDIAN_ACCURACY = 1000
 # 2 ** 14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 

@@ -9,7 +9,8 @@ from rooftally.operators.frames import spread_by, union_all
 from rooftally.sources.scratch import materialize, materialize_with_size
 
 BROADCAST_BYTES = 8 * 1024 * 1024
-HOT_KEY_SHARE = 0.002
+HOT_KEY_ROWS = 50_000
+MAX_HOT_KEYS = 1000
 VALUES_PER_CELL = 32
 
 
@@ -18,10 +19,10 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a hot key of `rows` never lands in one task.
 
-    The lookup is measured, and broadcast if it is small. Otherwise the rows of the most frequent
-    keys, at most 1 / `HOT_KEY_SHARE` of them, are joined apart with their small share of the
-    lookup, and only the remaining keys are shuffled. If even that share is too large to broadcast,
-    both sides are plain shuffles, which adaptive execution splits.
+    The lookup is measured, and broadcast if it is small. Otherwise the rows of the hot keys stay
+    where they are and get their small share of the lookup, and only the other keys are shuffled.
+    If even that share is too large to broadcast, both sides are plain shuffles, which adaptive
+    execution splits.
     """
     keys = list(keys)
     lookup, size = materialize_with_size(lookup)
@@ -29,8 +30,13 @@ def skew_join(
         return rows.join(F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*keys)
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash.isin(frequent)
+    crowded = rows.groupBy(key_hash.alias("key")).count().where(F.col("count") > HOT_KEY_ROWS)
+    # A key beyond the limit holds under a thousandth of the rows, and is shuffled like any other.
+    hot_keys = [row.key for row in crowded.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    if not hot_keys:
+        return rows.join(lookup, keys, how)
+
+    is_hot = key_hash.isin(hot_keys)
     hot_lookup, size = materialize_with_size(lookup.where(is_hot))
     if size <= BROADCAST_BYTES:
         hot_lookup = F.broadcast(hot_lookup)

@@ -24,8 +24,6 @@ from rooftally.operators.joins import skew_join
 from rooftally.schema import KINDS, DataError, Kind
 from rooftally.sources.scratch import materialize
 
-VALUE_READERS = {"string": lambda text: text, "double": plain_number, "date": parse_date}
-
 
 def number_records(scan: DataFrame) -> DataFrame:
     """Turn a scan of the drop folder into records.
@@ -100,20 +98,22 @@ class AlignedFiles:
 
     def texts(self) -> DataFrame:
         """The accepted records, with every snapshot column still as text."""
-        fields = F.col("fields")
-        in_order = F.transform("places", lambda place: field_text(F.get(fields, place)))
-        return (
-            self._split()
-            .where((F.col("record_no") > 1) & F.isnotnull("places") & _has_header_width())
-            .select("file_path", "record_no", in_order.alias("texts"))
-            .withColumns({name: F.get("texts", n) for n, name in enumerate(self.kind.columns)})
-            .drop("texts")
-        )
+        texts = (f"texts[{place}] AS {name}" for place, name in enumerate(self.kind.columns))
+        return self._accepted().selectExpr("file_path", "record_no", *texts)
 
     def rows(self, *source_columns: str) -> DataFrame:
         """The accepted records as snapshot rows; unreadable numbers and dates are null."""
-        values = (self._value(name).alias(name) for name in self.kind.columns)
-        return self.texts().select(*values, *source_columns)
+        # One loop over the numbers: a test per column would be more code than the JVM compiles.
+        is_number = F.lit([field.data_type == "double" for field in self.kind.fields])
+        numbers = F.transform("texts", lambda text, at: F.when(is_number[at], plain_number(text)))
+        day = parse_date(F.get("texts", self.kind.columns.index("snapshot_date")))
+        sources = {"string": "texts[{}]", "double": "numbers[{}]", "date": "day"}
+        values = (
+            f"{sources[field.data_type].format(place)} AS {field.name}"
+            for place, field in enumerate(self.kind.fields)
+        )
+        read = self._accepted().withColumns({"numbers": numbers, "day": day})
+        return read.selectExpr(*values, *source_columns)
 
     def rejects(self) -> DataFrame:
         """The records that `rows` leaves out, and why. Of a rejected file, that is all of them."""
@@ -125,23 +125,23 @@ class AlignedFiles:
 
     def value_errors(self) -> DataFrame:
         """The values that `rows` turns into null because they are no number or no date."""
-        checked = (
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.when(self._value(field.name).isNull(), F.col(field.name)).alias("raw_value"),
-            )
-            for field in self.kind.fields
+        checked = {
+            field.name: f"IF({field.name} IS NULL, texts[{place}], NULL) AS {field.name}"
+            for place, field in enumerate(self.kind.fields)
             if field.data_type != "string"
-        )
-        values = self.texts().select("file_path", "record_no", F.inline(F.array(*checked)))
-        return values.dropna(subset="raw_value")
+        }
+        record = ["file_path", "record_no"]
+        unread = self.rows(*record, "texts").selectExpr(*record, *checked.values())
+        return unread.unpivot(record, list(checked), "column_name", "raw_value").dropna()
 
     def _split(self) -> DataFrame:
         return compute_once(self.records, "fields", record_fields("record_text"))
 
-    def _value(self, name: str) -> Column:
-        data_type = self.kind.fields[self.kind.columns.index(name)].data_type
-        return VALUE_READERS[data_type](F.col(name))
+    def _accepted(self) -> DataFrame:
+        """Adds `texts`, the record's fields in the order of the snapshot's columns."""
+        in_order = F.transform("places", lambda place: field_text(F.get("fields", place)))
+        is_accepted = (F.col("record_no") > 1) & F.isnotnull("places") & _has_header_width()
+        return self._split().where(is_accepted).withColumn("texts", in_order)
 
 
 def align_files(

@@ -54,7 +54,7 @@ def nearest_neighbours(
     neighbour = F.struct("id", *points.drop("id", *spot).columns).alias("neighbour")
     others = placed.select(*cell, neighbour, *(F.col(axis).alias(f"other_{axis}") for axis in axes))
     candidates = (
-        _cells_within_reach(spread_by(reaches, *spot), axes, sides)
+        _cells_within_reach(spread_by(reaches, "reach", *spot), axes, sides)
         .join(others, cell)
         .withColumn("distance", _length(F.col(axis) - F.col(f"other_{axis}") for axis in axes))
         .where(F.col("distance") <= F.col("reach"))

@@ -27,6 +27,9 @@ class Spread(NamedTuple):
     def varies(self) -> bool:
         return bool(self.sd) and math.isfinite(self.sd)
 
+    def reach(self, sigmas: float) -> float:
+        return sigmas * self.sd * LIMIT_SLACK
+
     def z_score(self, column: str) -> Column:
         return (F.col(column) - self.mean) / self.sd if self.varies else F.lit(None).cast("double")
 
@@ -34,7 +37,7 @@ class Spread(NamedTuple):
         """Never null: a missing value fails, and a column that does not vary admits everything."""
         if not self.varies:
             return F.lit(True)
-        return holds(F.abs(self.z_score(column)) <= sigmas * LIMIT_SLACK)
+        return holds(F.abs(F.col(column) - self.mean) <= self.reach(sigmas))
 
 
 class ClippingPass(NamedTuple):
@@ -96,7 +99,7 @@ def clip_until_settled(
     while len(measured) < 2 or measured[-1][0] < measured[-2][0]:
         for name, spread in measured[-1][1].items():
             if spread.varies:
-                (low, high), reach = ranges[name], sigmas * spread.sd * LIMIT_SLACK
+                (low, high), reach = ranges[name], spread.reach(sigmas)
                 ranges[name] = max(low, spread.mean - reach), min(high, spread.mean + reach)
         remains = all_of(F.col(name).between(*limits) for name, limits in ranges.items())
         measured.append(_weighted_spreads(counts.where(remains), columns))

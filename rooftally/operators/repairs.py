@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.listing import area_in_title, rooms_in_title
-from rooftally.functions.logic import holds
-from rooftally.operators.estimates import QUANTILE_ACCURACY
+from rooftally.functions.logic import any_of
+from rooftally.operators.estimates import MEDIAN_ACCURACY
+from rooftally.operators.frames import compute_once
 
 # The values that a single flat can have.
 POSSIBLE = {
@@ -21,6 +22,7 @@ POSSIBLE = {
     "price": (3000, 10_000_000),
 }
 AREAS = ("built_area", "usable_area", "total_usable_area")
+FOLLOW_THE_AREA = ("built_area", "total_usable_area", "rooms", "price")
 # A value contradicts the rest of its row if it is off from the expected one by more than this.
 CONTRADICTION_FACTOR = 3.5
 # A retyped value must come this close to the expected one.
@@ -46,9 +48,18 @@ def suggest_repairs(history: DataFrame) -> DataFrame:
     separates from the typed one and that come close to that expectation, the commonest slip wins,
     and `repair` names it. If there is none, the expectation itself is suggested as an `estimate`.
     """
-    expected = _expected_values(history)
-    checks = (_check(name, expected[name]) for name in POSSIBLE)
-    doubts = history.select("id", "snapshot_date", F.inline(F.array(*checks))).where("is_doubtful")
+    usual = _usual_values(history)
+    rows = compute_once(history, "size", _likely_area(usual))
+    expected = usual | {name: F.col("size") * usual[name] for name in FOLLOW_THE_AREA}
+    expected["usable_area"] = F.col("size")
+    expected["rooms"] = F.coalesce(rooms_in_title(), expected["rooms"])
+    doubtful = {name: _is_doubtful(name, expected[name]) for name in POSSIBLE}
+    findings = (F.when(doubtful[name], _finding(name, expected[name])) for name in POSSIBLE)
+    doubts = (
+        compute_once(rows, "has_doubts", any_of(doubtful.values()))
+        .where("has_doubts")
+        .select("id", "snapshot_date", F.inline(F.array_compact(F.array(*findings))))
+    )
 
     def scored(candidate: Column) -> Column:
         value = candidate["value"]
@@ -72,40 +83,41 @@ def if_possible(name: str) -> Column:
     return F.when(F.col(name).between(*POSSIBLE[name]), F.col(name))
 
 
-def _expected_values(history: DataFrame) -> dict[str, Column]:
-    """For each column, what the other facts of a row and the market's medians suggest."""
-    area = if_possible("usable_area")
-    proportional = ("built_area", "total_usable_area", "rooms", "price")
+def _usual_values(history: DataFrame) -> dict[str, Column]:
+    """The market's median of each column; per usable square metre if it follows the area."""
     measures = {name: if_possible(name) for name in POSSIBLE}
-    measures |= {name: F.try_divide(if_possible(name), area) for name in proportional}
+    area = measures["usable_area"]
+    measures |= {name: F.try_divide(measures[name], area) for name in FOLLOW_THE_AREA}
     medians = history.agg(
-        *(F.percentile_approx(value, 0.5, QUANTILE_ACCURACY) for value in measures.values())
+        *(F.percentile_approx(value, 0.5, MEDIAN_ACCURACY) for value in measures.values())
     ).first()
-    usual = {name: F.lit(median).cast("double") for name, median in zip(measures, medians)}
+    return {name: F.lit(median).cast("double") for name, median in zip(measures, medians)}
 
-    # Several witnesses to the usable area; the middle one stands even if one of them is the typo.
-    witnesses = [area, *(F.try_divide(if_possible(name), usual[name]) for name in proportional)]
-    ordered = F.sort_array(F.array_compact(F.array(*witnesses)))
-    size = F.coalesce(area_in_title(), F.get(ordered, F.shiftright(F.size(ordered) - 1, 1)))
 
-    expected = usual | {name: size * usual[name] for name in proportional} | {"usable_area": size}
-    return expected | {"rooms": F.coalesce(rooms_in_title(), expected["rooms"])}
+def _likely_area(usual: dict[str, Column]) -> Column:
+    """The title's area, or the middle one of those implied, which one typo cannot move far."""
+    implied = (F.try_divide(if_possible(name), usual[name]) for name in FOLLOW_THE_AREA)
+    ordered = F.sort_array(F.array_compact(F.array(if_possible("usable_area"), *implied)))
+    return F.coalesce(area_in_title(), F.get(ordered, F.shiftright(F.size(ordered) - 1, 1)))
 
 
-def _check(name: str, expected: Column) -> Column:
-    value, (low, high) = F.col(name), POSSIBLE[name]
-    is_doubtful = ~value.between(low, high)
+def _is_doubtful(name: str, expected: Column) -> Column:
+    value = F.col(name)
+    is_impossible = ~value.between(*POSSIBLE[name])
+    is_far_above = value > expected * CONTRADICTION_FACTOR
     if name in MATCH_FACTORS:
-        is_doubtful |= _factor_between(value, expected) > CONTRADICTION_FACTOR
-    elif name == "rooms":
-        is_doubtful |= value > expected * CONTRADICTION_FACTOR
+        return is_impossible | is_far_above | (value * CONTRADICTION_FACTOR < expected)
+    return is_impossible | is_far_above if name == "rooms" else is_impossible
+
+
+def _finding(name: str, expected: Column) -> Column:
+    low, high = map(float, POSSIBLE[name])
     return F.struct(
         F.lit(name).alias("column_name"),
-        value.alias("found_value"),
-        holds(is_doubtful).alias("is_doubtful"),
+        F.col(name).alias("found_value"),
         expected.alias("expected"),
-        F.lit(float(low)).alias("low"),
-        F.lit(float(high)).alias("high"),
+        F.lit(low).alias("low"),
+        F.lit(high).alias("high"),
         F.lit(MATCH_FACTORS.get(name, COUNT_MATCH_FACTOR)).alias("match_factor"),
     )
 
@@ -138,7 +150,8 @@ def _retypings(value: Column) -> Column:
 
     is_short_year = (F.col("column_name") == "construction_year") & value.between(0, 99)
     century = F.when(value + 2000 <= F.col("high"), 2000).otherwise(1900)
-    shifted = [moved for scale in (10, 100, 1000) for moved in (value * scale, value / scale)]
+    measure = F.when(F.col("column_name").isin(*MATCH_FACTORS), value)
+    shifted = [moved for scale in (10, 100, 1000) for moved in (measure * scale, measure / scale)]
     whole_value = F.array(
         repair("drop_sign", -value),
         repair("add_century", F.when(is_short_year, value + century)),

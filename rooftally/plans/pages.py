@@ -78,5 +78,5 @@ def take_snapshots(crawls: Crawls, kind: Kind, output: str) -> DataFrame:
     links = materialize(crawls.links(kind))
     offers = linked_offers(crawls.offer_pages, links)
     snapshots = materialize(assemble_snapshot(offers, links, crawls.page_labels, kind))
-    CsvSnapshots(snapshots.sparkSession, f"{output}/csv", kind).write(snapshots)
+    CsvSnapshots(crawls.spark, f"{output}/csv", kind).write(snapshots, crawls.day)
     return snapshots

@@ -42,7 +42,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_text_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with missing material, building type and tax flag set to the most frequent."""
-    trimmed = cleaning.trim_text(inputs.apartments(spark, data_dir, spread=True), MODE_COLUMNS)
+    trimmed = cleaning.trim_text(inputs.apartments(spark, data_dir), MODE_COLUMNS)
     return gaps.fill_modes(trimmed, MODE_COLUMNS)
 
 

@@ -75,4 +75,4 @@ def same_flat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_similar_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers that are probably another offer's flat, advertised with slightly different details."""
-    return duplicates.match_similar_offers(inputs.apartments(spark, data_dir, spread=True))
+    return duplicates.match_similar_offers(inputs.apartments(spark, data_dir))

@@ -24,13 +24,13 @@ def price_model_backtest(
     spark: SparkSession, data_dir: str, split_date: dt.date = inputs.TEST_WEEKS_FROM
 ) -> DataFrame:
     """Asked and predicted prices of the offers that first appear after the training weeks."""
-    apartments = inputs.apartments(spark, data_dir, spread=True)
+    apartments = inputs.apartments(spark, data_dir)
     return prediction.backtest_price_model(apartments, split_date, scratch_path(spark))
 
 
 def predict_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted price for every sighting that has none."""
-    apartments = inputs.apartments(spark, data_dir, spread=True)
+    apartments = inputs.apartments(spark, data_dir)
     model_path = prediction.train_price_model(apartments, scratch_path(spark))
     return prediction.price_unpriced(apartments, model_path).select(
         "id", "snapshot_date", "usable_area", "vat", "predicted_price", "predicted_total_price"
@@ -39,7 +39,7 @@ def predict_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated map position for every sighting that has none."""
-    return coordinates.predict_coordinates(inputs.apartments(spark, data_dir, spread=True)).select(
+    return coordinates.predict_coordinates(inputs.apartments(spark, data_dir)).select(
         "id", "snapshot_date", "title", "website", "predicted_latitude", "predicted_longitude"
     )
 
@@ -48,7 +48,7 @@ def predict_building_type(
     spark: SparkSession, data_dir: str, split_date: dt.date = inputs.TEST_WEEKS_FROM
 ) -> DataFrame:
     """Block or villa, predicted for untyped sightings and for offers that training never saw."""
-    apartments = inputs.apartments(spark, data_dir, spread=True)
+    apartments = inputs.apartments(spark, data_dir)
     return building_type.predict_building_types(apartments, split_date)
 
 

@@ -73,9 +73,9 @@ class CsvSnapshots:
         self._kind = kind
         self._header = list(header or (field.csv_header for field in kind.fields))
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the snapshots of the dates in `rows`."""
-        self.table.replace_partitions(self._headed(rows))
+    def write(self, rows: DataFrame, day: dt.date | None = None) -> None:
+        """Replace the snapshots of the dates in `rows`, and that of `day` in any case."""
+        self.table.replace_partitions(self._headed(rows), also=lambda old: old["day"] == str(day))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all snapshots."""

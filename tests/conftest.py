@@ -14,7 +14,11 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain nothing from the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -42,7 +46,7 @@ def any_size(request, monkeypatch):
     """Runs a test twice, the second time on the paths that only very large inputs take."""
     if request.param == "large":
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-        monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.2)
+        monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
         monkeypatch.setattr(joins, "VALUES_PER_CELL", 2)
         monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 25)
         monkeypatch.setattr(components, "LINKS_PER_TASK", 10)

@@ -26,6 +26,7 @@ def test_skew_join_equals_a_plain_join(spark, any_size, how):
 
 def test_copies_of_a_hot_key_stay_spread_when_the_lookup_is_too_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 50_000)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
