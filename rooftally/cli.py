@@ -48,7 +48,7 @@ def weekly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def snapshot(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn captured pages into CSV snapshots."""
     crawls = Crawls(spark, options.data, options.date)
-    return take_snapshots(crawls, KINDS[options.kind], options.output)
+    return take_snapshots(crawls, KINDS[options.kind], options.output, options.strict)
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -96,7 +96,9 @@ def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser("rooftally", description="Property-listing analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        "rooftally", description="Property-listing analytics on Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable) -> argparse.ArgumentParser:
@@ -124,6 +126,7 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
         )
     of[weekly].add_argument("--revision", type=int, default=1, help="raise it to redo a date")
     of[snapshot].add_argument("--date", type=dt.date.fromisoformat, help="default: all crawls")
+    of[snapshot].add_argument("--strict", action="store_true", help="fail on conflicting values")
     of[merge].add_argument("--strict", action="store_true", help="fail on an unknown layout")
     of[clean].add_argument("recipe", choices=RECIPES)
     of[follow].add_argument("stream", choices=STREAMS)

@@ -33,6 +33,12 @@ def record_fields(record: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD), 1)
 
 
+def quote(text: Column) -> Column:
+    """`text` as a field, in quotes only if it needs them."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[,"\n]'), quoted).otherwise(text)
+
+
 def unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')

@@ -27,7 +27,9 @@ ATTRIBUTE = re.compile(r"""([^\s/=]+|/\Z)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))
 ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|\w+;|\w++(?!=))", re.ASCII)
 
 # From the HTML standard: elements without content, and those whose start ends an open paragraph.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 BLOCK_TAGS = frozenset(
     "address article aside blockquote dd details div dl dt fieldset figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split()
@@ -77,40 +79,45 @@ class PageReader:
     def read(self, html: str) -> list[list[str]]:
         """For each field, its values in document order."""
         pieces = MARKUP.split(html)
+        texts, tags = pieces[::2], map(self._read_tag, pieces[1::2])
         values = [[] for _ in self._last_steps]
-        stack = [("", self._first_steps, 0, ())]
+        # Per open element: its tag's depths, the expected steps, its first text and its values.
+        stack = [([], self._first_steps, 0, ())]
+        # Per tag: the places in the stack at which it is open, after a 0 for "nowhere".
         depths = defaultdict(lambda: [0])
+        items, paragraphs = depths["li"], depths["p"]
 
         def close(depth: int, end: int) -> None:
             while depth and len(stack) > depth:
-                name, _, start, slots = stack.pop()
-                depths[name].pop()
+                open_at, _, start, slots = stack.pop()
+                open_at.pop()
                 for place, slot in slots:
-                    values[place][slot] = "".join(map(_decode, pieces[start + 1 : end : 2]))
+                    values[place][slot] = "".join(map(_decode, texts[start:end]))
 
-        for at in range(1, len(pieces), 2):
-            tag, is_end, is_empty, matched, attributes = self._read_tag(pieces[at])
+        for at, (tag, is_end, is_empty, matched, attributes) in enumerate(tags, start=1):
+            open_at = depths[tag]
             if is_end:
-                close(depths[tag][-1], at)
+                close(open_at[-1], at)
                 continue
-            if tag == "li" and depths["li"][-1] > max(depths["ul"][-1], depths["ol"][-1]):
-                close(depths["li"][-1], at)
-            if tag in BLOCK_TAGS:
-                close(depths["p"][-1], at)
-            expected, slots = stack[-1][1], []
+            if tag == "li" and items[-1] and items[-1] > max(depths["ul"][-1], depths["ol"][-1]):
+                close(items[-1], at)
+            if paragraphs[-1] and tag in BLOCK_TAGS:
+                close(paragraphs[-1], at)
+            expected, slots = stack[-1][1], ()
             if hits := matched & expected:
                 for bit, place, attribute in self._last_steps:
                     if hits & bit:
                         hits ^= bit
                         if attribute is None:
-                            slots.append((place, len(values[place])))
+                            slots += ((place, len(values[place])),)
                             values[place].append("")
                         elif attribute in attributes:
                             values[place].append(attributes[attribute])
+                expected |= hits << 1
             if not is_empty:
-                depths[tag].append(len(stack))
-                stack.append((tag, expected | hits << 1, at, slots))
-        close(1, len(pieces))
+                open_at.append(len(stack))
+                stack.append((open_at, expected, at, slots))
+        close(1, len(texts))
         return values
 
     def _parse_tag(self, markup: str) -> tuple[str, bool, bool, int, dict[str, str]]:

@@ -11,7 +11,6 @@ from rooftally.operators.repairs import if_possible
 from rooftally.sources.scratch import materialize
 
 VOCABULARY_SIZE = 600
-AREA_SOURCES = ("usable_area", "title", "total_usable_area", "built_area")
 MAP_CELLS_PER_DEGREE = 100
 
 
@@ -20,9 +19,16 @@ def describe(sightings: DataFrame, with_building_type: bool) -> DataFrame:
 
     An impossible value counts as missing, and a missing one is a trait of its own.
     """
-    areas = {name: area_in_title() if name == "title" else if_possible(name) for name in AREA_SOURCES}
+    areas = {
+        "usable": if_possible("usable_area"),
+        "title": area_in_title(),
+        "total": if_possible("total_usable_area"),
+        "built": if_possible("built_area"),
+    }
     year = if_possible("construction_year")
-    texts = ["compartments", "comfort", "structure", "vat"] + ["building_type"] * with_building_type
+    texts = ["compartments", "comfort", "structure", "vat"]
+    if with_building_type:
+        texts.append("building_type")
     counts = ("rooms", "bathrooms", "balconies", "parking_spots")
     facts = {
         "area_from": F.coalesce(*(F.when(area.isNotNull(), name) for name, area in areas.items())),

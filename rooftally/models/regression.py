@@ -8,10 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftally.functions.dates import week_start
 from rooftally.functions.listing import has_price_and_area
 from rooftally.functions.logic import holds
 from rooftally.functions.text import trim_white_space
+from rooftally.operators.history import weekly_prices
 from rooftally.operators.plausibility import BOUNDS, is_plausible
 from rooftally.sources.tables import small_table
 
@@ -75,10 +75,8 @@ def repeat_offer_index(history: DataFrame) -> DataFrame:
     """
     by_week = Window.partitionBy("id").orderBy("week")
     changes = (
-        history.dropna(subset=["id", "snapshot_date"])
-        .where(F.col("total_price") > 0)
-        .groupBy("id", week_start("snapshot_date").alias("week"))
-        .agg(F.min("total_price").alias("price"))
+        weekly_prices(history)
+        .withColumnRenamed("week_start", "week")
         .select(
             "week",
             F.lag("week").over(by_week).alias("earlier_week"),

@@ -23,9 +23,8 @@ def segment_offers(history: DataFrame, segments: int = 6, seed: int = 1) -> Data
         .dropna()
     )
     latest = best_row(rows, ["id"], [latest_first("snapshot_date"), *values])
-    offers = materialize(
-        latest.select("id", "usable_area", "construction_year", price_per_sqm().alias("price_per_sqm"))
-    )
+    rate = price_per_sqm().alias("price_per_sqm")
+    offers = materialize(latest.select("id", "usable_area", "construction_year", rate))
 
     measures = {
         "size": F.log("usable_area"),

@@ -15,7 +15,15 @@ from rooftally.sources.scratch import materialize
 OFFER_KEY = ["crawl_date", "id"]
 # Snapshot columns that do not come from a page's attribute lists.
 PAGE_COLUMNS = (
-    "id", "title", "snapshot_date", "price", "vat", "website", "total_price", "latitude", "longitude"
+    "id",
+    "title",
+    "snapshot_date",
+    "price",
+    "vat",
+    "website",
+    "total_price",
+    "latitude",
+    "longitude",
 )
 # Numbers that the site writes with a unit or a remark. All others must be plain numbers.
 NUMBER_READERS: dict[str, Callable[[Column], Column]] = {

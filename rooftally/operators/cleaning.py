@@ -91,15 +91,13 @@ class StatisticalCleaner:
         """The rows that are not held out, with heights read and gaps filled."""
         return gaps.fill_implied_counts(read_heights(df.where(~is_held_out()))).fillna(self.medians)
 
-    def clean(self, df: DataFrame) -> DataFrame:
-        return (
-            self.filled(df)
-            .where(is_typical(self.spreads))
-            .transform(trim_text)
-            .transform(categories.recode_layouts)
-            .transform(categories.cross_fill_categories)
-            .transform(categories.rank_levels)
-        )
+    def clean(self, df: DataFrame, fill_categories: bool = True) -> DataFrame:
+        """Without `fill_categories`, text stays untrimmed and missing categories stay missing."""
+        rows = self.filled(df).where(is_typical(self.spreads))
+        rows = categories.recode_layouts(trim_text(rows) if fill_categories else rows)
+        if fill_categories:
+            rows = categories.cross_fill_categories(rows)
+        return categories.rank_levels(rows)
 
     def outliers(self, df: DataFrame) -> DataFrame:
         """The rows that `clean` drops as untypical, as they were before filling."""

@@ -70,7 +70,9 @@ def match_similar_offers(history: DataFrame, tolerance: Tolerance = Tolerance())
     firsts = members.where(is_first).select("flat_id", F.struct(*compared).alias("first"))
 
     words = distinct_words("title"), distinct_words("first.title")
-    shared_words = F.try_divide(F.array_size(F.array_intersect(*words)), F.array_size(F.array_union(*words)))
+    shared_words = F.try_divide(
+        F.array_size(F.array_intersect(*words)), F.array_size(F.array_union(*words))
+    )
     return skew_join(members.where(~is_first), firsts, ["flat_id"]).select(
         "id",
         F.col("flat_id").alias("matched_id"),

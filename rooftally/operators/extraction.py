@@ -77,7 +77,7 @@ def offer_fields(offer_pages: DataFrame, names: Sequence[str] | None = None) ->
 
 
 def offer_attributes(fields: DataFrame) -> DataFrame:
-    """`crawl_date`, `id`, `list_name`, `page_label` and `value` of each item of a page with an id."""
+    """`crawl_date`, `id`, `list_name`, `page_label` and `value` of every offer's list items."""
     lists = F.map_from_arrays(F.lit(list(ITEM_LISTS)), F.array(*ITEM_LISTS.values()))
     return (
         fields.where(F.isnotnull("id"))

@@ -33,7 +33,7 @@ def fill_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fill_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill each text column with its most frequent value; of equally frequent ones, the smallest."""
+    """Fill each text column with its most frequent value; a tie goes to the smallest."""
     values = df.unpivot([], list(columns), "column_name", "value").dropna()
     counts = values.groupBy("column_name", "value").count()
     modes = best_row(counts, ["column_name"], [-F.col("count"), "value"])

@@ -116,6 +116,16 @@ def price_versions(history: DataFrame) -> DataFrame:
     )
 
 
+def weekly_prices(history: DataFrame) -> DataFrame:
+    """`id`, `week_start` and `price`, the offer's lowest positive total price of that week."""
+    return (
+        history.dropna(subset=SIGHTING_KEY)
+        .where(F.col("total_price") > 0)
+        .groupBy("id", week_start("snapshot_date").alias("week_start"))
+        .agg(F.min("total_price").alias("price"))
+    )
+
+
 def sightings_as_states(history: DataFrame) -> DataFrame:
     """Each sighting as the state of an offer that was seen just this once."""
     return history.dropna(subset=SIGHTING_KEY).select(
@@ -179,9 +189,10 @@ def crawl_calendar(histories: Mapping[str, DataFrame]) -> DataFrame:
             F.count_if(F.datediff("loaded_at", "snapshot_date") > 1).alias("late_rows"),
         )
     )
+    every_week = F.sequence(F.min("week_start"), F.max("week_start"), F.expr("INTERVAL 7 DAY"))
     # A row per kind and week is little enough to fill the gaps from a single row, in one scan.
     whole_span = counts.agg(
-        F.sequence(F.min("week_start"), F.max("week_start"), F.expr("INTERVAL 7 DAY")).alias("span"),
+        every_week.alias("span"),
         F.map_from_entries(
             F.collect_list(F.struct(F.struct("kind", "week_start"), F.struct(*counts.columns)))
         ).alias("counts"),

@@ -22,20 +22,6 @@ from rooftally.functions.text import plain_number
 from rooftally.operators.frames import compute_once
 from rooftally.operators.joins import skew_join
 from rooftally.schema import KINDS, DataError, Kind
-from rooftally.sources.scratch import materialize
-
-
-def number_records(scan: DataFrame) -> DataFrame:
-    """Turn a scan of the drop folder into records.
-
-    Quoted line breaks keep Spark from splitting a CSV file, so each is read in order, and just
-    once: the records are stored, and all further work on them is split freely.
-    """
-    stored = materialize(scan.withColumn("place", F.monotonically_increasing_id()))
-    starts = stored.groupBy("file_path").agg(F.min("place").alias("start"))
-    record_no = (F.col("place") - F.col("start") + 1).alias("record_no")
-    numbered = skew_join(stored, starts, ["file_path"])
-    return numbered.select("file_path", record_no, "arrived_at", "record_text")
 
 
 def header_columns(records: DataFrame, csv_headers: DataFrame) -> DataFrame:
@@ -80,7 +66,9 @@ def file_layouts(records: DataFrame, csv_headers: DataFrame) -> DataFrame:
         )
     )
     is_named = F.sort_array("named") == F.sort_array(usual)
-    alignment = F.when(usual.isNull(), "rejected").when(is_named, "by_name").otherwise("by_position")
+    alignment = (
+        F.when(usual.isNull(), "rejected").when(is_named, "by_name").otherwise("by_position")
+    )
     return headers.select(
         "file_path",
         "header_fields",

@@ -1,4 +1,4 @@
-"""Price levels of the market by week, district and plot size. Every offer counts once."""
+"""The market's price levels and pace by week, district and plot size. Every offer counts once."""
 
 from collections.abc import Mapping
 
@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from rooftally.functions.dates import latest_first, week_start
 from rooftally.functions.listing import has_price_and_area, price_per_sqm, town_and_district
 from rooftally.functions.text import first_digit_run
-from rooftally.operators.history import SIGHTING_KEY, stack_kinds
+from rooftally.operators.history import (
+    SIGHTING_KEY,
+    SPELL_GAP_DAYS,
+    listing_spells,
+    stack_kinds,
+    weekly_prices,
+)
 from rooftally.operators.quantiles import summarize, summarize_columns
 from rooftally.operators.ranking import best_row
 
@@ -43,7 +49,9 @@ def district_price_rollup(history: DataFrame) -> DataFrame:
         .select("id", "snapshot_date", "price_per_sqm", *ROLLUP_LEVELS)
         .dropna(subset=["id", "town"])
     )
-    offers = best_row(rows, ["id"], [latest_first("snapshot_date"), "price_per_sqm", *ROLLUP_LEVELS])
+    offers = best_row(
+        rows, ["id"], [latest_first("snapshot_date"), "price_per_sqm", *ROLLUP_LEVELS]
+    )
     # The expansion that `rollup` would make, spelled out so that the medians can be sliced.
     levels = offers.withColumn("level_no", F.explode(F.lit(list(range(len(ROLLUP_LEVELS) + 1)))))
     levels = levels.withColumns(
@@ -79,3 +87,53 @@ def house_prices_by_plot(houses: DataFrame, step: int = LAND_STEP_SQM) -> DataFr
     )
     summary = summarize_columns(offers, measures, keys=["land_from"])
     return summary.groupBy("land_from").agg(F.max("row_count").alias("offers"), *medians)
+
+
+def weekly_price_changes(history: DataFrame) -> DataFrame:
+    """Per week: how many known offers were cut or raised in price, and the median cut as a share.
+
+    An offer's lowest price of a week is compared with that of the last week in which it had one.
+    """
+    earlier = F.lag("price").over(Window.partitionBy("id").orderBy("week_start"))
+    changes = (
+        weekly_prices(history)
+        .withColumn("cut", 1 - F.col("price") / earlier)
+        .dropna(subset="cut")
+        .withColumn("direction", F.signum("cut"))
+    )
+    is_cut, is_rise = F.col("direction") > 0, F.col("direction") < 0
+    return (
+        summarize(changes, ["week_start", "direction"], "cut")
+        .groupBy("week_start")
+        .agg(
+            F.sum("row_count").alias("known_offers"),
+            F.sum(F.when(is_cut, F.col("row_count")).otherwise(0)).alias("cut_offers"),
+            F.sum(F.when(is_rise, F.col("row_count")).otherwise(0)).alias("raised_offers"),
+            F.max(F.when(is_cut, F.col("median_value"))).alias("median_cut"),
+        )
+    )
+
+
+def time_on_market(history: DataFrame) -> DataFrame:
+    """The share of new offers that are still online after each number of whole weeks.
+
+    Averaging the finished spells would understate it, as the longest are still running. This is
+    the Kaplan-Meier estimate, in which a running spell counts for as long as it was watched.
+    Spells that may have begun before the history does are left out, since their age is unknown.
+    """
+    first_day, last_day = history.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    # Whether a spell has ended is known only once a whole gap has passed without a sighting.
+    days_watched = F.datediff(F.lit(last_day), "first_seen") - SPELL_GAP_DAYS - 1
+    has_ended = F.col("days_online") <= days_watched
+    weeks = F.floor(F.least("days_online", days_watched) / 7).cast("int")
+    durations = (
+        listing_spells(history)
+        .where((F.datediff("first_seen", F.lit(first_day)) > SPELL_GAP_DAYS) & (days_watched >= 0))
+        .groupBy(weeks.alias("weeks_online"))
+        .agg(F.count("*").alias("spells"), F.count_if(has_ended).alias("ended_spells"))
+    )
+    watched = F.sum("spells").over(Window.orderBy(F.desc("weeks_online")))
+    staying = 1 - F.col("ended_spells") / F.col("watched_spells")
+    return durations.select(
+        "weeks_online", watched.alias("watched_spells"), "ended_spells"
+    ).withColumn("share_still_online", F.product(staying).over(Window.orderBy("weeks_online")))

@@ -26,7 +26,7 @@ FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def nearest_comparables(snapshot: DataFrame, count: int = 5, radius_m: float = 1000) -> DataFrame:
-    """For each offer, the nearest with as many rooms, and its price per square metre over theirs."""
+    """For each offer, the nearest with as many rooms, and how their prices compare."""
     rows = (
         snapshot.where(has_price_and_area())
         .select("id", price_per_sqm().alias("price_per_sqm"), "latitude", "longitude", "rooms")
@@ -43,6 +43,21 @@ def nearest_comparables(snapshot: DataFrame, count: int = 5, radius_m: float = 1
     )
 
 
+def underpriced_offers(
+    comparables: DataFrame, min_discount: float = 0.15, min_comparables: int = 3
+) -> DataFrame:
+    """The offers whose median discount on their `nearest_comparables` is at least `min_discount`.
+
+    A citywide ranking by price per square metre mostly finds the cheap districts; this does not.
+    """
+    discount = (1 - F.median("price_ratio")).alias("discount")
+    return (
+        comparables.groupBy("id")
+        .agg(F.count("*").alias("comparables"), F.max("distance_m").alias("within_m"), discount)
+        .where((F.col("comparables") >= min_comparables) & (F.col("discount") >= min_discount))
+    )
+
+
 def suburb_leaks(
     history: DataFrame, blocked_words: Sequence[str] = SUBURBS, cells_per_degree: int = 100
 ) -> DataFrame:
@@ -59,7 +74,8 @@ def suburb_leaks(
         visits.groupBy(CELL)
         .agg(F.count("*").alias("cell_offers"))
         .join(passing.groupBy(CELL).count(), CELL)
-        .select(*CELL, "cell_offers", (F.col("cell_offers") - F.col("count")).alias("blocked_offers"))
+        .withColumn("blocked_offers", F.col("cell_offers") - F.col("count"))
+        .drop("count")
         .where(2 * F.col("blocked_offers") > F.col("cell_offers"))
     )
     return skew_join(passing, cells, CELL).select("id", *cells.columns)

@@ -111,7 +111,7 @@ def flagged_rows(df: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def correct_balconies(df: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Overwrite suspicious balcony counts with the offer's latest decided note (`correction_id`)."""
+    """Overwrite suspicious balcony counts by the offer's latest decided note, `correction_id`."""
     notes = (
         corrections.dropna(subset="balconies")
         .groupBy("id")

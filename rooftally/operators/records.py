@@ -1,0 +1,66 @@
+"""From a scan of the drop folder to numbered CSV records."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rooftally.operators.joins import skew_join
+from rooftally.sources.scratch import materialize
+
+RECORD = ["file_path", "record_no", "arrived_at"]
+SPLIT = ["file_path", "split"]
+
+
+def number_records(scan: DataFrame) -> DataFrame:
+    """`file_path`, `record_no` (the header is 1), `arrived_at` and `record_text` of every record.
+
+    The files are read just once: their pieces are stored, and all further work is split freely.
+    """
+    pieces = materialize(scan.withColumn("place", F.monotonically_increasing_id()), ["is_line"])
+    whole, lines = pieces.where(~F.col("is_line")), pieces.where("is_line")
+    starts = whole.groupBy("file_path").agg(F.min("place").alias("start"))
+    records = (
+        skew_join(whole, starts, ["file_path"])
+        .withColumn("record_no", F.col("place") - F.col("start") + 1)
+        .select(*RECORD, "text")
+    )
+    if not lines.isEmpty():
+        records = records.union(_join_lines(lines))
+    return records.withColumnRenamed("text", "record_text")
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Records from lines, for files whose every quote closes within its record.
+
+    A line ends a record if an even number of quotes has passed. A split cannot know whether it
+    begins inside quotes, so it counts its record ends for both cases. The totals of the splits
+    before it then settle which case holds.
+    """
+    split = Window.partitionBy(SPLIT).orderBy("place")
+    earlier = split.rowsBetween(Window.unboundedPreceding, -1)
+    counted = materialize(
+        lines.withColumn("quotes", F.regexp_count("text", F.lit('"')) % 2)
+        .withColumn("parity", F.sum("quotes").over(split) % 2)
+        .withColumn("ends_before", F.array(*(count.over(earlier) for count in _ends_by_parity())))
+    )
+
+    splits_before = Window.partitionBy("file_path").orderBy("split")
+    splits_before = splits_before.rowsBetween(Window.unboundedPreceding, -1)
+    quotes_before = F.coalesce(F.sum("quotes").over(splits_before), F.lit(0))
+    records_before = F.coalesce(F.sum(F.get("ends", "opening")).over(splits_before), F.lit(0))
+    splits = (
+        counted.groupBy(SPLIT)
+        .agg(F.sum("quotes").alias("quotes"), F.array(*_ends_by_parity()).alias("ends"))
+        .withColumn("opening", (quotes_before % 2).cast("int"))
+        .select(*SPLIT, "opening", records_before.alias("records_before"))
+    )
+
+    record_no = F.col("records_before") + F.get("ends_before", "opening") + 1
+    numbered = skew_join(counted, splits, SPLIT).withColumn("record_no", record_no)
+    is_whole = (F.col("quotes") == 0) & (F.col("parity") == F.col("opening"))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
+    joined = numbered.where(~is_whole).groupBy(RECORD).agg(F.array_join(in_order, "\n"))
+    return numbered.where(is_whole).select(*RECORD, "text").union(joined)
+
+
+def _ends_by_parity() -> list[Column]:
+    return [F.count_if(F.col("parity") == parity) for parity in (0, 1)]

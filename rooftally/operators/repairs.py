@@ -68,13 +68,14 @@ def suggest_repairs(history: DataFrame) -> DataFrame:
         return F.when(fits, F.struct(candidate["rarity"], miss, candidate.alias("candidate")))
 
     best = F.array_min(F.transform(_retypings(F.col("found_value")), scored))["candidate"]
-    estimate = F.least(F.greatest(F.round("expected"), "low"), "high")
+    nearest_possible = F.least(F.greatest(F.round("expected"), "low"), "high")
+    estimate = F.when(F.isnotnull("expected"), nearest_possible)
     return doubts.withColumn("best", best).select(
         "id",
         "snapshot_date",
         "column_name",
         "found_value",
-        F.coalesce("best.value", F.when(F.isnotnull("expected"), estimate)).alias("suggested_value"),
+        F.coalesce("best.value", estimate).alias("suggested_value"),
         F.coalesce("best.repair", F.lit("estimate")).alias("repair"),
     )
 
@@ -140,8 +141,8 @@ def _retypings(value: Column) -> Column:
 
     def at_digit(at: Column) -> Column:
         digit, pair = (F.substr(digits, at, F.lit(length)) for length in (1, 2))
-        left_keys, right_keys = NUMBER_KEYS[:-1], NUMBER_KEYS[1:]
-        beside = F.translate(digit, left_keys, right_keys), F.translate(digit, right_keys, left_keys)
+        lefts, rights = NUMBER_KEYS[:-1], NUMBER_KEYS[1:]
+        beside = F.translate(digit, lefts, rights), F.translate(digit, rights, lefts)
         return F.array(
             repair("drop_digit", F.overlay(digits, F.lit(""), at, 1)),
             repair("swap_digits", F.overlay(digits, F.reverse(pair), at)),

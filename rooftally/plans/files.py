@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.operators.layouts import align_files, current_header, number_records
+from rooftally.operators.layouts import align_files, current_header
+from rooftally.operators.records import number_records
 from rooftally.schema import Kind
 from rooftally.sources.drop_folder import scan_drop_folder
 from rooftally.sources.snapshots import CsvSnapshots

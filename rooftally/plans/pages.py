@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rooftally.operators.assembly import assemble_snapshot, linked_offers
 from rooftally.operators.crawl import fetch_backlog, offer_links
 from rooftally.operators.extraction import offer_fields
+from rooftally.operators.page_checks import attribute_conflicts
 from rooftally.schema import Kind
 from rooftally.sources.scratch import materialize
 from rooftally.sources.snapshots import CsvSnapshots
@@ -73,8 +74,13 @@ def extract_offer_pages(crawls: Crawls, output: str) -> DataFrame:
     return store_partitions(fields, f"{output}/offer_fields", ["crawl_date"])
 
 
-def take_snapshots(crawls: Crawls, kind: Kind, output: str) -> DataFrame:
-    """Turn each crawl into a snapshot of `kind`, publish it as CSV and return the new rows."""
+def take_snapshots(crawls: Crawls, kind: Kind, output: str, strict: bool = False) -> DataFrame:
+    """Turn each crawl into a snapshot of `kind`, publish it as CSV and return the new rows.
+
+    With `strict`, two values for one label raise `DataError`; otherwise the smaller one is taken.
+    """
+    if strict:
+        attribute_conflicts(crawls.offer_pages, strict=True)
     links = materialize(crawls.links(kind))
     offers = linked_offers(crawls.offer_pages, links)
     snapshots = materialize(assemble_snapshot(offers, links, crawls.page_labels, kind))

@@ -51,7 +51,8 @@ def run_week(
     def stage(name: str, compute: Callable[[], DataFrame]) -> StoredTable:
         table = weekly_output(spark, output, name)
         if not table.has_applied(label):
-            table.replace_partitions(compute().withColumn("run_date", F.lit(run_date)), label, is_own)
+            rows = compute().withColumn("run_date", F.lit(run_date))
+            table.replace_partitions(rows, label, also=is_own)
         return table
 
     links = stage("links", crawl.links).read(is_own)
@@ -82,7 +83,7 @@ def run_week(
 
 
 def count_outputs(spark: SparkSession, output: str, run_dates: Sequence[dt.date]) -> DataFrame:
-    """For each finished run, the rows of its snapshots, of the history it read and of its results."""
+    """For each finished run, the rows in its snapshots, its history and its results."""
     names = [*KINDS, "history", *RESULTS]
     runs = small_table(spark, ((day, None) for day in run_dates), "run_date date, name string")
     counted = [runs.withColumn("count", F.lit(0).cast("bigint"))]

@@ -27,10 +27,27 @@ def house_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_comparables(
     spark: SparkSession, data_dir: str, day: dt.date = inputs.LATEST_CRAWL
 ) -> DataFrame:
-    """For each offer of a day, the five nearest with as many rooms, and how their prices compare."""
+    """For each offer of a day, the five nearest with as many rooms, and their relative prices."""
     return places.nearest_comparables(inputs.apartments_on(spark, data_dir, day))
 
 
 def villa_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected areas in which apartments are often in villas."""
     return places.villa_zones(inputs.apartments(spark, data_dir))
+
+
+def weekly_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sellers cut or raise their price each week, and how deep the usual cut is."""
+    return market.weekly_price_changes(inputs.apartments(spark, data_dir))
+
+
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast new offers disappear, which tells a buyer how long a shortlist stays good."""
+    return market.time_on_market(inputs.apartments(spark, data_dir))
+
+
+def underpriced_offers(
+    spark: SparkSession, data_dir: str, day: dt.date = inputs.LATEST_CRAWL
+) -> DataFrame:
+    """The offers that are much cheaper per square metre than comparable ones next door."""
+    return places.underpriced_offers(nearest_comparables(spark, data_dir, day))

@@ -51,7 +51,9 @@ def offer_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.extract_offer_pages(Crawls(spark, data_dir), scratch_path(spark)).drop("crawl_date")
 
 
-def offer_attribute_conflicts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def offer_attribute_conflicts(
+    spark: SparkSession, data_dir: str, strict: bool = False
+) -> DataFrame:
     """The offers whose pages give two values for one label; `strict` fails on any."""
     return page_checks.attribute_conflicts(Crawls(spark, data_dir).offer_pages, strict)
 

@@ -40,7 +40,7 @@ def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extreme_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sightings with suspicious counts or years, worst first, as a basis for choosing bounds."""
+    """The sightings with suspicious counts or years, worst first, to choose bounds by."""
     return plausibility.audit_extremes(inputs.apartments(spark, data_dir))
 
 
@@ -52,8 +52,9 @@ def flagged_offer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priciest_with_ties(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The most expensive sightings, and all that tie with the last of them."""
-    columns = ["id", "snapshot_date", "usable_area", "total_price"]
-    return greatest_with_ties(inputs.apartments(spark, data_dir).select(columns), "total_price", count)
+    apartments = inputs.apartments(spark, data_dir)
+    prices = apartments.select("id", "snapshot_date", "usable_area", "total_price")
+    return greatest_with_ties(prices, "total_price", count)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

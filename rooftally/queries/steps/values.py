@@ -45,7 +45,9 @@ def regex_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All numbers in each building's storeys, one per row. Only the first counts as its height."""
     numbers = F.regexp_extract_all("height_regime", F.lit("[0-9]+"), 0)
     rows = apartments(spark, data_dir)
-    return rows.select(*SIGHTING_KEY, "height_regime", F.posexplode(numbers).alias("place", "number"))
+    return rows.select(
+        *SIGHTING_KEY, "height_regime", F.posexplode(numbers).alias("place", "number")
+    )
 
 
 def first_integer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ SETTINGS = {
     # Wide snapshots make for many column expressions and many generated classes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM never compiles a longer method, and interpreting a fused stage is slower than not fusing.
+    # The JVM never compiles a longer method, so a larger stage runs faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 

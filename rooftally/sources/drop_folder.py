@@ -1,58 +1,68 @@
-"""The folder in which weekly CSV files are delivered, read as one row per record.
+"""The folder in which weekly CSV files are delivered.
 
-Each file has a header of its own, so no single typed schema fits the folder. Spark's CSV reader
-only finds where records end; `operators.layouts` then lines their fields up by header.
+Each file has a header of its own, so no single typed schema fits the folder. The scan only yields
+the text of the records; `operators.records` numbers them and `operators.layouts` lines them up.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rooftally.functions.files import file_kind
+from rooftally.functions.files import file_kind, quote
 from rooftally.schema import Kind
 from rooftally.sources.folders import Folder
 from rooftally.sources.tables import KEEP_OLD_FILES
 
+# Quoted line breaks keep Spark's CSV reader from splitting a file, so it gets none above this size.
+WHOLE_FILE_BYTES = 256 * 1024 * 1024
 # A record that does not fit this one-field schema is handed over verbatim in `whole_record`.
 RECORD_SCHEMA = "only_field string, whole_record string"
-RECORD_OPTIONS = {
-    "columnNameOfCorruptRecord": "whole_record",
-    "multiLine": "true",
-    "lineSep": "\n",
-    "escape": '"',
-    "recursiveFileLookup": "true",
-}
+RECORD_OPTIONS = {"columnNameOfCorruptRecord": "whole_record", "multiLine": "true", "escape": '"'}
 
 
 def scan_drop_folder(spark: SparkSession, folder: str, kind: Kind | None = None) -> DataFrame:
-    """`file_path` (below the folder), `arrived_at` and `record_text`, each file in its own order.
+    """The files of a kind, or all files, anywhere below `folder`, in pieces of `text`.
 
-    A filter on `file_path` keeps the other files from being opened.
+    A piece is a record or, in a very large file, a line (`is_line`). It comes with `file_path`,
+    `arrived_at` and the offset of its `split`, and the pieces of a split are in order. A filter on
+    `file_path` keeps the other files from being opened.
     """
-    return _records(spark, spark.read, folder, kind)
+    return _pieces(lambda: spark.read, Folder(spark, folder).location, kind)
 
 
 def watch_drop_folder(
     spark: SparkSession, folder: str, kind: Kind, files_per_batch: int = 10_000
 ) -> DataFrame:
     """`scan_drop_folder` as a stream. A file counts however old it is when it appears."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **KEEP_OLD_FILES)
-    return _records(spark, reader, folder, kind)
 
+    def reader() -> DataStreamReader:
+        return spark.readStream.options(maxFilesPerTrigger=files_per_batch, **KEEP_OLD_FILES)
+
+    return _pieces(reader, Folder(spark, folder).location, kind)
 
-def _records(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, kind: Kind | None
+
+def _pieces(
+    reader: Callable[[], DataFrameReader | DataStreamReader], location: str, kind: Kind | None
 ) -> DataFrame:
-    location = Folder(spark, folder).location
+    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+
+    def described(scan: DataFrame, text: Column, is_line: bool) -> DataFrame:
+        return scan.where(is_large == is_line).select(
+            F.substr(full_path, F.lit(len(location) + 2)).alias("file_path"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.col("_metadata.file_block_start").alias("split"),
+            text.alias("text"),
+            F.lit(is_line).alias("is_line"),
+        )
+
     names = f"*{kind.file_word}*" if kind else "*"
-    scan = reader.schema(RECORD_SCHEMA).options(**RECORD_OPTIONS, pathGlobFilter=names).csv(location)
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": names, "lineSep": "\n"}
+    records = reader().schema(RECORD_SCHEMA).options(**options, **RECORD_OPTIONS).csv(location)
+    lines = reader().options(**options).text(location)
 
-    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    escaped = F.replace("only_field", F.lit('"'), F.lit('""'))
-    text = F.coalesce("whole_record", F.concat(F.lit('"'), escaped, F.lit('"')), F.lit(""))
-    records = scan.select(
-        F.substr(full_path, F.lit(len(location) + 2)).alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        text.alias("record_text"),
-    )
-    return records.where(file_kind("file_path") == kind.name) if kind else records
+    record = F.coalesce("whole_record", quote(F.col("only_field")), F.lit(""))
+    pieces = described(records, record, False).union(described(lines, F.col("value"), True))
+    return pieces.where(file_kind("file_path") == kind.name) if kind else pieces

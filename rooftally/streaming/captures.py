@@ -24,7 +24,8 @@ class OfferPrices(IncrementalJob):
     def _fold(self, batch: DataFrame, label: str) -> None:
         fields = offer_fields(batch.select("crawl_date", "capture_id", "html"), ["euro_prices"])
         lowest = F.array_min(F.transform("euro_prices", plain_number)).alias("price")
-        priced = materialize(fields.select("crawl_date", "capture_id", "id", lowest).dropna().distinct())
+        priced = fields.select("crawl_date", "capture_id", "id", lowest).dropna()
+        priced = materialize(priced.distinct())
         if not self._captures.has_applied(label):
             self._captures.append(priced, label)
 

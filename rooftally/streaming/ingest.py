@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from rooftally.operators.layouts import align_files, number_records
+from rooftally.operators.layouts import align_files
+from rooftally.operators.records import number_records
 from rooftally.schema import Kind
 from rooftally.sources.drop_folder import watch_drop_folder
 from rooftally.sources.stored_table import StoredTable

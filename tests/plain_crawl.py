@@ -113,12 +113,14 @@ def snapshot(data_dir: str, kind: Kind) -> list[dict]:
         facts = {name: _typed(name, data_type, texts[key]) for name, data_type, _ in kind.fields}
         if kind.name == "house":
             facts["building_type"] = "Casa proprie"
-        for title, price, vat, link, pin in itertools.product(
-            titles[key], prices[key], flags[key], addresses[key] or [None], pins[key] or [(None,) * 2]
-        ):
+        optional = addresses[key] or [None], pins[key] or [(None, None)]
+        variants = itertools.product(titles[key], prices[key], flags[key], *optional)
+        for title, price, vat, link, pin in variants:
             total = price and price * (1.19 if vat == "TVA" else 1)
             row = facts | dict(zip(("snapshot_date", "id", "latitude", "longitude"), key + pin))
-            rows.append(row | dict(title=title, price=price, vat=vat, website=link, total_price=total))
+            rows.append(
+                row | dict(title=title, price=price, vat=vat, website=link, total_price=total)
+            )
     return rows
 
 

@@ -80,9 +80,23 @@ def test_medians_include_the_rows_that_are_held_out(spark):
     assert sorted(values_of(clean, "usable_area")) == [1, 2, 2.5, 3]
 
 
+def test_filling_the_categories_is_optional(spark):
+    pairs = [(None, "lux"), ("vagon\xa0", None), ("other", None), (None, None)]
+    rows = [{"compartments": a, "comfort": b, "price": 1, "latitude": 1} for a, b in pairs]
+    cleaner, history = cleaning.StatisticalCleaner({}, {}), sightings(spark, rows)
+    filled, unfilled = (
+        cleaner.clean(history, fill).select("compartments", "comfort").dropna("all")
+        for fill in (True, False)
+    )
+    assert_rows(filled, [("decomandat", "lux"), ("nedecomandat", "3")])
+    assert_rows(unfilled, [(None, "lux")])
+
+
 def test_three_sigmas_are_inclusive_and_constant_columns_are_skipped(spark):
     values = [0.3, -0.3, None, *[0.0] * 17]
-    rows = small_table(spark, ((v, 0.1, None) for v in values), "a double, same double, none double")
+    rows = small_table(
+        spark, ((v, 0.1, None) for v in values), "a double, same double, none double"
+    )
     kept = outliers.drop_outliers(rows.repartition(7), rows.columns)
     assert_rows(kept, rows.dropna(subset="a"))
 
@@ -104,7 +118,9 @@ def test_exactly_the_allowed_share_may_be_missing(spark):
 
 
 def test_a_tie_for_the_mode_goes_to_the_smallest_value(spark):
-    df = small_table(spark, ((v, None) for v in ["b", "b", "B", "B", "", None]), "a string, b string")
+    df = small_table(
+        spark, ((v, None) for v in ["b", "b", "B", "B", "", None]), "a string, b string"
+    )
     assert gaps.fill_modes(df, ["a", "b"]).collect()[-1] == ("B", None)
 
 
@@ -126,7 +142,9 @@ def test_the_latest_decided_note_corrects_only_suspicious_counts(spark, any_size
     early, late = noon(week(0)), noon(week(1))
     notes = [(1, "a", 1, early), (2, "a", 0, early), (3, "a", None, late), (4, "other", 1, late)]
     rows = [{"id": "a", "balconies": count} for count in (11, 11, 2, None)] + [{"balconies": 9}]
-    fixed = plausibility.correct_balconies(sightings(spark, rows), table(spark, "corrections", notes))
+    fixed = plausibility.correct_balconies(
+        sightings(spark, rows), table(spark, "corrections", notes)
+    )
     expected = [(0, 2), (0, 2), (2, None), (None, None), (9, None)]
     assert_rows(fixed.select("balconies", "correction_id"), expected)
 

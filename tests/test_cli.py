@@ -23,8 +23,8 @@ def test_shortlist_from_files_with_changed_rules(spark, data_dir, drop_folder, o
     places = ["--data", data_dir, "--drop-folder", drop_folder, "--output", output]
     main(["shortlist", *places, "--date", "2020-10-01", "--rules", '{"price_under": 90000}'])
     ranked = StoredTable(spark, f"{output}/ranked_offers").read().drop("rank_no")
-    sql = f"SELECT * EXCLUDE (rank_no) FROM ({load_sql('shortlist_full')}) WHERE total_price < 90000"
-    assert_matches_sql(ranked, sql, data_dir)
+    sql = f"SELECT * EXCLUDE (rank_no) FROM ({load_sql('shortlist_full')})"
+    assert_matches_sql(ranked, f"{sql} WHERE total_price < 90000", data_dir)
 
 
 def test_merge_house_files(spark, data_dir, drop_folder, output):

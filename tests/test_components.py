@@ -9,7 +9,9 @@ from tests.support import assert_rows
 
 
 def test_chains_stars_rings_and_loners(spark, any_size):
-    chain, star, ring = ([f"{name}{n:03d}" for n in range(size)] for name, size in zip("csr", (70, 40, 5)))
+    chain, star, ring = (
+        [f"{name}{n:03d}" for n in range(size)] for name, size in zip("csr", (70, 40, 5))
+    )
     random.Random(1).shuffle(chain)
     links = [
         *itertools.pairwise(chain),

@@ -71,7 +71,12 @@ def csv_headers(spark, data_dir):
 
 def test_every_layout_merges_into_the_same_columns(spark, records, csv_headers, output):
     merged = merge_files(records, csv_headers, APARTMENT, output)
-    common = {"title": TITLE, "snapshot_date": week(0), "construction_year": 1999, "total_price": 1e5}
+    common = {
+        "title": TITLE,
+        "snapshot_date": week(0),
+        "construction_year": 1999,
+        "total_price": 1e5,
+    }
     linked = common | {"website": VALUES["website"]}
     expected = [linked | {"id": offer} for offer in ("today", "today", "turned")]
     expected += [common | {"id": offer} for offer in ("old", "garbled")]
@@ -87,8 +92,30 @@ def test_every_layout_merges_into_the_same_columns(spark, records, csv_headers,
     )
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 100])
+def test_records_are_the_same_whether_or_not_a_file_is_split(
+    spark, tmp_path, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr("rooftally.sources.drop_folder.WHOLE_FILE_BYTES", whole_file_bytes)
+    rng = random.Random(1)
+    fields = ["", "plain", '"ă,b"', '"a\n\n""b""\r\nc"', '"\n"', '"' + "long\n" * 500 + '"']
+    texts = [",".join(rng.choices(fields, [30, 30, 30, 30, 30, 1], k=3)) for _ in range(300)]
+    files = {"large.csv": texts, "small.csv": ["a,b", '"c\n",d']}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes("".join(f"{text}\n" for text in content).encode())
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    splits = set(values_of(scan_drop_folder(session, str(tmp_path)), "split"))
+    assert (len(splits) > 10) == (whole_file_bytes == 100)
+    expected = ((name, *record) for name in files for record in enumerate(files[name], start=1))
+    assert_rows(read_drop_folder(session, str(tmp_path)).drop("arrived_at"), expected)
+
+
 def test_strict_mode_fails_only_on_an_unknown_layout(records, csv_headers):
-    align_files(records.where("file_path NOT LIKE '%unknown%'"), csv_headers, APARTMENT, strict=True)
+    align_files(
+        records.where("file_path NOT LIKE '%unknown%'"), csv_headers, APARTMENT, strict=True
+    )
     with pytest.raises(DataError, match="Apartamente_unknown.csv"):
         align_files(records, csv_headers, APARTMENT, strict=True)
 
@@ -150,10 +177,15 @@ def test_a_snapshot_written_again_replaces_only_its_date(spark, output):
     snapshots = CsvSnapshots(spark, output, APARTMENT)
     snapshots.write(sightings(spark, [{"id": "old", "snapshot_date": week(n)} for n in (0, 1)]))
     snapshots.write(sightings(spark, [{"id": "new", "snapshot_date": week(1)}]))
-    assert_rows(snapshots.read().select("id", "snapshot_date"), [("old", week(0)), ("new", week(1))])
+    assert_rows(
+        snapshots.read().select("id", "snapshot_date"), [("old", week(0)), ("new", week(1))]
+    )
 
 
-def test_ingesting_in_deliveries_equals_merging_at_once(records, csv_headers, tmp_path, output):
+def test_ingesting_in_deliveries_equals_merging_at_once(
+    records, csv_headers, tmp_path, output, monkeypatch
+):
+    monkeypatch.setattr("rooftally.sources.drop_folder.WHOLE_FILE_BYTES", 500)
     for delivery in (list(FILES)[-1:], list(FILES)[:2], list(FILES)[2:-1], []):
         job = SnapshotIngest(csv_headers, APARTMENT, output)
         job.ingest(deliver(tmp_path / "drop", delivery))

@@ -96,7 +96,8 @@ def test_records_split_as_the_standard_csv_writer_joined_them(spark):
 def test_waiting_time_ignores_daylight_saving(spark):
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "Europe/Bucharest")
-    start, end = (F.expr(f"TIMESTAMP_NTZ '2020-10-25 {time}'") for time in ("06:00:00.5", "01:00:00"))
+    start = F.expr("TIMESTAMP_NTZ '2020-10-25 06:00:00.5'")
+    end = F.expr("TIMESTAMP_NTZ '2020-10-25 01:00:00'")
     assert elsewhere.range(1).select(dates.seconds_between(start, end)).first()[0] == -18_000.5
 
 

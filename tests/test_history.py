@@ -17,7 +17,8 @@ def test_the_nearest_address_wins_and_then_the_earlier(spark, any_size):
     filled = history.backfill_websites(sightings(spark, rows))
     assert_rows(
         filled.select("snapshot_date", "website", "source_date").dropna(),
-        [(week(n), "early", week(1)) for n in (0, 1, 3)] + [(week(n), "late", week(5)) for n in (4, 9)],
+        [(week(n), "early", week(1)) for n in (0, 1, 3)]
+        + [(week(n), "late", week(5)) for n in (4, 9)],
     )
     addresses = values_of(filled, "website")
     assert (len(addresses), addresses.count(None), addresses.count("z")) == (len(rows), 3, 1)
@@ -45,7 +46,9 @@ def test_a_missed_crawl_makes_no_offer_disappear(spark):
 
 def test_a_stopped_or_repeated_merge_neither_loses_nor_doubles_rows(spark, output):
     old = [seen("a", 0, price=1), seen("a", 0, price=2), seen("a", 1), seen(None, 0), {"id": "a"}]
-    delivery = sightings(spark, [seen("a", 0, price=3)] * 2 + [seen("b", 2), seen(None, 0, price=4)])
+    delivery = sightings(
+        spark, [seen("a", 0, price=3)] * 2 + [seen("b", 2), seen(None, 0, price=4)]
+    )
     merged = jobs.MergedHistory(spark, output)
     merged.start_from(sightings(spark, old))
     with stop_at_commit("merged_history"):
@@ -55,7 +58,9 @@ def test_a_stopped_or_repeated_merge_neither_loses_nor_doubles_rows(spark, outpu
     merged.merge(delivery)
     result = merged.table.read().select("id", "snapshot_date", "price", "origin")
     kept = [("a", week(1), None, "kept"), (None, week(0), None, "kept"), ("a", None, None, "kept")]
-    assert_rows(result, [*kept, *[("a", week(0), 3, "replaced")] * 2, ("b", week(2), None, "inserted")])
+    assert_rows(
+        result, [*kept, *[("a", week(0), 3, "replaced")] * 2, ("b", week(2), None, "inserted")]
+    )
     assert values_of(StoredTable(spark, f"{output}/unkeyed").read(), "price") == [4]
 
     merged.merge(delivery)

@@ -39,7 +39,9 @@ def test_copies_of_a_hot_key_stay_spread_when_the_lookup_is_too_large(spark, mon
 
 
 def test_replace_by_key_keeps_repeats_and_null_keys(spark):
-    stored = small_table(spark, [(1, "old"), (1, "old"), (2, "a"), (None, "b")], "key int, v string")
+    stored = small_table(
+        spark, [(1, "old"), (1, "old"), (2, "a"), (None, "b")], "key int, v string"
+    )
     changes = small_table(spark, [(1, "new"), (3, "c"), (3, "c")], "key int, v string")
     expected = [(1, "new"), (2, "a"), (None, "b"), (3, "c"), (3, "c")]
     assert_rows(replace_by_key(stored, changes, ["key"]), expected)

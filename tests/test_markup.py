@@ -10,7 +10,12 @@ from tests.page_tree import read_page
 
 ITEMS = PageField("items", [of_class("list"), Step("li")])
 TARGETS = PageField("targets", [Step("a")], "href")
-FIELDS = [ITEMS, TARGETS, PageField("nested", [Step("div"), Step("div")]), PageField("p", [Step("p")])]
+FIELDS = [
+    ITEMS,
+    TARGETS,
+    PageField("nested", [Step("div"), Step("div")]),
+    PageField("p", [Step("p")]),
+]
 PIECES = (
     "<ul class=list>|<ul class='list wide'>|</ul>|<ol>|</ol>|<li>|<LI>|</li>|<div>|</div>|<div/>|"
     "<p>|</p>|<b>|</b>|<br>|<a href='/x?a=1&amp;b=>'>|<A HREF=/y/>|<a>|</a>|<!-- <li>x -->|"
@@ -43,7 +48,9 @@ def test_attribute_values():
     assert PageReader([TARGETS]).read(html) == [["?a=1&b=>", "/x/", "", "?p=1&copy=2&"]]
 
 
-@pytest.mark.parametrize("piece", ["<b></i>", "<a ", '<a b="', "<!--", "<script>", "&#" + "9" * 5000])
+@pytest.mark.parametrize(
+    "piece", ["<b></i>", "<a ", '<a b="', "<!--", "<script>", "&#" + "9" * 5000]
+)
 def test_hostile_pages_are_read_to_the_end(piece):
     html = "<ul class=list><li>" + piece * (500_000 // len(piece))
     assert len(PageReader([ITEMS]).read(html)[0]) == 1

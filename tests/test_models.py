@@ -28,7 +28,9 @@ def history(data_dir):
 
 
 def test_price_coefficients_equal_those_of_numpy(spark, data_dir, history):
-    rows = history.query("total_price > 0 & usable_area > 0 & rooms <= 15 & construction_year < 2022")
+    rows = history.query(
+        "total_price > 0 & usable_area > 0 & rooms <= 15 & construction_year < 2022"
+    )
     terms = {
         "intercept": np.ones(len(rows)),
         "log_area": np.log(rows.usable_area),
@@ -42,7 +44,9 @@ def test_price_coefficients_equal_those_of_numpy(spark, data_dir, history):
     assert_rows(queries.price_drivers(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("second_term, rows", [("a * 0.1 + 7", 9), ("0.1", 9), ("a * a", 2), ("a", 0)])
+@pytest.mark.parametrize(
+    "second_term, rows", [("a * 0.1 + 7", 9), ("0.1", 9), ("a * a", 2), ("a", 0)]
+)
 def test_a_fit_that_is_not_unique_has_no_coefficients(spark, second_term, rows):
     df = small_table(spark, zip(range(rows)), "a double")
     fit = regression.least_squares(df, F.exp("a"), {"a": F.col("a"), "b": F.expr(second_term)})
@@ -51,7 +55,8 @@ def test_a_fit_that_is_not_unique_has_no_coefficients(spark, second_term, rows):
 
 def test_price_index_equals_a_regression_on_all_pairs(spark, data_dir, history):
     prices = np.log(history[history.total_price > 0].groupby(["id", "week"]).total_price.min())
-    weeks = pd.get_dummies(prices.index.get_level_values("week"), dtype=float).set_axis(prices.index)
+    weeks = pd.get_dummies(prices.index.get_level_values("week"), dtype=float)
+    weeks.index = prices.index
     design, change = weeks.groupby("id").diff().dropna(), prices.groupby("id").diff().dropna()
     effects = [0, *np.linalg.lstsq(design.iloc[:, 1:], change)[0]]
     expected = zip(design.columns.date, 100 * np.exp(effects), (design == 1).sum())
@@ -133,18 +138,31 @@ def test_hidden_pins_are_estimated_far_better_than_by_the_city_centre(spark, dat
     guess = found.assign(
         predicted_latitude=found.hidden.median(), predicted_longitude=found.longitude.median()
     )
-    miss, baseline = (kilometres_from(it, it.hidden, it.longitude).median() for it in (found, guess))
+    miss, baseline = (
+        kilometres_from(it, it.hidden, it.longitude).median() for it in (found, guess)
+    )
     assert miss < min(0.75, baseline / 3)
 
 
 def test_the_best_clue_gives_the_pin(spark):
     def row(offer, latitude=None, district=None, title=None):
         website = district and f"https://site.example/sale/town/{district}/flat"
-        return {"id": offer, "latitude": latitude, "longitude": 23, "website": website, "title": title}
+        return {
+            "id": offer,
+            "latitude": latitude,
+            "longitude": 23,
+            "website": website,
+            "title": title,
+        }
 
     known = [row("a", 46.001, "old"), row("default", 48), row("c", 47, title="Zona Lunca, nou")]
     known += [row("b", 46, "old")] * 4
-    lost = [row("a", None, "old"), row("default", None, "OLD"), row(None, title="zona lunca"), row("z")]
+    lost = [
+        row("a", None, "old"),
+        row("default", None, "OLD"),
+        row(None, title="zona lunca"),
+        row("z"),
+    ]
     found = coordinates.predict_coordinates(sightings(spark, known + lost))
     expected = [("a", 46.001), ("default", 46), (None, 47), ("z", 46)]
     assert_rows(found.select("id", "predicted_latitude"), expected)
@@ -167,5 +185,6 @@ def test_models_cope_with_having_nothing_to_learn_from(spark):
     assert price.fit_price_model(rows) is None
     assert values_of(segments.segment_offers(rows), "segment_no") == [1, 1]
     assert values_of(coordinates.predict_coordinates(rows), "predicted_latitude") == [None, None]
-    assert values_of(building_type.predict_building_types(rows, week(1)), "predicted_type") == [BLOCK] * 2
+    typed = building_type.predict_building_types(rows, week(1))
+    assert values_of(typed, "predicted_type") == [BLOCK, BLOCK]
     assert regression.repeat_offer_index(rows.limit(0)).isEmpty()

@@ -38,7 +38,12 @@ def test_only_live_offers_are_ranked_once_per_link(spark, any_size):
     links = [("a", "/1"), ("b", "/3"), ("b", "/2"), ("b", "/sopor"), (None, "/4")]
     links = small_table(spark, links, "id string, website string")
     offers = suitable_offers(sightings(spark, rows), links, BuyerRules())
-    expected = [(1, "b", 800, "/2"), (2, "b", 800, "/3"), (3, "a", 1000, "/1"), (4, "a", 1000, "/1")]
+    expected = [
+        (1, "b", 800, "/2"),
+        (2, "b", 800, "/3"),
+        (3, "a", 1000, "/1"),
+        (4, "a", 1000, "/1"),
+    ]
     for top in (None, 3):
         ranked = rank_offers(offers, top).select("rank_no", "id", "price_per_sqm", "website")
         assert_rows(ranked, expected[:top])
@@ -64,6 +69,8 @@ def test_many_buyers_get_what_trying_every_pair_gives(spark, tmp_path, any_size)
     limits = ([None, 10, 60], [None, 1800, 2010], [None, 0, 75_000, 1e9], [None, 3], [True, False])
     words = [None, [], [None], ["a.b", None], [""]]
     buyers = [(number, *map(pick, limits), pick(words)) for number in range(60)]
-    data = write_tables(spark, tmp_path, apartment_history=sightings(spark, rows), buyer_rules=buyers)
+    data = write_tables(
+        spark, tmp_path, apartment_history=sightings(spark, rows), buyer_rules=buyers
+    )
     lists = buyer_shortlists(apartments(spark, data), read_table(spark, data, "buyer_rules"))
     assert_matches_sql(lists, load_sql("buyer_shortlists"), data)

@@ -47,7 +47,8 @@ def test_update_sees_only_the_touched_partitions(stored, days):
 
 
 def test_a_stopped_write_changes_nothing(stored, days):
-    failing = days((week(0), 1)).repartition(1).withColumn("value", F.raise_error("stop").cast("int"))
+    failure = F.raise_error("stop").cast("int")
+    failing = days((week(0), 1)).repartition(1).withColumn("value", failure)
     with pytest.raises(Exception, match="stop"):
         stored.replace(failing, "second")
     assert_rows(stored.read(), [(week(0), 1), (week(1), 2), (None, 3)])

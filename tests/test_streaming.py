@@ -43,7 +43,11 @@ def test_a_late_row_merges_two_spells(spark, follow):
 
     first = seen(week(0), week(8), week(12), week(14, 1), None)
     spells = follow(ListingSpells, "spells", loads(spark, first, seen(week(10), week(12)), []))
-    expected = [(week(0), week(0), 0, 1), (week(8), week(12), 28, 3), (week(14, 1), week(14, 1), 0, 1)]
+    expected = [
+        (week(0), week(0), 0, 1),
+        (week(8), week(12), 28, 3),
+        (week(14, 1), week(14, 1), 0, 1),
+    ]
     assert_rows(spells.drop("id"), expected)
 
 
@@ -55,7 +59,9 @@ def test_alerts_come_only_for_record_lows(spark, follow):
         ]
 
     first = priced((0, 200_000), (1, 90), (1, 95), (2, 90), (70, 99), (71, 92), (72, 80))
-    alerts = follow(ShortlistAlerts, "alerts", loads(spark, first, priced((80, 85), (81, 80), (82, 70))))
+    alerts = follow(
+        ShortlistAlerts, "alerts", loads(spark, first, priced((80, 85), (81, 80), (82, 70)))
+    )
     expected = [(1, 90, None), (72, 80, 90), (82, 70, 80)]
     assert_rows(alerts, (("a", noon(week(0), minutes), *prices) for minutes, *prices in expected))
 
@@ -88,12 +94,20 @@ def test_link_and_page_may_come_in_either_order(follow):
 
     first = {
         "result_pages": [capture(0, "/search", result_page("/a", "/failed"))],
-        "offer_pages": [capture(1, "/b", ""), capture(2, "/failed", None), capture(3, "/stray", "")],
+        "offer_pages": [
+            capture(1, "/b", ""),
+            capture(2, "/failed", None),
+            capture(3, "/stray", ""),
+        ],
     }
     second = {
         "result_pages": [capture(4, "/search", result_page("/a", "/b"))],
         "offer_pages": [capture(5, "/a", ""), capture(6, "/a", "")],
     }
     progress = follow(CrawlProgress, "progress", [first, second], crawl_events)
-    expected = [("/a", at(0), at(5), 300), ("/b", at(4), at(1), -180), ("/failed", at(0), None, None)]
+    expected = [
+        ("/a", at(0), at(5), 300),
+        ("/b", at(4), at(1), -180),
+        ("/failed", at(0), None, None),
+    ]
     assert_rows(progress.drop("crawl_date"), expected)

@@ -48,7 +48,9 @@ def test_a_stopped_run_resumes_and_a_revision_replaces_only_its_date(spark, tmp_
         run_week(spark, data_dir, output, day)
     assert len(finished_before_the_stop) == 2 and finished_before_the_stop < folders()
     first = (week(0), 80, 1, 80, 80, 72, 7, 76)
-    assert_rows(count_outputs(spark, output, [week(0), week(1)]), [first, (week(1), 1, 0, 81, 81, 72, 8, 1)])
+    assert_rows(
+        count_outputs(spark, output, [week(0), week(1)]), [first, (week(1), 1, 0, 81, 81, 72, 8, 1)]
+    )
 
     retry = (99, week(1), noon(week(1, 2)), small_site.address("XA"), small_site.offer_page("XA"))
     write_tables(spark, tmp_path, offer_pages=[retry])
