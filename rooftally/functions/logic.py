@@ -21,6 +21,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this is pushed down into a scan."""
+    return all_of(map(F.isnotnull, columns))
+
+
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of a row's conditions hold. None of them may be null."""
     return reduce(operator.add, (condition.cast("int") for condition in conditions))

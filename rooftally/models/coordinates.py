@@ -9,7 +9,7 @@ from rooftally.functions.listing import (
     place_name,
     town_and_district,
 )
-from rooftally.functions.logic import all_of, holds
+from rooftally.functions.logic import holds, present
 from rooftally.functions.text import first_group
 from rooftally.operators.estimates import MEDIAN_ACCURACY
 from rooftally.operators.joins import skew_join
@@ -49,7 +49,7 @@ def predict_coordinates(history: DataFrame) -> DataFrame:
     )
     for clue in clues:
         known = pins.where(F.col("clue") == clue).select("value", "pin").toDF(clue, f"{clue}_pin")
-        lost = skew_join(lost, known, [clue], "left")
+        lost = skew_join(lost, known, [clue], "left", is_stored=True)
 
     is_far = _metres_between("offer_pin", "district_pin") > TRUSTED_WITHIN_M
     own_pin = F.when(~holds(is_far & F.isnotnull("website")), F.col("offer_pin"))
@@ -69,7 +69,7 @@ def _clues(address: Column) -> dict[str, Column]:
 
 def _median_pin() -> Column:
     """Over the rows that have both coordinates; null if there are none."""
-    is_located = all_of(map(F.isnotnull, AXES))
+    is_located = present(*AXES)
     medians = (
         F.percentile_approx(F.when(is_located, F.col(axis)), 0.5, MEDIAN_ACCURACY).alias(axis)
         for axis in AXES

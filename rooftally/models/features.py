@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.listing import area_in_title, map_cell, place_name
+from rooftally.functions.logic import present
 from rooftally.functions.text import distinct_words, first_digit_run, trim_white_space
-from rooftally.operators.repairs import if_possible
+from rooftally.operators.plausibility import if_possible
 from rooftally.sources.scratch import materialize
 
 VOCABULARY_SIZE = 600
@@ -71,7 +72,7 @@ def fit_encoders(training: DataFrame) -> list[Transformer]:
     )
     vocabulary = [row.trait for row in frequent.collect()]
     encoders = [CountVectorizerModel.from_vocabulary(vocabulary, "traits", "trait_flags")]
-    if not training.dropna(subset="log_area").isEmpty():
+    if not training.where(present("log_area")).isEmpty():
         imputer = Imputer(strategy="median", inputCol="log_area", outputCol="filled_log_area")
         encoders.append(imputer.fit(training))
     encoded = [encoder.getOutputCol() for encoder in encoders]

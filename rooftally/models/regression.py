@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.listing import has_price_and_area
-from rooftally.functions.logic import holds
+from rooftally.functions.logic import holds, present
 from rooftally.functions.text import trim_white_space
 from rooftally.operators.history import weekly_prices
 from rooftally.operators.plausibility import BOUNDS, is_plausible
@@ -53,7 +53,7 @@ def least_squares(df: DataFrame, target: Column, terms: Mapping[str, Column]) ->
 def explain_prices(history: DataFrame) -> DataFrame:
     """How the logarithm of the total price moves with size, age, comfort and parking."""
     bounded = ["rooms", "construction_year"]
-    rows = history.dropna(subset=bounded).where(
+    rows = history.where(present(*bounded)).where(
         has_price_and_area() & is_plausible([bound for bound in BOUNDS if bound.column in bounded])
     )
     terms = {

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.listing import floor_number, house_price, map_point, total_price, vat_flag
+from rooftally.functions.logic import present
 from rooftally.functions.text import first_digit_run, plain_number
 from rooftally.operators.extraction import offer_attributes, offer_fields
 from rooftally.operators.joins import combine_by_key, skew_join
@@ -46,12 +47,12 @@ PRICE_READERS = {
 def linked_offers(offer_pages: DataFrame, links: DataFrame) -> DataFrame:
     """The fields of the pages that have an id and that their crawl links to, with their `kind`.
 
-    The result is stored, so that assembling it parses no page twice.
+    `links` should be a stored table. The fields get stored, so that no page is parsed twice.
     """
-    fields = offer_fields(offer_pages.select("crawl_date", "url", "html").dropna(subset="html"))
-    identified = materialize(fields.where(F.isnotnull("id")))
+    fields = offer_fields(offer_pages.select("crawl_date", "url", "html").where(present("html")))
+    identified = materialize(fields.where(present("id")))
     addresses = links.select("crawl_date", F.col("website").alias("url"), "kind")
-    return skew_join(identified, addresses, ["crawl_date", "url"])
+    return skew_join(identified, addresses, ["crawl_date", "url"], is_stored=True)
 
 
 def attribute_texts(fields: DataFrame, page_labels: DataFrame, kind: Kind) -> DataFrame:
@@ -93,7 +94,7 @@ def assemble_snapshot(
         values(price_field, "price", read_price),
         values("vat_texts", "vat", vat_flag),
         links.where(F.col("kind") == kind.name).select(*OFFER_KEY, "website").dropna(),
-        pins.select(*OFFER_KEY, "latitude", "longitude").dropna(subset="id"),
+        pins.select(*OFFER_KEY, "latitude", "longitude").where(present("id")),
         attribute_texts(offers, page_labels, kind).withColumns(numbers),
     ]
     snapshot = combine_by_key(parts, OFFER_KEY).withColumns(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.listing import living_area, price_per_sqm
-from rooftally.functions.logic import all_of, count_true, holds
+from rooftally.functions.logic import all_of, count_true, holds, present
 from rooftally.operators.joins import skew_join
 from rooftally.operators.ranking import top_rows_per_group
 from rooftally.operators.shortlist import SHORTLIST_LENGTH, rule_conditions
@@ -28,7 +28,7 @@ def buyer_shortlists(
     whose trial list is not full has no such price and sees every suitable offer.
     """
     offers = (
-        snapshot.dropna(subset=["id", "total_price"])
+        snapshot.where(present("id", "total_price"))
         .where(living_area() > 0)
         .withColumns(
             {

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.functions.logic import present
 from rooftally.functions.text import first_digit_run, trim_blanks, trim_white_space
 from rooftally.operators import categories, gaps
 from rooftally.operators.outliers import Spread, column_spreads, is_typical
@@ -139,5 +140,5 @@ def apply_all_rules(
     return CleaningOutcome(
         clean=cleaner.clean(prepared),
         holdout=prepared.where(is_held_out()),
-        removed=screened.dropna(subset="removed_by").unionByName(outliers),
+        removed=screened.where(present("removed_by")).unionByName(outliers),
     )

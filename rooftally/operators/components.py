@@ -71,7 +71,7 @@ def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _rename_and_turn(links: DataFrame, merged: DataFrame) -> DataFrame:
-    renamed = skew_join(links, merged, ["node"])
+    renamed = skew_join(links, merged, ["node"], is_stored=True)
     return renamed.select(F.col("other").alias("node"), F.col("component").alias("other"))
 
 

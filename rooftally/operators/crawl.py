@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.listing import link_id
-from rooftally.operators.extraction import offer_fields, page_links
+from rooftally.operators.extraction import LINKS, extract_fields, offer_fields
 from rooftally.operators.frames import spread_by
 
 PAGES_PER_ROW = 1000
@@ -44,35 +44,32 @@ def frontier(searches: DataFrame, result_pages: DataFrame) -> DataFrame:
     return joined.select(*planned.columns, "captures", "last_crawl_date")
 
 
-def planned_addresses(searches: DataFrame, result_pages: DataFrame) -> DataFrame:
-    """The distinct `url` and `kind` of the captured pages that some search asks for.
+def match_searches(captures: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each capture once for every search that plans its `url`, with that search's `kind`.
 
     An address is split into prefix and page number in every possible way, since a prefix may end
-    in a digit. The cost therefore follows the captures, not the searches' page limits.
+    in a digit. The cost therefore follows the captures, not the searches' page limits. Neither side
+    is aggregated first, so adaptive execution can split a search that holds most of the pages.
     """
     number = F.right("url", F.col("digits"))
-    splits = (
-        result_pages.select("url")
-        .distinct()
-        .withColumn("digits", F.explode(F.sequence(F.lit(1), F.lit(PAGE_NUMBER_DIGITS))))
-        .where(number.rlike(r"\A[1-9][0-9]*\z"))
-        .select(
-            "url",
-            F.left("url", F.length("url") - F.col("digits")).alias("url_prefix"),
-            number.try_cast("bigint").alias("page_no"),
-        )
+    return (
+        captures.withColumn("digits", F.explode(F.sequence(F.lit(1), F.lit(PAGE_NUMBER_DIGITS))))
+        .where(number.rlike(r"\A[1-9][0-9]*\z") & (F.col("digits") <= F.length("url")))
+        .withColumn("url_prefix", F.left("url", F.length("url") - F.col("digits")))
+        .join(searches, "url_prefix")
+        .where(number.try_cast("bigint") <= F.col("max_pages"))
+        .select(*captures.columns, "kind")
     )
-    planned = splits.join(searches, "url_prefix").where(F.col("page_no") <= F.col("max_pages"))
-    return planned.select("url", "kind").distinct()
 
 
 def offer_links(searches: DataFrame, result_pages: DataFrame) -> DataFrame:
     """The distinct offer links of each crawl and kind, and on how many planned pages they stand."""
-    shown = page_links(result_pages.select("crawl_date", "url", "html")).distinct()
+    shown = extract_fields(result_pages.select("crawl_date", "url", "html"), [LINKS])
     return (
-        shown.join(planned_addresses(searches, result_pages), "url")
+        match_searches(shown, searches)
+        .withColumn("website", F.explode("links"))
         .groupBy("crawl_date", "kind", "website")
-        .agg(link_id("website").alias("id"), F.count("*").alias("page_count"))
+        .agg(link_id("website").alias("id"), F.count_distinct("url").alias("page_count"))
     )
 
 

@@ -1,7 +1,7 @@
 """Finding the offers that advertise one and the same flat under different ids.
 
 Offers are never compared in pairs. Each gets keys that it shares with its likes, and is linked
-only to the smallest id under each key, so a crowd of look-alikes costs one link per member.
+only to the first holder of each key, so a crowd of look-alikes costs one link per member.
 """
 
 import math
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.dates import latest_first
 from rooftally.functions.listing import position_in_metres
+from rooftally.functions.logic import present
 from rooftally.functions.text import distinct_words, first_digit_run
 from rooftally.operators.components import label_groups
 from rooftally.operators.frames import spread_by
@@ -37,7 +38,7 @@ class Tolerance:
 
 def same_flat_groups(history: DataFrame) -> DataFrame:
     """Group the ids that ever gave exactly the same description, over chains of any length."""
-    described = fill_implied_counts(history, ["floor"]).dropna(subset=["id", *FLAT_DESCRIPTION])
+    described = fill_implied_counts(history, ["floor"]).where(present("id", *FLAT_DESCRIPTION))
     key = F.struct(*FLAT_DESCRIPTION).alias("key")
     keys = materialize(described.select(F.col("id").alias("node"), key).distinct())
     ids = history.select("id", F.col("id").alias("node")).dropna().distinct()
@@ -54,7 +55,7 @@ def match_similar_offers(history: DataFrame, tolerance: Tolerance = Tolerance())
     """
     rows = (
         fill_implied_counts(history, ["floor", "balconies"])
-        .dropna(subset=["id", "rooms", "latitude", "longitude"])
+        .where(present("id", "rooms", "latitude", "longitude"))
         .where((F.col("price") > 0) & (F.col("usable_area") > 0))
         .withColumns({"storeys": first_digit_run("height_regime"), **position_in_metres()})
     )
@@ -85,7 +86,7 @@ def match_similar_offers(history: DataFrame, tolerance: Tolerance = Tolerance())
 
 
 def _likeness_keys(offers: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Two grid cells adjoin exactly if they share a corner, so an offer is keyed by all of its."""
+    """Keys for every corner of the offer's grid cell, since adjoining cells share a corner."""
     steps = {
         "y_corner": F.col("y") / tolerance.metres,
         "x_corner": F.col("x") / tolerance.metres,
@@ -98,7 +99,7 @@ def _likeness_keys(offers: DataFrame, tolerance: Tolerance) -> DataFrame:
             name: F.when(F.col("ignored") == place, 0.0).otherwise(F.col(name))
             for place, name in enumerate(LOOSE_FACTS)
         }
-    ).dropna(subset=LOOSE_FACTS)
+    ).where(present(*LOOSE_FACTS))
     for name, position in steps.items():
         keyed = keyed.withColumn(name, F.explode(F.array(F.floor(position), F.floor(position + 1))))
     parts = [*FIRM_FACTS, "ignored", *LOOSE_FACTS, *steps]

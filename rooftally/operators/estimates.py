@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import week_start
+from rooftally.functions.logic import present
 from rooftally.functions.text import distinct_words
 from rooftally.operators.frames import aggregate_lines
 from rooftally.schema import numeric_columns
@@ -43,7 +44,7 @@ def estimate_distinct_offers(history: DataFrame) -> DataFrame:
     There is one sketch per week, and the windows merge those rather than the ids themselves.
     """
     weeks = (
-        history.dropna(subset=["id", "snapshot_date"])
+        history.where(present("id", "snapshot_date"))
         .groupBy(week_start("snapshot_date").alias("week_start"))
         .agg(
             F.count("*").alias("row_count"),

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from rooftally.functions import markup
 from rooftally.functions.listing import label_and_value
+from rooftally.functions.logic import present
 from rooftally.functions.markup import PageField, PageReader, Step
 
 # The page reader travels with the tasks, so executors need no copy of this package.
@@ -64,7 +65,7 @@ def extract_fields(pages: DataFrame, fields: Sequence[PageField]) -> DataFrame:
 
 def page_links(result_pages: DataFrame) -> DataFrame:
     """Replace `html` by a row for each different offer link (`website`) that the page shows."""
-    found = extract_fields(result_pages.where(F.isnotnull("html")), [LINKS])
+    found = extract_fields(result_pages.where(present("html")), [LINKS])
     return found.withColumn("website", F.explode(F.array_distinct("links"))).drop("links")
 
 
@@ -80,7 +81,7 @@ def offer_attributes(fields: DataFrame) -> DataFrame:
     """`crawl_date`, `id`, `list_name`, `page_label` and `value` of every offer's list items."""
     lists = F.map_from_arrays(F.lit(list(ITEM_LISTS)), F.array(*ITEM_LISTS.values()))
     return (
-        fields.where(F.isnotnull("id"))
+        fields.where(present("id"))
         .select("crawl_date", "id", F.explode(lists).alias("list_name", "items"))
         .withColumn("item", F.explode("items"))
         .withColumns(label_and_value("item"))

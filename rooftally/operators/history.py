@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import latest_first, week_start
-from rooftally.functions.logic import count_nulls
+from rooftally.functions.logic import count_nulls, present
 from rooftally.operators.frames import union_all
 from rooftally.operators.joins import skew_join
 from rooftally.operators.ranking import best_row
@@ -50,7 +50,7 @@ def redeliver(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def one_row_per_week(history: DataFrame) -> DataFrame:
     """The most complete sighting of each offer and week; of equally complete ones, the latest."""
     columns = history.drop("loaded_at").columns
-    rows = history.dropna(subset=SIGHTING_KEY).withColumns(
+    rows = history.where(present(*SIGHTING_KEY)).withColumns(
         {"week_start": week_start("snapshot_date"), "gaps": count_nulls(columns)}
     )
     order = ["gaps", latest_first("loaded_at")]
@@ -64,7 +64,7 @@ def backfill_websites(history: DataFrame) -> DataFrame:
     Of two equally near days the earlier wins, and within a day the smallest address.
     """
     days = (
-        history.dropna(subset=SIGHTING_KEY)
+        history.where(present(*SIGHTING_KEY))
         .groupBy(SIGHTING_KEY)
         .agg(F.min("website").alias("website"), F.bool_or(F.isnull("website")).alias("has_gap"))
     )
@@ -92,7 +92,7 @@ def backfill_websites(history: DataFrame) -> DataFrame:
 def price_versions(history: DataFrame) -> DataFrame:
     """A row for each period in which an offer's lowest price of the day stayed the same."""
     prices = (
-        history.dropna(subset=[*SIGHTING_KEY, "total_price"])
+        history.where(present(*SIGHTING_KEY, "total_price"))
         .groupBy(SIGHTING_KEY)
         .agg(F.min("total_price").alias("total_price"))
     )
@@ -119,7 +119,7 @@ def price_versions(history: DataFrame) -> DataFrame:
 def weekly_prices(history: DataFrame) -> DataFrame:
     """`id`, `week_start` and `price`, the offer's lowest positive total price of that week."""
     return (
-        history.dropna(subset=SIGHTING_KEY)
+        history.where(present(*SIGHTING_KEY))
         .where(F.col("total_price") > 0)
         .groupBy("id", week_start("snapshot_date").alias("week_start"))
         .agg(F.min("total_price").alias("price"))
@@ -128,7 +128,7 @@ def weekly_prices(history: DataFrame) -> DataFrame:
 
 def sightings_as_states(history: DataFrame) -> DataFrame:
     """Each sighting as the state of an offer that was seen just this once."""
-    return history.dropna(subset=SIGHTING_KEY).select(
+    return history.where(present(*SIGHTING_KEY)).select(
         "id",
         F.col("snapshot_date").alias("first_seen"),
         F.col("snapshot_date").alias("last_seen"),
@@ -181,7 +181,7 @@ def crawl_calendar(histories: Mapping[str, DataFrame]) -> DataFrame:
     week = week_start("snapshot_date")
     counts = (
         stack_kinds(histories)
-        .dropna(subset="snapshot_date")
+        .where(present("snapshot_date"))
         .groupBy("kind", week.alias("week_start"))
         .agg(
             F.count("*").alias("row_count"),

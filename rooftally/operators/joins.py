@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.frames import spread_by, union_all
-from rooftally.sources.scratch import materialize, materialize_with_size
+from rooftally.sources.folders import files_fit
+from rooftally.sources.scratch import materialize
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 HOT_KEY_ROWS = 50_000
@@ -15,7 +16,11 @@ VALUES_PER_CELL = 32
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    is_stored: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a hot key of `rows` never lands in one task.
 
@@ -23,10 +28,13 @@ def skew_join(
     where they are and get their small share of the lookup, and only the other keys are shuffled.
     If even that share is too large to broadcast, both sides are plain shuffles, which adaptive
     execution splits.
+
+    Measuring means storing the lookup, unless it `is_stored`: a mere selection from files.
     """
     keys = list(keys)
-    lookup, size = materialize_with_size(lookup)
-    if size <= BROADCAST_BYTES:
+    if not is_stored:
+        lookup = materialize(lookup)
+    if files_fit(lookup, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*keys)
@@ -37,8 +45,8 @@ def skew_join(
         return rows.join(lookup, keys, how)
 
     is_hot = key_hash.isin(hot_keys)
-    hot_lookup, size = materialize_with_size(lookup.where(is_hot))
-    if size <= BROADCAST_BYTES:
+    hot_lookup = materialize(lookup.where(is_hot))
+    if files_fit(hot_lookup, BROADCAST_BYTES):
         hot_lookup = F.broadcast(hot_lookup)
     hot = rows.where(is_hot).join(hot_lookup, keys, how)
     return hot.unionByName(rows.where(~is_hot).join(lookup.where(~is_hot), keys, how))

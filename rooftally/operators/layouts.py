@@ -18,6 +18,7 @@ from rooftally.functions.files import (
     record_fields,
     unquote,
 )
+from rooftally.functions.logic import holds, present
 from rooftally.functions.text import plain_number
 from rooftally.operators.frames import compute_once
 from rooftally.operators.joins import skew_join
@@ -100,16 +101,14 @@ class AlignedFiles:
             f"{sources[field.data_type].format(place)} AS {field.name}"
             for place, field in enumerate(self.kind.fields)
         )
-        read = self._accepted().withColumns({"numbers": numbers, "day": day})
+        read = compute_once(self._accepted(), "numbers", numbers).withColumn("day", day)
         return read.selectExpr(*values, *source_columns)
 
     def rejects(self) -> DataFrame:
         """The records that `rows` leaves out, and why. Of a rejected file, that is all of them."""
-        reason = F.when(F.isnull("places"), "unknown_layout").when(
-            ~_has_header_width(), "wrong_field_count"
-        )
-        judged = self._split().withColumn("reason", reason).dropna(subset="reason")
-        return judged.select("file_path", "record_no", "reason", "record_text")
+        reason = F.when(F.isnull("places"), "unknown_layout").otherwise("wrong_field_count")
+        misfits = self._split().where(~holds(_fits_layout()))
+        return misfits.select("file_path", "record_no", reason.alias("reason"), "record_text")
 
     def value_errors(self) -> DataFrame:
         """The values that `rows` turns into null because they are no number or no date."""
@@ -128,8 +127,8 @@ class AlignedFiles:
     def _accepted(self) -> DataFrame:
         """Adds `texts`, the record's fields in the order of the snapshot's columns."""
         in_order = F.transform("places", lambda place: field_text(F.get("fields", place)))
-        is_accepted = (F.col("record_no") > 1) & F.isnotnull("places") & _has_header_width()
-        return self._split().where(is_accepted).withColumn("texts", in_order)
+        is_accepted = (F.col("record_no") > 1) & _fits_layout()
+        return compute_once(self._split().where(is_accepted), "texts", in_order)
 
 
 def align_files(
@@ -143,7 +142,7 @@ def align_files(
     places = F.transform(
         F.lit(kind.columns), lambda name: (F.array_position("columns", name) - 1).cast("int")
     )
-    layouts = file_layouts(records, csv_headers).dropna(subset="columns")
+    layouts = file_layouts(records, csv_headers).where(present("columns"))
     layouts = layouts.select("file_path", "header_fields", places.alias("places"))
     aligned = skew_join(records, layouts, ["file_path"], "left")
     if strict and (unknown := aligned.where(F.isnull("places")).select("file_path").first()):
@@ -209,5 +208,6 @@ def current_header(csv_headers: DataFrame, kind: Kind) -> list[str]:
     return list((built_in | dict(listed.collect())).values())
 
 
-def _has_header_width() -> Column:
+def _fits_layout() -> Column:
+    """Unknown for the records of a rejected file, which has no layout."""
     return F.size("fields") == F.col("header_fields")

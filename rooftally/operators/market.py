@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.dates import latest_first, week_start
 from rooftally.functions.listing import has_price_and_area, price_per_sqm, town_and_district
+from rooftally.functions.logic import present
 from rooftally.functions.text import first_digit_run
 from rooftally.operators.history import (
     SIGHTING_KEY,
@@ -26,7 +27,7 @@ def weekly_price_trend(histories: Mapping[str, DataFrame]) -> DataFrame:
     """The median price per square metre of each kind and week, and its ratio to the last one."""
     prices = (
         stack_kinds(histories)
-        .dropna(subset=SIGHTING_KEY)
+        .where(present(*SIGHTING_KEY))
         .where(has_price_and_area())
         .groupBy("kind", week_start("snapshot_date").alias("week_start"), "id")
         .agg(F.min(price_per_sqm()).alias("price_per_sqm"))
@@ -44,10 +45,10 @@ def weekly_price_trend(histories: Mapping[str, DataFrame]) -> DataFrame:
 def district_price_rollup(history: DataFrame) -> DataFrame:
     """Latest prices per square metre by town, district and rooms, with subtotals and a total."""
     rows = (
-        history.where(has_price_and_area())
+        history.where(present("website") & has_price_and_area())
         .withColumns({"price_per_sqm": price_per_sqm(), **town_and_district("website")})
         .select("id", "snapshot_date", "price_per_sqm", *ROLLUP_LEVELS)
-        .dropna(subset=["id", "town"])
+        .where(present("id", "town"))
     )
     offers = best_row(
         rows, ["id"], [latest_first("snapshot_date"), "price_per_sqm", *ROLLUP_LEVELS]
@@ -71,7 +72,7 @@ def district_price_rollup(history: DataFrame) -> DataFrame:
 
 def house_prices_by_plot(houses: DataFrame, step: int = LAND_STEP_SQM) -> DataFrame:
     """Median latest prices of houses whose plots fall into the same `step` of square metres."""
-    rows = houses.dropna(subset=[*SIGHTING_KEY, "total_price"]).select(
+    rows = houses.where(present(*SIGHTING_KEY, "total_price")).select(
         *SIGHTING_KEY, "total_price", first_digit_run("land_area").alias("land"), "usable_area"
     )
     order = [latest_first("snapshot_date"), "total_price", "land", "usable_area"]
@@ -98,7 +99,7 @@ def weekly_price_changes(history: DataFrame) -> DataFrame:
     changes = (
         weekly_prices(history)
         .withColumn("cut", 1 - F.col("price") / earlier)
-        .dropna(subset="cut")
+        .where(present("cut"))
         .withColumn("direction", F.signum("cut"))
     )
     is_cut, is_rise = F.col("direction") > 0, F.col("direction") < 0

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.logic import all_of, count_true, holds
+from rooftally.functions.logic import all_of, count_true, holds, present
 from rooftally.operators.frames import aggregate_lines
 from rooftally.sources.scratch import materialize
 
@@ -92,7 +92,7 @@ def clip_until_settled(
     Returns the remaining rows and a record of each pass. The passes read only the counts of the
     distinct value combinations, so the table is scanned once however many there are.
     """
-    rows = df.dropna(subset=list(columns))
+    rows = df.where(present(*columns))
     counts = materialize(rows.groupBy(*columns).agg(F.count("*").alias("weight")))
     ranges = dict.fromkeys(columns, (-math.inf, math.inf))
     measured = [_weighted_spreads(counts, columns)]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.listing import link_id, map_point
+from rooftally.functions.logic import present
 from rooftally.operators.extraction import ITEM_LISTS, offer_attributes, offer_fields
 from rooftally.schema import DataError
 
@@ -25,7 +26,7 @@ def attribute_conflicts(offer_pages: DataFrame, strict: bool = False) -> DataFra
     """
     conflicts = (
         _attributes(offer_pages)
-        .dropna(subset="value")
+        .where(present("value"))
         .distinct()
         .groupBy("crawl_date", "id", "list_name", "page_label")
         .agg(
@@ -56,7 +57,7 @@ def label_drift(offer_pages: DataFrame, page_labels: DataFrame) -> DataFrame:
 
 def field_coverage(offer_pages: DataFrame) -> DataFrame:
     """The share of each crawl's pages that yield each field. A drop betrays a new page layout."""
-    pages = offer_pages.select("capture_id", "crawl_date", "html").dropna(subset="html")
+    pages = offer_pages.select("capture_id", "crawl_date", "html").where(present("html"))
     found = offer_fields(pages).select(
         "capture_id",
         "crawl_date",
@@ -79,7 +80,7 @@ def id_mismatches(offer_pages: DataFrame) -> DataFrame:
     fields = offer_fields(offer_pages.select("capture_id", "url", "html"), ["map_addresses"])
     page_id = F.col("id")
     return (
-        fields.dropna(subset="id")
+        fields.where(present("id"))
         .withColumns({"link_id": link_id("url"), **map_point("map_addresses")})
         .where(~page_id.eqNullSafe(F.col("link_id")) | (page_id != F.col("map_id")))
         .select("capture_id", "id", "link_id", "map_id", "latitude", "longitude")

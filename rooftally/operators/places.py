@@ -11,6 +11,7 @@ from rooftally.functions.listing import (
     position_in_metres,
     price_per_sqm,
 )
+from rooftally.functions.logic import present
 from rooftally.functions.text import contains_any, trim_white_space
 from rooftally.operators.components import label_groups
 from rooftally.operators.joins import skew_join
@@ -62,7 +63,7 @@ def suburb_leaks(
     history: DataFrame, blocked_words: Sequence[str] = SUBURBS, cells_per_degree: int = 100
 ) -> DataFrame:
     """Offers that pass the address blocklist although most offers in their map cell do not."""
-    rows = history.dropna(subset=["id", "website", "latitude", "longitude"])
+    rows = history.where(present("id", "website", "latitude", "longitude"))
     visits = materialize(
         rows.withColumns(map_cell(cells_per_degree))
         .groupBy("id", *CELL)
@@ -87,7 +88,7 @@ def villa_zones(
     """The map cells in which flats are often in villas. Cells that touch form one zone."""
     building_type = trim_white_space("building_type")
     cells = materialize(
-        history.dropna(subset=["id", "latitude", "longitude"])
+        history.where(present("id", "latitude", "longitude"))
         .where(building_type.isin(VILLA, BLOCK))
         .withColumns(map_cell(cells_per_degree))
         .groupBy("id", *CELL)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.logic import all_of
+from rooftally.functions.logic import all_of, present
 from rooftally.operators.frames import aggregate_lines
 from rooftally.operators.joins import skew_join
 from rooftally.operators.ranking import ascending, number_rows
@@ -39,6 +39,19 @@ SUSPICIOUS_ABOVE = {
     "balconies": 2,
     "construction_year": 2022,
 }
+# The values that a single flat can have at all, for repairs and model features.
+POSSIBLE = {
+    "bathrooms": (0, 6),
+    "kitchens": (0, 2),
+    "rooms": (1, 15),
+    "balconies": (0, 6),
+    "parking_spots": (0, 6),
+    "built_area": (10, 1000),
+    "usable_area": (10, 1000),
+    "total_usable_area": (10, 1000),
+    "construction_year": (1800, 2022),
+    "price": (3000, 10_000_000),
+}
 
 
 def is_plausible(bounds: Sequence[Bound] = BOUNDS) -> Column:
@@ -49,6 +62,11 @@ def is_suspicious(column: str) -> Column:
     return F.col(column) > SUSPICIOUS_ABOVE[column]
 
 
+def if_possible(column: str) -> Column:
+    """The column's value, or null if no flat can have it."""
+    return F.when(F.col(column).between(*POSSIBLE[column]), F.col(column))
+
+
 def bounds_funnel(df: DataFrame, bounds: Sequence[Bound] = BOUNDS) -> DataFrame:
     """How many rows and offers each bound removes when the bounds are applied in turn."""
     steps = dict(enumerate(bounds, start=1))
@@ -113,7 +131,7 @@ def flagged_rows(df: DataFrame, corrections: DataFrame) -> DataFrame:
 def correct_balconies(df: DataFrame, corrections: DataFrame) -> DataFrame:
     """Overwrite suspicious balcony counts by the offer's latest decided note, `correction_id`."""
     notes = (
-        corrections.dropna(subset="balconies")
+        corrections.where(present("balconies"))
         .groupBy("id")
         .agg(F.max(F.struct("noted_at", "correction_id", "balconies")).alias("note"))
     )

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.logic import look_up
+from rooftally.functions.logic import look_up, present
 from rooftally.operators import categories
 from rooftally.operators.frames import aggregate_lines, union_all
 from rooftally.operators.quantiles import MEDIAN, QUARTILES, summarize_columns
@@ -136,7 +136,7 @@ def correlate(df: DataFrame) -> DataFrame:
     values = (
         df.select(F.array(*columns).alias("values"))
         .select(F.posexplode("values").alias("place_a", "a"), "values")
-        .where(F.isnotnull("a"))
+        .where(present("a"))
         .select("place_a", "a", F.posexplode("values").alias("place_b", "b"))
         .where(F.isnotnull("b") & (F.col("place_a") < F.col("place_b")))
     )

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftally.functions.logic import any_of
+from rooftally.functions.logic import any_of, present
 from rooftally.operators.ranking import group_key, slice_by_range, slices_needed
 from rooftally.sources.scratch import materialize
 
@@ -34,14 +34,14 @@ def summarize(
     if (slices := slices_needed(counts)) > 1:
         runs = _condense(runs, quantiles.values(), slices)
 
-    present = F.coalesce(F.sum(F.when(F.isnotnull("value"), F.col("weight"))), F.lit(0))
+    known = F.coalesce(F.sum(F.when(F.isnotnull("value"), F.col("weight"))), F.lit(0))
     found = F.percentile("value", list(quantiles.values()), F.col("weight"))
     summary = runs.groupBy(*(F.col("group")[key].alias(key) for key in keys))
     return summary.agg(
         F.sum("weight").alias("row_count"),
-        (F.sum("weight") - present).alias("null_count"),
+        (F.sum("weight") - known).alias("null_count"),
         F.min("value").alias("min_value"),
-        F.try_divide(F.sum("total"), present).alias("mean_value"),
+        F.try_divide(F.sum("total"), known).alias("mean_value"),
         F.max("last_value").alias("max_value"),
         *(F.get(found, place).alias(name) for place, name in enumerate(quantiles)),
     )
@@ -69,7 +69,7 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 
 def _condense(runs: DataFrame, probabilities: Iterable[float], slices: int) -> DataFrame:
     """Shrink each range of values that holds no wanted position to one row of the same weight."""
-    sliced = slice_by_range(runs.where(F.isnotnull("value")), ["group", "value"], slices)
+    sliced = slice_by_range(runs.where(present("value")), ["group", "value"], slices)
     ranges = sliced.groupBy("group", "slice").agg(
         F.min("value").alias("value"),
         F.max("last_value").alias("last_value"),

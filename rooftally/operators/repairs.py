@@ -7,20 +7,8 @@ from rooftally.functions.listing import area_in_title, rooms_in_title
 from rooftally.functions.logic import any_of
 from rooftally.operators.estimates import MEDIAN_ACCURACY
 from rooftally.operators.frames import compute_once
+from rooftally.operators.plausibility import POSSIBLE, if_possible
 
-# The values that a single flat can have.
-POSSIBLE = {
-    "bathrooms": (0, 6),
-    "kitchens": (0, 2),
-    "rooms": (1, 15),
-    "balconies": (0, 6),
-    "parking_spots": (0, 6),
-    "built_area": (10, 1000),
-    "usable_area": (10, 1000),
-    "total_usable_area": (10, 1000),
-    "construction_year": (1800, 2022),
-    "price": (3000, 10_000_000),
-}
 AREAS = ("built_area", "usable_area", "total_usable_area")
 FOLLOW_THE_AREA = ("built_area", "total_usable_area", "rooms", "price")
 # A value contradicts the rest of its row if it is off from the expected one by more than this.
@@ -80,10 +68,6 @@ def suggest_repairs(history: DataFrame) -> DataFrame:
     )
 
 
-def if_possible(name: str) -> Column:
-    return F.when(F.col(name).between(*POSSIBLE[name]), F.col(name))
-
-
 def _usual_values(history: DataFrame) -> dict[str, Column]:
     """The market's median of each column; per usable square metre if it follows the area."""
     measures = {name: if_possible(name) for name in POSSIBLE}
@@ -108,7 +92,7 @@ def _is_doubtful(name: str, expected: Column) -> Column:
     is_far_above = value > expected * CONTRADICTION_FACTOR
     if name in MATCH_FACTORS:
         return is_impossible | is_far_above | (value * CONTRADICTION_FACTOR < expected)
-    return is_impossible | is_far_above if name == "rooms" else is_impossible
+    return (is_impossible | is_far_above) if name == "rooms" else is_impossible
 
 
 def _finding(name: str, expected: Column) -> Column:

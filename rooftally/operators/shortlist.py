@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.dates import week_start
 from rooftally.functions.listing import floors_below_top, living_area, price_per_sqm
-from rooftally.functions.logic import all_of, count_true, holds
+from rooftally.functions.logic import all_of, count_true, holds, present
 from rooftally.operators.frames import aggregate_lines
 from rooftally.operators.joins import skew_join
 from rooftally.operators.ranking import ascending, number_rows, top_rows, top_rows_per_group
@@ -84,7 +84,7 @@ def weekly_shortlists(
 ) -> DataFrame:
     """The shortlist of every past week, with each offer's place on that of the week before."""
     prices = (
-        history.dropna(subset=["id", "snapshot_date"])
+        history.where(present("id", "snapshot_date"))
         .where(rules.are_met())
         .groupBy(week_start("snapshot_date").alias("week_start"), "id")
         .agg(F.min(price_per_sqm(living_area())).alias("price_per_sqm"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.functions.logic import present
 from rooftally.operators.layouts import align_files, current_header
 from rooftally.operators.records import number_records
 from rooftally.schema import Kind
@@ -46,5 +47,5 @@ def export_history(
     store(history.where(F.isnull("snapshot_date")), f"{output}/{kind.name}_undated")
     header = current_header(csv_headers, kind)
     snapshots = CsvSnapshots(history.sparkSession, f"{output}/csv", kind, header)
-    snapshots.replace(history.dropna(subset="snapshot_date"))
+    snapshots.replace(history.where(present("snapshot_date")))
     return snapshots.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import week_start
+from rooftally.functions.logic import present
 from rooftally.operators.history import SIGHTING_KEY, merge_states, redeliver, sightings_as_states
 from rooftally.schema import APARTMENT, Kind
 from rooftally.sources.scratch import materialize
@@ -22,7 +23,9 @@ def snapshot_store(spark: SparkSession, output: str) -> SnapshotStore:
 def store_snapshots(history: DataFrame, kind: Kind, output: str) -> None:
     """Put a history into the snapshot store; rows without a date are set aside."""
     store(history.where(F.isnull("snapshot_date")), f"{output}/{kind.name}_undated")
-    snapshot_store(history.sparkSession, output).write(history.dropna(subset="snapshot_date"), kind)
+    snapshot_store(history.sparkSession, output).write(
+        history.where(present("snapshot_date")), kind
+    )
 
 
 def deduplicate_snapshot(snapshots: SnapshotStore, kind: Kind, day: dt.date) -> None:
@@ -44,7 +47,7 @@ class MergedHistory:
         """Rewrite the delivered dates. Rows without id or date cannot match and are set aside."""
         delivery = materialize(delivery.select(APARTMENT.columns))
         store(delivery.where(F.isnull("id") | F.isnull("snapshot_date")), self._set_aside)
-        self.table.update(delivery.dropna(subset=SIGHTING_KEY), redeliver)
+        self.table.update(delivery.where(present(*SIGHTING_KEY)), redeliver)
 
 
 class CurrentOffers:

@@ -1,6 +1,7 @@
 """The whole week in one restartable job: pages to snapshots, cleaned tables and the shortlist."""
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -84,23 +85,24 @@ def run_week(
 
 def count_outputs(spark: SparkSession, output: str, run_dates: Sequence[dt.date]) -> DataFrame:
     """For each finished run, the rows in its snapshots, its history and its results."""
+    sizes = _stored_sizes(spark, output) if run_dates else Counter()
+    apartments = {day: rows for (name, day), rows in sizes.items() if name == APARTMENT.name}
+    for run_date in run_dates:
+        sizes["history", run_date] = sum(n for day, n in apartments.items() if day <= run_date)
     names = [*KINDS, "history", *RESULTS]
-    runs = small_table(spark, ((day, None) for day in run_dates), "run_date date, name string")
-    counted = [runs.withColumn("count", F.lit(0).cast("bigint"))]
-    if run_dates:
-        snapshots = snapshot_store(spark, output).table.read()
-        sizes = snapshots.groupBy(F.col("kind").alias("name"), "snapshot_date").count()
-        counted += [
-            sizes.withColumnRenamed("snapshot_date", "run_date"),
-            sizes.where(F.col("name") == APARTMENT.name)
-            .withColumn("run_date", F.explode(F.lit(list(run_dates))))
-            .where(F.col("snapshot_date") <= F.col("run_date"))
-            .withColumn("name", F.lit("history")),
-        ]
-        for name in RESULTS:
-            rows = weekly_output(spark, output, name).read()
-            counted.append(rows.groupBy("run_date").count().withColumn("name", F.lit(name)))
-    counts = union_all(counted).groupBy("run_date").pivot("name", names).sum("count").fillna(0)
-    return counts.where(F.col("run_date").isin(*run_dates)).toDF(
-        "run_date", *(f"{name}_rows" for name in names)
+    lines = ((day, *(sizes[name, day] for name in names)) for day in run_dates)
+    counts = ", ".join(f"{name}_rows bigint" for name in names)
+    return small_table(spark, lines, f"run_date date, {counts}")
+
+
+def _stored_sizes(spark: SparkSession, output: str) -> Counter[tuple[str, dt.date]]:
+    """One row count for each stored output and date."""
+    snapshots = snapshot_store(spark, output).table.read().select("kind", "snapshot_date")
+    results = (
+        weekly_output(spark, output, name).read().select(F.lit(name), "run_date")
+        for name in RESULTS
+    )
+    rows = union_all(table.toDF("name", "day") for table in (snapshots, *results))
+    return Counter(
+        {(name, day): n for name, day, n in rows.groupBy(rows.columns).count().collect()}
     )

@@ -15,7 +15,7 @@ from rooftally.sources.tables import read_table
 
 def snapshot_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """A check of every delivered file before loading: kind, date, layout, records and lateness."""
-    return layouts.file_inventory(*inputs.records_and_headers(spark, data_dir))
+    return layouts.file_inventory(*inputs.records_and_headers(spark, data_dir, spread=True))
 
 
 def snapshot_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def snapshot_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_value_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in apartment files that are no number or no date, set aside for inspection."""
-    records, csv_headers = inputs.records_and_headers(spark, data_dir)
+    records, csv_headers = inputs.records_and_headers(spark, data_dir, spread=True)
     return quarantine_values(records, csv_headers, APARTMENT, scratch_path(spark))
 
 

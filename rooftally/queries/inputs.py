@@ -35,11 +35,13 @@ def apartments_on(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame
     return apartments(spark, data_dir).where(F.col("snapshot_date") == day)
 
 
-def records_and_headers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def records_and_headers(
+    spark: SparkSession, data_dir: str, spread: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The archived records of the drop folder, and what their header names mean."""
-    records = read_table(spark, data_dir, "snapshot_records", spread=True)
+    records = read_table(spark, data_dir, "snapshot_records", spread)
     return records, read_table(spark, data_dir, "csv_headers")
 
 
 def aligned_files(spark: SparkSession, data_dir: str, kind: Kind = APARTMENT) -> AlignedFiles:
-    return align_files(*records_and_headers(spark, data_dir), kind)
+    return align_files(*records_and_headers(spark, data_dir, spread=True), kind)

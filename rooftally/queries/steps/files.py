@@ -59,7 +59,7 @@ def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of every layout and of both kinds as one table, with the file of each row."""
-    records, csv_headers = inputs.records_and_headers(spark, data_dir)
+    records, csv_headers = inputs.records_and_headers(spark, data_dir, spread=True)
     return stack_kinds(
         {
             name: layouts.align_files(records, csv_headers, kind).rows("file_path")

@@ -20,8 +20,8 @@ def page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures of the result pages that some search asks for, with that search's kind."""
     crawls = Crawls(spark, data_dir)
-    planned = crawl.planned_addresses(crawls.searches, crawls.result_pages)
-    return skew_join(crawls.result_pages, planned, ["url"])
+    planned = crawl.match_searches(crawls.result_pages.select("url"), crawls.searches)
+    return skew_join(crawls.result_pages, planned.distinct(), ["url"])
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import itertools
+import urllib.parse
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -17,11 +19,15 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below the folder that match `pattern`, relative to it and sorted."""
-        matches = self._fs.globStatus(self._child(pattern)) or []
-        return sorted(match.getPath().toString()[len(self.location) + 1 :] for match in matches)
+        return [self._relative(match) for match in self._fs.globStatus(self._child(pattern)) or []]
 
-    def size_in_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
+    def last(self, pattern: str) -> str | None:
+        """The last of `glob(pattern)`, without fetching the names of the others."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return self._relative(matches[-1]) if matches else None
+
+    def size_in_bytes(self, name: str) -> int:
+        return self._fs.getFileStatus(self._child(name)).getLen()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -48,5 +54,17 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    def _relative(self, status) -> str:
+        return status.getPath().toString()[len(self.location) + 1 :]
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
+
+
+def files_fit(df: DataFrame, max_bytes: int) -> bool:
+    """Whether the files behind `df` take at most `max_bytes`. Stops asking once they do not."""
+    files = [urllib.parse.unquote(uri) for uri in df.inputFiles()]
+    if not files:
+        return True
+    sizes = map(Folder(df.sparkSession, files[0]).size_in_bytes, files)
+    return all(total <= max_bytes for total in itertools.accumulate(sizes))

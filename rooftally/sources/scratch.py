@@ -33,15 +33,6 @@ def scratch_path(spark: SparkSession) -> str:
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once and cut its lineage, for a result that several steps read."""
-    return _write_and_read(df, scratch_path(df.sparkSession), partition_by)
-
-
-def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and also tell how many bytes the result takes."""
     path = scratch_path(df.sparkSession)
-    return _write_and_read(df, path), Folder(df.sparkSession, path).size_in_bytes()
-
-
-def _write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)

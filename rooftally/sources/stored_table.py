@@ -135,10 +135,9 @@ class StoredTable:
         self._root.publish_text(f"_commit-{commit['version']:010d}.json", json.dumps(commit))
 
     def _latest_commit(self) -> dict:
-        commits = self._root.glob("_commit-*.json")
-        if not commits:
-            return {"version": 0, "folders": [], "labels": []}
-        return json.loads(self._root.read_text(commits[-1]))
+        if latest := self._root.last("_commit-*.json"):
+            return json.loads(self._root.read_text(latest))
+        return {"version": 0, "folders": [], "labels": []}
 
     def _located(self, names: list[str]) -> list[str]:
         return [f"{self._root.location}/{name}" for name in names]

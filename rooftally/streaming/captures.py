@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import seconds_between
-from rooftally.functions.logic import holds
+from rooftally.functions.logic import holds, present
 from rooftally.functions.text import plain_number
 from rooftally.operators.extraction import offer_fields, page_links
 from rooftally.operators.frames import union_all
@@ -54,7 +54,7 @@ def _with_changes(prices: DataFrame) -> DataFrame:
 def crawl_events(result_pages: DataFrame, offer_pages: DataFrame) -> DataFrame:
     """One stream from two: when an address was shown as a link, and when its page came in."""
     linked = page_links(result_pages.select("crawl_date", "fetched_at", "html"))
-    captured = offer_pages.dropna(subset="html").select(
+    captured = offer_pages.where(present("html")).select(
         "crawl_date", F.col("url").alias("website"), F.col("fetched_at").alias("captured_at")
     )
     return union_all([linked.withColumnRenamed("fetched_at", "linked_at"), captured])
@@ -71,7 +71,7 @@ class CrawlProgress(IncrementalJob):
         super().__init__(spark, output, StoredTable(spark, f"{output}/progress", ["crawl_date"]))
 
     def read(self) -> DataFrame:
-        return self.result.read().dropna(subset="linked_at")
+        return self.result.read().where(present("linked_at"))
 
     def _fold(self, batch: DataFrame, label: str) -> None:
         news = materialize(_earliest_events(batch))

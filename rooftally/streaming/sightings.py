@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import week_start
+from rooftally.functions.logic import present
 from rooftally.operators.frames import union_all
 from rooftally.operators.history import SIGHTING_KEY, SPELL_GAP_DAYS, listing_spells
 from rooftally.operators.shortlist import BuyerRules
@@ -27,7 +28,7 @@ class WeeklyTotals(IncrementalJob):
 
     def _fold(self, batch: DataFrame, label: str) -> None:
         week = week_start("snapshot_date").alias("week_start")
-        dated = batch.dropna(subset="snapshot_date")
+        dated = batch.where(present("snapshot_date"))
         rows = materialize(dated.select(week, _row_digest(), "id", "total_price").distinct())
         touched = self._seen.partitions_of(rows)
         if not self._seen.has_applied(label):
@@ -76,7 +77,7 @@ class ShortlistAlerts(IncrementalJob):
         alerted = self.result.read_like(prices)
         lowest_so_far = alerted.groupBy("id").agg(F.min("total_price").alias("total_price"))
         alerts = _record_lows(union_all([hourly, lowest_so_far]), "id")
-        self.result.append(alerts.dropna(subset="alerted_at"), label)
+        self.result.append(alerts.where(present("alerted_at")), label)
 
 
 def _record_lows(prices: DataFrame, *within: Column | str) -> DataFrame:

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs gain nothing from the optimizing compiler.
             "spark.driver.extraJavaOptions": (

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from rooftally.operators.layouts import align_files, file_inventory
+from rooftally.operators.plausibility import is_plausible
 from rooftally.plans.files import export_history, merge_files, read_drop_folder
 from rooftally.plans.shortlist import is_latest_file
 from rooftally.schema import APARTMENT, DataError
@@ -14,7 +15,7 @@ from rooftally.sources.snapshots import CsvSnapshots
 from rooftally.sources.stored_table import StoredTable
 from rooftally.sources.tables import read_table
 from rooftally.streaming.ingest import SnapshotIngest
-from tests.support import assert_rows, noon, sightings, table, values_of, week
+from tests.support import assert_rows, noon, plan_of, sightings, table, values_of, week
 
 TODAY = {field.name: field.csv_header for field in APARTMENT.fields}
 OLD = {name: header for name, header in TODAY.items() if name != "website"}
@@ -120,6 +121,13 @@ def test_strict_mode_fails_only_on_an_unknown_layout(records, csv_headers):
         align_files(records, csv_headers, APARTMENT, strict=True)
 
 
+def test_a_filter_on_the_rows_does_not_repeat_the_parsing(records, csv_headers):
+    rows = align_files(records, csv_headers, APARTMENT).rows()
+    plain, filtered = plan_of(rows), plan_of(rows.where(is_plausible()))
+    for step in ("regexp_extract_all(", "transform("):
+        assert filtered.count(step) == plain.count(step) > 0
+
+
 def test_inventory_reports_every_file(records, csv_headers):
     assert_rows(
         file_inventory(records, csv_headers).drop("days_late"),

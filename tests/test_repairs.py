@@ -2,7 +2,8 @@
 
 import random
 
-from rooftally.operators.repairs import POSSIBLE, suggest_repairs
+from rooftally.operators.plausibility import POSSIBLE
+from rooftally.operators.repairs import suggest_repairs
 from rooftally.queries.cleaning import suggest_typo_repairs
 from tests.support import sightings, table_rows
 
