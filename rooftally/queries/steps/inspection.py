@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.logic import all_of
 from rooftally.operators import categories, outliers, plausibility, profiling, quantiles, ranking
 from rooftally.operators.history import SIGHTING_KEY
-from rooftally.queries.inputs import LATEST_CRAWL, apartments, apartments_on, history
+from rooftally.queries.inputs import aligned_files, apartments, history
 from rooftally.schema import HOUSE, numeric_columns
 from rooftally.sources.tables import read_table, small_table
 
@@ -22,8 +22,8 @@ def mask_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column profile of the latest apartment snapshot alone."""
-    return profiling.profile_columns(apartments_on(spark, data_dir, LATEST_CRAWL))
+    """The column profile of the merged apartment files."""
+    return profiling.profile_columns(aligned_files(spark, data_dir).rows())
 
 
 def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def filter_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The house sightings with counts or years beyond the apartment bounds, worst first."""
+    """The house sightings with counts or years above the limits for apartments, worst first."""
     limits = {bound.column: bound.limit for bound in plausibility.BOUNDS}
     return plausibility.audit_extremes(history(spark, data_dir, HOUSE), limits)
 

@@ -188,3 +188,38 @@ def test_models_cope_with_having_nothing_to_learn_from(spark):
     typed = building_type.predict_building_types(rows, week(1))
     assert values_of(typed, "predicted_type") == [BLOCK, BLOCK]
     assert regression.repeat_offer_index(rows.limit(0)).isEmpty()
+
+
+def test_separate_clumps_become_the_segments(spark):
+    clumps = list(itertools.product([30, 300], [1000, 10_000], [1900, 2000]))[:6]
+    rows = [
+        {
+            "id": f"{clump} {number}",
+            "snapshot_date": week(0),
+            "usable_area": area + number / 10,
+            "total_price": area * rate,
+            "construction_year": year,
+        }
+        for clump, (area, rate, year) in enumerate(clumps)
+        for number in range(20)
+    ]
+    odd = [{}, rows[0] | {"usable_area": 0}, rows[0] | {"id": "future", "construction_year": 2918}]
+    found = segments.segment_offers(sightings(spark, rows * 2 + odd)).collect()
+    assert len(found) == len(rows)
+    assert len({(row.id[0], row.segment_no) for row in found}) == 6
+    assert {row.segment_no for row in found} == {1, 2, 3, 4, 5, 6}
+
+
+def test_a_rare_type_is_learnt_and_a_stated_type_is_never_looked_at(spark):
+    old, new = {"construction_year": 1900}, {"construction_year": 2015}
+    early, late = {"snapshot_date": week(0)}, {"snapshot_date": week(5)}
+    rows = [early | old | {"id": str(n), "building_type": f"{VILLA} "} for n in range(3)]
+    rows += [early | new | {"id": str(n), "building_type": BLOCK} for n in range(3, 60)]
+    rows += [
+        late | old | {"id": "mislabelled", "building_type": BLOCK},
+        late | new | {"id": "3", "building_type": BLOCK},
+        new | {"id": "untyped", "building_type": "?", "floor": 1e300},
+    ]
+    found = building_type.predict_building_types(sightings(spark, rows), week(5))
+    expected = [("mislabelled", BLOCK, VILLA), ("untyped", None, BLOCK)]
+    assert_rows(found.select("id", "known_type", "predicted_type"), expected)

@@ -3,13 +3,14 @@ import itertools
 import pandas as pd
 import pytest
 
-from rooftally.operators import plausibility, profiling, shortlist
+from rooftally.operators import estimates, plausibility, profiling, shortlist
 from rooftally.queries import profiling as queries
 from rooftally.queries.history import approx_distinct_offers
-from rooftally.queries.inputs import LATEST_CRAWL
+from rooftally.queries.sql import load_sql
 from rooftally.queries.steps.inspection import profile_table
+from rooftally.schema import APARTMENT
 from rooftally.sources.tables import small_table
-from tests.support import assert_rows, plan_of, sightings, values_of
+from tests.support import assert_rows, database, plan_of, sightings, values_of, week
 
 
 def frame(data_dir, name="apartment_history"):
@@ -28,8 +29,18 @@ def test_column_profiles(spark, data_dir):
             assert (line.row_count, line.null_count) == (len(rows), column.isna().sum())
             assert line.sample_value == str(column.dropna().min())
 
-    latest = (frame(data_dir).snapshot_date == LATEST_CRAWL).sum()
-    assert values_of(profile_table(spark, data_dir), "row_count") == [latest] * 25
+
+def test_the_profile_of_the_merged_files_counts_their_gaps(spark, data_dir):
+    with database(data_dir) as connection:
+        rows = connection.sql(load_sql("apartment_file_rows")).df()[APARTMENT.columns]
+    found = profile_table(spark, data_dir).select("column_name", "row_count", "null_count")
+    assert_rows(found, ((name, len(rows), int(rows[name].isna().sum())) for name in rows))
+
+
+def test_blank_text_is_a_value_and_an_empty_column_has_no_example(spark):
+    df = small_table(spark, [("", None), (None, None), (" ", None)], "text string, number double")
+    expected = [("text", 1, "string", 3, 1, ""), ("number", 2, "double", 3, 3, None)]
+    assert_rows(profiling.profile_columns(df), expected)
 
 
 def test_correlations_equal_those_of_pandas(spark, data_dir):
@@ -78,8 +89,21 @@ def test_estimated_offer_counts_are_within_five_percent(spark, data_dir):
     weeks = pd.to_datetime(rows.snapshot_date).dt.to_period("W-MON").dt.start_time
     lines = approx_distinct_offers(spark, data_dir).collect()
     assert len(lines) == weeks.nunique()
-    for week, row_count, *estimates in lines:
-        age = (pd.Timestamp(week) - weeks).dt.days
+    for week_start, row_count, *estimated in lines:
+        age = (pd.Timestamp(week_start) - weeks).dt.days
         exact = [rows.id[age.between(0, days)].nunique() for days in (0, 21, age.max())]
         assert row_count == (age == 0).sum()
-        assert estimates == pytest.approx(exact, rel=0.05)
+        assert estimated == pytest.approx(exact, rel=0.05)
+
+
+def test_quartile_estimates_on_few_or_no_values(spark):
+    df = small_table(spark, ((v, None) for v in [1, 2, 2, 3, 1e300, None]), "a double, b double")
+    found = estimates.estimate_quantiles(df).drop("probability")
+    assert_rows(found, [("a", 5, 2), ("a", 5, 2), ("a", 5, 3), *[("b", 0, None)] * 3])
+
+
+def test_four_weeks_are_counted_by_the_calendar(spark):
+    online = {0: ["a", "a", "", None], 3: ["a", "b"], 4: ["c"]}
+    rows = [{"id": offer, "snapshot_date": week(n, 1)} for n in online for offer in online[n]]
+    found = estimates.estimate_distinct_offers(sightings(spark, [*rows, {"id": "undated"}]))
+    assert_rows(found, [(week(0), 3, 2, 2, 2), (week(3), 2, 2, 3, 3), (week(4), 1, 1, 3, 4)])
