@@ -84,7 +84,8 @@ def follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring a streaming result up to date with the files that are new in the input tables."""
     job_type, tables = STREAMS[options.stream]
     streams = [watch_table(spark, options.data, name) for name in tables]
-    job = job_type(spark, options.output)
+    settings = {"rules": options.rules} if job_type is ShortlistAlerts else {}
+    job = job_type(spark, options.output, **settings)
     job.catch_up(crawl_events(*streams) if job_type is CrawlProgress else streams[0])
     return job.read()
 
@@ -118,6 +119,7 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
         of[command].add_argument("--kind", choices=KINDS, default=APARTMENT.name)
     for command in (weekly, shortlist):
         of[command].add_argument("--date", type=dt.date.fromisoformat, default=dt.date.today())
+    for command in (weekly, shortlist, follow):
         of[command].add_argument(
             "--rules",
             type=lambda text: BuyerRules(**json.loads(text)),

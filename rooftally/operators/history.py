@@ -138,14 +138,14 @@ def sightings_as_states(history: DataFrame) -> DataFrame:
     )
 
 
-def merge_states(states: DataFrame, *keys: str) -> DataFrame:
-    """Merge the states of each id (and further `keys`) into one, in any order and grouping.
+def merge_states(states: DataFrame) -> DataFrame:
+    """Merge the states of each id into one, in any order and grouping.
 
     The values come from the newest sighting, so a late load never overwrites a newer one.
     """
     merged = best_row(
         states,
-        ["id", *keys],
+        ["id"],
         [latest_first("last_seen"), latest_first("loaded_at"), *STATE_VALUES],
         earliest=F.min("first_seen"),
         total=F.sum("sightings"),

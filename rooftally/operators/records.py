@@ -1,6 +1,6 @@
 """From a scan of the drop folder to numbered CSV records."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.operators.joins import skew_join
@@ -8,6 +8,8 @@ from rooftally.sources.scratch import materialize
 
 RECORD = ["file_path", "record_no", "arrived_at"]
 SPLIT = ["file_path", "split"]
+# The case of a split is 0 if it begins outside quotes, 1 if inside, or this.
+UNMATCHED = 2
 
 
 def number_records(scan: DataFrame) -> DataFrame:
@@ -29,38 +31,36 @@ def number_records(scan: DataFrame) -> DataFrame:
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Records from lines, for files whose every quote closes within its record.
+    """Records from lines: a line ends a record if an even number of quotes has passed.
 
-    A line ends a record if an even number of quotes has passed. A split cannot know whether it
-    begins inside quotes, so it counts its record ends for both cases. The totals of the splits
-    before it then settle which case holds.
+    A split cannot know whether it begins inside quotes, so it counts its record ends for both
+    cases, and the totals of the splits before it settle which holds. There is a third case for a
+    file with an unmatched quote, which would swallow all that follows: every line is a record.
     """
     split = Window.partitionBy(SPLIT).orderBy("place")
     earlier = split.rowsBetween(Window.unboundedPreceding, -1)
+    ends = [F.count_if(F.col("parity") == 0), F.count_if(F.col("parity") == 1), F.count("*")]
     counted = materialize(
         lines.withColumn("quotes", F.regexp_count("text", F.lit('"')) % 2)
         .withColumn("parity", F.sum("quotes").over(split) % 2)
-        .withColumn("ends_before", F.array(*(count.over(earlier) for count in _ends_by_parity())))
+        .withColumn("ends_before", F.array(*(count.over(earlier) for count in ends)))
     )
 
-    splits_before = Window.partitionBy("file_path").orderBy("split")
-    splits_before = splits_before.rowsBetween(Window.unboundedPreceding, -1)
+    file = Window.partitionBy("file_path")
+    splits_before = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     quotes_before = F.coalesce(F.sum("quotes").over(splits_before), F.lit(0))
-    records_before = F.coalesce(F.sum(F.get("ends", "opening")).over(splits_before), F.lit(0))
+    case = F.when(F.sum("quotes").over(file) % 2 == 1, UNMATCHED).otherwise(quotes_before % 2)
+    records_before = F.coalesce(F.sum(F.get("ends", "case")).over(splits_before), F.lit(0))
     splits = (
         counted.groupBy(SPLIT)
-        .agg(F.sum("quotes").alias("quotes"), F.array(*_ends_by_parity()).alias("ends"))
-        .withColumn("opening", (quotes_before % 2).cast("int"))
-        .select(*SPLIT, "opening", records_before.alias("records_before"))
+        .agg(F.sum("quotes").alias("quotes"), F.array(*ends).alias("ends"))
+        .withColumn("case", case.cast("int"))
+        .select(*SPLIT, "case", records_before.alias("records_before"))
     )
 
-    record_no = F.col("records_before") + F.get("ends_before", "opening") + 1
+    record_no = F.col("records_before") + F.get("ends_before", "case") + 1
     numbered = skew_join(counted, splits, SPLIT).withColumn("record_no", record_no)
-    is_whole = (F.col("quotes") == 0) & (F.col("parity") == F.col("opening"))
+    is_whole = (F.col("quotes") == 0) & (F.col("parity") == F.col("case"))
     in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
     joined = numbered.where(~is_whole).groupBy(RECORD).agg(F.array_join(in_order, "\n"))
     return numbered.where(is_whole).select(*RECORD, "text").union(joined)
-
-
-def _ends_by_parity() -> list[Column]:
-    return [F.count_if(F.col("parity") == parity) for parity in (0, 1)]

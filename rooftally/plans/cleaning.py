@@ -47,11 +47,11 @@ def clean_statistical(sightings: DataFrame, output: str) -> DataFrame:
 
 
 def clean_by_all_rules(sightings: DataFrame, corrections: DataFrame, output: str) -> DataFrame:
-    """Store every input row in one of `clean`, `holdout` and `removed`."""
+    """Store every input row below `all_rules`, in one of `clean`, `holdout` and `removed`."""
     outcome = cleaning.apply_all_rules(sightings, corrections)
-    store(outcome.removed, f"{output}/removed")
-    store(outcome.holdout, f"{output}/holdout")
-    return store(outcome.clean, f"{output}/clean")
+    store(outcome.removed, f"{output}/all_rules/removed")
+    store(outcome.holdout, f"{output}/all_rules/holdout")
+    return store(outcome.clean, f"{output}/all_rules/clean")
 
 
 def drop_sparse(

@@ -46,6 +46,6 @@ def export_history(
     """Write a CSV snapshot per date in today's layout, and return the rows read back from them."""
     store(history.where(F.isnull("snapshot_date")), f"{output}/{kind.name}_undated")
     header = current_header(csv_headers, kind)
-    snapshots = CsvSnapshots(history.sparkSession, f"{output}/csv", kind, header)
+    snapshots = CsvSnapshots(history.sparkSession, f"{output}/export", kind, header)
     snapshots.replace(history.where(present("snapshot_date")))
     return snapshots.read()

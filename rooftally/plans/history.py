@@ -44,7 +44,7 @@ class MergedHistory:
         self.table.replace(history.select(*APARTMENT.columns, F.lit("kept").alias("origin")))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Rewrite the delivered dates. Rows without id or date cannot match and are set aside."""
+        """Rewrite a delivery's dates. Its rows without id or date become the table `unkeyed`."""
         delivery = materialize(delivery.select(APARTMENT.columns))
         store(delivery.where(F.isnull("id") | F.isnull("snapshot_date")), self._set_aside)
         self.table.update(delivery.where(present(*SIGHTING_KEY)), redeliver)
@@ -63,11 +63,10 @@ class CurrentOffers:
     def apply_weekly_loads(self, history: DataFrame) -> None:
         """Apply a batch per week of `loaded_at`, oldest first, skipping those already applied.
 
-        Pass only weeks that are over. The history is scanned once, and reduced beforehand to a
-        row per offer and batch.
+        Pass only weeks that are over. The history is scanned once, to cut it into batches.
         """
         states = sightings_as_states(history).withColumn("load", week_start("loaded_at"))
-        loads = materialize(merge_states(states, "load"), partition_by=["load"])
+        loads = materialize(states, partition_by=["load"])
         buckets = F.lit(self._bucket_count(loads))
         loads = loads.withColumns({"buckets": buckets, "bucket": F.pmod(F.xxhash64("id"), buckets)})
         if not self.table.exists():

@@ -26,7 +26,7 @@ RESULTS = ("threshold", "statistical", "holdout", "shortlist")
 
 def weekly_output(spark: SparkSession, output: str, name: str) -> StoredTable:
     """The table of `links` or of one of the `RESULTS`, partitioned by run date."""
-    return StoredTable(spark, f"{output}/{name}", ["run_date"])
+    return StoredTable(spark, f"{output}/weekly_{name}", ["run_date"])
 
 
 def run_week(

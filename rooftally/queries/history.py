@@ -31,7 +31,7 @@ def upsert_files_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known state of every offer, maintained load by load."""
     offers = CurrentOffers(spark, scratch_path(spark))
-    offers.apply_weekly_loads(inputs.history(spark, data_dir, spread=True))
+    offers.apply_weekly_loads(inputs.history(spark, data_dir))
     return offers.read()
 
 

@@ -18,7 +18,7 @@ class OfferPrices(IncrementalJob):
     """From offer pages: each apartment's lowest price per crawl, and its change since the last."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, StoredTable(spark, f"{output}/prices", ["crawl_date"]))
+        super().__init__(spark, f"{output}/prices", ["crawl_date"])
         self._captures = StoredTable(spark, f"{output}/priced_captures", ["crawl_date"])
 
     def _fold(self, batch: DataFrame, label: str) -> None:
@@ -68,7 +68,7 @@ class CrawlProgress(IncrementalJob):
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, StoredTable(spark, f"{output}/progress", ["crawl_date"]))
+        super().__init__(spark, f"{output}/progress", ["crawl_date"])
 
     def read(self) -> DataFrame:
         return self.result.read().where(present("linked_at"))

@@ -15,8 +15,8 @@ class SnapshotIngest(IncrementalJob):
 
     def __init__(self, csv_headers: DataFrame, kind: Kind, output: str):
         spark = csv_headers.sparkSession
-        super().__init__(spark, output, StoredTable(spark, f"{output}/history", ["snapshot_date"]))
-        self.rejects = StoredTable(spark, f"{output}/rejects")
+        super().__init__(spark, f"{output}/ingested_{kind.name}", ["snapshot_date"])
+        self.rejects = StoredTable(spark, f"{output}/ingested_{kind.name}_rejects")
         self._csv_headers = csv_headers
         self._kind = kind
 

@@ -1,6 +1,7 @@
 """What all streaming jobs share: how they are started and why a restart is safe."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,16 +10,16 @@ from rooftally.sources.tables import small_table
 
 
 class IncrementalJob(ABC):
-    """Folds a stream into the tables below `output`, where its checkpoint lies too.
+    """Folds a stream into the table at `path`, beside which its checkpoint lies.
 
     After a stop Spark hands over the unfinished batch again, under the same number. Each table
     commits that number with its rows, so the batch is completed and nothing is counted twice.
     """
 
-    def __init__(self, spark: SparkSession, output: str, result: StoredTable):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._spark = spark
-        self._checkpoint = f"{output}/checkpoint"
-        self.result = result
+        self._checkpoint = f"{path}_checkpoint"
+        self.result = StoredTable(spark, path, partition_by)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last call, then stop."""

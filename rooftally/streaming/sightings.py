@@ -23,7 +23,7 @@ class WeeklyTotals(IncrementalJob):
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, StoredTable(spark, f"{output}/totals", ["week_start"]))
+        super().__init__(spark, f"{output}/totals", ["week_start"])
         self._seen = StoredTable(spark, f"{output}/seen_rows", ["week_start"])
 
     def _fold(self, batch: DataFrame, label: str) -> None:
@@ -63,7 +63,7 @@ class ShortlistAlerts(IncrementalJob):
     """
 
     def __init__(self, spark: SparkSession, output: str, rules: BuyerRules = BuyerRules()):
-        super().__init__(spark, output, StoredTable(spark, f"{output}/alerts"))
+        super().__init__(spark, f"{output}/alerts")
         self._rules = rules
 
     def _fold(self, batch: DataFrame, label: str) -> None:
@@ -97,7 +97,7 @@ class ListingSpells(IncrementalJob):
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, StoredTable(spark, f"{output}/spells", ["last_month"]))
+        super().__init__(spark, f"{output}/spells", ["last_month"])
 
     def read(self) -> DataFrame:
         return self.result.read().drop("dates", "last_month")

@@ -104,9 +104,10 @@ def test_three_sigmas_are_inclusive_and_constant_columns_are_skipped(spark):
 def test_all_rules_account_for_every_row(spark, data_dir, output):
     history = apartments(spark, data_dir)
     clean = jobs.clean_by_all_rules(history, read_table(spark, data_dir, "corrections"), output)
-    steps = values_of(stored(spark, output, "removed"), "removed_by")
+    steps = values_of(stored(spark, output, "all_rules/removed"), "removed_by")
     assert set(steps) == {"sparse_row", "bounds", "outlier"}
-    assert clean.count() + stored(spark, output, "holdout").count() + len(steps) == history.count()
+    holdout = stored(spark, output, "all_rules/holdout")
+    assert clean.count() + holdout.count() + len(steps) == history.count()
 
 
 def test_exactly_the_allowed_share_may_be_missing(spark):

@@ -40,11 +40,12 @@ def test_a_query_is_shown_and_stored(spark, data_dir, output, capsys):
     assert StoredTable(spark, f"{output}/threshold_funnel").read().count() == 4
 
 
-def test_following_a_table(spark, tmp_path, output, capsys):
-    history = sightings(spark, [{"id": "XA", "snapshot_date": week(0)}])
+def test_two_streams_can_share_an_output_folder(spark, tmp_path, output, capsys):
+    history = sightings(spark, [{"id": "XA", "snapshot_date": week(0), "total_price": 12_345}])
     data_dir = write_tables(spark, tmp_path, apartment_history=history)
-    main(["follow", "spells", "--data", data_dir, "--output", output])
-    assert "XA|2020-06-02|2020-06-02" in capsys.readouterr().out
+    for stream, shown in (("spells", "XA|2020-06-02|2020-06-02"), ("weekly-totals", "12345.0")):
+        main(["follow", stream, "--data", data_dir, "--output", output])
+        assert shown in capsys.readouterr().out
 
 
 def test_an_unknown_query_is_refused():

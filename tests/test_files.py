@@ -113,6 +113,15 @@ def test_records_are_the_same_whether_or_not_a_file_is_split(
     assert_rows(read_drop_folder(session, str(tmp_path)).drop("arrived_at"), expected)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0])
+def test_a_stray_quote_swallows_no_records(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr("rooftally.sources.drop_folder.WHOLE_FILE_BYTES", whole_file_bytes)
+    texts = ["id,title", 'a,5" tiles', 'b,"quoted"', "c,plain"]
+    (tmp_path / "stray.csv").write_text("\n".join(texts))
+    records = read_drop_folder(spark, str(tmp_path))
+    assert_rows(records.select("record_no", "record_text"), enumerate(texts, start=1))
+
+
 def test_strict_mode_fails_only_on_an_unknown_layout(records, csv_headers):
     align_files(
         records.where("file_path NOT LIKE '%unknown%'"), csv_headers, APARTMENT, strict=True

@@ -1,3 +1,5 @@
+"""The malformed values here are made up for the tests."""
+
 import csv
 import datetime as dt
 import io

@@ -20,7 +20,7 @@ def test_skew_join_equals_a_plain_join(spark, any_size, how):
     rng = random.Random(1)
     keys = [rng.choice([0, 0, None, rng.randrange(30)]) for _ in range(200)]
     rows = small_table(spark, ((key, n % 3) for n, key in enumerate(keys)), "key int, value int")
-    lookup = small_table(spark, zip([None, 0, *range(20)], itertools.count()), "key int, note int")
+    lookup = small_table(spark, zip([None, 0, *range(20)], itertools.count()), "key long, note int")
     assert_rows(skew_join(rows, lookup, ["key"], how), rows.join(lookup, ["key"], how))
 
 
