@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rooftally.functions.listing import link_id
 from rooftally.operators.extraction import LINKS, extract_fields, offer_fields
 from rooftally.operators.frames import spread_by
+from rooftally.operators.joins import skew_join
+from rooftally.sources.scratch import materialize
 
 PAGES_PER_ROW = 1000
 PAGE_NUMBER_DIGITS = 10
@@ -40,23 +42,26 @@ def frontier(searches: DataFrame, result_pages: DataFrame) -> DataFrame:
         F.max(F.when(F.isnotnull("html"), F.col("crawl_date"))).alias("last_crawl_date"),
     )
     planned = planned_pages(searches)
-    joined = planned.join(captured, "url", "left").fillna({"captures": 0})
+    joined = skew_join(planned, captured, ["url"], "left").fillna({"captures": 0})
     return joined.select(*planned.columns, "captures", "last_crawl_date")
 
 
 def match_searches(captures: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each capture once for every search that plans its `url`, with that search's `kind`.
+    """Each capture once for every `kind` of search that plans its `url`.
 
     An address is split into prefix and page number in every possible way, since a prefix may end
-    in a digit. The cost therefore follows the captures, not the searches' page limits. Neither side
-    is aggregated first, so adaptive execution can split a search that holds most of the pages.
+    in a digit. The cost therefore follows the captures, not the searches' page limits.
     """
+    # Stored, so that Spark knows whether to broadcast it and can otherwise split a hot search.
+    plans = materialize(
+        searches.groupBy("url_prefix", "kind").agg(F.max("max_pages").alias("max_pages"))
+    )
     number = F.right("url", F.col("digits"))
     return (
         captures.withColumn("digits", F.explode(F.sequence(F.lit(1), F.lit(PAGE_NUMBER_DIGITS))))
         .where(number.rlike(r"\A[1-9][0-9]*\z") & (F.col("digits") <= F.length("url")))
         .withColumn("url_prefix", F.left("url", F.length("url") - F.col("digits")))
-        .join(searches, "url_prefix")
+        .join(plans, "url_prefix")
         .where(number.try_cast("bigint") <= F.col("max_pages"))
         .select(*captures.columns, "kind")
     )

@@ -1,4 +1,4 @@
-"""Exact nearest neighbours, at a cost that does not grow with the density of the points."""
+"""Exact nearest neighbours, at a cost per point that does not grow with their density."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -30,26 +30,11 @@ def nearest_neighbours(
     points = materialize(points)
     contenders = top_rows_per_group(points, spot, ["id"], needed)
     contenders = materialize(spread_by(contenders, "id"))
-    spots = contenders.where(F.col("rank_no") == 1).select(*spot)
 
     sides = [2.0**level for level in range(math.ceil(math.log2(2 * radius + 1)) + 1)]
     cell = [*block, "side", *(f"{axis}_cell" for axis in axes)]
     placed = _in_cells(contenders, axes, sides)
-    full_cells = placed.groupBy(*cell).agg(
-        F.count("*").alias("points"),
-        *(F.min(axis).alias(f"{axis}_low") for axis in axes),
-        *(F.max(axis).alias(f"{axis}_high") for axis in axes),
-    )
-    to_far_corner = _length(
-        F.greatest(F.col(axis) - F.col(f"{axis}_low"), F.col(f"{axis}_high") - F.col(axis))
-        for axis in axes
-    )
-    reaches = (
-        _in_cells(spots, axes, sides)
-        .transform(skew_join, full_cells.where(F.col("points") >= needed), cell, "left")
-        .groupBy(*spot)
-        .agg(F.least(F.min(to_far_corner), F.lit(radius)).alias("reach"))
-    )
+    reaches = _reaches(placed, spot, cell, axes, needed, radius)
 
     neighbour = F.struct("id", *points.drop("id", *spot).columns).alias("neighbour")
     others = placed.select(*cell, neighbour, *(F.col(axis).alias(f"other_{axis}") for axis in axes))
@@ -72,6 +57,32 @@ def nearest_neighbours(
     )
 
 
+def _reaches(
+    placed: DataFrame,
+    spot: list[str],
+    cell: list[str],
+    axes: Sequence[str],
+    needed: int,
+    radius: float,
+) -> DataFrame:
+    """For each spot, a `reach` within which `needed` points are sure to lie, or else `radius`."""
+    extents = placed.groupBy(cell).agg(
+        F.count("*").alias("points"),
+        *(F.min(axis).alias(f"{axis}_low") for axis in axes),
+        *(F.max(axis).alias(f"{axis}_high") for axis in axes),
+    )
+    to_far_corner = _length(
+        F.greatest(F.col(axis) - F.col(f"{axis}_low"), F.col(f"{axis}_high") - F.col(axis))
+        for axis in axes
+    )
+    once_per_spot = placed.where(F.col("rank_no") == 1)
+    return (
+        skew_join(once_per_spot, extents.where(F.col("points") >= needed), cell, "left")
+        .groupBy(spot)
+        .agg(F.least(F.min(to_far_corner), F.lit(radius)).alias("reach"))
+    )
+
+
 def _length(offsets: Iterable[Column]) -> Column:
     return F.sqrt(sum(offset * offset for offset in offsets))
 

@@ -23,9 +23,8 @@ def snapshot_store(spark: SparkSession, output: str) -> SnapshotStore:
 def store_snapshots(history: DataFrame, kind: Kind, output: str) -> None:
     """Put a history into the snapshot store; rows without a date are set aside."""
     store(history.where(F.isnull("snapshot_date")), f"{output}/{kind.name}_undated")
-    snapshot_store(history.sparkSession, output).write(
-        history.where(present("snapshot_date")), kind
-    )
+    dated = history.where(present("snapshot_date"))
+    snapshot_store(history.sparkSession, output).write(dated, kind)
 
 
 def deduplicate_snapshot(snapshots: SnapshotStore, kind: Kind, day: dt.date) -> None:
@@ -61,19 +60,24 @@ class CurrentOffers:
         self.table = StoredTable(spark, f"{output}/current_offers", ["buckets", "bucket"])
 
     def apply_weekly_loads(self, history: DataFrame) -> None:
-        """Apply a batch per week of `loaded_at`, oldest first, skipping those already applied.
+        """Apply the rows that are new since the last call, in a batch per week of `loaded_at`.
 
-        Pass only weeks that are over. The history is scanned once, to cut it into batches.
+        Each batch is recorded by its last `loaded_at`, so no row counts twice and a week may
+        arrive in parts. The history is scanned once, to cut it into batches.
         """
+        if applied := self.table.labels():
+            history = history.where(F.col("loaded_at") > F.lit(applied[-1]).cast("timestamp_ntz"))
         states = sightings_as_states(history).withColumn("load", week_start("loaded_at"))
         loads = materialize(states, partition_by=["load"])
         buckets = F.lit(self._bucket_count(loads))
         loads = loads.withColumns({"buckets": buckets, "bucket": F.pmod(F.xxhash64("id"), buckets)})
         if not self.table.exists():
             self.table.replace(loads.drop("load").limit(0))
-        for week, touched in sorted(loads.groupBy("load").agg(F.collect_set("bucket")).collect()):
-            if not self.table.has_applied(label := f"load of {week}"):
-                self._upsert(loads.where(F.col("load") == week).drop("load"), set(touched), label)
+
+        last_loaded = F.max("loaded_at").cast("string")
+        batches = loads.groupBy("load").agg(F.collect_set("bucket"), last_loaded)
+        for week, touched, label in sorted(batches.collect()):
+            self._upsert(loads.where(F.col("load") == week).drop("load"), set(touched), label)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("loaded_at", "buckets", "bucket")

@@ -65,6 +65,6 @@ def files_fit(df: DataFrame, max_bytes: int) -> bool:
     """Whether the files behind `df` take at most `max_bytes`. Stops asking once they do not."""
     files = [urllib.parse.unquote(uri) for uri in df.inputFiles()]
     if not files:
-        return True
+        return df.isEmpty()
     sizes = map(Folder(df.sparkSession, files[0]).size_in_bytes, files)
     return all(total <= max_bytes for total in itertools.accumulate(sizes))

@@ -46,8 +46,12 @@ class StoredTable:
     def exists(self) -> bool:
         return self._latest_commit()["version"] > 0
 
+    def labels(self) -> list[str]:
+        """The labels of all committed writes, oldest first."""
+        return self._latest_commit()["labels"]
+
     def has_applied(self, label: str) -> bool:
-        return label in self._latest_commit()["labels"]
+        return label in self.labels()
 
     def folders(self) -> list[str]:
         """Where the current rows lie, for readers outside this library."""

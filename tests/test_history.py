@@ -85,3 +85,12 @@ def test_current_offers_survive_late_rows_stops_and_repeats(
     assert (len(before) > 1) == (offers_per_bucket == 4)
     assert_rows(offers.read().where("id = 'a'"), [("a", week(0), week(2), 4, 7, None, None, None)])
     assert offers.read().count() == 21
+
+
+def test_a_week_of_loads_may_arrive_in_parts(spark, output):
+    first = seen("a", 0, total_price=9)
+    second = first | {"total_price": 10, "loaded_at": first["loaded_at"].replace(microsecond=1)}
+    offers = jobs.CurrentOffers(spark, output)
+    for rows in ([first], [first, second], [first, second]):
+        offers.apply_weekly_loads(sightings(spark, rows))
+    assert_rows(offers.read().select("sightings", "total_price"), [(2, 10)])
