@@ -2,11 +2,11 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.functions.graphs import smallest_reachable
 from rooftally.operators.joins import skew_join
 from rooftally.sources.scratch import materialize
 
@@ -16,7 +16,7 @@ LINKS_PER_TASK = 500_000
 def label_groups(nodes: DataFrame, links: DataFrame, label: Column) -> DataFrame:
     """Give each row of `nodes` the smallest `label` and the size of its connected group.
 
-    `nodes` has one row per text `node`, and `links` joins them by `node` and `other`. The new
+    `nodes` has one row per `node`, and `links` joins them by `node` and `other`. The new
     columns are `group_label` and `group_size`.
     """
     members = materialize(
@@ -27,7 +27,7 @@ def label_groups(nodes: DataFrame, links: DataFrame, label: Column) -> DataFrame
     groups = members.groupBy("component").agg(
         F.min(label).alias("group_label"), F.count("*").alias("group_size")
     )
-    return skew_join(members, groups, ["component"]).drop("component")
+    return skew_join(members, groups, ["component"], cheap_rows=True).drop("component")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = _finish_in_one_task(links)
     for merged in reversed(merges):
         later = components.toDF("component", "final")
-        components = skew_join(merged, later, ["component"], "left").select(
+        components = skew_join(merged, later, ["component"], "left", cheap_rows=True).select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components
@@ -83,12 +83,7 @@ def _finish_in_one_task(links: DataFrame) -> DataFrame:
         ends = [batch[end] for end in ("node", "other") for batch in batches]
         coded = pa.concat_arrays(ends).dictionary_encode()
         left, right = coded.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(coded.dictionary))
-        while (root[left] != root[right]).any():
-            lower, upper = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, upper, lower)
-            while (root[root] != root).any():
-                root = root[root]
+        root = smallest_reachable(left, right, len(coded.dictionary))
         yield pa.record_batch({"node": coded.dictionary, "component": coded.dictionary.take(root)})
 
-    return links.coalesce(1).mapInArrow(solve, "node string, component string")
+    return links.coalesce(1).mapInArrow(solve, links.toDF("node", "component").schema)

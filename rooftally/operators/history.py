@@ -40,7 +40,7 @@ def redeliver(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     `origin` becomes `replaced` or `inserted` for them; the other stored rows keep theirs.
     """
     pairs = delivered.select(*SIGHTING_KEY, F.lit(True).alias("is_delivered")).distinct()
-    matched = skew_join(stored, pairs, SIGHTING_KEY, "left")
+    matched = skew_join(stored, pairs, SIGHTING_KEY, "left", cheap_rows=True)
     known = matched.where("is_delivered").select(*SIGHTING_KEY, F.lit("replaced").alias("origin"))
     marked = skew_join(delivered, known.distinct(), SIGHTING_KEY, "left")
     kept = matched.where(F.isnull("is_delivered")).select(stored.columns)
@@ -80,7 +80,7 @@ def backfill_websites(history: DataFrame) -> DataFrame:
     days_ahead = F.datediff("after.snapshot_date", "snapshot_date")
     nearest = F.coalesce(F.when(days_ahead < days_back, F.col("after")), "before", "after")
     sources = days.where("has_gap").select(*SIGHTING_KEY, nearest.alias("source")).dropna()
-    filled = skew_join(history, sources, SIGHTING_KEY, "left").withColumns(
+    filled = skew_join(history, sources, SIGHTING_KEY, "left", cheap_rows=True).withColumns(
         {
             "website": F.coalesce("website", "source.website"),
             "source_date": F.when(F.isnull("website"), F.col("source.snapshot_date")),

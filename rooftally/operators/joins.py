@@ -21,21 +21,26 @@ def skew_join(
     keys: Sequence[str],
     how: str = "inner",
     is_stored: bool = False,
+    cheap_rows: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a hot key of `rows` never lands in one task.
 
-    The lookup is measured, and broadcast if it is small. Otherwise the rows of the hot keys stay
-    where they are and get their small share of the lookup, and only the other keys are shuffled.
-    If even that share is too large to broadcast, both sides are plain shuffles, which adaptive
-    execution splits.
+    The lookup is measured, and broadcast if it is small. Otherwise the key columns of `rows` are
+    counted. The rows of the hot keys stay where they are and get their small share of the lookup,
+    and only the other keys are shuffled. If even that share is too large to broadcast, both sides
+    are plain shuffles, which adaptive execution splits.
 
-    Measuring means storing the lookup, unless it `is_stored`: a mere selection from files.
+    Each side is computed once. To that end the lookup is stored before it is measured, unless it
+    `is_stored` already, and `rows` before they are counted, unless they are `cheap_rows`: little
+    more than a scan.
     """
     keys = list(keys)
     if not is_stored:
         lookup = materialize(lookup)
     if files_fit(lookup, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), keys, how)
+    if not cheap_rows:
+        rows = materialize(rows)
 
     # Equal keys must hash alike on both sides, even if one side has them in a wider type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
@@ -46,16 +51,18 @@ def skew_join(
         return rows.join(lookup, keys, how)
 
     is_hot = key_hash.isin(hot_keys)
-    hot_lookup = materialize(lookup.where(is_hot))
-    if files_fit(hot_lookup, BROADCAST_BYTES):
-        hot_lookup = F.broadcast(hot_lookup)
-    hot = rows.where(is_hot).join(hot_lookup, keys, how)
+    hot = rows.where(is_hot).join(broadcast_if_small(materialize(lookup.where(is_hot))), keys, how)
     return hot.unionByName(rows.where(~is_hot).join(lookup.where(~is_hot), keys, how))
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A selection from files as one side of a join, broadcast only if the files are small."""
+    return F.broadcast(stored) if files_fit(stored, BROADCAST_BYTES) else stored
+
+
 def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of `changes`, and the stored rows whose key is not among them."""
-    kept = skew_join(stored, changes.select(*keys).distinct(), keys, "left_anti")
+    kept = skew_join(stored, changes.select(*keys).distinct(), keys, "left_anti", cheap_rows=True)
     return changes.unionByName(kept)
 
 
@@ -78,7 +85,7 @@ def combine_by_key(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
     grids = values.groupBy(*keys).agg(axis_lengths.alias("grid")).where(F.array_max("grid") > 1)
     lengths = {name: F.greatest(F.get("grid", n), F.lit(1)) for n, name in enumerate(names)}
 
-    placed = skew_join(values, grids, keys, "left")
+    placed = skew_join(values, grids, keys, "left", cheap_rows=True)
     for name, length in lengths.items():
         own_place = F.when(F.isnotnull(name), F.array(F.pmod(F.xxhash64(name), length)))
         places = own_place.otherwise(F.sequence(F.lit(0), length - 1))

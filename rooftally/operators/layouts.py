@@ -144,7 +144,7 @@ def align_files(
     )
     layouts = file_layouts(records, csv_headers).where(present("columns"))
     layouts = layouts.select("file_path", "header_fields", places.alias("places"))
-    aligned = skew_join(records, layouts, ["file_path"], "left")
+    aligned = skew_join(records, layouts, ["file_path"], "left", cheap_rows=True)
     if strict and (unknown := aligned.where(F.isnull("places")).select("file_path").first()):
         raise DataError(f"{unknown.file_path} has an unknown layout")
     return AlignedFiles(kind, aligned)

@@ -125,7 +125,8 @@ def audit_extremes(df: DataFrame, limits: Mapping[str, float] = SUSPICIOUS_ABOVE
 def flagged_rows(df: DataFrame, corrections: DataFrame) -> DataFrame:
     """The sightings with a suspicious balcony count of the offers that have a note."""
     flagged = corrections.select("id").distinct()
-    return skew_join(df.where(is_suspicious("balconies")), flagged, ["id"], "left_semi")
+    suspicious = df.where(is_suspicious("balconies"))
+    return skew_join(suspicious, flagged, ["id"], "left_semi", cheap_rows=True)
 
 
 def correct_balconies(df: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def correct_balconies(df: DataFrame, corrections: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("noted_at", "correction_id", "balconies")).alias("note"))
     )
     note = F.when(is_suspicious("balconies"), F.col("note"))
-    corrected = skew_join(df, notes, ["id"], "left").withColumns(
+    corrected = skew_join(df, notes, ["id"], "left", cheap_rows=True).withColumns(
         {
             "balconies": F.coalesce(note["balconies"], "balconies"),
             "correction_id": note["correction_id"],

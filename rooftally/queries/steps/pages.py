@@ -21,7 +21,7 @@ def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures of the result pages that some search asks for, with that search's kind."""
     crawls = Crawls(spark, data_dir)
     planned = crawl.match_searches(crawls.result_pages.select("url"), crawls.searches)
-    return skew_join(crawls.result_pages, planned.distinct(), ["url"])
+    return skew_join(crawls.result_pages, planned.distinct(), ["url"], cheap_rows=True)
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
