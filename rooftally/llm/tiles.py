@@ -1,0 +1,54 @@
+"""Comparing some rows of a group with others in blocks, without a row for each pair."""
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rooftally.operators.frames import spread_by
+from rooftally.operators.joins import skew_join
+
+TILE = ("group", "probe_block", "target_block")
+
+
+def compare_in_tiles(
+    members: DataFrame, weight: Column, compare: Callable[[pa.Table], pa.Table], ddl: str
+) -> DataFrame:
+    """Call `compare` on tiles, so that each probe meets each target of its `group` exactly once.
+
+    `members` has `group`, a `node` that tells its rows apart, `is_probe` and `is_target`. The
+    probes of a group are hashed into blocks whose `weight` adds up to about 1, and so are its
+    targets. A tile is one block of each, so its size is bounded however large the group is. Within
+    a tile, the two flags say in which of the two blocks a row is.
+    """
+    blocks = members.groupBy("group").agg(
+        F.ceil(F.sum(F.when(F.col("is_probe"), weight))).alias("probe_blocks"),
+        F.ceil(F.sum(F.when(F.col("is_target"), weight))).alias("target_blocks"),
+    )
+    sized = skew_join(members, blocks.dropna(), ["group"], cheap_rows=True)
+
+    probe_block = F.when(F.col("is_probe"), F.pmod(F.xxhash64("node"), "probe_blocks"))
+    target_block = F.when(F.col("is_target"), F.pmod(F.xxhash64("node"), "target_blocks"))
+    as_probe = F.transform(_below("target_blocks"), lambda block: _tile(probe_block, block))
+    as_target = F.transform(_below("probe_blocks"), lambda block: _tile(block, target_block))
+    tiles = F.array_union(
+        F.when(F.col("is_probe"), as_probe).otherwise(F.array()),
+        F.when(F.col("is_target"), as_target).otherwise(F.array()),
+    )
+    placed = sized.select("*", F.inline(tiles)).withColumns(
+        {
+            "is_probe": probe_block.eqNullSafe(F.col("probe_block")),
+            "is_target": target_block.eqNullSafe(F.col("target_block")),
+        }
+    )
+    tiled = spread_by(placed.drop("probe_blocks", "target_blocks"), *TILE)
+    return tiled.groupBy(*TILE).applyInArrow(compare, ddl)
+
+
+def _below(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
+def _tile(probe_block: Column, target_block: Column) -> Column:
+    return F.struct(probe_block.alias("probe_block"), target_block.alias("target_block"))
