@@ -1,7 +1,7 @@
 """Turning a dirty sighting into a feature vector. No feature looks at a price."""
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel, Imputer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Imputer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +11,14 @@ from rooftally.functions.text import distinct_words, first_digit_run, trim_white
 from rooftally.operators.plausibility import if_possible
 from rooftally.sources.scratch import materialize
 
-VOCABULARY_SIZE = 600
+TRAIT_SLOTS = 2**16
+# On this scale the area needs so small a weight that a penalty meant for rare traits spares it.
+AREA_SCALE = 100
 MAP_CELLS_PER_DEGREE = 100
 
 
 def describe(sightings: DataFrame, with_building_type: bool) -> DataFrame:
-    """Add `log_area` and `traits`, the title's words and the row's facts as `name=value`.
+    """Add `log_area`, `size` and `traits`: the title's words and the row's facts as `name=value`.
 
     An impossible value counts as missing, and a missing one is a trait of its own.
     """
@@ -43,37 +45,34 @@ def describe(sightings: DataFrame, with_building_type: bool) -> DataFrame:
         **{name: F.lower(trim_white_space(name)) for name in texts},
     }
     traits = F.array(*(_trait(name, value) for name, value in facts.items()))
+    log_area = F.log(F.coalesce(*areas.values()))
     return sightings.withColumns(
         {
-            "log_area": F.log(F.coalesce(*areas.values())),
+            "log_area": log_area,
+            "size": log_area * AREA_SCALE,
             "traits": F.concat(traits, distinct_words(F.coalesce("title", F.lit("")))),
         }
     )
 
 
 def training_examples(sightings: DataFrame, label: Column, with_building_type: bool) -> DataFrame:
-    """`log_area`, `traits` and `label`, stored for the passes of a fit.
+    """The columns of `describe` and `label`, stored for the passes of a fit.
 
     An offer that stays unchanged counts once, however many weeks or copies repeat it.
     """
     versions = sightings.drop("snapshot_date", "loaded_at").distinct()
     described = describe(versions, with_building_type)
-    return materialize(described.select("log_area", "traits", label.alias("label")))
+    return materialize(described.select("log_area", "size", "traits", label.alias("label")))
 
 
-def fit_encoders(training: DataFrame) -> list[Transformer]:
-    """The stages from `describe`'s columns to `features`, learnt from the training rows alone."""
-    frequent = (
-        training.select(F.explode("traits").alias("trait"))
-        .groupBy("trait")
-        .count()
-        .orderBy(F.desc("count"), "trait")
-        .limit(VOCABULARY_SIZE)
-    )
-    vocabulary = [row.trait for row in frequent.collect()]
-    encoders = [CountVectorizerModel.from_vocabulary(vocabulary, "traits", "trait_flags")]
+def fit_encoders(training: DataFrame, slots: int = TRAIT_SLOTS) -> list[Transformer]:
+    """The stages from `describe`'s columns to `features`, learnt from the training rows alone.
+
+    Every trait is hashed to one of the `slots`, so none is left out however many there are.
+    """
+    encoders = [HashingTF(numFeatures=slots, binary=True, inputCol="traits", outputCol="flags")]
     if not training.where(present("log_area")).isEmpty():
-        imputer = Imputer(strategy="median", inputCol="log_area", outputCol="filled_log_area")
+        imputer = Imputer(strategy="median", inputCol="size", outputCol="filled_size")
         encoders.append(imputer.fit(training))
     encoded = [encoder.getOutputCol() for encoder in encoders]
     return [*encoders, VectorAssembler(inputCols=encoded, outputCol="features")]

@@ -16,7 +16,9 @@ from rooftally.operators.history import first_seen_from
 from rooftally.operators.quantiles import column_medians, summarize_columns
 from rooftally.sources.scratch import materialize
 
-RIDGE_PENALTY = 0.003
+# The penalty weighs like a few rows, so a trait counts once it has some, in a table of any size.
+PENALTY_ROWS = 2
+MAX_PASSES = 50
 # A price this many times off the median, per square metre or in all, is taken for a typo.
 TYPO_FACTOR_PER_SQM = 4
 TYPO_FACTOR = 20
@@ -28,15 +30,13 @@ class Backtest(NamedTuple):
 
 
 def fit_price_model(sightings: DataFrame) -> PipelineModel | None:
-    """Learn from the rows with a price; `None` if there are none.
-
-    The vocabulary is bounded, so the fit is a single pass that sums up the normal equations.
-    """
+    """Learn from the rows with a price; `None` if there are none."""
     priced = sightings.where((F.col("price") > 0) & (F.col("price") < math.inf))
     training = training_examples(priced, F.log("price"), with_building_type=True)
     levels = {TYPO_FACTOR: F.col("label"), TYPO_FACTOR_PER_SQM: F.col("label") - F.col("log_area")}
-    medians = training.agg(
-        *(F.percentile_approx(level, 0.5, MEDIAN_ACCURACY) for level in levels.values())
+    rows, *medians = training.agg(
+        F.count("*"),
+        *(F.percentile_approx(level, 0.5, MEDIAN_ACCURACY) for level in levels.values()),
     ).first()
     if medians[0] is None:
         return None
@@ -45,7 +45,9 @@ def fit_price_model(sightings: DataFrame) -> PipelineModel | None:
         for (factor, level), median in zip(levels.items(), medians)
     )
     weighted = training.withColumn("weight", F.when(is_sound, 1.0).otherwise(1e-6))
-    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="weight")
+    regression = LinearRegression(
+        regParam=PENALTY_ROWS / rows, standardization=False, maxIter=MAX_PASSES, weightCol="weight"
+    )
     return Pipeline(stages=[*fit_encoders(training), regression]).fit(weighted)
 
 

@@ -93,6 +93,18 @@ def test_predicted_prices_ignore_asked_ones_and_survive_absurd_facts(spark):
     assert all(30_000 < value < 90_000 for value in predicted)
 
 
+def test_a_rare_district_moves_the_price_among_thousands_of_traits(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdefghijklmnopqr", repeat=3)]
+    flat = {"usable_area": 50, "price": 50_000, "website": "https://site/flats/town/usual/slug"}
+    dear = flat | {"price": 100_000, "website": "https://site/flats/town/rare/slug"}
+    rows = [flat | {"id": str(n), "title": " ".join(words[n % 300 :: 300])} for n in range(3000)]
+    rows += [dear | {"id": f"rare {n}"} for n in range(8)]
+    model = price.fit_price_model(sightings(spark, rows))
+    predicted = price.predict_prices(model, sightings(spark, [flat, dear])).orderBy("price")
+    usual, rare = values_of(predicted, "predicted_price")
+    assert len(words) > 5000 and rare > 1.1 * usual
+
+
 def test_missing_prices_follow_the_area(spark, data_dir, history):
     found = queries.predict_missing_prices(spark, data_dir).toPandas()
     assert len(found) == history.price.isna().sum() and (found.predicted_price > 0).all()
