@@ -13,7 +13,7 @@ from rooftally.sources.scratch import materialize
 from rooftally.sources.snapshots import SnapshotStore
 from rooftally.sources.stored_table import StoredTable, store
 
-OFFERS_PER_BUCKET = 1_000_000
+DELTAS_PER_COMPACTION = 16
 
 
 def snapshot_store(spark: SparkSession, output: str) -> SnapshotStore:
@@ -52,42 +52,37 @@ class MergedHistory:
 class CurrentOffers:
     """The latest known state of every offer.
 
-    Ids are hashed into buckets, and a load rewrites only the buckets that it has offers for. The
-    number of buckets follows the size of the first loads and then stays with the table.
+    States merge in any order and grouping. A batch therefore only appends the states of its own
+    offers, at a cost that does not depend on the table, and reading merges them. Every
+    `DELTAS_PER_COMPACTION` batches the merged states are written back.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = StoredTable(spark, f"{output}/current_offers", ["buckets", "bucket"])
+        self.table = StoredTable(spark, f"{output}/current_offers")
 
-    def apply_weekly_loads(self, history: DataFrame) -> None:
-        """Apply the rows that are new since the last call, in a batch per week of `loaded_at`.
+    def apply_weekly_loads(self, delivery: DataFrame, name: str | None = None) -> None:
+        """Apply a delivery of rows, in a batch per week of `loaded_at`, oldest first.
 
-        Each batch is recorded by its last `loaded_at`, so no row counts twice and a week may
-        arrive in parts. The history is scanned once, to cut it into batches.
+        Deliveries may be cut anywhere and come in any order, but must not overlap in part. A batch
+        that has been applied is skipped. It is known by the `name` of its delivery or, without one,
+        by a digest of its rows, so name deliveries if two different ones can be equal.
         """
-        if applied := self.table.labels():
-            history = history.where(F.col("loaded_at") > F.lit(applied[-1]).cast("timestamp_ntz"))
-        states = sightings_as_states(history).withColumn("load", week_start("loaded_at"))
-        loads = materialize(states, partition_by=["load"])
-        buckets = F.lit(self._bucket_count(loads))
-        loads = loads.withColumns({"buckets": buckets, "bucket": F.pmod(F.xxhash64("id"), buckets)})
+        states = sightings_as_states(delivery)
+        loads = materialize(states.withColumn("load", week_start("loaded_at")), ["load"])
         if not self.table.exists():
-            self.table.replace(loads.drop("load").limit(0))
+            self.table.replace(states.limit(0))
 
-        last_loaded = F.max("loaded_at").cast("string")
-        batches = loads.groupBy("load").agg(F.collect_set("bucket"), last_loaded)
-        for week, touched, label in sorted(batches.collect()):
-            self._upsert(loads.where(F.col("load") == week).drop("load"), set(touched), label)
+        row_hash = F.xxhash64(F.to_json(F.struct(*states.columns)), "loaded_at")
+        batches = loads.groupBy("load").agg(F.sum(row_hash.cast("decimal(28)")))
+        applied = set(self.table.labels())
+        for week, digest in sorted(batches.collect()):
+            if (label := f"{week} {name or digest}") not in applied:
+                self._append(loads.where(F.col("load") == week).drop("load"), label)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("loaded_at", "buckets", "bucket")
+        return merge_states(self.table.read()).drop("loaded_at")
 
-    def _upsert(self, load: DataFrame, buckets: set[int], label: str) -> None:
-        stored = self.table.read(lambda partition: int(partition["bucket"]) in buckets)
-        self.table.replace_partitions(merge_states(stored.unionByName(load)), label)
-
-    def _bucket_count(self, loads: DataFrame) -> int:
-        if stored := self.table.partitions():
-            return int(stored[0]["buckets"])
-        offers = loads.agg(F.approx_count_distinct("id")).first()[0]
-        return offers // OFFERS_PER_BUCKET + 1
+    def _append(self, load: DataFrame, label: str) -> None:
+        self.table.append(merge_states(load), label)
+        if len(self.table.folders()) > DELTAS_PER_COMPACTION:
+            self.table.replace(merge_states(self.table.read()))

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from rooftally.operators import history
@@ -67,11 +69,9 @@ def test_a_stopped_or_repeated_merge_neither_loses_nor_doubles_rows(spark, outpu
     assert_rows(merged.table.read().select("id", "snapshot_date", "price"), result.drop("origin"))
 
 
-@pytest.mark.parametrize("offers_per_bucket", [1000, 4])
-def test_current_offers_survive_late_rows_stops_and_repeats(
-    spark, output, monkeypatch, offers_per_bucket
-):
-    monkeypatch.setattr(jobs, "OFFERS_PER_BUCKET", offers_per_bucket)
+@pytest.mark.parametrize("deltas", [1000, 2])
+def test_current_offers_survive_late_rows_stops_and_repeats(spark, output, monkeypatch, deltas):
+    monkeypatch.setattr(jobs, "DELTAS_PER_COMPACTION", deltas)
     rows = [seen(f"other {n}", 0) for n in range(20)] + [seen(None, 0), {"id": "a"}]
     rows += [seen("a", 1, total_price=9, title="older"), seen("a", 2), seen("a", 2, total_price=7)]
     offers = jobs.CurrentOffers(spark, output)
@@ -81,16 +81,28 @@ def test_current_offers_survive_late_rows_stops_and_repeats(
 
     before = set(offers.table.folders())
     offers.apply_weekly_loads(sightings(spark, [*rows, seen("a", 0, loaded=3, total_price=1)]))
-    assert len(before - set(offers.table.folders())) == 1
-    assert (len(before) > 1) == (offers_per_bucket == 4)
+    after = set(offers.table.folders())
+    assert before < after if deltas == 1000 else len(after) <= deltas
     assert_rows(offers.read().where("id = 'a'"), [("a", week(0), week(2), 4, 7, None, None, None)])
     assert offers.read().count() == 21
 
 
-def test_a_week_of_loads_may_arrive_in_parts(spark, output):
-    first = seen("a", 0, total_price=9)
-    second = first | {"total_price": 10, "loaded_at": first["loaded_at"].replace(microsecond=1)}
+def test_deliveries_may_be_cut_anywhere_and_come_late_or_twice(spark, output):
+    rng = random.Random(1)
+    rows = [
+        seen(rng.choice("abcde"), rng.randrange(3), rng.randrange(2), total_price=rng.randrange(9))
+        for _ in range(60)
+    ]
+    at_once, in_parts = (jobs.CurrentOffers(spark, f"{output}/{name}") for name in "12")
+    at_once.apply_weekly_loads(sightings(spark, rows))
+    for part in (rows[40:], rows[:1], rows[1:40], rows[:39:-1]):
+        in_parts.apply_weekly_loads(sightings(spark, part))
+    assert_rows(in_parts.read(), at_once.read())
+    assert sum(values_of(in_parts.read(), "sightings")) == 60
+
+
+def test_equal_deliveries_are_told_apart_by_their_names(spark, output):
     offers = jobs.CurrentOffers(spark, output)
-    for rows in ([first], [first, second], [first, second]):
-        offers.apply_weekly_loads(sightings(spark, rows))
-    assert_rows(offers.read().select("sightings", "total_price"), [(2, 10)])
+    for name in ("first", "second", "first"):
+        offers.apply_weekly_loads(sightings(spark, [seen("a", 0)]), name)
+    assert values_of(offers.read(), "sightings") == [2]
