@@ -11,34 +11,39 @@ from rooftally.operators.frames import union_all
 from rooftally.operators.joins import replace_by_key, skew_join
 from rooftally.sources.scratch import materialize
 from rooftally.sources.stored_table import StoredTable
-from rooftally.streaming.job import IncrementalJob
+from rooftally.streaming.job import IncrementalJob, with_id_bucket
 
 
 class OfferPrices(IncrementalJob):
     """From offer pages: each apartment's lowest price per crawl, and its change since the last."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, f"{output}/prices", ["crawl_date"])
-        self._captures = StoredTable(spark, f"{output}/priced_captures", ["crawl_date"])
+        super().__init__(spark, f"{output}/prices", ["bucket", "crawl_date"])
+        self._captures = StoredTable(spark, f"{output}/priced_captures", ["bucket", "crawl_date"])
+
+    def read(self) -> DataFrame:
+        return self.result.read().drop("bucket")
 
     def _fold(self, batch: DataFrame, label: str) -> None:
         fields = offer_fields(batch.select("crawl_date", "capture_id", "html"), ["euro_prices"])
         lowest = F.array_min(F.transform("euro_prices", plain_number)).alias("price")
         priced = fields.select("crawl_date", "capture_id", "id", lowest).dropna()
-        priced = materialize(priced.distinct())
+        priced = materialize(with_id_bucket(priced.distinct()))
         if not self._captures.has_applied(label):
             self._captures.append(priced, label)
 
         key = ["id", "crawl_date"]
         ids = priced.select("id").distinct()
-        fresh = (
+        fresh = with_id_bucket(
             self._captures.read(self._captures.partitions_of(priced))
             .groupBy(key)
             .agg(F.min("price").alias("price"), F.count_distinct("capture_id").alias("captures"))
             .join(ids, "id", "left_semi")
         )
         # A late retry also changes what the offer's next crawl is compared with.
-        stored = skew_join(self.result.read_like(_with_changes(fresh)), ids, ["id"], "left_semi")
+        buckets = {str(row.bucket) for row in priced.select("bucket").distinct().collect()}
+        known = self.result.read_like(_with_changes(fresh), lambda part: part["bucket"] in buckets)
+        stored = skew_join(known, ids, ["id"], "left_semi", cheap_rows=True)
         others = stored.join(fresh, key, "left_anti").select(fresh.columns)
         changed = materialize(_with_changes(fresh.unionByName(others)).subtract(stored))
         self.result.update(changed, lambda old, new: replace_by_key(old, new, key), label)

@@ -4,10 +4,18 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rooftally.sources.stored_table import StoredTable
 from rooftally.sources.tables import small_table
 
+ID_BUCKETS = 32
+
+
+def with_id_bucket(df: DataFrame) -> DataFrame:
+    """Add `bucket`. State stored by it lets a small batch read only the share of its own offers."""
+    return df.withColumn("bucket", F.pmod(F.xxhash64("id"), ID_BUCKETS))
+
 
 class IncrementalJob(ABC):
     """Folds a stream into the table at `path`, beside which its checkpoint lies.

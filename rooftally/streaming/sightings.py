@@ -13,7 +13,7 @@ from rooftally.operators.shortlist import BuyerRules
 from rooftally.schema import APARTMENT
 from rooftally.sources.scratch import materialize
 from rooftally.sources.stored_table import StoredTable
-from rooftally.streaming.job import IncrementalJob
+from rooftally.streaming.job import IncrementalJob, with_id_bucket
 
 
 class WeeklyTotals(IncrementalJob):
@@ -63,9 +63,12 @@ class ShortlistAlerts(IncrementalJob):
     """
 
     def __init__(self, spark: SparkSession, output: str, rules: BuyerRules = BuyerRules()):
-        super().__init__(spark, f"{output}/alerts")
+        super().__init__(spark, f"{output}/alerts", ["bucket"])
         self._rules = rules
 
+    def read(self) -> DataFrame:
+        return self.result.read().drop("bucket")
+
     def _fold(self, batch: DataFrame, label: str) -> None:
         prices = (
             batch.where(F.isnotnull("id") & self._rules.are_met())
@@ -74,10 +77,11 @@ class ShortlistAlerts(IncrementalJob):
         )
         # Only the record lows of an hour can be records at all, which thins a hot id out in parts.
         hourly = _record_lows(prices, "id", F.to_date("alerted_at"), F.hour("alerted_at"))
-        alerted = self.result.read_like(prices)
+        hourly = materialize(hourly)
+        alerted = self.result.read_like(prices, self.result.partitions_of(with_id_bucket(hourly)))
         lowest_so_far = alerted.groupBy("id").agg(F.min("total_price").alias("total_price"))
         alerts = _record_lows(union_all([hourly, lowest_so_far]), "id")
-        self.result.append(alerts.where(present("alerted_at")), label)
+        self.result.append(with_id_bucket(alerts.where(present("alerted_at"))), label)
 
 
 def _record_lows(prices: DataFrame, *within: Column | str) -> DataFrame:
