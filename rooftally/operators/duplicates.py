@@ -4,15 +4,16 @@ Offers are never compared in pairs. Each gets keys that it shares with its likes
 only to the first holder of each key, so a crowd of look-alikes costs one link per member.
 """
 
+import itertools
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import latest_first
 from rooftally.functions.listing import position_in_metres
-from rooftally.functions.logic import present
+from rooftally.functions.logic import count_nulls, present
 from rooftally.functions.text import distinct_words, first_digit_run
 from rooftally.operators.components import label_groups
 from rooftally.operators.frames import spread_by
@@ -25,6 +26,7 @@ FLAT_DESCRIPTION = ("latitude", "longitude", "rooms", "usable_area", "floor")
 # Facts that every agent states alike, and facts of which an agent may leave out or misstate one.
 FIRM_FACTS = ("rooms", "floor", "balconies")
 LOOSE_FACTS = ("construction_year", "built_area", "storeys")
+CROWDED_PIN_OFFERS = 10
 
 
 @dataclass(frozen=True)
@@ -42,16 +44,20 @@ def same_flat_groups(history: DataFrame) -> DataFrame:
     key = F.struct(*FLAT_DESCRIPTION).alias("key")
     keys = materialize(described.select(F.col("id").alias("node"), key).distinct())
     ids = history.select("id", F.col("id").alias("node")).dropna().distinct()
-    return _group_by_shared_keys(ids, keys)
+    return _group_by_shared_keys(ids, keys.selectExpr("*", "true AS asks", "true AS answers"))
 
 
 def match_similar_offers(history: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Offers that are probably one flat although pin, area, price and title differ slightly.
 
-    Each offer counts by its latest complete sighting. Two are alike if they agree in all
-    `FIRM_FACTS` and in all but one of the `LOOSE_FACTS`, and if pin, area and price lie in the same
-    or adjoining steps of `tolerance`. Likeness is transitive. Every member of a group but the first
-    is returned with that first one (`matched_id`) and with how far the two differ.
+    Each offer counts by its latest complete sighting. Two are candidates if they agree in all
+    `FIRM_FACTS`, and if pin, area and price lie in the same or adjoining steps of `tolerance`. They
+    are alike if they also agree in two of the `LOOSE_FACTS`. Where one states fewer, it is enough
+    that none contradicts and that their titles have the same words. A pin that many offers share,
+    such as the site's default, says little, so there the titles must always agree.
+
+    Likeness is transitive. Every member of a group but the first is returned with that first one
+    (`matched_id`) and with how far the two differ.
     """
     rows = (
         fill_implied_counts(history, ["floor", "balconies"])
@@ -63,9 +69,12 @@ def match_similar_offers(history: DataFrame, tolerance: Tolerance = Tolerance())
     rows = rows.select("id", "snapshot_date", *compared, *FIRM_FACTS, *LOOSE_FACTS)
     latest = best_row(rows, ["id"], [latest_first("snapshot_date")])
     # An offer has dozens of keys, which are far cheaper to group with a number than with an id.
-    offers = materialize(latest.withColumn("node", F.monotonically_increasing_id()))
+    title = F.sort_array(distinct_words(F.coalesce("title", F.lit(""))))
+    described = {"node": F.monotonically_increasing_id(), "words": F.array_join(title, " ")}
+    offers = materialize(latest.withColumns(described))
 
-    keys = _likeness_keys(spread_by(offers, "id"), tolerance)
+    claims = spread_by(_claims_by_facts(offers).unionByName(_claims_by_title(offers)), "node")
+    keys = materialize(_likeness_keys(claims, tolerance))
     members = _group_by_shared_keys(offers, keys).where(F.col("group_size") > 1)
     is_first = F.col("id") == F.col("flat_id")
     firsts = members.where(is_first).select("flat_id", F.struct(*compared).alias("first"))
@@ -85,7 +94,45 @@ def match_similar_offers(history: DataFrame, tolerance: Tolerance = Tolerance())
     )
 
 
-def _likeness_keys(offers: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _claims_by_facts(offers: DataFrame) -> DataFrame:
+    """A row for each two loose facts that an offer states; on a crowded pin, with its title."""
+    pins = offers.groupBy("y", "x").count().where(F.col("count") >= CROWDED_PIN_OFFERS)
+    placed = skew_join(offers, pins, ["y", "x"], "left", cheap_rows=True)
+    words = F.when(F.isnotnull("count"), F.col("words"))
+    claims = (
+        F.when(present(*pair), _claim(" ".join(pair), *pair, words))
+        for pair in itertools.combinations(LOOSE_FACTS, 2)
+    )
+    confirmable = placed.where(~words.eqNullSafe(""))
+    return confirmable.select(*offers.columns, F.inline(F.array_compact(F.array(*claims))))
+
+
+def _claims_by_title(offers: DataFrame) -> DataFrame:
+    """Rows by which an offer with at most one loose fact asks for those that do not contradict it.
+
+    Every offer with the same title answers for each fact, with its value or with having none.
+    """
+    stated = len(LOOSE_FACTS) - count_nulls(LOOSE_FACTS)
+    alike = ["words", *FIRM_FACTS]
+    sparse = offers.where(stated < 2).select(alike).distinct()
+    claims = [_claim("any", "words", asks=stated == 0)]
+    for name in LOOSE_FACTS:
+        is_only_fact = (stated == 1) & F.isnotnull(name)
+        claims.append(_claim(name, "words", name, asks=is_only_fact))
+        claims.append(F.when(is_only_fact, _claim(name, "words", answers=False)))
+    concerned = skew_join(offers, sparse, alike, "left_semi", cheap_rows=True)
+    return concerned.select(*offers.columns, F.inline(F.array_compact(F.array(*claims))))
+
+
+def _claim(
+    topic: str, *values: Column | str, asks: Column | bool = True, answers: bool = True
+) -> Column:
+    """A null among the `values` counts as if it had not been given."""
+    claim = F.xxhash64(F.lit(topic), *values).alias("claim")
+    return F.struct(claim, F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
+
+
+def _likeness_keys(claims: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Keys for every corner of the offer's grid cell, since adjoining cells share a corner."""
     steps = {
         "y_corner": F.col("y") / tolerance.metres,
@@ -93,34 +140,24 @@ def _likeness_keys(offers: DataFrame, tolerance: Tolerance) -> DataFrame:
         "area_corner": F.log("usable_area") / math.log1p(tolerance.area_share),
         "price_corner": F.log("price") / math.log1p(tolerance.price_share),
     }
-    keyed = offers.withColumn("ignored", F.explode(F.lit(list(range(len(LOOSE_FACTS))))))
-    keyed = keyed.withColumns(
-        {
-            name: F.when(F.col("ignored") == place, 0.0).otherwise(F.col(name))
-            for place, name in enumerate(LOOSE_FACTS)
-        }
-    ).where(present(*LOOSE_FACTS))
     for name, position in steps.items():
-        keyed = keyed.withColumn(name, F.explode(F.array(F.floor(position), F.floor(position + 1))))
-    parts = [*FIRM_FACTS, "ignored", *LOOSE_FACTS, *steps]
+        corners = F.array(F.floor(position), F.floor(position + 1))
+        claims = claims.withColumn(name, F.explode(corners))
+    parts = [*FIRM_FACTS, "claim", *steps]
     # 128 bits, so that no two different keys collide even among trillions.
     halves = (F.xxhash64(F.lit(half), *parts).alias(f"key_{half}") for half in (1, 2))
-    return keyed.select("node", *halves)
+    return claims.select("node", "asks", "answers", *halves)
 
 
 def _group_by_shared_keys(offers: DataFrame, keys: DataFrame) -> DataFrame:
     """Replace each offer's `node` by `flat_id`, the smallest id of its group, and `group_size`.
 
-    `keys` has a row for each node and key; all its other columns make up the key.
+    The stored table `keys` has a row for each node and key. A key links all its holders if one of
+    them `asks` and one `answers`. All other columns make up the key.
     """
-    key = keys.drop("node").columns
-    shared = (
-        keys.groupBy(key)
-        .agg(F.min("node").alias("other"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-        .drop("holders")
-    )
-    node, other = (F.col(end).cast("string") for end in ("node", "other"))
-    links = skew_join(keys, shared, key).select(node, other)
-    grouped = label_groups(offers.withColumn("node", node), links, F.col("id"))
+    key = keys.drop("node", "asks", "answers").columns
+    links_them = (F.count("*") > 1) & F.bool_or("asks") & F.bool_or("answers")
+    shared = keys.groupBy(key).agg(F.when(links_them, F.min("node")).alias("other"))
+    links = skew_join(keys, shared.where(present("other")), key, cheap_rows=True)
+    grouped = label_groups(offers, links.select("node", "other"), F.col("id"))
     return grouped.drop("node").withColumnRenamed("group_label", "flat_id")

@@ -49,3 +49,24 @@ def test_planted_twins_are_found_and_their_neighbours_are_not(spark):
     assert_rows((match[:3] for match in matches), expected)
     assert {match.title_similarity for match in matches} == {2 / 3, None}
     assert max(match.distance_m for match in matches) < 70
+
+
+def test_titles_confirm_twins_with_missing_facts_or_on_the_default_pin(spark, any_size):
+    def offer(name, pin, title, **facts):
+        flat = {"longitude": 23.5, "rooms": 2, "usable_area": 50, "price": 90_000}
+        return {"id": name, "title": title, "latitude": 46 + pin / 10} | flat | facts
+
+    known = {"construction_year": 2020, "built_area": 60}
+    rows = [offer("bare 1", 1, "Sunny, quiet"), offer("bare 2", 1, "QUIET sunny!")]
+    rows += [offer("bare but different", 1, "Near the park")]
+    rows += [offer("dated 1", 2, "Loft", construction_year=2020)]
+    rows += [offer("dated 2", 2, "Loft", **known)]
+    rows += [offer("dated otherwise", 2, "Loft", construction_year=1970)]
+    rows += [offer("mixed 1", 3, "Loft", construction_year=1970)]
+    rows += [offer("mixed 2", 3, "Loft", built_area=60)]
+    rows += [offer(f"pinned {word}", 4, f"Flat in {word}", **known) for word in "abcdefghij"]
+    rows += [offer("pinned twin", 4, "flat in A", **known)]
+    rows += [offer(f"pinned untitled {n}", 4, None, **known) for n in range(2)]
+    twins = [(f"{name} 2", f"{name} 1") for name in ("bare", "dated", "mixed")]
+    matches = match_similar_offers(sightings(spark, rows)).select("id", "matched_id")
+    assert_rows(matches, [*twins, ("pinned twin", "pinned a")])
