@@ -7,10 +7,15 @@ from rooftally.functions.listing import area_in_title, rooms_in_title
 from rooftally.functions.logic import any_of
 from rooftally.operators.estimates import MEDIAN_ACCURACY
 from rooftally.operators.frames import compute_once
+from rooftally.operators.joins import skew_join
 from rooftally.operators.plausibility import POSSIBLE, if_possible
+from rooftally.sources.scratch import materialize
 
 AREAS = ("built_area", "usable_area", "total_usable_area")
 FOLLOW_THE_AREA = ("built_area", "total_usable_area", "rooms", "price")
+# What the rest of a row says nothing about, and what tells the flats under one id apart.
+REMEMBERED = ("bathrooms", "kitchens", "balconies", "parking_spots", "construction_year")
+FLAT_FACTS = ("rooms", "usable_area", "floor")
 # A value contradicts the rest of its row if it is off from the expected one by more than this.
 CONTRADICTION_FACTOR = 3.5
 # A retyped value must come this close to the expected one.
@@ -32,9 +37,11 @@ def suggest_repairs(history: DataFrame) -> DataFrame:
     """A row for each impossible or self-contradicting value, with the value probably meant.
 
     The rest of the row says what to expect: the title often repeats rooms and area, the areas
-    follow each other, and the price follows the area. Among the values that one slip of the hand
-    separates from the typed one and that come close to that expectation, the commonest slip wins,
-    and `repair` names it. If there is none, the expectation itself is suggested as an `estimate`.
+    follow each other, and the price follows the area. The other counts and the year are expected as
+    in the flat's other sightings, or else as usual for its room count. Among the values that one
+    slip of the hand separates from the typed one and that come close to that expectation, the
+    commonest slip wins, and `repair` names it. If there is none, the expectation itself is
+    suggested as an `estimate`.
     """
     usual = _usual_values(history)
     rows = compute_once(history, "size", _likely_area(usual))
@@ -43,11 +50,13 @@ def suggest_repairs(history: DataFrame) -> DataFrame:
     expected["rooms"] = F.coalesce(rooms_in_title(), expected["rooms"])
     doubtful = {name: _is_doubtful(name, expected[name]) for name in POSSIBLE}
     findings = (F.when(doubtful[name], _finding(name, expected[name])) for name in POSSIBLE)
+    flat = F.struct(*FLAT_FACTS).alias("flat"), F.round(if_possible("rooms")).alias("rooms")
     doubts = (
         compute_once(rows, "has_doubts", any_of(doubtful.values()))
         .where("has_doubts")
-        .select("id", "snapshot_date", F.inline(F.array_compact(F.array(*findings))))
+        .select("id", "snapshot_date", *flat, F.inline(F.array_compact(F.array(*findings))))
     )
+    doubts = _expect_known_values(materialize(doubts), history.select("id", *flat, *REMEMBERED))
 
     def scored(candidate: Column) -> Column:
         value = candidate["value"]
@@ -68,6 +77,22 @@ def suggest_repairs(history: DataFrame) -> DataFrame:
     )
 
 
+def _expect_known_values(doubts: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Expect what the flat's other sightings state most often, or else its room count's median."""
+    sound = sightings.withColumns({name: if_possible(name) for name in REMEMBERED})
+    stated = sound.unpivot(["id", "flat", "rooms"], list(REMEMBERED), "column_name", "value")
+    stated = stated.where(F.isnotnull("value"))
+    median = F.percentile_approx("value", 0.5, MEDIAN_ACCURACY).alias("usual")
+    by_rooms = stated.groupBy("rooms", "column_name").agg(median)
+
+    key = ["id", "flat", "column_name"]
+    doubted = skew_join(stated, doubts.select(key).distinct(), key, "left_semi", cheap_rows=True)
+    own = doubted.groupBy(key).agg(F.mode("value", deterministic=True).alias("own"))
+    known = skew_join(doubts, own, key, "left", cheap_rows=True)
+    known = skew_join(known, by_rooms, ["rooms", "column_name"], "left")
+    return known.withColumn("expected", F.coalesce("own", "usual", "expected"))
+
+
 def _usual_values(history: DataFrame) -> dict[str, Column]:
     """The market's median of each column; per usable square metre if it follows the area."""
     measures = {name: if_possible(name) for name in POSSIBLE}

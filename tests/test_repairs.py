@@ -5,7 +5,7 @@ import random
 from rooftally.operators.plausibility import POSSIBLE
 from rooftally.operators.repairs import suggest_repairs
 from rooftally.queries.cleaning import suggest_typo_repairs
-from tests.support import sightings, table_rows
+from tests.support import assert_rows, sightings, table_rows
 
 SLIPS = [
     ("price", lambda price: price * 10),
@@ -15,7 +15,8 @@ SLIPS = [
     ("built_area", lambda area: area * 100),
     ("rooms", lambda rooms: rooms * 11),
     ("kitchens", lambda _: 11),
-    ("balconies", lambda _: 10),
+    ("bathrooms", lambda bathrooms: bathrooms * 11),
+    ("balconies", lambda balconies: balconies * 10),
     ("construction_year", lambda year: year % 100),
     ("construction_year", lambda year: 2100 + year % 10),
     ("construction_year", lambda year: year + 900),
@@ -33,7 +34,8 @@ def test_planted_typos_are_undone_and_sound_rows_are_left_alone(spark):
             "title": rng.choice([None, f"Apartament {rooms} camere", f"{rooms} camere, {area} mp"]),
             "rooms": rooms,
             "kitchens": 1,
-            "balconies": 1,
+            "bathrooms": (rooms + 1) // 2,
+            "balconies": max(rooms - 1, 1),
             "usable_area": area,
             "built_area": round(area * rng.uniform(1.1, 1.25)),
             "construction_year": rng.randint(2010, 2019),
@@ -51,6 +53,15 @@ def test_planted_typos_are_undone_and_sound_rows_are_left_alone(spark):
     assert sum(suggested[key] == meant[key] for key in meant) >= 0.9 * len(meant)
 
 
+def test_a_flat_is_repaired_by_its_own_history_and_not_by_its_estate(spark, any_size):
+    flat = {"id": "estate", "rooms": 4, "usable_area": 100}
+    rows = [flat | {"bathrooms": count} for count in (2, 2, 2, 22)]
+    rows += [flat | {"floor": 1, "bathrooms": count} for count in (3, 23)]
+    rows += [flat | {"floor": 2, "bathrooms": 1}] * 20
+    suggestions = suggest_repairs(sightings(spark, rows))
+    assert_rows(suggestions.select("found_value", "suggested_value"), [(22, 2), (23, 3)])
+
+
 def test_every_impossible_value_gets_a_possible_one(spark, data_dir):
     suggestions = suggest_typo_repairs(spark, data_dir).collect()
     impossible = {
