@@ -83,7 +83,8 @@ def vat_flag(text: Column) -> Column:
 
 
 def total_price(price: Column, vat: Column, rate: float = VAT_RATE) -> Column:
-    return F.when(vat == WITH_VAT, price + price * rate).otherwise(price)
+    """The price with tax; null without a flag, which leaves open whether tax comes on top."""
+    return F.when(vat == WITH_VAT, price + price * rate).when(vat != WITH_VAT, price)
 
 
 def rooms_in_title() -> Column:

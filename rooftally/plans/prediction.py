@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.listing import total_price
+from rooftally.functions.listing import WITHOUT_VAT, total_price
 from rooftally.models.price import backtest, fit_price_model, predict_prices
 from rooftally.sources.stored_table import store
 
@@ -26,7 +26,7 @@ def price_unpriced(history: DataFrame, model_path: str | None) -> DataFrame:
     """The rows without a price, with the saved model's prediction before and after tax."""
     model = PipelineModel.load(model_path) if model_path else None
     predicted = predict_prices(model, history.where(F.isnull("price")))
-    with_tax = total_price(F.col("predicted_price"), F.col("vat"))
+    with_tax = total_price(F.col("predicted_price"), F.coalesce("vat", F.lit(WITHOUT_VAT)))
     return predicted.withColumn("predicted_total_price", with_tax)
 
 

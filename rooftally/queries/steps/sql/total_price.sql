@@ -1,3 +1,3 @@
 SELECT id, snapshot_date, price, vat,
-       CASE vat WHEN 'TVA' THEN price + price * 0.19 ELSE price END AS total_price
+       CASE WHEN vat = 'TVA' THEN price + price * 0.19 WHEN vat <> 'TVA' THEN price END AS total_price
 FROM apartment_history

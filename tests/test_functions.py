@@ -66,7 +66,7 @@ def test_tax_is_added_only_where_it_comes_on_top(spark):
     def with_tax(vat):
         return listing.total_price(F.lit(100_000.0), vat)
 
-    assert evaluate(spark, with_tax, ["TVA", "Fara TVA", None]) == [119_000, 100_000, 100_000]
+    assert evaluate(spark, with_tax, ["TVA", "Fara TVA", None]) == [119_000, 100_000, None]
 
 
 def test_map_point_takes_the_first_match_of_each_part(spark):
