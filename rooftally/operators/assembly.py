@@ -9,7 +9,7 @@ from rooftally.functions.listing import floor_number, house_price, map_point, to
 from rooftally.functions.logic import present
 from rooftally.functions.text import first_digit_run, plain_number
 from rooftally.operators.extraction import offer_attributes, offer_fields
-from rooftally.operators.joins import combine_by_key, skew_join
+from rooftally.operators.joins import combine_by_key, skew_join, thin_to_likely_matches
 from rooftally.schema import APARTMENT, HOUSE, OWN_HOUSE, Kind
 from rooftally.sources.scratch import materialize
 
@@ -47,12 +47,15 @@ PRICE_READERS = {
 def linked_offers(offer_pages: DataFrame, links: DataFrame) -> DataFrame:
     """The fields of the pages that have an id and that their crawl links to, with their `kind`.
 
-    `links` should be a stored table. The fields get stored, so that no page is parsed twice.
+    `links` should be a stored table. Hardly any other page is parsed, no HTML is shuffled, and the
+    fields get stored, so that no page is parsed twice.
     """
-    fields = offer_fields(offer_pages.select("crawl_date", "url", "html").where(present("html")))
-    identified = materialize(fields.where(present("id")))
-    addresses = links.select("crawl_date", F.col("website").alias("url"), "kind")
-    return skew_join(identified, addresses, ["crawl_date", "url"], is_stored=True)
+    address = ["crawl_date", "url"]
+    linked = links.select("crawl_date", F.col("website").alias("url"), "kind")
+    pages = offer_pages.select(*address, "html").where(present("html"))
+    chosen = thin_to_likely_matches(pages, F.struct(*address), linked.select(F.struct(*address)))
+    identified = offer_fields(chosen).where(present("id"))
+    return materialize(skew_join(identified, linked, address, is_stored=True))
 
 
 def attribute_texts(fields: DataFrame, page_labels: DataFrame, kind: Kind) -> DataFrame:

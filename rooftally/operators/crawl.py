@@ -1,12 +1,14 @@
 """The crawl: which result pages are planned, which offers they link to and what is still due."""
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.listing import link_id
 from rooftally.operators.extraction import LINKS, extract_fields, offer_fields
 from rooftally.operators.frames import spread_by
-from rooftally.operators.joins import skew_join
+from rooftally.operators.joins import skew_join, thin_to_likely_matches
 from rooftally.sources.scratch import materialize
 
 PAGES_PER_ROW = 1000
@@ -69,7 +71,9 @@ def match_searches(captures: DataFrame, searches: DataFrame) -> DataFrame:
 
 def offer_links(searches: DataFrame, result_pages: DataFrame) -> DataFrame:
     """The distinct offer links of each crawl and kind, and on how many planned pages they stand."""
-    shown = extract_fields(result_pages.select("crawl_date", "url", "html"), [LINKS])
+    pages = result_pages.select("crawl_date", "url", "html")
+    stem, planned = (F.rtrim(address, F.lit(string.digits)) for address in ("url", "url_prefix"))
+    shown = extract_fields(thin_to_likely_matches(pages, stem, searches.select(planned)), [LINKS])
     return (
         match_searches(shown, searches)
         .withColumn("website", F.explode("links"))

@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.frames import spread_by, union_all
@@ -13,6 +14,7 @@ BROADCAST_BYTES = 8 * 1024 * 1024
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 VALUES_PER_CELL = 32
+FILTER_WORDS = 2**21
 
 
 def skew_join(
@@ -60,6 +62,25 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if files_fit(stored, BROADCAST_BYTES) else stored
 
 
+def thin_to_likely_matches(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose `key` is in the only column of `wanted`, and a few others, without a shuffle.
+
+    The wanted keys become a Bloom filter with three bits in one word each, which is broadcast. It
+    never has more than `FILTER_WORDS` rows; with more keys it merely lets more other rows pass.
+    """
+
+    def word_and_bits(value: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(value), F.lit(1).cast("bigint")
+        bits = (F.call_function("shiftleft", one, F.shiftright(hashed, at)) for at in (46, 52, 58))
+        return F.pmod(hashed, FILTER_WORDS), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+    word, bits = word_and_bits(wanted[0])
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    word, bits = word_and_bits(key)
+    is_set = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of `changes`, and the stored rows whose key is not among them."""
     kept = skew_join(stored, changes.select(*keys).distinct(), keys, "left_anti", cheap_rows=True)

@@ -47,8 +47,14 @@ class Crawls:
         return sorted(row[0] for row in self.offer_pages.select("crawl_date").distinct().collect())
 
     def links(self, kind: Kind | None = None) -> DataFrame:
-        links = offer_links(self.searches, self.result_pages)
-        return links.where(F.col("kind") == kind.name) if kind else links
+        searches = self.searches.where(F.col("kind") == kind.name) if kind else self.searches
+        return offer_links(searches, self.result_pages)
+
+    def snapshots(self, kind: Kind) -> DataFrame:
+        """The snapshot of `kind` of each crawl, stored."""
+        links = materialize(self.links(kind))
+        offers = linked_offers(self.offer_pages, links)
+        return materialize(assemble_snapshot(offers, links, self.page_labels, kind))
 
     def _captures(self, table: str) -> DataFrame:
         pages = read_table(self.spark, self.data_dir, table, spread=True)
@@ -81,8 +87,6 @@ def take_snapshots(crawls: Crawls, kind: Kind, output: str, strict: bool = False
     """
     if strict:
         attribute_conflicts(crawls.offer_pages, strict=True)
-    links = materialize(crawls.links(kind))
-    offers = linked_offers(crawls.offer_pages, links)
-    snapshots = materialize(assemble_snapshot(offers, links, crawls.page_labels, kind))
+    snapshots = crawls.snapshots(kind)
     CsvSnapshots(crawls.spark, f"{output}/csv", kind).write(snapshots, crawls.day)
     return snapshots

@@ -5,7 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftally.operators import joins
-from rooftally.operators.joins import combine_by_key, replace_by_key, skew_join
+from rooftally.operators.joins import (
+    combine_by_key,
+    replace_by_key,
+    skew_join,
+    thin_to_likely_matches,
+)
 from rooftally.sources.tables import small_table
 from tests.support import assert_rows, plan_of, values_of
 
@@ -38,6 +43,26 @@ def test_copies_of_a_hot_key_stay_spread_when_the_lookup_is_too_large(spark, mon
     assert largest_task_share(joined) < 0.15 < 0.33 < largest_task_share(rows.join(lookup, "key"))
 
 
+def test_costly_rows_are_computed_once(spark, any_size):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(60).selectExpr("if(id < 20, 0, id) AS key").mapInArrow(count, "key bigint")
+    assert skew_join(rows, spark.range(50).toDF("key"), ["key"]).count() == 50
+    assert computed.value == 60
+
+
+def test_thinning_keeps_every_match_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 256)
+    wanted = spark.range(0, 20_000, 20)
+    kept = set(values_of(thin_to_likely_matches(spark.range(20_000), F.col("id"), wanted), "id"))
+    assert kept >= set(range(0, 20_000, 20)) and len(kept) < 1400
+
+
 def test_replace_by_key_keeps_repeats_and_null_keys(spark):
     stored = small_table(
         spark, [(1, "old"), (1, "old"), (2, "a"), (None, "b")], "key int, v string"
