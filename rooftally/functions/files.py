@@ -8,13 +8,19 @@ from rooftally.schema import KINDS
 
 MISSING = "NA"
 FILE_DATE = r"([0-9]{4}[-_][0-9]{1,2}[-_][0-9]{1,2})\.csv\z"
+PART_OF_FOLDER = r"\.csv/part-[^/]*\z"
 # One field and its comma. A doubled quote reads as two quoted stretches side by side.
 FIELD = r'((?:"[^"]*+")*+[^,]*+),'
 
 
+def file_name(path: Column | str) -> Column:
+    """The last piece of a path. The parts in a folder named `*.csv` go by the folder's name."""
+    return F.substring_index(F.regexp_replace(path, PART_OF_FOLDER, ".csv"), "/", -1)
+
+
 def file_kind(path: Column | str) -> Column:
     """The kind of offer that a file's name announces; null if the file is no snapshot."""
-    name = F.substring_index(path, "/", -1)
+    name = file_name(path)
     return F.coalesce(
         *(F.when(name.contains(kind.file_word), kind.name) for kind in KINDS.values())
     )
@@ -22,7 +28,7 @@ def file_kind(path: Column | str) -> Column:
 
 def file_date(path: Column | str) -> Column:
     """The date that ends a file's name, written with dashes or underscores."""
-    return parse_date(F.translate(F.regexp_extract(path, FILE_DATE, 1), "_", "-"))
+    return parse_date(F.translate(F.regexp_extract(file_name(path), FILE_DATE, 1), "_", "-"))
 
 
 def record_fields(record: Column | str) -> Column:

@@ -18,11 +18,12 @@ from rooftally.functions.files import (
     record_fields,
     unquote,
 )
-from rooftally.functions.logic import holds, present
+from rooftally.functions.logic import present
 from rooftally.functions.text import plain_number
 from rooftally.operators.frames import compute_once
 from rooftally.operators.joins import skew_join
 from rooftally.schema import KINDS, DataError, Kind
+from rooftally.sources.scratch import materialize
 
 
 def header_columns(records: DataFrame, csv_headers: DataFrame) -> DataFrame:
@@ -92,23 +93,29 @@ class AlignedFiles:
 
     def rows(self, *source_columns: str) -> DataFrame:
         """The accepted records as snapshot rows; unreadable numbers and dates are null."""
-        # One loop over the numbers: a test per column would be more code than the JVM compiles.
-        is_number = F.lit([field.data_type == "double" for field in self.kind.fields])
-        numbers = F.transform("texts", lambda text, at: F.when(is_number[at], plain_number(text)))
-        day = parse_date(F.get("texts", self.kind.columns.index("snapshot_date")))
-        sources = {"string": "texts[{}]", "double": "numbers[{}]", "date": "day"}
-        values = (
-            f"{sources[field.data_type].format(place)} AS {field.name}"
-            for place, field in enumerate(self.kind.fields)
-        )
-        read = compute_once(self._accepted(), "numbers", numbers).withColumn("day", day)
-        return read.selectExpr(*values, *source_columns)
+        return self._typed(self._accepted(), *source_columns)
 
-    def rejects(self) -> DataFrame:
-        """The records that `rows` leaves out, and why. Of a rejected file, that is all of them."""
-        reason = F.when(F.isnull("places"), "unknown_layout").otherwise("wrong_field_count")
-        misfits = self._split().where(~holds(_fits_layout()))
-        return misfits.select("file_path", "record_no", reason.alias("reason"), "record_text")
+    def rows_and_rejects(self, *source_columns: str) -> tuple[DataFrame, DataFrame]:
+        """`rows`, and the records that it leaves out with the reason, from a single parse.
+
+        Of a rejected file, all records are left out.
+        """
+        reason = (
+            F.when(F.isnull("record_text"), "hidden_file")
+            .when(F.isnull("places"), "unknown_layout")
+            .when(~_fits_layout(), "wrong_field_count")
+        )
+        is_rejected = F.isnotnull("reason")
+        judged = (
+            self._split()
+            .withColumn("reason", reason)
+            .where(is_rejected | (F.col("record_no") > 1))
+            .withColumn("record_text", F.when(is_rejected, F.col("record_text")))
+        )
+        reject = ["file_path", "record_no", "reason", "record_text"]
+        parsed = materialize(self._typed(_with_texts(judged), *reject))
+        rows = parsed.where(~is_rejected).select(*self.kind.columns, *source_columns)
+        return rows, parsed.where(is_rejected).select(reject)
 
     def value_errors(self) -> DataFrame:
         """The values that `rows` turns into null because they are no number or no date."""
@@ -125,10 +132,20 @@ class AlignedFiles:
         return compute_once(self.records, "fields", record_fields("record_text"))
 
     def _accepted(self) -> DataFrame:
-        """Adds `texts`, the record's fields in the order of the snapshot's columns."""
-        in_order = F.transform("places", lambda place: field_text(F.get("fields", place)))
-        is_accepted = (F.col("record_no") > 1) & _fits_layout()
-        return compute_once(self._split().where(is_accepted), "texts", in_order)
+        return _with_texts(self._split().where((F.col("record_no") > 1) & _fits_layout()))
+
+    def _typed(self, records: DataFrame, *source_columns: str) -> DataFrame:
+        # One loop over the numbers: a test per column would be more code than the JVM compiles.
+        is_number = F.lit([field.data_type == "double" for field in self.kind.fields])
+        numbers = F.transform("texts", lambda text, at: F.when(is_number[at], plain_number(text)))
+        day = parse_date(F.get("texts", self.kind.columns.index("snapshot_date")))
+        sources = {"string": "texts[{}]", "double": "numbers[{}]", "date": "day"}
+        values = (
+            f"{sources[field.data_type].format(place)} AS {field.name}"
+            for place, field in enumerate(self.kind.fields)
+        )
+        read = compute_once(records, "numbers", numbers).withColumn("day", day)
+        return read.selectExpr(*values, *source_columns)
 
 
 def align_files(
@@ -146,7 +163,7 @@ def align_files(
     layouts = layouts.select("file_path", "header_fields", places.alias("places"))
     aligned = skew_join(records, layouts, ["file_path"], "left", cheap_rows=True)
     if strict and (unknown := aligned.where(F.isnull("places")).select("file_path").first()):
-        raise DataError(f"{unknown.file_path} has an unknown layout")
+        raise DataError(f"{unknown.file_path} is hidden or has an unknown layout")
     return AlignedFiles(kind, aligned)
 
 
@@ -208,6 +225,12 @@ def current_header(csv_headers: DataFrame, kind: Kind) -> list[str]:
     return list((built_in | dict(listed.collect())).values())
 
 
+def _with_texts(records: DataFrame) -> DataFrame:
+    """Adds `texts`, the record's fields in the order of the snapshot's columns."""
+    in_order = F.transform("places", lambda place: field_text(F.get("fields", place)))
+    return compute_once(records, "texts", in_order)
+
+
 def _fits_layout() -> Column:
     """Unknown for the records of a rejected file, which has no layout."""
     return F.size("fields") == F.col("header_fields")

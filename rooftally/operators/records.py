@@ -1,66 +1,111 @@
-"""From a scan of the drop folder to numbered CSV records."""
+"""From the lines of the drop folder to numbered CSV records, by one rule at every size.
 
-from pyspark.sql import DataFrame, Window
+A quote opens only at the start of a field. A line that ends inside quotes is continued by the next
+ones, up to a closing quote at the end of a field. If another kind of quote, the end of the file or
+`MAX_RECORD_LINES` comes first, the opening quote was a stray one and each line stays a record.
+
+Spark's CSV reader follows quoted line breaks only by reading a whole file in one task, and lets an
+unclosed quote take all that follows. Here files are read in splits, and only an outline of each,
+with the few lines whose quotes matter, is put in order.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftally.operators.frames import compute_once
 from rooftally.operators.joins import skew_join
 from rooftally.sources.scratch import materialize
 
 RECORD = ["file_path", "record_no", "arrived_at"]
-SPLIT = ["file_path", "split"]
-# The case of a split is 0 if it begins outside quotes, 1 if inside, or this.
-UNMATCHED = 2
+BLOCK = ["file_path", "split", "block"]
+LINES_PER_BLOCK = 512
+MAX_RECORD_LINES = 10_000
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+CLOSES_WITHIN_FIELD = rf'\A{QUOTED_TEXT}"(?!,|\r?\z)'
 
 
 def number_records(scan: DataFrame) -> DataFrame:
     """`file_path`, `record_no` (the header is 1), `arrived_at` and `record_text` of every record.
 
-    The files are read just once: their pieces are stored, and all further work is split freely.
+    The files are read once. Of their text, only records of several lines are shuffled.
     """
-    pieces = materialize(scan.withColumn("place", F.monotonically_increasing_id()), ["is_line"])
-    whole, lines = pieces.where(~F.col("is_line")), pieces.where("is_line")
-    starts = whole.groupBy("file_path").agg(F.min("place").alias("start"))
-    records = (
-        skew_join(whole, starts, ["file_path"])
-        .withColumn("record_no", F.col("place") - F.col("start") + 1)
-        .select(*RECORD, "text")
-    )
-    if not lines.isEmpty():
-        records = records.union(_join_lines(lines))
-    return records.withColumnRenamed("text", "record_text")
+    placed = scan.withColumn("place", F.monotonically_increasing_id())
+    mark = F.when(F.col("text").contains('"'), _mark(F.col("place"), F.col("text")))
+    block = F.col("place") - F.col("place") % LINES_PER_BLOCK
+    lines = materialize(placed.withColumns({"block": block, "mark": mark}))
+
+    runs = _number_runs(_outline(lines))
+    own_run = F.element_at(F.filter("runs", lambda run: run["place"] <= F.col("place")), -1)
+    found = compute_once(skew_join(lines, runs, BLOCK, cheap_rows=True), "run", own_run)
+    line_no, joined_lines = F.col("place") - F.col("run.place") + 1, F.col("run.joined_lines")
+    numbered = found.withColumn("record_no", F.col("run.base") + F.greatest(line_no, joined_lines))
+
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
+    joined = numbered.where(line_no <= joined_lines).groupBy(RECORD)
+    single = numbered.where(line_no > joined_lines).select(*RECORD, "text")
+    return single.union(joined.agg(F.array_join(in_order, "\n"))).toDF(*RECORD, "record_text")
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Records from lines: a line ends a record if an even number of quotes has passed.
+def _mark(place: Column, line: Column) -> Column:
+    """Whether a line ends inside quotes if it begins outside (`opens`) or inside them (`keeps`).
 
-    A split cannot know whether it begins inside quotes, so it counts its record ends for both
-    cases, and the totals of the splits before it settle which holds. There is a third case for a
-    file with an unmatched quote, which would swallow all that follows: every line is a record.
+    `keeps` is null if the line cannot begin inside quotes.
     """
-    split = Window.partitionBy(SPLIT).orderBy("place")
-    earlier = split.rowsBetween(Window.unboundedPreceding, -1)
-    ends = [F.count_if(F.col("parity") == 0), F.count_if(F.col("parity") == 1), F.count("*")]
-    counted = materialize(
-        lines.withColumn("quotes", F.regexp_count("text", F.lit('"')) % 2)
-        .withColumn("parity", F.sum("quotes").over(split) % 2)
-        .withColumn("ends_before", F.array(*(count.over(earlier) for count in ends)))
+    keeps = F.concat(F.lit('"'), line).rlike(ENDS_INSIDE_QUOTES)
+    return F.struct(
+        place.alias("place"),
+        line.rlike(ENDS_INSIDE_QUOTES).alias("opens"),
+        F.when(~line.rlike(CLOSES_WITHIN_FIELD), keeps).alias("keeps"),
     )
 
-    file = Window.partitionBy("file_path")
-    splits_before = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    quotes_before = F.coalesce(F.sum("quotes").over(splits_before), F.lit(0))
-    case = F.when(F.sum("quotes").over(file) % 2 == 1, UNMATCHED).otherwise(quotes_before % 2)
-    records_before = F.coalesce(F.sum(F.get("ends", "case")).over(splits_before), F.lit(0))
-    splits = (
-        counted.groupBy(SPLIT)
-        .agg(F.sum("quotes").alias("quotes"), F.array(*ends).alias("ends"))
-        .withColumn("case", case.cast("int"))
-        .select(*SPLIT, "case", records_before.alias("records_before"))
+
+def _outline(lines: DataFrame) -> DataFrame:
+    """Each block as runs of `lines`, of which only the first can open or close a quote."""
+    blocks = lines.groupBy(BLOCK).agg(
+        F.min("place").alias("start"),
+        (F.max("place") + 1).alias("stop"),
+        F.sort_array(F.collect_list("mark")).alias("marks"),
     )
 
-    record_no = F.col("records_before") + F.get("ends_before", "case") + 1
-    numbered = skew_join(counted, splits, SPLIT).withColumn("record_no", record_no)
-    is_whole = (F.col("quotes") == 0) & (F.col("parity") == F.col("case"))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
-    joined = numbered.where(~is_whole).groupBy(RECORD).agg(F.array_join(in_order, "\n"))
-    return numbered.where(is_whole).select(*RECORD, "text").union(joined)
+    def ends_outside(mark: Column) -> Column:
+        return ~mark["opens"] & ~mark["keeps"].eqNullSafe(True)
+
+    def matters(mark: Column, at: Column) -> Column:
+        return (at == 0) | ~ends_outside(mark) | ~ends_outside(F.get("marks", at - 1))
+
+    heads = F.array_prepend(F.filter("marks", matters), _mark(F.col("start"), F.lit("")))
+
+    def run(head: Column, at: Column) -> Column:
+        stop = F.coalesce(F.get("heads", at + 1)["place"], "stop")
+        return head.withField("run_no", at).withField("lines", stop - head["place"])
+
+    return blocks.withColumn("heads", heads).select(*BLOCK, F.inline(F.transform("heads", run)))
+
+
+def _number_runs(outline: DataFrame) -> DataFrame:
+    """Per block its `runs`, each with how many of its first lines belong to a longer record."""
+    in_file = Window.partitionBy("file_path").orderBy("split", "block", "run_no")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    span = Window.partitionBy("file_path", "span")
+
+    # A line settles the state, turns it over or leaves it; only the turns since it was set count.
+    opens, keeps = F.col("opens"), F.coalesce("keeps", "opens")
+    settled = F.last(F.when(opens == keeps, F.col("turns") + opens.cast("int")), True).over(so_far)
+    is_open, continues = F.col("is_open"), F.col("continues")
+    held = F.when(is_open, F.col("lines")).otherwise(F.least("lines", F.lit(1)))
+    is_closed = F.bool_or(continues & ~is_open).over(span)
+    is_record = is_closed & (F.sum(held).over(span) <= MAX_RECORD_LINES)
+    joined = F.col("joined_lines")
+    absorbed = F.when(continues | (joined == 0), joined).otherwise(joined - 1)
+    run = F.struct("run_no", "place", "joined_lines", "base")
+    return (
+        outline.withColumn("turns", F.count_if(opens & ~keeps).over(so_far))
+        .withColumn("is_open", (F.coalesce(settled, F.lit(0)) + F.col("turns")) % 2 == 1)
+        .withColumn("continues", F.lag(is_open, 1, False).over(in_file) & F.isnotnull("keeps"))
+        .withColumn("span", F.count_if(~continues).over(so_far))
+        .withColumn("joined_lines", F.when(is_record, held).otherwise(0))
+        .withColumn("base", F.sum(F.col("lines") - absorbed).over(so_far) - F.col("lines"))
+        .groupBy(BLOCK)
+        .agg(F.sort_array(F.collect_list(run)).alias("runs"))
+    )

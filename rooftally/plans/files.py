@@ -1,5 +1,7 @@
 """Jobs on delivered CSV files: merging them into a history and exporting one again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from rooftally.functions.logic import present
 from rooftally.operators.layouts import align_files, current_header
 from rooftally.operators.records import number_records
 from rooftally.schema import Kind
-from rooftally.sources.drop_folder import scan_drop_folder
+from rooftally.sources.drop_folder import hidden_files, scan_drop_folder
 from rooftally.sources.snapshots import CsvSnapshots
 from rooftally.sources.stored_table import store
 
@@ -17,19 +19,31 @@ def read_drop_folder(
 ) -> DataFrame:
     """The records of a kind's CSV files, or of all files, anywhere below `folder`.
 
-    `only` is a condition on `file_path`; files that fail it are not opened.
+    `only` is a condition on `file_path`; files that fail it are not opened. A file of the kind that
+    is hidden from Spark gives one record without text, so that the merges can report it.
     """
-    scan = scan_drop_folder(spark, folder, kind)
-    return number_records(scan if only is None else scan.where(only))
+    only = F.lit(True) if only is None else only
+    records = number_records(scan_drop_folder(spark, folder, kind).where(only))
+    if kind and (hidden := hidden_files(spark, folder, kind)):
+        return records.unionByName(hidden.where(only), allowMissingColumns=True)
+    return records
 
 
 def merge_files(
-    records: DataFrame, csv_headers: DataFrame, kind: Kind, output: str, strict: bool = False
+    records: DataFrame,
+    csv_headers: DataFrame,
+    kind: Kind,
+    output: str,
+    strict: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Store a kind's files as one typed history by date, and what is rejected beside it."""
-    files = align_files(records, csv_headers, kind, strict)
-    store(files.rejects(), f"{output}/{kind.name}_rejects")
-    return store(files.rows(), f"{output}/{kind.name}_history", ["snapshot_date"])
+    """Store a kind's files as one typed history by date, and what is rejected beside it.
+
+    The rows `keep` the named columns of their records, such as `file_path`.
+    """
+    rows, rejects = align_files(records, csv_headers, kind, strict).rows_and_rejects(*keep)
+    store(rejects, f"{output}/{kind.name}_rejects")
+    return store(rows, f"{output}/{kind.name}_history", ["snapshot_date"])
 
 
 def quarantine_values(

@@ -3,13 +3,18 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rooftally.functions.files import file_name
 from rooftally.operators import layouts
-from rooftally.plans.files import export_history, quarantine_values
+from rooftally.operators.frames import union_all
+from rooftally.plans.files import export_history, merge_files, quarantine_values, read_drop_folder
 from rooftally.plans.history import deduplicate_snapshot, snapshot_store, store_snapshots
+from rooftally.plans.pages import Crawls
 from rooftally.queries import inputs
-from rooftally.schema import APARTMENT, KINDS
+from rooftally.schema import APARTMENT, KINDS, Kind
 from rooftally.sources.scratch import scratch_path
+from rooftally.sources.snapshots import CsvSnapshots
 from rooftally.sources.tables import read_table
 
 
@@ -46,3 +51,26 @@ def snapshot_store_overwrite(
     snapshots = snapshot_store(spark, output)
     deduplicate_snapshot(snapshots, APARTMENT, rerun_day)
     return snapshots.contents()
+
+
+def publish_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crawl's snapshots of both kinds, published as CSV and merged like delivered files.
+
+    The latest snapshot of each kind is published twice, as after a rerun.
+    """
+    crawls, folder, output = Crawls(spark, data_dir), scratch_path(spark), scratch_path(spark)
+    csv_headers = read_table(spark, data_dir, "csv_headers")
+    for kind in KINDS.values():
+        rows = crawls.snapshots(kind)
+        published = CsvSnapshots(spark, folder, kind, layouts.current_header(csv_headers, kind))
+        published.write(rows)
+        if latest := rows.agg(F.max("snapshot_date")).first()[0]:
+            published.write(rows.where(F.col("snapshot_date") == latest), latest)
+
+    def merged(kind: Kind) -> DataFrame:
+        records = read_drop_folder(spark, folder, kind)
+        rows = merge_files(records, csv_headers, kind, output, keep=["file_path"])
+        name = file_name("file_path").alias("snapshot_name")
+        return rows.select(F.lit(kind.name).alias("kind"), name, *kind.columns)
+
+    return union_all(map(merged, KINDS.values()))

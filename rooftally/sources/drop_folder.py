@@ -1,68 +1,64 @@
 """The folder in which weekly CSV files are delivered.
 
 Each file has a header of its own, so no single typed schema fits the folder. The scan only yields
-the text of the records; `operators.records` numbers them and `operators.layouts` lines them up.
+lines; `operators.records` makes records of them and `operators.layouts` lines those up.
 """
 
-from collections.abc import Callable
+import itertools
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rooftally.functions.files import file_kind, quote
+from rooftally.functions.files import file_kind
 from rooftally.schema import Kind
 from rooftally.sources.folders import Folder
-from rooftally.sources.tables import KEEP_OLD_FILES
+from rooftally.sources.tables import KEEP_OLD_FILES, small_table
 
-# Quoted line breaks keep Spark's CSV reader from splitting a file, so it gets none above this size.
-WHOLE_FILE_BYTES = 256 * 1024 * 1024
-# A record that does not fit this one-field schema is handed over verbatim in `whole_record`.
-RECORD_SCHEMA = "only_field string, whole_record string"
-RECORD_OPTIONS = {"columnNameOfCorruptRecord": "whole_record", "multiLine": "true", "escape": '"'}
+HIDDEN = "[_.]"
 
 
 def scan_drop_folder(spark: SparkSession, folder: str, kind: Kind | None = None) -> DataFrame:
-    """The files of a kind, or all files, anywhere below `folder`, in pieces of `text`.
+    """The files of a kind, or all files, anywhere below `folder`, as lines of `text`.
 
-    A piece is a record or, in a very large file, a line (`is_line`). It comes with `file_path`,
-    `arrived_at` and the offset of its `split`, and the pieces of a split are in order. A filter on
-    `file_path` keeps the other files from being opened.
+    A line comes with `file_path`, `arrived_at` and the offset of its `split`, and the lines of a
+    split are in order. A filter on `file_path` keeps the other files from being opened.
     """
-    return _pieces(lambda: spark.read, Folder(spark, folder).location, kind)
+    return _lines(spark.read, Folder(spark, folder).location, kind)
 
 
 def watch_drop_folder(
     spark: SparkSession, folder: str, kind: Kind, files_per_batch: int = 10_000
 ) -> DataFrame:
     """`scan_drop_folder` as a stream. A file counts however old it is when it appears."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **KEEP_OLD_FILES)
+    return _lines(reader, Folder(spark, folder).location, kind)
 
-    def reader() -> DataStreamReader:
-        return spark.readStream.options(maxFilesPerTrigger=files_per_batch, **KEEP_OLD_FILES)
 
-    return _pieces(reader, Folder(spark, folder).location, kind)
+def hidden_files(spark: SparkSession, folder: str, kind: Kind) -> DataFrame | None:
+    """A record without text for each file of a kind that Spark's readers skip, if there is any.
+
+    They skip every file and folder whose name starts with `_` or `.`.
+    """
+    root, name, paths = Folder(spark, folder), f"*{kind.file_word}*", set()
+    for depth in itertools.takewhile(lambda n: root.last("*/" * n + "*"), itertools.count()):
+        for level in range(depth + 1):
+            paths.update(root.glob("*/" * level + HIDDEN + "*/" * (depth - level) + name))
+    if not paths:
+        return None
+    return small_table(spark, ((path, 0) for path in paths), "file_path string, record_no bigint")
 
 
-def _pieces(
-    reader: Callable[[], DataFrameReader | DataStreamReader], location: str, kind: Kind | None
+def _lines(
+    reader: DataFrameReader | DataStreamReader, location: str, kind: Kind | None
 ) -> DataFrame:
+    names = f"{{*{kind.file_word}*,part-*}}" if kind else "*"
+    scan = reader.text(location, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
     full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-
-    def described(scan: DataFrame, text: Column, is_line: bool) -> DataFrame:
-        return scan.where(is_large == is_line).select(
-            F.substr(full_path, F.lit(len(location) + 2)).alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("_metadata.file_block_start").alias("split"),
-            text.alias("text"),
-            F.lit(is_line).alias("is_line"),
-        )
-
-    names = f"*{kind.file_word}*" if kind else "*"
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": names, "lineSep": "\n"}
-    records = reader().schema(RECORD_SCHEMA).options(**options, **RECORD_OPTIONS).csv(location)
-    lines = reader().options(**options).text(location)
-
-    record = F.coalesce("whole_record", quote(F.col("only_field")), F.lit(""))
-    pieces = described(records, record, False).union(described(lines, F.col("value"), True))
-    return pieces.where(file_kind("file_path") == kind.name) if kind else pieces
+    lines = scan.select(
+        F.substr(full_path, F.lit(len(location) + 2)).alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("text"),
+    )
+    return lines.where(file_kind("file_path") == kind.name) if kind else lines

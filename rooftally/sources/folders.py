@@ -38,14 +38,20 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all; fails if the name is taken."""
-        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.location}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder; fails if the new name is taken."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise FileExistsError(f"{self.location}/{new_name}")
 
     def make_temporary_child(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that goes away when the application ends."""

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from rooftally.functions.files import MISSING
-from rooftally.schema import KINDS, Kind, require_snapshot, text_columns
-from rooftally.sources.stored_table import StoredTable
+from rooftally.schema import KINDS, DataError, Kind, require_snapshot, text_columns
+from rooftally.sources.folders import Folder
+from rooftally.sources.stored_table import NULL_PARTITION, StoredTable
 
 # Left to its defaults, Spark would trim values, escape with a backslash and split at line breaks.
 CSV_OPTIONS = {
@@ -64,28 +66,55 @@ class SnapshotStore:
 
 
 class CsvSnapshots:
-    """The snapshots of one kind as a folder of headed CSV files for each date."""
+    """The snapshots of one kind in a drop folder, such as `Data_Case_2020-09-29.csv`.
+
+    Each is a folder of headed CSV files, which any CSV reader and the merges can read. A new one
+    is written aside and then renamed into place. The one that it replaces is not deleted but kept
+    below `_superseded`, for a retention policy to remove.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, kind: Kind, header: Sequence[str] | None = None
     ):
-        self.table = StoredTable(spark, f"{path}/{kind.name}", ["day"], "csv", CSV_OPTIONS)
+        self._spark = spark
+        self._folder = Folder(spark, path)
         self._kind = kind
         self._header = list(header or (field.csv_header for field in kind.fields))
 
+    def name(self, day: dt.date | str) -> str:
+        return f"Data_{self._kind.file_word}_{day}.csv"
+
     def write(self, rows: DataFrame, day: dt.date | None = None) -> None:
         """Replace the snapshots of the dates in `rows`, and that of `day` in any case."""
-        self.table.replace_partitions(self._headed(rows), also=lambda old: old["day"] == str(day))
+        self._publish(rows, self._folder.glob(self.name(day)) if day else [])
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all snapshots."""
-        self.table.replace(self._headed(rows))
+        """Replace all snapshots of the kind."""
+        self._publish(rows, self._folder.glob(self.name("*")))
 
     def read(self) -> DataFrame:
         """Every value as it was written, except that empty text and the text `NA` are null."""
-        rows = self.table.read().drop("day").toDF(*self._kind.columns)
+        paths = [f"{self._folder.location}/{name}" for name in self._folder.glob(self.name("*"))]
+        types = (field.dataType for field in StructType.fromDDL(self._kind.ddl))
+        schema = StructType(list(map(StructField, self._header, types)))
+        rows = self._spark.read.load(paths, "csv", schema, **CSV_OPTIONS).toDF(*self._kind.columns)
         return rows.withColumns({name: F.nullif(name, F.lit("")) for name in text_columns(rows)})
 
-    def _headed(self, rows: DataFrame) -> DataFrame:
+    def _publish(self, rows: DataFrame, outdated: Sequence[str]) -> None:
         dated = require_snapshot(rows, self._kind).withColumn("day", F.col("snapshot_date"))
-        return dated.toDF(*self._header, "day")
+        headed = dated.toDF(*self._header, "day").hint("rebalance", "day")
+        draft = f"{self._folder.make_temporary_child('_draft')}/rows"
+        headed.write.options(**CSV_OPTIONS).partitionBy("day").csv(draft)
+
+        written = self._folder.glob(f"{draft}/day=*")
+        fresh = {self.name(folder.rpartition("=")[2]): folder for folder in written}
+        if self.name(NULL_PARTITION) in fresh:
+            raise DataError("a row without a snapshot date cannot be published")
+        archive = f"_superseded/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}"
+        for name in sorted({*fresh, *outdated}):
+            if self._folder.glob(name):
+                # Without the word of its kind, no merge takes it for a snapshot any more.
+                retired = name.replace(self._kind.file_word, self._kind.name)
+                self._folder.move(name, f"{archive}/{retired}")
+            if name in fresh:
+                self._folder.move(fresh[name], name)

@@ -29,19 +29,10 @@ class StoredTable:
     Nothing is ever deleted; `superseded_folders` tells a retention policy what may go.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._spark = spark
         self._root = Folder(spark, path)
         self._partition_by = list(partition_by)
-        self._format = file_format
-        self._options = dict(options or {})
 
     def exists(self) -> bool:
         return self._latest_commit()["version"] > 0
@@ -73,9 +64,9 @@ class StoredTable:
         folders = self._located([name for name in commit["folders"] if only(_partition(name))])
         if not folders:
             return small_table(self._spark, [], schema.toDDL())
-        reader = self._spark.read.options(**self._options, basePath=self._root.location)
+        reader = self._spark.read.options(basePath=self._root.location)
         columns = (f"`{name}`" for name in schema.names)
-        return reader.load(folders, self._format, schema).selectExpr(*columns)
+        return reader.load(folders, "parquet", schema).selectExpr(*columns)
 
     def read_like(self, df: DataFrame, only: PartitionFilter = lambda _: True) -> DataFrame:
         """The stored rows; before the first write, no rows with the columns of `df`."""
@@ -116,8 +107,7 @@ class StoredTable:
         if self._partition_by:
             # Gathers a small partition into one file and splits a large one over many tasks.
             df = df.hint("rebalance", *self._partition_by)
-        writer = df.write.options(**self._options).partitionBy(self._partition_by)
-        writer.save(f"{self._root.location}/{name}", self._format)
+        df.write.partitionBy(self._partition_by).parquet(f"{self._root.location}/{name}")
         return self._written(name)
 
     def _written(self, write: str) -> list[str]:

@@ -1,11 +1,12 @@
 """Appending newly delivered CSV files to the stored history."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rooftally.operators.layouts import align_files
 from rooftally.operators.records import number_records
 from rooftally.schema import Kind
-from rooftally.sources.drop_folder import watch_drop_folder
+from rooftally.sources.drop_folder import hidden_files, watch_drop_folder
 from rooftally.sources.stored_table import StoredTable
 from rooftally.streaming.job import IncrementalJob
 
@@ -21,11 +22,19 @@ class SnapshotIngest(IncrementalJob):
         self._kind = kind
 
     def ingest(self, folder: str) -> None:
-        """Read the files below `folder` that no earlier call has seen."""
+        """Read the files below `folder` that no earlier call has seen, and report hidden ones."""
         self.catch_up(watch_drop_folder(self._spark, folder, self._kind))
+        if hidden := hidden_files(self._spark, folder, self._kind):
+            reported = self.rejects.read().where(F.isnull("record_text"))
+            fresh = hidden.join(reported, "file_path", "left_anti")
+            _, rejects = self._parse(fresh.withColumn("record_text", F.lit(None).cast("string")))
+            self.rejects.append(rejects)
 
     def _fold(self, batch: DataFrame, label: str) -> None:
-        files = align_files(number_records(batch), self._csv_headers, self._kind)
+        rows, rejects = self._parse(number_records(batch))
         if not self.rejects.has_applied(label):
-            self.rejects.append(files.rejects(), label)
-        self.result.append(files.rows("file_path"), label)
+            self.rejects.append(rejects, label)
+        self.result.append(rows, label)
+
+    def _parse(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return align_files(records, self._csv_headers, self._kind).rows_and_rejects("file_path")

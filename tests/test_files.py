@@ -1,5 +1,6 @@
 """The malformed files here are made up for the tests."""
 
+import csv
 import random
 from pathlib import Path
 
@@ -44,6 +45,8 @@ FILES = {
     "Apartamente_unknown.csv": csv_file({"id": "ID", "title": "Title"}, "unknown"),
     "Apartamente_header_only.csv": csv_file(TODAY),
     "Apartamente/Case.csv": csv_file(TODAY, "house"),
+    "a/_Apartamente_hidden.csv": csv_file(TODAY, "hidden"),
+    ".old/a/Apartamente.csv": csv_file(TODAY, "in a hidden folder"),
     "notes.txt": "one, two\n",
 }
 
@@ -70,7 +73,8 @@ def csv_headers(spark, data_dir):
     return read_table(spark, data_dir, "csv_headers")
 
 
-def test_every_layout_merges_into_the_same_columns(spark, records, csv_headers, output):
+def test_every_layout_merges_into_the_same_columns(spark, drop_folder, csv_headers, output):
+    records = read_drop_folder(spark, drop_folder, APARTMENT)
     merged = merge_files(records, csv_headers, APARTMENT, output)
     common = {
         "title": TITLE,
@@ -89,39 +93,70 @@ def test_every_layout_merges_into_the_same_columns(spark, records, csv_headers,
             ("a/Apartamente_2020-06-02.csv", 5, "wrong_field_count"),
             ("Apartamente_unknown.csv", 1, "unknown_layout"),
             ("Apartamente_unknown.csv", 2, "unknown_layout"),
+            ("a/_Apartamente_hidden.csv", 0, "hidden_file"),
+            (".old/a/Apartamente.csv", 0, "hidden_file"),
         ],
     )
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 100])
-def test_records_are_the_same_whether_or_not_a_file_is_split(
-    spark, tmp_path, monkeypatch, whole_file_bytes
+def plain_records(lines: list[str], max_lines: int) -> list[str]:
+    """The rule for records, followed character by character."""
+
+    def state_after(line: str, state: str) -> str:
+        is_continued = state == "quoted"
+        for character in line:
+            if state == "closed" and is_continued and character not in '",':
+                return "broken"
+            if state == "quoted":
+                state = "closed" if character == '"' else state
+            elif character == ",":
+                state, is_continued = "start", False
+            else:
+                state = "quoted" if character == '"' and state != "plain" else "plain"
+        return state
+
+    found, held = [], []
+    for line in lines:
+        if held and (state := state_after(line, "quoted")) == "broken":
+            found, held = found + held, []
+        if not held:
+            state = state_after(line, "start")
+        held.append(line)
+        if state != "quoted":
+            found, held = found + (["\n".join(held)] if len(held) <= max_lines else held), []
+    return found + held
+
+
+@pytest.mark.parametrize("split_bytes, block_lines", [(10**7, 512), (700, 4)])
+def test_records_do_not_depend_on_splits_and_stray_quotes_swallow_none(
+    spark, tmp_path, monkeypatch, split_bytes, block_lines
 ):
-    monkeypatch.setattr("rooftally.sources.drop_folder.WHOLE_FILE_BYTES", whole_file_bytes)
+    monkeypatch.setattr("rooftally.operators.records.LINES_PER_BLOCK", block_lines)
+    monkeypatch.setattr("rooftally.operators.records.MAX_RECORD_LINES", 1600)
     rng = random.Random(1)
     fields = ["", "plain", '"ă,b"', '"a\n\n""b""\r\nc"', '"\n"', '"' + "long\n" * 500 + '"']
-    texts = [",".join(rng.choices(fields, [30, 30, 30, 30, 30, 1], k=3)) for _ in range(300)]
-    files = {"large.csv": texts, "small.csv": ["a,b", '"c\n",d']}
+    sound = [",".join(rng.choices(fields, [30, 30, 30, 30, 30, 1], k=3)) for _ in range(100)]
+    stray = 'a,tv 27" nou'
+    files = {
+        "none.csv": sound,
+        "one.csv": [*sound[:10], stray, *sound[10:]],
+        "two.csv": [*sound[:10], stray, *sound[10:90], stray, *sound[90:]],
+        "unclosed.csv": ['a,"never closed', "b,plain", 'c,"two\nlines"', 'd,"nor this', "e,plain"],
+        "closed_too_late.csv": ['a,"opens', *["b,plain"] * 1600, 'c,27"', 'd,"two\nlines"'],
+    }
+    noise = ["".join(rng.choices('"",a', k=rng.randrange(6))) for _ in range(3000)]
+    files["noise.csv"] = plain_records(noise, 1600)
     for name, content in files.items():
         (tmp_path / name).write_bytes("".join(f"{text}\n" for text in content).encode())
 
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     splits = set(values_of(scan_drop_folder(session, str(tmp_path)), "split"))
-    assert (len(splits) > 10) == (whole_file_bytes == 100)
+    assert (len(splits) > 10) == (split_bytes == 700)
     expected = ((name, *record) for name in files for record in enumerate(files[name], start=1))
     assert_rows(read_drop_folder(session, str(tmp_path)).drop("arrived_at"), expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 0])
-def test_a_stray_quote_swallows_no_records(spark, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr("rooftally.sources.drop_folder.WHOLE_FILE_BYTES", whole_file_bytes)
-    texts = ["id,title", 'a,5" tiles', 'b,"quoted"', "c,plain"]
-    (tmp_path / "stray.csv").write_text("\n".join(texts))
-    records = read_drop_folder(spark, str(tmp_path))
-    assert_rows(records.select("record_no", "record_text"), enumerate(texts, start=1))
-
-
 def test_strict_mode_fails_only_on_an_unknown_layout(records, csv_headers):
     align_files(
         records.where("file_path NOT LIKE '%unknown%'"), csv_headers, APARTMENT, strict=True
@@ -164,7 +199,7 @@ def test_a_file_that_lost_its_header_is_rejected(spark, csv_headers):
 def test_files_of_other_dates_are_not_opened(spark, tmp_path):
     folder = deliver(tmp_path, ["a/Apartamente_2020_06_09.csv"])
     (tmp_path / "Apartamente_broken.csv.gz").write_bytes(b"not compressed")
-    latest = scan_drop_folder(spark, folder, APARTMENT).where(is_latest_file(week(1, 2)))
+    latest = read_drop_folder(spark, folder, APARTMENT, is_latest_file(week(1, 2)))
     assert values_of(latest, "file_path") == ["a/Apartamente_2020_06_09.csv"] * 2
 
 
@@ -186,26 +221,35 @@ def test_an_export_reads_back_unchanged_and_replaces_the_last(spark, csv_headers
     assert_rows(exported, sightings(spark, [*rows, blank]).drop("loaded_at"))
     assert values_of(StoredTable(spark, f"{output}/apartment_undated").read(), "id") == ["undated"]
     for path in exported.inputFiles():
-        assert "/apartment/" in path and "/day=2020-06-" in path
+        assert "/export/Data_Apartamente_2020-06-" in path
         assert Path(path.removeprefix("file:")).read_text().startswith(csv_file(TODAY))
 
 
-def test_a_snapshot_written_again_replaces_only_its_date(spark, output):
+def test_a_snapshot_written_again_replaces_only_its_date(spark, csv_headers, output):
     snapshots = CsvSnapshots(spark, output, APARTMENT)
-    snapshots.write(sightings(spark, [{"id": "old", "snapshot_date": week(n)} for n in (0, 1)]))
-    snapshots.write(sightings(spark, [{"id": "new", "snapshot_date": week(1)}]))
-    assert_rows(
-        snapshots.read().select("id", "snapshot_date"), [("old", week(0)), ("new", week(1))]
-    )
+    assert snapshots.read().isEmpty()
+    snapshots.write(sightings(spark, [{"id": "old", "snapshot_date": week(n)} for n in range(3)]))
+    snapshots.write(sightings(spark, [{"id": TITLE, "snapshot_date": week(1)}]))
+    snapshots.write(sightings(spark, []), week(2))
+    current = [("old", week(0)), (TITLE, week(1))]
+    assert_rows(snapshots.read().select("id", "snapshot_date"), current)
 
+    (part,) = Path(output, "Data_Apartamente_2020-06-09.csv").glob("*.csv")
+    with part.open(newline="") as file:
+        assert [row["ID"] for row in csv.DictReader(file)] == [TITLE]
+    assert len(list(Path(output).glob("_superseded/*/*"))) == 2
 
-def test_ingesting_in_deliveries_equals_merging_at_once(
-    records, csv_headers, tmp_path, output, monkeypatch
-):
-    monkeypatch.setattr("rooftally.sources.drop_folder.WHOLE_FILE_BYTES", 500)
+    records = read_drop_folder(spark, output, APARTMENT)
+    rows, rejects = align_files(records, csv_headers, APARTMENT).rows_and_rejects()
+    assert_rows(rows.select("id", "snapshot_date"), current)
+    assert rejects.isEmpty() and records.where(is_latest_file(week(1, 2))).count() == 2
+
+
+def test_ingesting_in_deliveries_equals_merging_at_once(spark, csv_headers, tmp_path, output):
     for delivery in (list(FILES)[-1:], list(FILES)[:2], list(FILES)[2:-1], []):
         job = SnapshotIngest(csv_headers, APARTMENT, output)
         job.ingest(deliver(tmp_path / "drop", delivery))
-    at_once = align_files(records, csv_headers, APARTMENT)
-    assert_rows(job.read(), at_once.rows("file_path"))
-    assert_rows(job.rejects.read(), at_once.rejects())
+    records = read_drop_folder(spark, str(tmp_path / "drop"), APARTMENT)
+    rows, rejects = align_files(records, csv_headers, APARTMENT).rows_and_rejects("file_path")
+    assert_rows(job.read(), rows)
+    assert_rows(job.rejects.read(), rejects)

@@ -1,11 +1,14 @@
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 
+from rooftally.operators import assembly
 from rooftally.operators.extraction import OFFER_FIELDS
 from rooftally.operators.page_checks import COVERED_FIELDS, attribute_conflicts
 from rooftally.plans.pages import Crawls, take_snapshots
 from rooftally.queries import pages as queries
+from rooftally.queries.files import publish_drop_folder
 from rooftally.queries.steps import pages as steps
 from rooftally.schema import APARTMENT, HOUSE, DataError
 from rooftally.sources.snapshots import CsvSnapshots
@@ -40,6 +43,27 @@ def test_snapshot_of_disagreeing_pages_is_published(spark, site_dir, output, any
     assert_rows(published, snapshot.replace("", None))
 
 
+def test_published_snapshots_are_merged_like_delivered_files(spark, data_dir):
+    merged = publish_drop_folder(spark, data_dir)
+    expected = (
+        dict.fromkeys(merged.columns)
+        | {"kind": kind.name, "snapshot_name": f"Data_{kind.file_word}_{row['snapshot_date']}.csv"}
+        | {name: value for name, value in row.items() if value not in ("", "NA")}
+        for kind in (APARTMENT, HOUSE)
+        for row in plain.snapshot(data_dir, kind)
+    )
+    assert_rows(merged, (row.values() for row in expected))
+
+
+def test_hardly_any_page_of_another_kind_is_parsed(spark, data_dir):
+    crawls = Crawls(spark, data_dir)
+    wanted = {key[::2] for key in plain.links(data_dir) if key[1] == HOUSE.name}
+    with mock.patch.object(assembly, "offer_fields", wraps=assembly.offer_fields) as parse:
+        crawls.snapshots(HOUSE)
+    parsed = parse.call_args.args[0].select("crawl_date", "url").collect()
+    assert sum(tuple(page) in wanted for page in parsed) >= 0.99 * len(parsed) > 0
+
+
 def test_links(spark, crawl_dir):
     expected = (
         (*key, plain.id_in(key[2]), len(pages)) for key, pages in plain.links(crawl_dir).items()
