@@ -34,10 +34,14 @@ def fill_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def fill_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill each text column with its most frequent value; a tie goes to the smallest."""
+    return df.fillna(column_modes(df, columns))
+
+
+def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     values = df.unpivot([], list(columns), "column_name", "value").dropna()
     counts = values.groupBy("column_name", "value").count()
     modes = best_row(counts, ["column_name"], [-F.col("count"), "value"])
-    return df.fillna(dict(modes.select("column_name", "value").collect()))
+    return dict(modes.select("column_name", "value").collect())
 
 
 def count_gaps(df: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Hand-picked bounds on counts and years, the audits behind them, and manual corrections."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +39,7 @@ SUSPICIOUS_ABOVE = {
     "balconies": 2,
     "construction_year": 2022,
 }
+AUDITED = tuple(Bound(name, limit, inclusive=True) for name, limit in SUSPICIOUS_ABOVE.items())
 # The values that a single flat can have at all, for repairs and model features.
 POSSIBLE = {
     "bathrooms": (0, 6),
@@ -107,16 +108,15 @@ def bounds_funnel(df: DataFrame, bounds: Sequence[Bound] = BOUNDS) -> DataFrame:
     return aggregate_lines(outcomes, lines)
 
 
-def audit_extremes(df: DataFrame, limits: Mapping[str, float] = SUSPICIOUS_ABOVE) -> DataFrame:
-    """For each audited column, the sightings above its limit, numbered from the worst."""
-    findings = (
-        F.when(
-            F.col(name) > limit,
-            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("found_value")),
-        )
-        for name, limit in limits.items()
-    )
-    rows = df.select(F.inline(F.array_compact(F.array(*findings))), "id", "snapshot_date")
+def audit_extremes(df: DataFrame, bounds: Sequence[Bound] = AUDITED) -> DataFrame:
+    """For each bound, the sightings that break it, numbered from the worst."""
+
+    def finding(bound: Bound) -> Column:
+        name, value = F.lit(bound.column).alias("column_name"), F.col(bound.column)
+        return F.when(~bound.is_met(), F.struct(name, value.alias("found_value")))
+
+    findings = F.array_compact(F.array(*map(finding, bounds)))
+    rows = df.select(F.inline(findings), "id", "snapshot_date")
     order = [F.desc("found_value"), *ascending("id", "snapshot_date")]
     ranked = number_rows(rows, order, ["column_name"])
     return ranked.select("column_name", "rank_no", "found_value", "id", "snapshot_date")

@@ -57,12 +57,13 @@ def top_rows_per_group(
 def greatest_with_ties(df: DataFrame, column: str, count: int) -> DataFrame:
     """The `count` rows with the greatest `column` and all that tie with the last of them.
 
-    Only the leading values are collected, so a tie of any size stays distributed.
+    Only the leading values are collected, so a tie of any size stays distributed. NaN is missing.
     """
     leading = df.select(column).dropna().orderBy(F.desc(column)).limit(count).collect()
     values = F.lit([row[0] for row in leading]).cast(f"array<{dict(df.dtypes)[column]}>")
     rank = F.array_position(values, F.col(column)).cast("int")
-    return df.where(F.col(column) >= F.array_min(values)).select(rank.alias("rank_no"), "*")
+    is_leading = (F.col(column) >= F.array_min(values)) & ~F.isnan(column)
+    return df.where(is_leading).select(rank.alias("rank_no"), "*")
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:

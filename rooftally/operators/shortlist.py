@@ -55,16 +55,21 @@ class BuyerRules:
         return all_of(self.conditions().values())
 
 
-def attach_live_links(snapshot: DataFrame, links: DataFrame) -> DataFrame:
-    """The distinct rows that are still online, once for each of today's links to their offer."""
+def attach_live_links(snapshot: DataFrame, links: DataFrame, how: str = "left") -> DataFrame:
+    """The distinct rows, once for each of today's links to their offer, which is their `website`.
+
+    A row that has gone offline has none, or is left out if `how` is `inner`.
+    """
     rows = snapshot.drop("website").distinct()
-    return skew_join(rows, links.select("id", "website").dropna(), ["id"])
+    return skew_join(rows, links.select("id", "website").dropna(), ["id"], how)
 
 
 def suitable_offers(snapshot: DataFrame, links: DataFrame, rules: BuyerRules) -> DataFrame:
     """The live offers that meet the rules. Pass a raw snapshot: once filled, all have parking."""
-    live = attach_live_links(snapshot.withColumn("usable_area", living_area()), links)
-    return report_columns(live.where(rules.are_met()))
+    conditions = rules.conditions()
+    in_the_city = conditions.pop("place")
+    flats = snapshot.withColumn("usable_area", living_area()).where(all_of(conditions.values()))
+    return report_columns(attach_live_links(flats, links, "inner").where(in_the_city))
 
 
 def report_columns(sightings: DataFrame) -> DataFrame:

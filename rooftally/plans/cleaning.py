@@ -1,13 +1,14 @@
-"""Jobs that clean apartment sightings and store the results. Each returns its main table."""
+"""Jobs that clean sightings and store the results. Each returns its main table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rooftally.operators import cleaning, gaps
-from rooftally.operators.cleaning import CLEANED_COLUMNS, is_held_out
+from rooftally.operators import cleaning, gaps, houses
+from rooftally.operators.cleaning import CLEANED_COLUMNS, CleaningOutcome, is_held_out
 from rooftally.operators.outliers import clip_until_settled
 from rooftally.operators.plausibility import BOUNDS, Bound, is_plausible
+from rooftally.schema import HOUSE
 from rooftally.sources.scratch import materialize
 from rooftally.sources.stored_table import store
 from rooftally.sources.tables import small_table
@@ -48,10 +49,13 @@ def clean_statistical(sightings: DataFrame, output: str) -> DataFrame:
 
 def clean_by_all_rules(sightings: DataFrame, corrections: DataFrame, output: str) -> DataFrame:
     """Store every input row below `all_rules`, in one of `clean`, `holdout` and `removed`."""
-    outcome = cleaning.apply_all_rules(sightings, corrections)
-    store(outcome.removed, f"{output}/all_rules/removed")
-    store(outcome.holdout, f"{output}/all_rules/holdout")
-    return store(outcome.clean, f"{output}/all_rules/clean")
+    return _store_outcome(cleaning.apply_all_rules(sightings, corrections), f"{output}/all_rules")
+
+
+def clean_houses(sightings: DataFrame, output: str, bounds: Sequence[Bound] = BOUNDS) -> DataFrame:
+    """Store every house sighting below `houses`, in one of `clean`, `holdout` and `removed`."""
+    outcome = houses.clean_houses(sightings.select(HOUSE.columns), bounds)
+    return _store_outcome(outcome, f"{output}/houses")
 
 
 def drop_sparse(
@@ -73,3 +77,9 @@ def clip_prices_and_areas(sightings: DataFrame, output: str) -> DataFrame:
         for number, (rows_in, rows_removed, spreads) in enumerate(passes, start=1)
     )
     return small_table(sightings.sparkSession, lines, CLIPPING_LOG)
+
+
+def _store_outcome(outcome: CleaningOutcome, folder: str) -> DataFrame:
+    store(outcome.removed, f"{folder}/removed")
+    store(outcome.holdout, f"{folder}/holdout")
+    return store(outcome.clean, f"{folder}/clean")

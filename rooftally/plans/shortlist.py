@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.dates import week_start
 from rooftally.functions.files import file_date
+from rooftally.functions.listing import living_area
 from rooftally.operators.layouts import align_files
-from rooftally.operators.shortlist import BuyerRules, rank_offers, suitable_offers
+from rooftally.operators.shortlist import (
+    BuyerRules,
+    attach_live_links,
+    rank_offers,
+    suitable_offers,
+)
 from rooftally.plans.pages import Crawls
 from rooftally.schema import APARTMENT
 from rooftally.sources.stored_table import store
@@ -19,7 +25,7 @@ def is_latest_file(as_of: dt.date) -> Column:
     day = week_start(as_of)
     # The suffix follows from the date, but only a test this plain lets a scan skip row groups.
     suffix = F.concat(F.day(day).cast("string"), F.lit(".csv"))
-    return F.col("file_path").endswith(suffix) & (file_date("file_path") == day)
+    return F.col("file_path").contains(suffix) & (file_date("file_path") == day)
 
 
 def latest_snapshot(records: DataFrame, csv_headers: DataFrame, as_of: dt.date) -> DataFrame:
@@ -27,6 +33,14 @@ def latest_snapshot(records: DataFrame, csv_headers: DataFrame, as_of: dt.date)
     return align_files(records.where(is_latest_file(as_of)), csv_headers, APARTMENT).rows()
 
 
+def online_status(records: DataFrame, csv_headers: DataFrame, today: Crawls) -> DataFrame:
+    """The latest snapshot with each link of `today` to its offers, and whether it `is_online`."""
+    snapshot = latest_snapshot(records, csv_headers, today.day)
+    filled = snapshot.withColumn("usable_area", living_area())
+    linked = attach_live_links(filled, today.links(APARTMENT))
+    return linked.select(*APARTMENT.columns, F.isnotnull("website").alias("is_online"))
+
+
 def shortlist(
     records: DataFrame,
     csv_headers: DataFrame,

@@ -1,13 +1,16 @@
 """Queries that clean the apartment history, or explain what cleaning does to it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.operators import categories, cleaning, gaps, outliers, plausibility, repairs
 from rooftally.operators.cleaning import CLEANED_COLUMNS, MODE_COLUMNS, SIZE_AND_PRICE
+from rooftally.operators.plausibility import BOUNDS, Bound
 from rooftally.operators.profiling import compare_variants
 from rooftally.plans import cleaning as jobs
 from rooftally.queries import inputs
-from rooftally.schema import numeric_columns
+from rooftally.schema import HOUSE, numeric_columns
 from rooftally.sources.scratch import scratch_path
 from rooftally.sources.stored_table import store
 from rooftally.sources.tables import read_table
@@ -20,6 +23,11 @@ def clean_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.clean_by_all_rules(apartments, corrections, scratch_path(spark))
 
 
+def clean_houses(spark: SparkSession, data_dir: str, bounds: Sequence[Bound] = BOUNDS) -> DataFrame:
+    """The plausible house sightings that have a price and a pin, tidied and with gaps filled."""
+    return jobs.clean_houses(inputs.history(spark, data_dir, HOUSE), scratch_path(spark), bounds)
+
+
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with implausible balcony counts overwritten by correction notes."""
     corrections = read_table(spark, data_dir, "corrections")

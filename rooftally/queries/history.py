@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.operators import duplicates, history
+from rooftally.operators import duplicates, history, master_records
 from rooftally.operators.estimates import estimate_distinct_offers
 from rooftally.plans.history import CurrentOffers, MergedHistory
 from rooftally.plans.pages import Crawls
@@ -73,6 +73,12 @@ def same_flat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(groups, scratch_path(spark))
 
 
+def consolidate_flats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A master record for each flat, so that relisted and long-listed flats count once."""
+    records = master_records.consolidate_flats(inputs.apartments(spark, data_dir))
+    return store(records, scratch_path(spark))
+
+
 def match_similar_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers that are probably another offer's flat, advertised with slightly different details."""
     return duplicates.match_similar_offers(inputs.apartments(spark, data_dir))

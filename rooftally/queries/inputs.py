@@ -2,12 +2,13 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators.layouts import AlignedFiles, align_files
+from rooftally.operators.ranking import greatest_with_ties
 from rooftally.schema import APARTMENT, KINDS, Kind
-from rooftally.sources.tables import read_table
+from rooftally.sources.tables import nan_as_null, read_raw_table, read_table
 
 # The day of the buyer's report, the last crawl before it, and where the models' test weeks begin.
 REPORT_DATE = dt.date(2020, 10, 1)
@@ -31,6 +32,17 @@ def apartments(spark: SparkSession, data_dir: str, spread: bool = False) -> Data
     return history(spark, data_dir, APARTMENT, spread).drop("loaded_at")
 
 
+def apartments_where(spark: SparkSession, data_dir: str, condition: Column) -> DataFrame:
+    """The `apartments` that meet a condition on numbers, which is pushed into the scan."""
+    return read_table(spark, data_dir, "apartment_history", where=condition).drop("loaded_at")
+
+
+def greatest_apartments(spark: SparkSession, data_dir: str, column: str, count: int) -> DataFrame:
+    """The sightings with the greatest `column`, ties included, ranked in `rank_no`."""
+    stored = read_raw_table(spark, data_dir, "apartment_history")
+    return nan_as_null(greatest_with_ties(stored, column, count))
+
+
 def apartments_on(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
     return apartments(spark, data_dir).where(F.col("snapshot_date") == day)
 

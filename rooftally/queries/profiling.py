@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rooftally.operators import estimates, plausibility, profiling
 from rooftally.operators.cleaning import CLEANED_COLUMNS
 from rooftally.operators.frames import union_all
-from rooftally.operators.ranking import greatest_with_ties
 from rooftally.queries import inputs
 from rooftally.sources.tables import read_table
 
@@ -47,14 +46,14 @@ def extreme_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_offer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full rows with an implausible balcony count of the offers that have a correction note."""
     corrections = read_table(spark, data_dir, "corrections")
-    return plausibility.flagged_rows(inputs.apartments(spark, data_dir), corrections)
+    rows = inputs.apartments_where(spark, data_dir, plausibility.is_suspicious("balconies"))
+    return plausibility.flagged_rows(rows, corrections)
 
 
 def priciest_with_ties(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The most expensive sightings, and all that tie with the last of them."""
-    apartments = inputs.apartments(spark, data_dir)
-    prices = apartments.select("id", "snapshot_date", "usable_area", "total_price")
-    return greatest_with_ties(prices, "total_price", count)
+    priciest = inputs.greatest_apartments(spark, data_dir, "total_price", count)
+    return priciest.select("rank_no", "id", "snapshot_date", "usable_area", "total_price")
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

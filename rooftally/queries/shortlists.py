@@ -37,11 +37,20 @@ def shortlist_full(
     return jobs.write_shortlist(records, csv_headers, today, rules, scratch_path(spark))
 
 
+def offers_online_status(
+    spark: SparkSession, data_dir: str, as_of: dt.date = inputs.REPORT_DATE
+) -> DataFrame:
+    """Each apartment of the latest snapshot with today's links, or flagged as gone offline."""
+    records, csv_headers = inputs.records_and_headers(spark, data_dir)
+    return jobs.online_status(records, csv_headers, Crawls(spark, data_dir, as_of))
+
+
 def weekly_shortlists(
     spark: SparkSession, data_dir: str, rules: BuyerRules = BuyerRules()
 ) -> DataFrame:
     """The top ten of every past week, and how offers moved between weeks."""
-    return shortlist.weekly_shortlists(inputs.apartments(spark, data_dir), rules)
+    suitable = inputs.apartments_where(spark, data_dir, rules.are_met())
+    return shortlist.weekly_shortlists(suitable, rules)
 
 
 def shortlist_rule_funnel(

@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.logic import all_of
-from rooftally.operators import categories, outliers, plausibility, profiling, quantiles, ranking
+from rooftally.operators import categories, outliers, plausibility, profiling, quantiles
 from rooftally.operators.history import SIGHTING_KEY
-from rooftally.queries.inputs import aligned_files, apartments, history
+from rooftally.queries.inputs import (
+    aligned_files,
+    apartments,
+    apartments_where,
+    greatest_apartments,
+    history,
+)
 from rooftally.schema import HOUSE, numeric_columns
 from rooftally.sources.tables import read_table, small_table
 
@@ -65,23 +71,22 @@ def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sightings with suspiciously many bathrooms and rooms at once: perhaps whole buildings."""
     is_oversized = all_of(map(plausibility.is_suspicious, ["bathrooms", "rooms"]))
-    return apartments(spark, data_dir).where(is_oversized)
+    return apartments_where(spark, data_dir, is_oversized)
 
 
 def filter_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suspicious balcony counts of the offers with a note that is still undecided."""
     undecided = read_table(spark, data_dir, "corrections").where(F.isnull("balconies"))
-    rows = apartments(spark, data_dir).select(*SIGHTING_KEY, "title", "balconies")
-    return plausibility.flagged_rows(rows, undecided)
+    rows = apartments_where(spark, data_dir, plausibility.is_suspicious("balconies"))
+    return plausibility.flagged_rows(rows.select(*SIGHTING_KEY, "title", "balconies"), undecided)
 
 
 def sort_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The house sightings with counts or years above the limits for apartments, worst first."""
-    limits = {bound.column: bound.limit for bound in plausibility.BOUNDS}
-    return plausibility.audit_extremes(history(spark, data_dir, HOUSE), limits)
+    """The house sightings whose counts or years break the bounds for apartments, worst first."""
+    return plausibility.audit_extremes(history(spark, data_dir, HOUSE), plausibility.BOUNDS)
 
 
 def top_n_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sightings with the largest usable area, and all that tie with the tenth."""
-    rows = apartments(spark, data_dir).select(*SIGHTING_KEY, "usable_area", "built_area")
-    return ranking.greatest_with_ties(rows, "usable_area", 10)
+    largest = greatest_apartments(spark, data_dir, "usable_area", 10)
+    return largest.select("rank_no", *SIGHTING_KEY, "usable_area", "built_area")

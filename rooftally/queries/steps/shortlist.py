@@ -44,7 +44,7 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_live_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sightings of the offers that are online on the day of the report, with today's links."""
+    """The sightings with their offer's links on the day of the report; null if it is offline."""
     links = Crawls(spark, data_dir, REPORT_DATE).links(APARTMENT)
     return shortlist.attach_live_links(apartments(spark, data_dir), links)
 

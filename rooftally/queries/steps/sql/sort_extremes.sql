@@ -4,5 +4,5 @@ SELECT column_name,
        found_value, id, snapshot_date
 FROM (SELECT * FROM house_history)
 UNPIVOT (found_value FOR column_name IN (bathrooms, kitchens, rooms, construction_year))
-WHERE found_value > CASE column_name WHEN 'bathrooms' THEN 6 WHEN 'kitchens' THEN 3
-                         WHEN 'rooms' THEN 15 ELSE 2022 END
+WHERE CASE column_name WHEN 'bathrooms' THEN found_value > 6 WHEN 'kitchens' THEN found_value >= 3
+          WHEN 'rooms' THEN found_value > 15 ELSE found_value >= 2022 END

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,17 +32,27 @@ TABLE_SCHEMAS = {
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, where: Column | None = None
+) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, with NaN as null.
 
     `spread` is for work that costs much more per row than reading it, such as parsing. It deals a
     table with fewer splits than there are cores out to all of them; a larger one is not shuffled.
+
+    A later filter on a number cannot reach the scan, since the number has been replaced. One given
+    as `where` does. It is tested on the stored values too, so it must not hold for a null where it
+    fails for NaN, which is above all numbers.
     """
-    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    table = read_raw_table(spark, data_dir, name)
+    table = nan_as_null(table) if where is None else nan_as_null(table.where(where)).where(where)
     cores = spark.sparkContext.defaultParallelism
-    if spread and table.rdd.getNumPartitions() < cores:
-        table = table.repartition(cores)
-    return nan_as_null(table)
+    return table.repartition(cores) if spread and table.rdd.getNumPartitions() < cores else table
+
+
+def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as it is stored, for code that minds NaN itself."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,7 +1,12 @@
 import random
 
 from rooftally.operators.buyers import buyer_shortlists
-from rooftally.operators.shortlist import BuyerRules, rank_offers, suitable_offers
+from rooftally.operators.shortlist import (
+    BuyerRules,
+    attach_live_links,
+    rank_offers,
+    suitable_offers,
+)
 from rooftally.queries.inputs import LATEST_CRAWL, apartments
 from rooftally.queries.sql import load_sql
 from rooftally.sources.tables import read_table, small_table
@@ -27,6 +32,13 @@ def test_limits_are_strict_and_missing_values_fail(spark):
     assert rows.where(anything.are_met()).count() == len(changes) + 1
 
 
+def test_rows_that_went_offline_keep_a_null_link(spark, any_size):
+    snapshot = sightings(spark, [{"id": offer, "website": "old"} for offer in ("a", "b", None) * 2])
+    links = small_table(spark, [("a", "1"), ("a", "2"), (None, "3")], "id string, website string")
+    linked = attach_live_links(snapshot, links).select("id", "website")
+    assert_rows(linked, [("a", "1"), ("a", "2"), ("b", None), (None, None)])
+
+
 def test_only_live_offers_are_ranked_once_per_link(spark, any_size):
     rows = [
         SUITABLE | {"id": "a"},
