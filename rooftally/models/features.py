@@ -1,14 +1,16 @@
 """Turning a dirty sighting into a feature vector. No feature looks at a price."""
 
+import math
+
 from pyspark.ml import Transformer
-from pyspark.ml.feature import HashingTF, Imputer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.listing import area_in_title, map_cell, place_name
-from rooftally.functions.logic import present
 from rooftally.functions.text import distinct_words, first_digit_run, trim_white_space
-from rooftally.operators.plausibility import if_possible
+from rooftally.operators.frames import spread_by
+from rooftally.operators.plausibility import POSSIBLE, if_possible
 from rooftally.sources.scratch import materialize
 
 TRAIT_SLOTS = 2**16
@@ -18,7 +20,7 @@ MAP_CELLS_PER_DEGREE = 100
 
 
 def describe(sightings: DataFrame, with_building_type: bool) -> DataFrame:
-    """Add `log_area`, `size` and `traits`: the title's words and the row's facts as `name=value`.
+    """Add `log_area` and `traits`, the title's words and the row's facts as `name=value`.
 
     An impossible value counts as missing, and a missing one is a trait of its own.
     """
@@ -45,11 +47,9 @@ def describe(sightings: DataFrame, with_building_type: bool) -> DataFrame:
         **{name: F.lower(trim_white_space(name)) for name in texts},
     }
     traits = F.array(*(_trait(name, value) for name, value in facts.items()))
-    log_area = F.log(F.coalesce(*areas.values()))
     return sightings.withColumns(
         {
-            "log_area": log_area,
-            "size": log_area * AREA_SCALE,
+            "log_area": F.log(F.coalesce(*areas.values())),
             "traits": F.concat(traits, distinct_words(F.coalesce("title", F.lit("")))),
         }
     )
@@ -60,22 +60,25 @@ def training_examples(sightings: DataFrame, label: Column, with_building_type: b
 
     An offer that stays unchanged counts once, however many weeks or copies repeat it.
     """
-    versions = sightings.drop("snapshot_date", "loaded_at").distinct()
+    undated = sightings.drop("snapshot_date", "loaded_at")
+    versions = spread_by(undated.distinct(), *undated.columns)
     described = describe(versions, with_building_type)
-    return materialize(described.select("log_area", "size", "traits", label.alias("label")))
+    return materialize(described.select("log_area", "traits", label.alias("label")))
 
 
 def fit_encoders(training: DataFrame, slots: int = TRAIT_SLOTS) -> list[Transformer]:
     """The stages from `describe`'s columns to `features`, learnt from the training rows alone.
 
-    Every trait is hashed to one of the `slots`, so none is left out however many there are.
+    Every trait is hashed to one of the `slots`, so none is left out however many there are. The log
+    area, or else its median, enters as the count of one more term. A vector assembler would instead
+    put a description of each slot into every plan.
     """
-    encoders = [HashingTF(numFeatures=slots, binary=True, inputCol="traits", outputCol="flags")]
-    if not training.where(present("log_area")).isEmpty():
-        imputer = Imputer(strategy="median", inputCol="size", outputCol="filled_size")
-        encoders.append(imputer.fit(training))
-    encoded = [encoder.getOutputCol() for encoder in encoders]
-    return [*encoders, VectorAssembler(inputCols=encoded, outputCol="features")]
+    median = training.agg(F.percentile_approx("log_area", 0.5)).first()[0] or 0.0
+    least = math.log(POSSIBLE["usable_area"][0])
+    count = f"int(round((coalesce(log_area, {median}) - {least}) * {AREA_SCALE}))"
+    terms = f"SELECT *, concat(traits, array_repeat('area=', {count})) AS terms FROM __THIS__"
+    hashing = HashingTF(numFeatures=slots, inputCol="terms", outputCol="features")
+    return [SQLTransformer(statement=terms), hashing]
 
 
 def _trait(name: str, value: Column) -> Column:
