@@ -66,8 +66,7 @@ def attribute_texts(fields: DataFrame, page_labels: DataFrame, kind: Kind) -> Da
         offer_attributes(fields)
         .join(labels, ["list_name", "page_label"])
         .groupBy(OFFER_KEY)
-        .pivot("column_name", columns)
-        .agg(F.min("value"))
+        .agg(*(F.expr(f"min(IF(column_name = '{name}', value, NULL)) {name}") for name in columns))
     )
 
 

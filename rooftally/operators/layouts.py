@@ -4,6 +4,7 @@ All functions work on records: one row per CSV record with `file_path`, `record_
 1), `arrived_at` and `record_text`. `csv_headers` says which column each header name means.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,24 +26,27 @@ from rooftally.operators.joins import skew_join
 from rooftally.schema import KINDS, DataError, Kind
 from rooftally.sources.scratch import materialize
 
+MAX_SPELLINGS = 100_000
 
-def header_columns(records: DataFrame, csv_headers: DataFrame) -> DataFrame:
-    """A row per field of each file's header, with the column that it means, if any."""
-    meanings = csv_headers.groupBy("kind", header_key("header_name").alias("key")).agg(
-        F.min("column_name").alias("column_name")
-    )
-    names = (
-        records.where(F.col("record_no") == 1)
-        .select("file_path", F.posexplode(record_fields("record_text")))
-        .select(
-            "file_path",
-            file_kind("file_path").alias("kind"),
-            (F.col("pos") + 1).alias("column_no"),
-            unquote(F.col("col")).alias("header_name"),
-            header_key("col").alias("key"),
-        )
-    )
-    return names.join(meanings, ["kind", "key"], "left")
+
+def file_headers(records: DataFrame, csv_headers: DataFrame) -> DataFrame:
+    """Per file: its `kind`, the `fields` of its header, and the column that each has `named`.
+
+    `csv_headers` is a short list of spellings, so it becomes a constant and nothing is shuffled.
+    """
+    key = F.concat("kind", F.lit(" "), header_key("header_name"))
+    spellings = csv_headers.select(key.alias("key"), "column_name").dropna().take(MAX_SPELLINGS + 1)
+    if len(spellings) > MAX_SPELLINGS:
+        raise DataError(f"csv_headers has more than {MAX_SPELLINGS} rows")
+    listed = json.dumps(dict(sorted(spellings, reverse=True)))
+    meanings = F.from_json(F.lit(listed), "map<string, string>")
+
+    def meaning(field: Column) -> Column:
+        return F.try_element_at(meanings, F.concat("kind", F.lit(" "), header_key(field)))
+
+    headers = records.where(F.col("record_no") == 1).withColumn("kind", file_kind("file_path"))
+    split = headers.select("file_path", "kind", record_fields("record_text").alias("fields"))
+    return compute_once(split, "named", F.transform("fields", meaning))
 
 
 def file_layouts(records: DataFrame, csv_headers: DataFrame) -> DataFrame:
@@ -51,17 +55,12 @@ def file_layouts(records: DataFrame, csv_headers: DataFrame) -> DataFrame:
     A header that names exactly the snapshot's columns is followed. An unknown header of the right
     width is assumed to have the usual order. Any other file is rejected.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("column_no", "column_name")))
-    headers = (
-        header_columns(records, csv_headers)
-        .groupBy("file_path", "kind")
-        .agg(F.max("column_no").alias("header_fields"), in_order["column_name"].alias("named"))
-    )
+    headers = file_headers(records, csv_headers).withColumn("header_fields", F.size("fields"))
     usual = F.coalesce(
         *(
             F.when(
                 (F.col("kind") == kind.name) & (F.col("header_fields") == len(columns)),
-                F.lit(columns),
+                _names(columns),
             )
             for kind in KINDS.values()
             for columns in kind.file_layouts
@@ -136,8 +135,10 @@ class AlignedFiles:
 
     def _typed(self, records: DataFrame, *source_columns: str) -> DataFrame:
         # One loop over the numbers: a test per column would be more code than the JVM compiles.
-        is_number = F.lit([field.data_type == "double" for field in self.kind.fields])
-        numbers = F.transform("texts", lambda text, at: F.when(is_number[at], plain_number(text)))
+        types = _names([field.data_type for field in self.kind.fields])
+        numbers = F.zip_with(
+            "texts", types, lambda text, wanted: F.when(wanted == "double", plain_number(text))
+        )
         day = parse_date(F.get("texts", self.kind.columns.index("snapshot_date")))
         sources = {"string": "texts[{}]", "double": "numbers[{}]", "date": "day"}
         values = (
@@ -157,7 +158,7 @@ def align_files(
     """
     records = records.where(file_kind("file_path") == kind.name)
     places = F.transform(
-        F.lit(kind.columns), lambda name: (F.array_position("columns", name) - 1).cast("int")
+        _names(kind.columns), lambda name: (F.array_position("columns", name) - 1).cast("int")
     )
     layouts = file_layouts(records, csv_headers).where(present("columns"))
     layouts = layouts.select("file_path", "header_fields", places.alias("places"))
@@ -200,9 +201,11 @@ def header_drift(records: DataFrame, csv_headers: DataFrame, kind: Kind) -> Data
     """For each header name in a kind's files: what it means, and when and where it stood."""
     day = file_date("file_path")
     return (
-        header_columns(records, csv_headers)
+        file_headers(records, csv_headers)
         .where(F.col("kind") == kind.name)
-        .groupBy("header_name", "column_name")
+        .select("file_path", "named", F.posexplode("fields"))
+        .withColumns({"column_no": F.col("pos") + 1, "column_name": F.get("named", "pos")})
+        .groupBy(unquote(F.col("col")).alias("header_name"), "column_name")
         .agg(
             F.count_distinct("file_path").alias("file_count"),
             F.min(day).alias("first_file_date"),
@@ -225,6 +228,11 @@ def current_header(csv_headers: DataFrame, kind: Kind) -> list[str]:
     return list((built_in | dict(listed.collect())).values())
 
 
+def _names(names: list[str]) -> Column:
+    """A constant array from one literal; building it name by name is slow for wide snapshots."""
+    return F.split(F.lit(" ".join(names)), " ")
+
+
 def _with_texts(records: DataFrame) -> DataFrame:
     """Adds `texts`, the record's fields in the order of the snapshot's columns."""
     in_order = F.transform("places", lambda place: field_text(F.get("fields", place)))

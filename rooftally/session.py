@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, so a larger stage runs faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # These are batch jobs, which gain more from throughput than from short pauses.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
 }
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.sources.folders import Folder
 
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _application_folders: dict[str, str] = {}
 
 
@@ -34,5 +36,5 @@ def scratch_path(spark: SparkSession) -> str:
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once and cut its lineage, for a result that several steps read."""
     path = scratch_path(df.sparkSession)
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    df.write.options(**NO_SUCCESS_MARKER).parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
