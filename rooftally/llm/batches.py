@@ -62,6 +62,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
 
 
+def narrow(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 up, in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
 def _lengths(values: pa.Array) -> np.ndarray:
     """Of texts, of lists, or of the first field of structs."""
     if pa.types.is_struct(values.type):

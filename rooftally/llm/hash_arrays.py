@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from rooftally.llm.batches import as_lists, run_starts
+from rooftally.llm.batches import as_lists, narrow, run_starts
 from rooftally.llm.files import memory_mapped, published
 from rooftally.llm.words import sequence_hashes
 
@@ -52,10 +52,10 @@ class HashArrays:
         examples = np.zeros(len(codes.dictionary), np.intp)
         examples[codes.indices.to_numpy()] = np.arange(len(hashes))
         arrays = {
-            "starts": np.searchsorted(buckets, np.arange(2**bits + 1)).astype(np.uint32),
+            "starts": narrow(np.searchsorted(buckets, np.arange(2**bits + 1))),
             "keys": keys,
-            "codes": codes.indices.to_numpy().astype(np.min_scalar_type(len(examples))),
-            "values": np.concatenate([counter[examples].astype(np.int64) for counter in counters]),
+            "codes": narrow(codes.indices.to_numpy()),
+            "values": narrow(np.concatenate([narrow(counter[examples]) for counter in counters])),
         }
         row = pa.record_batch([as_lists(one, [len(one)]) for one in arrays.values()], list(arrays))
         with published(self.path(shard)) as file, pa.ipc.new_file(file, row.schema) as writer:

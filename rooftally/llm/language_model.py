@@ -93,7 +93,7 @@ def _counts_of_counts(spark: SparkSession, orders: Sequence[HashArrays]) -> list
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             for order, table in enumerate(orders):
                 shard = MappedShard(table, number)
-                counts, entries = shard.values[0], np.bincount(shard.codes)
+                counts, entries = shard.values[0].astype(np.int64), np.bincount(shard.codes)
                 classes = np.bincount(counts.clip(max=5), entries, 6).astype(np.int64)
                 figures = order, counts @ entries, *classes[1:]
                 yield pa.record_batch([[figure] for figure in figures], ["order", *names])

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rooftally.llm.batches import run_starts, slices
+from rooftally.llm.batches import narrow, run_starts, slices
 from rooftally.llm.hash_arrays import HashArrays, MappedTable
 from rooftally.llm.words import sequence_hashes, split_words
 from rooftally.operators.frames import spread_by
@@ -65,7 +65,7 @@ class Tokens:
         ends = np.cumsum(np.bincount(words.owners, minlength=len(texts)))
         codes = np.insert(words.codes, ends, len(words.distinct))
         owners = np.insert(words.owners, ends, np.arange(len(texts)))
-        return cls(_narrow(ids)[codes], counts[codes], owners)
+        return cls(narrow(ids)[codes], counts[codes], owners)
 
     def before(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """For each token the value of the one before it, or `at_start` if it begins a text."""
@@ -94,24 +94,27 @@ class Tally:
     def take(self, places: np.ndarray) -> "Tally":
         return Tally(*([array[places] for array in part] for part in (self.tokens, self.counters)))
 
-    def summed(self) -> "Tally":
-        """Each n-gram once, in the order of the hashes."""
-        hashes = sequence_hashes(self.tokens)
-        order = np.argsort(hashes)
+    def summed(self, by_first_token: bool = False) -> "Tally":
+        """Each n-gram once, in the order of the hashes or of the first tokens."""
+        keys = hashes = sequence_hashes(self.tokens)
+        if by_first_token:
+            bits = int(self.tokens[0].max(initial=1)).bit_length()
+            keys = self.tokens[0].astype(np.uint64) << (64 - bits) | hashes >> bits
+        order = np.argsort(keys)
         starts = run_starts(hashes[order])
         sums = (np.add.reduceat(array[order], starts, dtype=np.uint64) for array in self.counters)
-        return Tally([array[order[starts]] for array in self.tokens], list(map(_narrow, sums)))
+        return Tally([array[order[starts]] for array in self.tokens], list(map(narrow, sums)))
 
     def runs(self, table: HashArrays) -> pa.RecordBatch:
-        """A row for each shard of `table` that gets any of the n-grams."""
-        summed = self.summed()
-        # Runs compress far better when they are ordered by their first token's two low bytes.
-        summed = summed.take(np.argsort(summed.tokens[0].astype(np.uint16), kind="stable"))
+        """A row for each shard that gets any n-grams. The first tokens are sent as differences."""
+        summed = self.summed(by_first_token=True)
         compressor, rows = zstandard.ZstdCompressor(1), []
         for shard, places in table.by_shard(sequence_hashes(summed.tokens)):
-            parts = {"tokens": summed.tokens, "counters": summed.counters}
-            packed = {name: [_pack(a[places], compressor) for a in parts[name]] for name in parts}
-            rows.append({"shard": shard, **packed})
+            run = summed.take(places)
+            run.tokens[0][1:] = np.diff(run.tokens[0])
+            tokens = [_pack(array, compressor) for array in run.tokens]
+            counters = [_pack(array, compressor) for array in run.counters]
+            rows.append({"shard": shard, "tokens": tokens, "counters": counters})
         arrays = pa.list_(pa.list_(pa.binary()))
         schema = pa.schema({"shard": pa.int32(), "tokens": arrays, "counters": arrays})
         return pa.RecordBatch.from_pylist(rows, schema)
@@ -151,7 +154,7 @@ def _count_tokens(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
             words = split_words(values)
             counts = np.append(np.bincount(words.codes, minlength=len(words.distinct)), len(values))
             hashes = np.append(words.distinct_hashes, END_HASH)
-            yield Tally([hashes], [_narrow(counts)]).runs(vocabulary)
+            yield Tally([hashes], [narrow(counts)]).runs(vocabulary)
 
     def store(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, words = key[0].as_py(), _merge_runs(batches, 1, 1)
@@ -202,6 +205,7 @@ def _merge_runs(batches: Iterator[pa.RecordBatch], length: int, counters: int) -
     waiting, entries = [Tally([nothing] * length, [nothing] * counters)], 0
     for row in (row for batch in batches for row in batch.to_pylist() if row["tokens"]):
         tokens = [_unpack(planes, decompressor) for planes in row["tokens"]]
+        tokens[0] = narrow(np.cumsum(tokens[0], dtype=np.uint64))
         sums = [_unpack(planes, decompressor) for planes in row["counters"]]
         zeros = [np.zeros(len(tokens[0]), np.uint8)] * (counters - len(sums))
         waiting.append(Tally(tokens, sums + zeros))
@@ -222,10 +226,6 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     return (values for batch in batches for values in slices(batch["text"], BYTES_PER_RUN))
 
 
-def _narrow(numbers: np.ndarray) -> np.ndarray:
-    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
-
-
 def _pack(numbers: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[bytes]:
     """The lowest bytes of all numbers, then the next ones and so on, compressed separately."""
     shifts = range(0, max(int(numbers.max()).bit_length(), 1), 8)
