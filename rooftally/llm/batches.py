@@ -41,6 +41,8 @@ def with_computed(
             for values in slices(batch):
                 arrays = [_as_arrow(new, field.type) for new, field in zip(compute(values), fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            # Workers outlive their tasks, and Arrow would keep the memory of their largest batch.
+            pa.default_memory_pool().release_unused()
 
     # Behind a generator, the optimizer cannot copy the call into later filters and projections.
     computed = F.inline(F.array(F.arrow_udf(compute_all, added)(source)))

@@ -8,6 +8,7 @@ cuts a pre-token exactly as byte-level BPE does.
 import base64
 import struct
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -81,7 +82,17 @@ class Codec:
         pre_tokens = self._split(text.decode(errors="replace"))
         return b"".join([known.get(token) or self._cut(token) for token in pre_tokens])
 
-    def token_bytes(self) -> pa.Array:
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        return [self.encode(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
+
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; null where an id is null or not in the vocabulary."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        pieces = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
+        return pc.binary_join(as_lists(pieces, lists.value_lengths().fill_null(0)), b"")
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
         """The bytes that each id stands for."""
         pieces = self._model.id_to_piece(list(range(self._model.unk_id())))
         return pa.array([piece.translate(TO_BYTES).encode("latin-1") for piece in pieces])
@@ -109,7 +120,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False)
         codec = Codec(vocabulary)
 
         def encode(texts: pa.Array) -> list:
-            ids = [codec.encode(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
+            ids = codec.encode_all(texts)
             return [ids if packed else _unpack(ids)]
 
         return encode
@@ -125,20 +136,32 @@ def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def prepare() -> Computation:
-        tokens = Codec(vocabulary).token_bytes()
+        codec = Codec(vocabulary)
 
         def decode(values: pa.Array) -> list[pa.Array]:
             lists = values if pa.types.is_list(values.type) else _unpack(values.to_pylist())
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-            joined = pc.binary_join(as_lists(pieces, lists.value_lengths().fill_null(0)), b"")
-            return [pc.if_else(values.is_valid(), joined, None)]
+            return [pc.if_else(values.is_valid(), codec.decode_all(lists), None)]
 
         return decode
 
     return with_computed(docs, "token_ids", "decoded binary", prepare)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Packed `encode_texts` and then `decode_tokens`, in one Python worker per task and not two."""
+
+    def prepare() -> Computation:
+        codec = Codec(vocabulary)
+
+        def there_and_back(texts: pa.Array) -> list:
+            ids = codec.encode_all(texts)
+            return [ids, codec.decode_all(_unpack(ids))]
+
+        return there_and_back
+
+    return with_computed(docs, "text", "token_ids binary, decoded binary", prepare)
+
+
 def _unpack(packed: list[bytes | None]) -> pa.ListArray:
     ids = [np.frombuffer(value or b"", ID_TYPE) for value in packed]
     return as_lists(np.concatenate(ids).astype(np.int32), [len(value) for value in ids])

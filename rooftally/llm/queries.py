@@ -164,11 +164,10 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     The rank file lies in `tokenizer_dir`, or else in the folder that `TOKENIZER_DIR` names.
     """
     ranks = bpe.read_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    vocabulary = bpe.vocabulary_from_ranks(ranks)
-    encoded = bpe.encode_texts(docs, vocabulary, packed=True).drop("text")
+    coded = bpe.round_trip(docs, bpe.vocabulary_from_ranks(ranks))
     figures = {
         "n_tokens": (F.length("token_ids") / bpe.ID_TYPE.itemsize).cast("bigint"),
         "ids_sha256": F.sha2("token_ids", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return bpe.decode_tokens(encoded, vocabulary).withColumns(figures).drop("decoded")
+    return coded.withColumns(figures).drop("text", "decoded")
