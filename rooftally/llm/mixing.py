@@ -25,6 +25,7 @@ from rooftally.sources.scratch import materialize
 
 # A prime above any quota, so that multiplying by it permutes the numbers of a source's blocks.
 BLOCK_STRIDE = 2**31 - 1
+MIN_SHARDS = 256
 
 
 @dataclass(frozen=True)
@@ -35,12 +36,13 @@ class Mixture:
     `source_size`. A source without a positive weight is left out. The sources share `budget` times
     the size of all documents, but none gives more than `max_repeats` times its own size; the excess
     is shared among the others by weight. Choose `block_words` so that no source has 2**31 blocks.
+    Without `shards` there is one per shuffle partition, but at least `MIN_SHARDS`.
     """
 
     weights: Mapping[str, float] | Column
     budget: float = 1.0
     max_repeats: float = 1.0
-    shards: int = 256
+    shards: int | None = None
     block_words: int = 16_384
     seed: int = 0
 
@@ -147,7 +149,8 @@ def _cut_into_blocks(units: DataFrame, mixture: Mixture) -> DataFrame:
 def _deal_blocks(sources: DataFrame, mixture: Mixture) -> DataFrame:
     """The `shard` of every `source_no` and `block`."""
     quotas = sources.select("source_no", "quota")
-    ranges = split_quotas(quotas, mixture.shards, mixture.seed)
+    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = split_quotas(quotas, mixture.shards or max(partitions, MIN_SHARDS), mixture.seed)
     ranges = skew_join(ranges, quotas, ["source_no"], is_stored=True)
     numbers = F.sequence("first", F.col("first") + F.col("count") - 1)
     shift = F.pmod(F.xxhash64(F.lit(mixture.seed), "source_no"), "quota")
