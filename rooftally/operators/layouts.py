@@ -49,6 +49,19 @@ def file_headers(records: DataFrame, csv_headers: DataFrame) -> DataFrame:
     return compute_once(split, "named", F.transform("fields", meaning))
 
 
+def header_columns(records: DataFrame, csv_headers: DataFrame) -> DataFrame:
+    """A row per field of each file's header, with the column that it means, if any."""
+    fields = file_headers(records, csv_headers).select("*", F.posexplode("fields"))
+    return fields.select(
+        "file_path",
+        "kind",
+        (F.col("pos") + 1).alias("column_no"),
+        unquote(F.col("col")).alias("header_name"),
+        header_key("col").alias("key"),
+        F.get("named", "pos").alias("column_name"),
+    )
+
+
 def file_layouts(records: DataFrame, csv_headers: DataFrame) -> DataFrame:
     """Per file: `header_fields`, `alignment`, and in `columns` what each field is taken for.
 
@@ -201,11 +214,9 @@ def header_drift(records: DataFrame, csv_headers: DataFrame, kind: Kind) -> Data
     """For each header name in a kind's files: what it means, and when and where it stood."""
     day = file_date("file_path")
     return (
-        file_headers(records, csv_headers)
+        header_columns(records, csv_headers)
         .where(F.col("kind") == kind.name)
-        .select("file_path", "named", F.posexplode("fields"))
-        .withColumns({"column_no": F.col("pos") + 1, "column_name": F.get("named", "pos")})
-        .groupBy(unquote(F.col("col")).alias("header_name"), "column_name")
+        .groupBy("header_name", "column_name")
         .agg(
             F.count_distinct("file_path").alias("file_count"),
             F.min(day).alias("first_file_date"),
