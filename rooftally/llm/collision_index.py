@@ -117,7 +117,7 @@ class CollisionIndex:
         return min(math.sqrt(max(2 - 2 * cosine, 0)), DIAMETER)
 
     def _first_radius(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> float:
-        """What a few of the queries really need. It saves the rounds that would find nothing."""
+        """What a few of the queries really need. It skips the radii that would find nothing."""
         needed = []
         for query_id, query in zip(query_ids[:PROBES], queries):
             _, scores = self._verify(query, np.flatnonzero(self._ids != query_id), count)

@@ -47,7 +47,8 @@ def fetch_rows(picks: DataFrame, rows: DataFrame) -> DataFrame:
 
     # Equal rows are reduced to one where they are read, which then serves its picks in bundles.
     keys = broadcast_if_small(materialize(repeated.select("key", "copies").distinct()))
-    single = rows.join(keys, "key", "left_anti").join(broadcast_if_small(picks), "key")
+    unrepeated = broadcast_if_small(picks.where(F.col("copies") == 1))
+    single = rows.join(keys, "key", "left_anti").join(unrepeated, "key")
     reduced = rows.join(keys, "key").dropDuplicates(["key"])
     served = reduced.withColumn("bundle", F.explode(_bundles()))
     wanted = repeated.withColumn("bundle", F.floor(F.col("copy") / COPIES_PER_BUNDLE))
