@@ -35,16 +35,17 @@ def number_records(scan: DataFrame) -> DataFrame:
     block = F.col("place") - F.col("place") % LINES_PER_BLOCK
     lines = materialize(placed.withColumns({"block": block, "mark": mark}))
 
-    runs = _number_runs(_outline(lines))
     own_run = F.element_at(F.filter("runs", lambda run: run["place"] <= F.col("place")), -1)
-    found = compute_once(skew_join(lines, runs, BLOCK, cheap_rows=True), "run", own_run)
     line_no, joined_lines = F.col("place") - F.col("run.place") + 1, F.col("run.joined_lines")
-    numbered = found.withColumn("record_no", F.col("run.base") + F.greatest(line_no, joined_lines))
+    record_no = F.col("run.base") + F.greatest(line_no, joined_lines)
+    in_blocks = skew_join(lines, _number_runs(_outline(lines)), BLOCK, cheap_rows=True)
+    numbered = compute_once(in_blocks, "run", own_run).withColumn("record_no", record_no)
 
     in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
     joined = numbered.where(line_no <= joined_lines).groupBy(RECORD)
     single = numbered.where(line_no > joined_lines).select(*RECORD, "text")
-    return single.union(joined.agg(F.array_join(in_order, "\n"))).toDF(*RECORD, "record_text")
+    longer = materialize(joined.agg(F.array_join(in_order, "\n").alias("text")))
+    return single.union(longer).toDF(*RECORD, "record_text")
 
 
 def _mark(place: Column, line: Column) -> Column:

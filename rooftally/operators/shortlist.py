@@ -55,21 +55,26 @@ class BuyerRules:
         return all_of(self.conditions().values())
 
 
-def attach_live_links(snapshot: DataFrame, links: DataFrame, how: str = "left") -> DataFrame:
+def attach_live_links(
+    snapshot: DataFrame, links: DataFrame, how: str = "left", is_stored: bool = False
+) -> DataFrame:
     """The distinct rows, once for each of today's links to their offer, which is their `website`.
 
-    A row that has gone offline has none, or is left out if `how` is `inner`.
+    A row that has gone offline has none, or is left out if `how` is `inner`. `is_stored` says that
+    the links need not be stored again to be measured.
     """
     rows = snapshot.drop("website").distinct()
-    return skew_join(rows, links.select("id", "website").dropna(), ["id"], how)
+    return skew_join(rows, links.select("id", "website").dropna(), ["id"], how, is_stored)
 
 
-def suitable_offers(snapshot: DataFrame, links: DataFrame, rules: BuyerRules) -> DataFrame:
+def suitable_offers(
+    snapshot: DataFrame, links: DataFrame, rules: BuyerRules, is_stored: bool = False
+) -> DataFrame:
     """The live offers that meet the rules. Pass a raw snapshot: once filled, all have parking."""
     conditions = rules.conditions()
     in_the_city = conditions.pop("place")
     flats = snapshot.withColumn("usable_area", living_area()).where(all_of(conditions.values()))
-    return report_columns(attach_live_links(flats, links, "inner").where(in_the_city))
+    return report_columns(attach_live_links(flats, links, "inner", is_stored).where(in_the_city))
 
 
 def report_columns(sightings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from rooftally.operators.cleaning import CLEANED_COLUMNS, CleaningOutcome, is_he
 from rooftally.operators.outliers import clip_until_settled
 from rooftally.operators.plausibility import BOUNDS, Bound, is_plausible
 from rooftally.schema import HOUSE
+from rooftally.session import side_by_side
 from rooftally.sources.scratch import materialize
 from rooftally.sources.stored_table import store
 from rooftally.sources.tables import small_table
@@ -43,8 +44,12 @@ def clean_statistical(sightings: DataFrame, output: str) -> DataFrame:
     The input is read four times, so it is first stored by column.
     """
     rows = materialize(sightings.select(CLEANED_COLUMNS))
-    store(rows.where(is_held_out()), f"{output}/holdout")
-    return store(cleaning.clean_statistically(rows), f"{output}/clean")
+    clean, _ = side_by_side(
+        rows.sparkSession,
+        lambda: store(cleaning.clean_statistically(rows), f"{output}/clean"),
+        lambda: store(rows.where(is_held_out()), f"{output}/holdout"),
+    )
+    return clean
 
 
 def clean_by_all_rules(sightings: DataFrame, corrections: DataFrame, output: str) -> DataFrame:

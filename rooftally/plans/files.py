@@ -9,6 +9,7 @@ from rooftally.functions.logic import present
 from rooftally.operators.layouts import align_files, current_header
 from rooftally.operators.records import number_records
 from rooftally.schema import Kind
+from rooftally.session import side_by_side
 from rooftally.sources.drop_folder import hidden_files, scan_drop_folder
 from rooftally.sources.snapshots import CsvSnapshots
 from rooftally.sources.stored_table import store
@@ -42,8 +43,12 @@ def merge_files(
     The rows `keep` the named columns of their records, such as `file_path`.
     """
     rows, rejects = align_files(records, csv_headers, kind, strict).rows_and_rejects(*keep)
-    store(rejects, f"{output}/{kind.name}_rejects")
-    return store(rows, f"{output}/{kind.name}_history", ["snapshot_date"])
+    history, _ = side_by_side(
+        records.sparkSession,
+        lambda: store(rows, f"{output}/{kind.name}_history", ["snapshot_date"]),
+        lambda: store(rejects, f"{output}/{kind.name}_rejects"),
+    )
+    return history
 
 
 def quarantine_values(

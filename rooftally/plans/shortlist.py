@@ -17,6 +17,8 @@ from rooftally.operators.shortlist import (
 )
 from rooftally.plans.pages import Crawls
 from rooftally.schema import APARTMENT
+from rooftally.session import side_by_side
+from rooftally.sources.scratch import materialize
 from rooftally.sources.stored_table import store
 
 
@@ -49,8 +51,12 @@ def shortlist(
     top: int | None = None,
 ) -> DataFrame:
     """All or the `top` offers that meet `rules` and that the crawl of `today` still links to."""
-    snapshot = latest_snapshot(records, csv_headers, today.day)
-    return rank_offers(suitable_offers(snapshot, today.links(APARTMENT), rules), top)
+    snapshot, links = side_by_side(
+        today.spark,
+        lambda: latest_snapshot(records, csv_headers, today.day),
+        lambda: materialize(today.links(APARTMENT).select("id", "website")),
+    )
+    return rank_offers(suitable_offers(snapshot, links, rules, is_stored=True), top)
 
 
 def write_shortlist(

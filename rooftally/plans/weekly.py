@@ -3,10 +3,8 @@
 import datetime as dt
 from collections import Counter
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from rooftally.operators.shortlist import BuyerRules, rank_offers, suitable_offe
 from rooftally.plans.history import snapshot_store
 from rooftally.plans.pages import Crawls
 from rooftally.schema import APARTMENT, KINDS
+from rooftally.session import side_by_side
 from rooftally.sources.stored_table import StoredTable
 from rooftally.sources.tables import small_table
 
@@ -71,16 +70,9 @@ def run_week(
         "threshold": lambda: history.where(is_plausible()),
         "statistical": lambda: clean_statistically(history),
         "holdout": lambda: history.where(is_held_out()),
-        "shortlist": lambda: rank_offers(suitable_offers(latest, live, rules)),
+        "shortlist": lambda: rank_offers(suitable_offers(latest, live, rules, is_stored=True)),
     }
-    # These stages do not depend on each other, so their Spark jobs may share the cluster.
-    with ThreadPoolExecutor() as pool:
-        running = [
-            pool.submit(inheritable_thread_target(spark)(stage), name, compute)
-            for name, compute in results.items()
-        ]
-    for finished in running:
-        finished.result()
+    side_by_side(spark, *(partial(stage, name, compute) for name, compute in results.items()))
 
 
 def count_outputs(spark: SparkSession, output: str, run_dates: Sequence[dt.date]) -> DataFrame:

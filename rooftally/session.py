@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -27,3 +30,10 @@ def build_session(
     """Start a session; without `master` it runs wherever spark-submit sends it."""
     builder = SparkSession.builder.appName("rooftally").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of steps that do not depend on each other, whose jobs share the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [finished.result() for finished in running]
