@@ -167,7 +167,11 @@ def _count_tokens(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
 
     shards = _by_shard(texts.mapInArrow(tally, RUN), vocabulary)
     stored = shards.applyInArrow(store, "tokens bigint, words bigint")
-    return tuple(stored.agg(F.sum("tokens"), F.sum("words")).first())
+    totals = stored.agg(F.sum("tokens"), F.sum("words")).rdd
+    [(tokens, words)] = totals.collect()
+    # This pass's shuffle files would otherwise take up disk all through the far larger second one.
+    totals.cleanShuffleDependencies(blocking=True)
+    return tokens, words
 
 
 def _store_order(runs: DataFrame, length: int, orders: list[HashArrays]) -> DataFrame:
