@@ -6,6 +6,7 @@ cuts a pre-token exactly as byte-level BPE does.
 """
 
 import base64
+import re
 import struct
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,6 +23,22 @@ from rooftally.llm.batches import Computation, as_lists, with_computed
 
 # How the rank files' texts are cut into pre-tokens: contractions, words, numbers, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits added after Unicode 16, which tiktoken still cuts as signs.
+LATER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4"
+    r"\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959"
+    r"\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB"
+    r"\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
+    r"\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE"
+    r"\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+# Passing over ASCII first is far quicker than trying every range on every character.
+LATER_CHARACTER = re.compile(rf"[^\x00-\x7F](?<=[{LATER_CHARACTERS}])")
 # Bytes are spelt as the 256 letters from here on, none of which means anything to sentencepiece.
 FIRST_LETTER = 0x100
 TO_LETTERS = {byte: FIRST_LETTER + byte for byte in range(256)}
@@ -70,7 +87,7 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -97,6 +114,12 @@ class Codec:
         pieces = self._model.id_to_piece(list(range(self._model.unk_id())))
         return pa.array([piece.translate(TO_BYTES).encode("latin-1") for piece in pieces])
 
+    def _split(self, text: str) -> list[str]:
+        if not LATER_CHARACTER.search(text):
+            return self._pattern.findall(text)
+        masked = LATER_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[found.start() : found.end()] for found in self._pattern.finditer(masked)]
+
     def _cut(self, pre_token: str) -> bytes:
         letters = _spell(pre_token.encode())
         # A pre-token with a rank of its own is one token, even if no chain of merges leads to it.
@@ -113,7 +136,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False)
     They are an array of integers or, if `packed`, the bytes of little-endian unsigned 32-bit
     integers, as training jobs read them. A null or empty text has no ids. There are no special
     tokens, and a byte sequence that is not UTF-8 counts as U+FFFD. What is a letter or a digit
-    follows the Unicode version of the `regex` package. Nothing is shuffled.
+    follows Unicode 16. Nothing is shuffled.
     """
 
     def prepare() -> Computation:

@@ -2,7 +2,7 @@ import hashlib
 import os
 import random
 import struct
-import unicodedata
+import sys
 from pathlib import Path
 
 import pytest
@@ -33,12 +33,17 @@ def vocabulary(ranks):
     return bpe.vocabulary_from_ranks(ranks)
 
 
-def expected_encoder(ranks):
+def expected_encoder(ranks, pattern=bpe.SPLIT_PATTERN):
     return tiktoken.Encoding(
-        "ranks", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
     ).encode_ordinary
 
 
+def characters(points):
+    """Without the surrogates, which UTF-8 cannot hold."""
+    return [chr(point) for point in points if not 0xD800 <= point <= 0xDFFF]
+
+
 def packed(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -54,16 +59,25 @@ def test_any_text_is_cut_as_by_tiktoken(ranks, vocabulary):
     check()
 
 
-def test_every_assigned_character_is_split_off_as_by_tiktoken():
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_has_the_class_that_tiktoken_gives_it(pattern):
+    # What the pattern does not match is not encoded.
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    codec = bpe.Codec(bpe.vocabulary_from_ranks(ranks, pattern))
+    text = "".join(characters(range(sys.maxunicode + 1)))
+    found = bytes(codec.encode(text.encode())[::4]).decode()
+    assert not set(found) ^ set(bytes(expected_encoder(ranks, pattern)(text)).decode())
+
+
+def test_characters_are_split_off_as_by_tiktoken():
     # Only a letter, digit or sign that joins the mark before it can use one of these merges.
     ranks = {bytes([byte]): byte for byte in range(256)}
     for mark in b"a1.":
         ranks |= {bytes([mark, byte]): len(ranks) + byte for byte in range(256)}
     codec, encode = bpe.Codec(bpe.vocabulary_from_ranks(ranks)), expected_encoder(ranks)
-    characters = (chr(point) for point in [*range(0x20000), *range(0x20000, 0x40000, 7)])
-    # The two libraries may know different versions of Unicode, both newer than Python's own.
-    texts = (f"a{c} 1{c} .{c}" for c in characters if unicodedata.category(c) not in ("Cn", "Cs"))
-    assert not [text for text in texts if codec.encode(text.encode()) != packed(encode(text))]
+    for first in [*range(0, 0x20000, 256), *range(0x20000, 0x40000, 7 * 256)]:
+        text = " ".join(f"a{c} 1{c} .{c}" for c in characters(range(first, first + 256)))
+        assert codec.encode(text.encode()) == packed(encode(text)), hex(first)
 
 
 def test_a_token_that_no_merge_reaches_is_used_only_for_a_whole_pre_token():
