@@ -179,7 +179,8 @@ def _splits(spark: SparkSession, folder: str, split_bytes: int) -> DataFrame:
     """`file`, `start` and `stop` of each split; it starts where the one before really ends.
 
     A split cannot know by itself whether it begins inside a record, since a payload may hold whole
-    records. So every split but the last of its file is first walked to see how far it reaches.
+    records. So every split but the last of its file is first walked to see how far it reaches: up
+    to the first sound record beyond it. A gap thus goes with the record before it.
     """
     listing = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     files = listing.load(folder, "binaryFile").where(F.col("length") > 0)
@@ -187,22 +188,27 @@ def _splits(spark: SparkSession, folder: str, split_bytes: int) -> DataFrame:
     cut = files.select(F.col("path").alias("file"), "length", F.explode(starts).alias("start"))
     cut = cut.withColumn("stop", F.least(F.col("start") + split_bytes, "length"))
 
+    def reach(file: str, length: int, start: int, stop: int) -> int:
+        records = (span.start for span in _spans(file, start, length) if span.records)
+        return next((offset for offset in records if offset >= stop), length)
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = [max(span.end for span in _spans(**split)) for split in batch.to_pylist()]
+            ends = [reach(**split) for split in batch.to_pylist()]
             yield batch.append_column("reach", pa.array(ends, pa.int64()))
 
     is_last = F.col("stop") == F.col("length")
-    inner = cut.where(~is_last).drop("length")
+    inner = cut.where(~is_last)
     if inner.isEmpty():
         return spread_by(cut.drop("length"), "file")
     walked = spread_by(inner, "file", "start").mapInArrow(
-        walk, "file string, start bigint, stop bigint, reach bigint"
+        walk, "file string, length bigint, start bigint, stop bigint, reach bigint"
     )
-    splits = walked.unionByName(cut.where(is_last).drop("length"), allowMissingColumns=True)
-    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.max("reach").over(earlier), F.lit(0)).alias("start")
-    return spread_by(splits.select("file", start, "stop"), "file", "stop")
+    splits = walked.unionByName(cut.where(is_last).withColumn("reach", F.col("length")))
+    in_file = Window.partitionBy("file").orderBy("start")
+    ended = splits.withColumn("stop", F.max("reach").over(in_file))
+    moved = ended.select("file", F.lag("stop", 1, 0).over(in_file).alias("start"), "stop")
+    return spread_by(moved.where(F.col("start") < F.col("stop")), "file", "stop")
 
 
 def _spans(file: str, start: int, stop: int) -> Iterator[Span]:

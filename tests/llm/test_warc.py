@@ -99,6 +99,18 @@ def test_salvage_does_not_depend_on_the_splits(spark, tmp_path):
     assert_rows(split, whole)
 
 
+def test_a_gap_after_a_record_of_several_splits_is_logged(spark, tmp_path):
+    long = resource(random.Random(1).randbytes(2000))
+    # Made-up damage after each long record.
+    parts = [long, b"junk" * 10, resource(b"short"), long, b"junk" * 200]
+    (tmp_path / "long.warc").write_bytes(b"".join(parts))
+    offsets = itertools.accumulate(map(len, parts), initial=0)
+    expected = [(at, len(part), part.startswith(b"junk")) for at, part in zip(offsets, parts)]
+    for split_bytes in (300, len(long)):
+        found = read_archives(spark, str(tmp_path), split_bytes)
+        assert_rows(found.select("offset", "length", found.damage.isNotNull()), expected)
+
+
 def test_odd_pages_make_the_round_trip(spark, tmp_path):
     pages = [(n, f"http://a.example/{n}", "<p>the same</p>") for n in range(10, 50)]
     pages += [pages[0], pages[0], pages[1], (None, "http://a.example/", "<p>the same</p>")]
