@@ -6,8 +6,10 @@ cuts a pre-token exactly as byte-level BPE does.
 """
 
 import base64
+import itertools
 import re
 import struct
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -48,6 +50,8 @@ UNKNOWN_PIECE, BPE_MODEL = 2, 2
 ID_TYPE = np.dtype("<u4")
 # How much a task remembers of the pre-tokens that it has cut, and what an entry costs at least.
 CACHE_BYTES, ENTRY_BYTES = 60_000_000, 150
+# A list of pre-tokens takes some thirty times the memory of their text, so it is kept this short.
+PRE_TOKENS_PER_STEP = 100_000
 
 
 @dataclass(frozen=True)
@@ -93,11 +97,7 @@ class Codec:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of UTF-8 `text` as little-endian unsigned 32-bit integers."""
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        pre_tokens = self._split(text.decode(errors="replace"))
-        return b"".join([known.get(token) or self._cut(token) for token in pre_tokens])
+        return b"".join(map(self._encode_step, self._split(text.decode(errors="replace"))))
 
     def encode_all(self, texts: pa.Array) -> list[bytes]:
         return [self.encode(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -114,11 +114,21 @@ class Codec:
         pieces = self._model.id_to_piece(list(range(self._model.unk_id())))
         return pa.array([piece.translate(TO_BYTES).encode("latin-1") for piece in pieces])
 
-    def _split(self, text: str) -> list[str]:
-        if not LATER_CHARACTER.search(text):
-            return self._pattern.findall(text)
+    def _split(self, text: str) -> Iterator[list[str]]:
+        """All pre-tokens of `text` in order, in lists of at most `PRE_TOKENS_PER_STEP`."""
         masked = LATER_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", text)
-        return [text[found.start() : found.end()] for found in self._pattern.finditer(masked)]
+        if len(text) <= PRE_TOKENS_PER_STEP and masked == text:
+            yield self._pattern.findall(text)
+            return
+        pre_tokens = (text[found.start() : found.end()] for found in self._pattern.finditer(masked))
+        while step := list(itertools.islice(pre_tokens, PRE_TOKENS_PER_STEP)):
+            yield step
+
+    def _encode_step(self, pre_tokens: list[str]) -> bytes:
+        if self._known_bytes > CACHE_BYTES:
+            self._known, self._known_bytes = {}, 0
+        known = self._known
+        return b"".join([known.get(token) or self._cut(token) for token in pre_tokens])
 
     def _cut(self, pre_token: str) -> bytes:
         letters = _spell(pre_token.encode())

@@ -3,6 +3,7 @@ import os
 import random
 import struct
 import sys
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -48,7 +49,9 @@ def packed(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def test_any_text_is_cut_as_by_tiktoken(ranks, vocabulary):
+@pytest.mark.parametrize("step", [bpe.PRE_TOKENS_PER_STEP, 2])
+def test_any_text_is_cut_as_by_tiktoken(ranks, vocabulary, step, monkeypatch):
+    monkeypatch.setattr(bpe, "PRE_TOKENS_PER_STEP", step)
     codec, encode = bpe.Codec(vocabulary), expected_encoder(ranks)
 
     @settings(max_examples=300, deadline=None)
@@ -87,6 +90,18 @@ def test_a_token_that_no_merge_reaches_is_used_only_for_a_whole_pre_token():
         assert codec.encode(text.encode()) == packed(encode(text))
 
 
+def test_a_long_text_takes_little_more_memory_than_its_ids(ranks, vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "PRE_TOKENS_PER_STEP", 500)
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 50_000)
+    codec, text = bpe.Codec(vocabulary), prose(random.Random(1), 40_000, vocabulary=10**8)
+    tracemalloc.start()
+    ids = codec.encode(text.encode())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids == packed(expected_encoder(ranks)(text))
+    assert peak < 3 * (len(text) + len(ids))
+
+
 def test_incomplete_ranks_are_refused():
     single = {bytes([byte]): byte for byte in range(256)}
     for ranks in ({b"a": 0}, single | {b"ab": 300}):
