@@ -1,8 +1,9 @@
 """Groups of near-duplicate embeddings: a random-projection forest proposes, and cosines confirm.
 
-Vectors are compared within the leaves of the forest, and the confirmed links are united into
-components. A pair may meet in many leaves, so links are counted afterwards, within each component,
-where every pair meets once. Neither step lists pairs: a task returns one row per linked vector.
+Equal vectors first become one node, which stands for its `copies`. Nodes are compared within the
+leaves of the forest, and the confirmed links are united into components. A pair may meet in many
+leaves, so links are counted afterwards, within each component, where every pair meets once. Neither
+step lists pairs: a task returns one row per linked node.
 """
 
 import functools
@@ -22,6 +23,7 @@ from rooftally.operators.components import connected_components
 from rooftally.operators.joins import skew_join
 from rooftally.sources.scratch import materialize
 
+MEMBER = ("node", "copies", "embedding")
 BLOCK_ROWS = 1024
 # Keeps rounding from admitting a vector to a core to which it does not belong.
 ROUNDING = 1e-9
@@ -40,33 +42,56 @@ def find_embedding_duplicates(
     id has a null `component_id`, and its rows are kept. Other columns are ignored.
     """
     takes_part = F.isnotnull("label") & is_usable("embedding")
-    space = F.when(takes_part, F.struct("label", F.size("embedding").alias("dimension")))
-    node = F.monotonically_increasing_id().alias("node")
-    rows = materialize(embeddings.select(node, "vec_id", "embedding", space.alias("space")))
+    hashes = (F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2))
+    rows = embeddings.select("vec_id", "label", "embedding", F.array(*hashes).alias("fingerprint"))
+    space = F.struct("label", F.size("embedding").alias("dimension"))
+    nodes = materialize(
+        rows.where(takes_part)
+        .groupBy("fingerprint")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("vec_id").alias("first_id"),
+            F.any_value(space).alias("space"),
+            F.any_value("embedding").alias("embedding"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
 
-    links = _compare_within(_leaf_members(rows, forest), forest.min_cosine)
+    keyed = rows.select("vec_id", F.when(takes_part, F.col("fingerprint")).alias("fingerprint"))
+    found = skew_join(keyed, _link(nodes, forest), ["fingerprint"], "left")
+    component_id = F.coalesce("smallest_id", "vec_id")
+    return found.select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
+    )
+
+
+def _link(nodes: DataFrame, forest: ProjectionForest) -> DataFrame:
+    """`fingerprint`, `n_links` and `smallest_id` in reach of each node whose rows have links."""
+    links = _compare_within(_leaf_members(nodes, forest), forest.min_cosine)
     components = connected_components(links.select("node", "other"))
-    linked = materialize(rows.join(components.toDF("node", "group"), "node"))
-    counted = _compare_within(linked.select("group", "node", "embedding"), forest.min_cosine)
+    linked = materialize(nodes.join(components.toDF("node", "group"), "node"))
+    counted = _compare_within(linked.select("group", *MEMBER), forest.min_cosine)
     counts = counted.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
-    names = linked.groupBy("group").agg(F.min("vec_id").alias("smallest_id"))
+    names = linked.groupBy("group").agg(F.min("first_id").alias("smallest_id"))
     named = skew_join(linked.select("node", "group"), names, ["group"], cheap_rows=True)
-    component_id = F.coalesce("smallest_id", "vec_id")
     return (
-        rows.join(named, "node", "left")
+        nodes.join(named, "node", "left")
         .join(counts, "node", "left")
         .select(
-            "vec_id",
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            component_id.alias("component_id"),
-            component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
+            "fingerprint",
+            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("smallest_id", "first_id").alias("smallest_id"),
         )
+        .where(F.col("n_links") > 0)
     )
 
 
-def _leaf_members(rows: DataFrame, forest: ProjectionForest) -> DataFrame:
-    """A row for each vector and each leaf that it reaches, which is its `group`."""
+def _leaf_members(nodes: DataFrame, forest: ProjectionForest) -> DataFrame:
+    """A row for each node and each leaf that it reaches, which is its `group`."""
 
     def prepare() -> Computation:
         directions = functools.cache(forest.directions)
@@ -85,19 +110,19 @@ def _leaf_members(rows: DataFrame, forest: ProjectionForest) -> DataFrame:
 
         return route
 
-    rows = rows.where(F.isnotnull("space"))
     depth = F.greatest(F.ceil(F.log2(F.count("*") / forest.leaf_size)), F.lit(0))
-    depths = rows.groupBy("space").agg(depth.alias("depth"))
-    sized = skew_join(rows, depths, ["space"], cheap_rows=True)
+    depths = nodes.groupBy("space").agg(depth.alias("depth"))
+    sized = skew_join(nodes, depths, ["space"], cheap_rows=True)
     routed = with_computed(sized, F.struct("embedding", "depth"), "leaves array<bigint>", prepare)
     placed = materialize(routed).withColumn("leaf", F.explode("leaves"))
-    return placed.select(F.struct("space.*", "leaf").alias("group"), "node", "embedding")
+    return placed.select(F.struct("space.*", "leaf").alias("group"), *MEMBER)
 
 
 def _compare_within(members: DataFrame, min_cosine: float) -> DataFrame:
     """The links within each `group`, as rows of a `node`, an `other` that it reaches and `n_links`.
 
-    The rows connect what the links connect, and a node's `n_links` add up to its number of links.
+    The rows connect what the links connect, and a node's `n_links` add up to the `copies` of all
+    other nodes that it is linked with.
 
     A group beyond one block is mostly a crowd of near copies. Its core, the vectors within half the
     greatest allowed angle of its mean, are all linked with each other and need not be compared.
@@ -112,11 +137,11 @@ def _compare_within(members: DataFrame, min_cosine: float) -> DataFrame:
     least = math.sqrt((1 + min_cosine) / 2) + ROUNDING
     is_core = F.isnotnull("centre") & (dot("embedding", "centre") > lengths * least)
 
-    core = materialize(centred.where(is_core).select("group", "node"))
-    hubs = core.groupBy("group").agg(
-        F.min("node").alias("other"), (F.count("*") - 1).alias("n_links")
+    core = materialize(centred.where(is_core).select("group", "node", "copies"))
+    hubs = core.groupBy("group").agg(F.min("node").alias("other"), F.sum("copies").alias("rows"))
+    within_cores = skew_join(core, hubs, ["group"], cheap_rows=True).select(
+        "node", "other", (F.col("rows") - F.col("copies")).alias("n_links")
     )
-    within_cores = skew_join(core, hubs, ["group"], cheap_rows=True).drop("group")
     marked = centred.withColumn("is_probe", ~is_core).drop("centre")
     return within_cores.unionByName(_compare_probes(marked, min_cosine))
 
@@ -137,10 +162,10 @@ def _compare_probes(members: DataFrame, min_cosine: float) -> DataFrame:
         nodes, units = tile["node"].to_numpy(), unit_rows(as_matrix(tile["embedding"]))
         probes, targets = (np.flatnonzero(tile[side]) for side in ("is_probe", "is_target"))
         is_link = (units[probes] @ units[targets].T >= min_cosine) & (probes[:, None] != targets)
-        counts = np.zeros(len(nodes), np.int64)
-        counts[probes] += is_link.sum(axis=1)
+        copies, counts = tile["copies"].to_numpy(), np.zeros(len(nodes), np.int64)
+        counts[probes] += is_link @ copies[targets]
         # A vector that is nowhere a probe counts its links where it is a target.
-        counts[targets] += is_link.sum(axis=0) * tile["is_core"].to_numpy()[targets]
+        counts[targets] += (copies[probes] @ is_link) * tile["is_core"].to_numpy()[targets]
         left, right = (side[ends] for side, ends in zip((probes, targets), np.nonzero(is_link)))
         others = nodes[smallest_reachable(left, right, len(nodes))]
         found = pa.table({"node": nodes, "other": others, "n_links": counts})

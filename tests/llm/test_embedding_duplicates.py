@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from rooftally.llm import embedding_duplicates
 from rooftally.llm.embedding_duplicates import find_embedding_duplicates
@@ -41,6 +42,7 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, any_size, monkeypatch)
     close, apart = turned(rng, loners[10:30], 0.931), turned(rng, loners[30:50], 0.929)
     units = np.vstack([loners, crowd, *chain, close, apart, loners[[2] * 70]])
     vectors = (units * rng.lognormal(size=(len(units), 1))).astype(np.float32)
+    vectors = np.vstack([vectors, vectors[rng.integers(len(vectors), size=300)]])
     labels = (np.arange(len(vectors)) % 10 == 9).astype(int)
     ids = rng.permutation(len(vectors)).tolist()
 
@@ -53,6 +55,16 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, any_size, monkeypatch)
     assert_rows(found, ((*row, row[0] == row[2]) for row in zip(ids, counts, firsts)))
 
 
+def test_several_crowds_of_copies_are_not_compared_pair_by_pair(spark):
+    # The first two directions are linked, and the third is just too far from the second.
+    directions = F.lit([[1.0, 0.0], [1.0, 0.3], [1.0, 0.8]])
+    embedding = F.get(directions, (F.col("id") % 3).cast("int")).alias("embedding")
+    table = spark.range(600_000).select(F.col("id").alias("vec_id"), embedding)
+    found = find_embedding_duplicates(table.withColumn("label", F.lit(0)))
+    summary = found.groupBy("component_id", "n_links").agg(F.count("*"), F.count_if("kept"))
+    assert_rows(summary, [(0, 399_999, 400_000, 1), (2, 199_999, 200_000, 1)])
+
+
 def test_repeats_and_vectors_that_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0]]
