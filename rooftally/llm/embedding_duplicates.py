@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from rooftally.functions.graphs import smallest_reachable
 from rooftally.llm.batches import Computation, as_lists, with_computed
 from rooftally.llm.projection_forest import ProjectionForest
-from rooftally.llm.tiles import compare_in_tiles
 from rooftally.llm.vectors import as_matrix, dot, is_usable, unit_rows
 from rooftally.operators.components import connected_components
 from rooftally.operators.joins import skew_join
+from rooftally.operators.tiles import compare_in_tiles
 from rooftally.sources.scratch import materialize
 
 MEMBER = ("node", "copies", "embedding")

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from rooftally.llm.batches import Computation, as_lists, with_computed
 from rooftally.llm.minhash import CirculantHasher, MinHash, shingle_sets
 from rooftally.llm.rows import fetch_rows, keyed_rows, number_copies
-from rooftally.llm.tiles import compare_in_tiles
 from rooftally.operators.components import connected_components
 from rooftally.operators.joins import broadcast_if_small, skew_join
+from rooftally.operators.tiles import compare_in_tiles
 from rooftally.sources.scratch import materialize
 
 # A block of a tile holds about this many shingles, and a set counts as at least so many.

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.collision_index import CollisionCounting, CollisionIndex
-from rooftally.llm.tiles import compare_in_tiles
 from rooftally.llm.vectors import as_matrix, is_usable
 from rooftally.operators.ranking import top_rows_per_group
+from rooftally.operators.tiles import compare_in_tiles
 from rooftally.sources.scratch import materialize
 
 # A block holds about this many numbers: the components and the projections of its vectors.

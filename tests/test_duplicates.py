@@ -1,5 +1,7 @@
+import itertools
 import random
 
+from rooftally.operators import duplicates
 from rooftally.operators.duplicates import match_similar_offers, same_flat_groups
 from tests.support import assert_rows, sightings, week
 
@@ -70,3 +72,34 @@ def test_titles_confirm_twins_with_missing_facts_or_on_the_default_pin(spark, an
     twins = [(f"{name} 2", f"{name} 1") for name in ("bare", "dated", "mixed")]
     matches = match_similar_offers(sightings(spark, rows)).select("id", "matched_id")
     assert_rows(matches, [*twins, ("pinned twin", "pinned a")])
+
+
+def advert(name, title, latitude=46.0):
+    flat = {"rooms": 2, "usable_area": 50, "construction_year": 2020, "built_area": 60}
+    return flat | {"id": name, "title": title, "latitude": latitude, "longitude": 23, "price": 9e4}
+
+
+def test_many_adverts_of_one_flat_do_not_make_its_pin_a_placeholder(spark):
+    rows = [advert(f"ad {word}", word) for word in "abcdefghijkl"]
+    rows += [advert(f"elsewhere {n}", "Flat", 47 + n / 500) for n in range(1500)]
+    matches = match_similar_offers(sightings(spark, rows)).select("id", "matched_id", "group_size")
+    assert_rows(matches, [(f"ad {word}", "ad a", 12) for word in "bcdefghijkl"])
+
+
+def test_similar_titles_confirm_twins_on_and_beside_a_placeholder_pin(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "TITLES_PER_BLOCK", 16, raising=False)
+    rng = random.Random(1)
+    titles = {f"pinned {n:02}": set(rng.sample("abcdefghijklmn", 4)) for n in range(40)}
+    rows = [advert(name, " ".join(words)) for name, words in titles.items()]
+    titles["shifted"] = titles["pinned 00"]
+    rows += [advert("shifted", " ".join(titles["shifted"]), 46.00005), advert("untitled", None)]
+
+    groups = {name: {name} for name in titles}
+    for one, other in itertools.combinations(titles, 2):
+        if len(titles[one] & titles[other]) / len(titles[one] | titles[other]) > 0.5:
+            merged = groups[one] | groups[other]
+            groups |= dict.fromkeys(merged, merged)
+    expected = [(name, min(like), len(like)) for name, like in groups.items() if name != min(like)]
+    assert len({first for _, first, _ in expected}) > 1
+    matches = match_similar_offers(sightings(spark, rows)).select("id", "matched_id", "group_size")
+    assert_rows(matches, expected)
