@@ -91,6 +91,9 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     length and its digests. Its `payload_digest` is the base32 SHA-1 of the `payload` that was read,
     or for a revisit what its header states.
 
+    The records and gaps inside one gzip member share its `offset` and `length`. A member of several
+    records that is cut off keeps those before the cut, and a corrupt one those with a right digest.
+
     Files are read in splits, and the result does not depend on `split_bytes`.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
@@ -218,7 +221,8 @@ def _spans(file: str, start: int, stop: int) -> Iterator[Span]:
 
 
 def _rows(file: str, span: Span) -> Iterator[dict]:
-    place = {"file": file, "offset": span.start, "length": span.end - span.start}
+    length = (span.member_end or span.end) - span.start
+    place = {"file": file, "offset": span.start, "length": length}
     if span.damage:
         yield place | {"damage": span.damage}
     for record in span.records:

@@ -3,11 +3,11 @@
 import base64
 import contextlib
 import hashlib
+import itertools
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from io import BytesIO
 from typing import BinaryIO
 
 BLANK_LINE = b"\r\n\r\n"
@@ -17,6 +17,11 @@ RECORD_START = re.compile(GZIP_MAGIC + b"|" + VERSION_LINE.pattern)
 REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 DIGEST_ALGORITHMS = ("sha1", "sha256", "sha512", "md5")
 READ_BYTES = 8192
+# A mark that lies across two reads has at most this many bytes in the first.
+OVERLAP_BYTES = len(b"WARC/1.1\r\n") - 1
+# A gzip member with more content is not held while it is checked, but inflated a second time.
+HELD_MEMBER_BYTES = 2**24
+TRUNCATED_MEMBER, CORRUPT_MEMBER = "truncated gzip member", "corrupt gzip member"
 # A larger header is taken for damage. A larger block would not fit into a row.
 MAX_HEADER_BYTES, MAX_BLOCK_BYTES = 2**24, 2**30
 
@@ -36,12 +41,17 @@ class Record:
 
 @dataclass(frozen=True)
 class Span:
-    """The bytes from `start` to before `end`: one gzip member, one plain record, or a gap."""
+    """The bytes from `start` to before `end`: a record or a gap.
+
+    The records and gaps inside one gzip member all have its `start` and `member_end`. The last of
+    them takes up the member's bytes, and the others end where they start.
+    """
 
     start: int
     end: int
     records: list[Record]
     damage: str | None = None
+    member_end: int | None = None
 
 
 def sha1_base32(data: bytes) -> str:
@@ -59,59 +69,194 @@ def salvage(file: BinaryIO, start: int, stop: int) -> Iterator[Span]:
     """Spans that follow one another without a hole, from `start` until one reaches `stop`.
 
     Where a check fails, a gap runs up to the next gzip member or version line at which all checks
-    pass, or to the end of the file. Only one span is in memory at a time.
+    pass, or to the end of the file. Inside a gzip member, which may be of any size, it runs up to
+    the next sound record of the content. Records are read as they are asked for.
     """
     while start < stop:
         try:
-            span = _read_span(file, start)
+            for span in _read_spans(file, start):
+                yield span
+                start = span.end
         except Damage as damage:
-            span = Span(start, _next_sound_start(file, start + 1), [], str(damage))
-        yield span
-        start = span.end
+            gap = Span(start, _next_sound_start(file, start + 1), [], str(damage))
+            yield gap
+            start = gap.end
 
 
 def _next_sound_start(file: BinaryIO, offset: int) -> int:
     while True:
         file.seek(offset)
-        # The overlap finds a mark that lies across two reads.
-        data = file.read(READ_BYTES + len(b"WARC/1.1\r\n") - 1)
+        data = file.read(READ_BYTES + OVERLAP_BYTES)
         for mark in RECORD_START.finditer(data):
             with contextlib.suppress(Damage):
-                return _read_span(file, offset + mark.start()).start
+                return next(_read_spans(file, offset + mark.start())).start
         if len(data) <= READ_BYTES:
             return offset + len(data)
         offset += READ_BYTES
 
 
-def _read_span(file: BinaryIO, start: int) -> Span:
+def _read_spans(file: BinaryIO, start: int) -> Iterator[Span]:
+    """The plain record or the gzip member at `start`; raises `Damage` where a gap must follow."""
     file.seek(start)
-    is_compressed = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
-    file.seek(start)
-    if not is_compressed:
-        records = [_read_record(file)]
-    else:
-        content = _inflate_member(file)
-        member = BytesIO(content)
-        records = [_read_record(member)]
-        while member.tell() < len(content):
-            records.append(_read_record(member))
-    return Span(start, file.tell(), records)
-
-
-def _inflate_member(file: BinaryIO) -> bytes:
-    """The content of one gzip member, checked against its CRC and its length."""
-    inflater, content = zlib.decompressobj(wbits=31), bytearray()
-    while not inflater.eof:
-        if not (data := file.read(READ_BYTES)):
-            raise Damage("truncated gzip member")
+    if file.read(len(GZIP_MAGIC)) != GZIP_MAGIC:
+        file.seek(start)
+        record = _read_record(file)
+        yield Span(start, file.tell(), [record])
+        return
+
+    member = _Member(file, start)
+    end, found = member.salvage()
+    for item, following in itertools.pairwise(itertools.chain(found, [None])):
+        records, damage = ([item], None) if isinstance(item, Record) else ([], item)
+        yield Span(start, start if following else end, records, damage, end)
+    if member.damage:
+        raise Damage(member.damage)
+
+
+class _Member:
+    """A gzip member, which is checked against its CRC and its length before any record is read."""
+
+    def __init__(self, file: BinaryIO, start: int):
+        self._file, self._start, self._end = file, start, start
+        self.damage: str | None = None
+        held, size = [], 0
         try:
-            content += inflater.decompress(data)
-        except zlib.error:
-            raise Damage("corrupt gzip member") from None
-        if len(content) > MAX_BLOCK_BYTES:
-            raise Damage("oversized gzip member")
-    file.seek(file.tell() - len(inflater.unused_data))
-    return bytes(content)
+            for piece, self._end in self._inflate():
+                size += len(piece)
+                if size <= HELD_MEMBER_BYTES:
+                    held.append(piece)
+        except Damage as damage:
+            self.damage = str(damage)
+        self._held = held if size <= HELD_MEMBER_BYTES and not self.damage else None
+
+    def salvage(self) -> tuple[int, Iterator[Record | str]]:
+        """Where the usable bytes end, and their records and reasons for gaps, with some record.
+
+        A broken member is usable up to its last sound record, unless that is all its content.
+        """
+        if not self.damage:
+            found = (item for item, _ in self._items())
+            head = list(itertools.islice(found, 2))
+            if not any(isinstance(item, Record) for item in head):
+                raise Damage(head[0] if head else "no version line")
+            return self._end, itertools.chain(head, found)
+
+        count = usable = size = 0
+        for count, (item, end) in enumerate(self._items(), 1):
+            if isinstance(item, Record):
+                usable, size = count, end
+        if not usable or count == 1:
+            raise Damage(self.damage)
+        found = (item for item, _ in itertools.islice(self._items(), usable))
+        return self._offset_of(size - 1), found
+
+    def _items(self) -> Iterator[tuple[Record | str, int]]:
+        return _Content(self._held or self._pieces()).items(self.damage == CORRUPT_MEMBER)
+
+    def _pieces(self) -> Iterator[bytes]:
+        with contextlib.suppress(Damage):
+            yield from (piece for piece, _ in self._inflate(bytewise_from=self._end))
+
+    def _offset_of(self, position: int) -> int:
+        """The byte of the file with which the content's byte at `position` becomes known."""
+
+        def read_before(bytewise_from: int) -> int:
+            size, offset = 0, self._start
+            for piece, end in self._inflate(bytewise_from):
+                if (size := size + len(piece)) > position:
+                    break
+                offset = end
+            return offset
+
+        return read_before(min(read_before(self._end), self._end))
+
+    def _inflate(self, bytewise_from: int | None = None) -> Iterator[tuple[bytes, int]]:
+        """Pieces of the content, each with the offset up to which the file has been used.
+
+        A read that fails gives nothing, so what lies just before a break is only got byte by byte.
+        """
+        inflater, offset = zlib.decompressobj(wbits=31), self._start
+        while not inflater.eof:
+            self._file.seek(offset)
+            is_bytewise = bytewise_from is not None and offset >= bytewise_from
+            if not (data := self._file.read(1 if is_bytewise else READ_BYTES)):
+                raise Damage(TRUNCATED_MEMBER)
+            try:
+                piece = inflater.decompress(data)
+            except zlib.error:
+                raise Damage(CORRUPT_MEMBER) from None
+            offset += len(data) - len(inflater.unused_data)
+            yield piece, offset
+
+
+class _Content:
+    """Inflated bytes as a file that holds them only from the start of the current record."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._held = filter(None, pieces), bytearray()
+        self._dropped = self._at = 0
+
+    def items(self, needs_digest: bool) -> Iterator[tuple[Record | str, int]]:
+        """Each sound record with its end, and the reason for each gap with its start."""
+        is_in_gap = False
+        while self._held or self._extend():
+            try:
+                record = _read_record(self)
+            except Damage as damage:
+                if not is_in_gap:
+                    yield str(damage), self._dropped
+                is_in_gap = True
+                self._skip_to_version_line()
+                continue
+            is_proven = not needs_digest or _states_digest(record)
+            if is_proven:
+                self._drop(self._at)
+                yield record, self._dropped
+            else:
+                if not is_in_gap:
+                    yield CORRUPT_MEMBER, self._dropped
+                self._drop(self._at)
+            is_in_gap = not is_proven
+
+    def read(self, size: int) -> bytes:
+        while len(self._held) < self._at + size and self._extend():
+            pass
+        data = bytes(memoryview(self._held)[self._at : self._at + size])
+        self._at += len(data)
+        return data
+
+    def readline(self, limit: int) -> bytes:
+        searched, stop = self._at, self._at + limit
+        while (found := self._held.find(b"\n", searched, stop)) < 0:
+            searched = len(self._held)
+            if searched >= stop or not self._extend():
+                return self.read(limit)
+        return self.read(found + 1 - self._at)
+
+    def _skip_to_version_line(self) -> None:
+        self._drop(1)
+        while not (mark := VERSION_LINE.search(self._held)):
+            self._drop(max(len(self._held) - OVERLAP_BYTES, 0))
+            if not self._extend():
+                break
+        self._drop(mark.start() if mark else len(self._held))
+
+    def _extend(self) -> bool:
+        self._held += (piece := next(self._pieces, b""))
+        return bool(piece)
+
+    def _drop(self, size: int) -> None:
+        del self._held[:size]
+        self._dropped, self._at = self._dropped + size, 0
+
+
+def _states_digest(record: Record) -> bool:
+    """Whether a digest of its own vouches for a record, which the CRC of its member does not."""
+    block, payload = (record.fields.get(f"warc-{part}-digest", "") for part in ("block", "payload"))
+    known = tuple(f"{algorithm}:" for algorithm in DIGEST_ALGORITHMS)
+    return block.lower().startswith(known) or (
+        payload.lower().startswith(known) and _has_digest(record.payload, payload)
+    )
 
 
 def _read_record(file: BinaryIO) -> Record:

@@ -5,6 +5,7 @@ import hashlib
 import io
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -76,6 +77,58 @@ def test_a_gap_names_the_failed_check(damaged, reason):
     assert salvaged(data + cut_off) == [b"1", b"2", reason, b"3", "truncated gzip member"]
 
 
+def test_the_size_limit_holds_for_each_record_of_a_gzip_member(monkeypatch):
+    monkeypatch.setattr("rooftally.llm.warc_records.MAX_BLOCK_BYTES", 1000)
+    sound = [b"%d" % n * 300 for n in range(20)]
+    data = gzip.compress(b"".join(map(resource, [*sound, b"x" * 1001, *sound])))
+    assert salvaged(data) == [*sound, "bad content length", *sound]
+
+
+def test_a_large_gzip_member_is_not_held_in_memory():
+    data = gzip.compress(resource(b"x" * 2**18) * 400, 1)
+    tracemalloc.start()
+    try:
+        count = sum(len(span.records) for span in salvage(io.BytesIO(data), 0, len(data)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert count == 400 and peak < 40 * 2**20
+
+
+def test_a_bad_record_spares_its_neighbours_in_a_gzip_member(spark, tmp_path):
+    payloads = [random.Random(n).randbytes(READ_BYTES) for n in range(3)]
+    # Made-up damage: junk, a changed block, and a length that reaches into the next record.
+    bad = [b"junk", resource(b"abc").replace(b"abc", b"abd"), resource(b"x" * 500)[:-400]]
+    data = gzip.compress(b"".join(a + resource(b) for a, b in zip(bad, payloads)) + b"WARC/1.")
+    reasons = ["no version line", "wrong block digest", "block does not end where its length says"]
+    assert salvaged(data) == [*itertools.chain(*zip(reasons, payloads)), reasons[0]]
+
+    (tmp_path / "stream.warc.gz").write_bytes(data)
+    expected = [(0, len(data), None, reason) for reason in [*reasons, reasons[0]]]
+    expected += [(0, len(data), payload, None) for payload in payloads]
+    for split_bytes in (10**9, 5000):
+        found = read_archives(spark, str(tmp_path), split_bytes)
+        assert_rows(found.select("offset", "length", "payload", "damage"), expected)
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_broken_gzip_member_keeps_the_records_before_the_break(level):
+    payloads = [random.Random(n).randbytes(500).hex().encode() for n in range(40)]
+    data = gzip.compress(b"".join(map(resource, payloads)), level)
+    after = gzip.compress(resource(b"after"))
+    # Made-up damage: a cut in the last record, a wrong CRC, and none at all.
+    assert salvaged(data[:-200]) == [*payloads[:-1], "truncated gzip member"]
+    for trailer in (b"12345678", b""):
+        assert salvaged(data[:-8] + trailer + after) == [*payloads, "corrupt gzip member", b"after"]
+
+
+def test_a_corrupt_gzip_member_keeps_no_record_without_a_digest():
+    # Made-up damage: a wrong CRC, and a record that has no digest to make up for it.
+    unproven = resource(b"2").replace(b"WARC-Block-Digest", b"X-Note")
+    data = gzip.compress(resource(b"1") + unproven + resource(b"3"))[:-8] + b"12345678"
+    assert salvaged(data) == [b"1", "corrupt gzip member", b"3", "corrupt gzip member"]
+
+
 def test_salvage_does_not_depend_on_the_splits(spark, tmp_path):
     rng, folder = random.Random(1), tmp_path / "old archives"
     # One payload is itself an archive, whose records must not be taken for ours.
