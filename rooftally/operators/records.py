@@ -1,23 +1,27 @@
 """From the lines of the drop folder to numbered CSV records, by one rule at every size.
 
 A quote opens only at the start of a field. A line that ends inside quotes is continued by the next
-ones, up to a closing quote at the end of a field. If another kind of quote, the end of the file or
-`MAX_RECORD_LINES` comes first, the opening quote was a stray one and each line stays a record.
+ones, up to a closing quote at the end of a field. If another kind of quote or the end of the file
+comes first, the opening quote was a stray one and each line stays a record. A record may have any
+number of lines. Beyond `MAX_RECORD_LINES` it must have as many fields as the header while most of
+its lines do not, which tells it from sound records between two stray quotes.
 
 Spark's CSV reader follows quoted line breaks only by reading a whole file in one task, and lets an
-unclosed quote take all that follows. Here files are read in splits, and only an outline of each,
-with the few lines whose quotes matter, is put in order.
+unclosed quote take all that follows. Here files are read in splits. Each block of lines is read as
+if it began outside quotes and as if inside, and only one row per block is put in file order.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rooftally.functions.files import record_fields
 from rooftally.operators.frames import compute_once
 from rooftally.operators.joins import skew_join
 from rooftally.sources.scratch import materialize
 
 RECORD = ["file_path", "record_no", "arrived_at"]
 BLOCK = ["file_path", "split", "block"]
+READING = [*BLOCK, "begins_open"]
 LINES_PER_BLOCK = 512
 MAX_RECORD_LINES = 10_000
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -35,15 +39,19 @@ def number_records(scan: DataFrame) -> DataFrame:
     block = F.col("place") - F.col("place") % LINES_PER_BLOCK
     lines = materialize(placed.withColumns({"block": block, "mark": mark}))
 
-    own_run = F.element_at(F.filter("runs", lambda run: run["place"] <= F.col("place")), -1)
-    line_no, joined_lines = F.col("place") - F.col("run.place") + 1, F.col("run.joined_lines")
-    record_no = F.col("run.base") + F.greatest(line_no, joined_lines)
-    in_blocks = skew_join(lines, _number_runs(_outline(lines)), BLOCK, cheap_rows=True)
-    numbered = compute_once(in_blocks, "run", own_run).withColumn("record_no", record_no)
+    readings = materialize(_read_both_ways(_outline(lines)))
+    chain = _chain_blocks(_summarize(readings))
+    blocks = materialize(_number_runs(readings, chain))
+    if not blocks.where("may_be_long").isEmpty():
+        strays = _stray_quotes(_number_lines(lines, blocks))
+        is_sound = F.col("closes_later") & F.isnull("is_stray")
+        chain = chain.join(strays, ["file_path", "tail"], "left")
+        blocks = materialize(_number_runs(readings, chain.withColumn("closes_later", is_sound)))
+    numbered = _number_lines(lines, blocks)
 
     in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
-    joined = numbered.where(line_no <= joined_lines).groupBy(RECORD)
-    single = numbered.where(line_no > joined_lines).select(*RECORD, "text")
+    joined = numbered.where("is_joined").groupBy(RECORD)
+    single = numbered.where(~F.col("is_joined")).select(*RECORD, "text")
     longer = materialize(joined.agg(F.array_join(in_order, "\n").alias("text")))
     return single.union(longer).toDF(*RECORD, "record_text")
 
@@ -84,29 +92,154 @@ def _outline(lines: DataFrame) -> DataFrame:
     return blocks.withColumn("heads", heads).select(*BLOCK, F.inline(F.transform("heads", run)))
 
 
-def _number_runs(outline: DataFrame) -> DataFrame:
-    """Per block its `runs`, each with how many of its first lines belong to a longer record."""
-    in_file = Window.partitionBy("file_path").orderBy("split", "block", "run_no")
-    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    span = Window.partitionBy("file_path", "span")
+def _so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _follow_quotes(
+    rows: DataFrame, order: WindowSpec, opens: Column, keeps: Column, begins_open: Column
+) -> DataFrame:
+    """Add whether a quote `was_open` before each row and `is_open` after it."""
+    # A row settles the state, turns it over or leaves it; only the turns since it was set count.
+    settles = F.when(opens == keeps, F.col("turns") + opens.cast("int"))
+    settled = F.coalesce(F.last(settles, True).over(_so_far(order)), begins_open.cast("int"))
+    return (
+        rows.withColumn("turns", F.count_if(opens & ~keeps).over(_so_far(order)))
+        .withColumn("is_open", (settled + F.col("turns")) % 2 == 1)
+        .withColumn("was_open", F.coalesce(F.lag("is_open").over(order), begins_open))
+    )
+
 
-    # A line settles the state, turns it over or leaves it; only the turns since it was set count.
+def _read_both_ways(outline: DataFrame) -> DataFrame:
+    """Two rows per block: its `runs` and counts if it begins outside quotes, and if inside.
+
+    `closes` tells whether the quote that it begins in ends properly, and is null if none ends. The
+    block has `carried` fewer `records` if that quote makes a record, and `pending` fewer if the
+    quote that it ends in does.
+    """
+    in_block = Window.partitionBy(READING).orderBy("run_no")
+    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far, in_span = _so_far(in_block), Window.partitionBy(*READING, "span")
+
+    span, is_open, continues = F.col("span"), F.col("is_open"), F.col("continues")
+    is_closed, goes_on = F.col("is_closed"), F.col("goes_on")
+    absorbed = F.col("held") - (~continues).cast("int")
+    records = F.col("lines") - F.when(is_closed & (span > 0), absorbed).otherwise(0)
+    carried = F.when(is_closed & (span == 0), absorbed).otherwise(0)
+    pending = F.when(goes_on, absorbed).otherwise(0)
+    state = ("continues", "span", "is_closed", "goes_on")
+    run = ("run_no", "place", *state, "held", "base", "carried", "pending")
+
+    both = outline.withColumn("begins_open", F.explode(F.lit([False, True])))
     opens, keeps = F.col("opens"), F.coalesce("keeps", "opens")
-    settled = F.last(F.when(opens == keeps, F.col("turns") + opens.cast("int")), True).over(so_far)
-    is_open, continues = F.col("is_open"), F.col("continues")
-    held = F.when(is_open, F.col("lines")).otherwise(F.least("lines", F.lit(1)))
-    is_closed = F.bool_or(continues & ~is_open).over(span)
-    is_record = is_closed & (F.sum(held).over(span) <= MAX_RECORD_LINES)
-    joined = F.col("joined_lines")
-    absorbed = F.when(continues | (joined == 0), joined).otherwise(joined - 1)
-    run = F.struct("run_no", "place", "joined_lines", "base")
     return (
-        outline.withColumn("turns", F.count_if(opens & ~keeps).over(so_far))
-        .withColumn("is_open", (F.coalesce(settled, F.lit(0)) + F.col("turns")) % 2 == 1)
-        .withColumn("continues", F.lag(is_open, 1, False).over(in_file) & F.isnotnull("keeps"))
+        _follow_quotes(both, in_block, opens, keeps, F.col("begins_open"))
+        .withColumn("continues", F.col("was_open") & F.isnotnull("keeps"))
         .withColumn("span", F.count_if(~continues).over(so_far))
-        .withColumn("joined_lines", F.when(is_record, held).otherwise(0))
-        .withColumn("base", F.sum(F.col("lines") - absorbed).over(so_far) - F.col("lines"))
-        .groupBy(BLOCK)
-        .agg(F.sort_array(F.collect_list(run)).alias("runs"))
+        .withColumn("goes_on", F.last(is_open).over(whole) & (span == F.last(span).over(whole)))
+        .withColumn("is_closed", F.bool_or(continues & ~is_open).over(in_span))
+        .withColumn("held", F.when(is_open, F.col("lines")).otherwise(F.least("lines", F.lit(1))))
+        .withColumn("base", F.sum(records).over(so_far) - F.col("lines"))
+        .withColumn("carried", F.sum(carried).over(so_far))
+        .withColumn("pending", F.sum(pending).over(so_far))
+        .groupBy(READING)
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*run))).alias("runs"),
+            F.bool_or(goes_on).alias("ends_open"),
+            F.bool_or(F.when((span == 0) & ~goes_on, is_closed)).alias("closes"),
+            F.sum(records).alias("records"),
+            F.sum(carried).alias("carried"),
+            F.sum(pending).alias("pending"),
+        )
+    )
+
+
+def _summarize(readings: DataFrame) -> DataFrame:
+    """One narrow row per block, with its state and counts as read from `outside` and `inside`."""
+    summary = F.struct("ends_open", "closes", "records", "carried", "pending")
+    begins_open = F.col("begins_open")
+    return readings.groupBy(BLOCK).agg(
+        F.max(F.when(~begins_open, summary)).alias("outside"),
+        F.max(F.when(begins_open, summary)).alias("inside"),
+    )
+
+
+def _chain_blocks(summaries: DataFrame) -> DataFrame:
+    """The right reading of each block. Blocks that end in the same quote share their `tail`."""
+    in_file = Window.partitionBy("file_path").orderBy("split", "block")
+    in_tail = Window.partitionBy("file_path", "tail")
+    opens, keeps = F.col("outside.ends_open"), F.col("inside.ends_open")
+    reading = F.when(F.col("was_open"), F.col("inside")).otherwise(F.col("outside"))
+    passes_on = F.col("begins_open") & F.isnull("closes")
+    most_lines = F.sum("pending").over(in_tail) + 1 + LINES_PER_BLOCK
+    return (
+        _follow_quotes(summaries, in_file, opens, keeps, F.lit(False))
+        .withColumn("reading", reading)
+        .select(*BLOCK, F.col("was_open").alias("begins_open"), "reading.*")
+        .withColumn("tail", F.count_if(~passes_on).over(_so_far(in_file)))
+        .withColumn("next_closes", F.lead("closes").over(in_file).eqNullSafe(True))
+        .withColumn("closes_later", F.bool_or("next_closes").over(in_tail))
+        .withColumn("may_be_long", F.col("closes_later") & (most_lines > MAX_RECORD_LINES))
+    )
+
+
+def _number_runs(readings: DataFrame, chain: DataFrame) -> DataFrame:
+    """Per block its `runs`, each with how many of its first lines belong to a longer record."""
+    in_file = Window.partitionBy("file_path").orderBy("split", "block")
+    closes_earlier, closes_later = F.col("closes_earlier"), F.col("closes_later")
+
+    def absorbed(carried: Column, pending: Column) -> Column:
+        return closes_earlier.cast("int") * carried + closes_later.cast("int") * pending
+
+    records = F.col("records") - absorbed(F.col("carried"), F.col("pending"))
+    counted = (
+        chain.withColumn("closes_earlier", F.lag(closes_later, 1, False).over(in_file))
+        .withColumn("before", F.sum(records).over(_so_far(in_file)) - records)
+        .select(*READING, "tail", "closes_earlier", "closes_later", "may_be_long", "before")
+    )
+
+    def settle(run: Column) -> Column:
+        ends_here = run["is_closed"] & ((run["span"] > 0) | closes_earlier)
+        is_record = ends_here | (run["goes_on"] & closes_later)
+        base = F.col("before") + run["base"] - absorbed(run["carried"], run["pending"])
+        return F.struct(
+            run["place"].alias("place"),
+            run["continues"].alias("continues"),
+            F.when(is_record, run["held"]).otherwise(0).alias("joined_lines"),
+            base.alias("base"),
+        )
+
+    chosen = readings.select(*READING, "runs").join(counted, READING)
+    return chosen.select(*BLOCK, "tail", "may_be_long", F.transform("runs", settle).alias("runs"))
+
+
+def _number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add each line's `record_no`, whether it `is_joined` with others and if it `continues` one."""
+    own_run = F.element_at(F.filter("runs", lambda run: run["place"] <= F.col("place")), -1)
+    line_no, joined_lines = F.col("place") - F.col("run.place") + 1, F.col("run.joined_lines")
+    in_blocks = skew_join(lines, blocks, BLOCK, is_stored=True, cheap_rows=True)
+    return compute_once(in_blocks, "run", own_run).withColumns(
+        {
+            "record_no": F.col("run.base") + F.greatest(line_no, joined_lines),
+            "is_joined": line_no <= joined_lines,
+            "continues": (line_no <= joined_lines) & ((line_no > 1) | F.col("run.continues")),
+        }
     )
+
+
+def _stray_quotes(numbered: DataFrame) -> DataFrame:
+    """The `tail` of each very long quote that is no record, found without joining its lines."""
+    text, quote = F.col("text"), F.lit('"')
+    opened = F.when(F.col("continues"), F.concat(quote, text)).otherwise(text)
+    is_cut = F.col("is_joined") & opened.rlike(ENDS_INSIDE_QUOTES)
+    closed = F.when(is_cut, F.concat(opened, quote)).otherwise(opened)
+    fields = F.sum(F.size(record_fields(closed)) - 1) + 1
+
+    headers = numbered.where("record_no = 1").groupBy("file_path").agg(fields.alias("width"))
+    lines = skew_join(numbered.where("is_joined"), headers, ["file_path"], cheap_rows=True)
+    whole_lines = F.count_if(F.size(record_fields(text)) == F.col("width"))
+    is_record = (fields == F.col("width")) & (2 * whole_lines <= F.count("*"))
+    is_stray = ((F.count("*") > MAX_RECORD_LINES) & ~is_record).alias("is_stray")
+    quotes = lines.groupBy("file_path", "record_no", "width")
+    judged = quotes.agg(F.min("tail").alias("tail"), is_stray)
+    return judged.where("is_stray").select("file_path", "tail", "is_stray")

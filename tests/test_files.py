@@ -157,6 +157,23 @@ def test_records_do_not_depend_on_splits_and_stray_quotes_swallow_none(
     assert_rows(read_drop_folder(session, str(tmp_path)).drop("arrived_at"), expected)
 
 
+def test_a_record_of_very_many_lines_is_told_from_records_between_stray_quotes(spark, tmp_path):
+    header, long = "id,title,price", '1,"' + 'some ""long"", long text\n' * 12_000 + '",5'
+    between_strays = ['2,"opens,5', *["3,plain,5"] * 12_000, '4,tv 27",5']
+    files = {
+        "long.csv": [header, long, "2,plain,5"],
+        "both.csv": [header, long, *between_strays, long, '5,"two\nlines",5'],
+        "other_header.csv": ["id,title", *between_strays],
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes("".join(f"{text}\n" for text in content).encode())
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    expected = ((name, *record) for name in files for record in enumerate(files[name], start=1))
+    assert_rows(read_drop_folder(session, str(tmp_path)).drop("arrived_at"), expected)
+
+
 def test_strict_mode_fails_only_on_an_unknown_layout(records, csv_headers):
     align_files(
         records.where("file_path NOT LIKE '%unknown%'"), csv_headers, APARTMENT, strict=True
