@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.graphs import smallest_reachable
 from rooftally.operators.joins import skew_join
-from rooftally.sources.scratch import materialize
+from rooftally.sources.scratch import materialize, row_bound
 
 LINKS_PER_TASK = 500_000
 
@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = _distinct_links(links)
     merges = []
-    while links.count() > LINKS_PER_TASK:
+    while row_bound(links) > LINKS_PER_TASK:
         merged = materialize(_merge_into_neighbours(links, seed=len(merges)))
         merges.append(merged)
         links = _distinct_links(_rename_and_turn(_rename_and_turn(links, merged), merged))

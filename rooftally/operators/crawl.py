@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from rooftally.functions.listing import link_id
 from rooftally.operators.extraction import LINKS, extract_fields, offer_fields
 from rooftally.operators.frames import spread_by
-from rooftally.operators.joins import BROADCAST_BYTES, skew_join, thin_to_likely_matches
+from rooftally.operators.joins import skew_join, thin_to_likely_matches
 from rooftally.sources.folders import files_fit
 from rooftally.sources.scratch import materialize
 
 PAGES_PER_ROW = 1000
+# Distinct addresses compress little, so files of this size hold few enough to broadcast.
+SEARCH_BYTES = 2 * 1024 * 1024
 PAGE_NUMBER_DIGITS = 10
 
 
@@ -57,7 +59,7 @@ def match_searches(captures: DataFrame, searches: DataFrame) -> DataFrame:
     """
     plans = searches.groupBy("url_prefix", "kind").agg(F.max("max_pages").alias("max_pages"))
     # Too many to broadcast are stored, so that Spark can split a hot search in the join.
-    plans = F.broadcast(plans) if files_fit(searches, BROADCAST_BYTES) else materialize(plans)
+    plans = F.broadcast(plans) if files_fit(searches, SEARCH_BYTES) else materialize(plans)
     number = F.right("url", F.col("digits"))
     return (
         captures.withColumn("digits", F.explode(F.sequence(F.lit(1), F.lit(PAGE_NUMBER_DIGITS))))

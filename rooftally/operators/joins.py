@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rooftally.operators.frames import spread_by, union_all
 from rooftally.sources.folders import files_fit
-from rooftally.sources.scratch import materialize
+from rooftally.sources.scratch import known_size, materialize
+from rooftally.sources.sizes import Size, size_aggregates
 
-BROADCAST_BYTES = 8 * 1024 * 1024
+# Of decoded rows, however small their files are.
+BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 VALUES_PER_CELL = 32
@@ -39,7 +41,7 @@ def skew_join(
     keys = list(keys)
     if not is_stored:
         lookup = materialize(lookup)
-    if files_fit(lookup, BROADCAST_BYTES):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if not cheap_rows:
         rows = materialize(rows)
@@ -50,16 +52,32 @@ def skew_join(
     # A key beyond the limit holds under a thousandth of the rows, and is shuffled like any other.
     hot_keys = [row.key for row in crowded.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
     if not hot_keys:
-        return rows.join(lookup, keys, how)
+        return rows.join(shuffled(lookup), keys, how)
 
     is_hot = key_hash.isin(hot_keys)
     hot = rows.where(is_hot).join(broadcast_if_small(materialize(lookup.where(is_hot))), keys, how)
-    return hot.unionByName(rows.where(~is_hot).join(lookup.where(~is_hot), keys, how))
+    return hot.unionByName(rows.where(~is_hot).join(shuffled(lookup.where(~is_hot)), keys, how))
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A selection from files as one side of a join, broadcast only if the files are small."""
-    return F.broadcast(stored) if files_fit(stored, BROADCAST_BYTES) else stored
+    """A selection from files as one side of a join, broadcast if and only if it `is_small`."""
+    return F.broadcast(stored) if is_small(stored) else shuffled(stored)
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a selection from files takes at most `BROADCAST_BYTES` once it is decoded.
+
+    A materialized table was measured when it was written. Others are now, if their files are small.
+    """
+    size = known_size(stored)
+    if size is None and files_fit(stored, BROADCAST_BYTES):
+        size = Size(*stored.agg(*size_aggregates(stored.schema)).first())
+    return size is not None and size.decoded_bytes(stored.schema) <= BROADCAST_BYTES
+
+
+def shuffled(side: DataFrame) -> DataFrame:
+    """One side of a join that Spark must not broadcast, as it would if the files are small."""
+    return side.hint("merge")
 
 
 def thin_to_likely_matches(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:

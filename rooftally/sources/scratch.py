@@ -1,16 +1,22 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from rooftally.sources.folders import Folder
+from rooftally.sources.sizes import Size, size_aggregates
 
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+TABLE_NAME = re.compile(r"/rooftally-[0-9a-f]{32}/([0-9a-f]{32})")
+SECONDS_FOR_SIZE = 10
 
 _application_folders: dict[str, str] = {}
+_sizes: dict[str, Size] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +40,41 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `df` once and cut its lineage, for a result that several steps read."""
-    path = scratch_path(df.sparkSession)
-    df.write.options(**NO_SUCCESS_MARKER).parquet(path, partitionBy=list(partition_by) or None)
+    """Compute `df` once and cut its lineage, for a result that several steps read.
+
+    The write also measures the rows, so `known_size` costs no job of its own.
+    """
+    path, measured = scratch_path(df.sparkSession), Observation()
+    writer = df.observe(measured, *size_aggregates(df.schema)).write.options(**NO_SUCCESS_MARKER)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+    _remember_size(path, measured)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def known_size(stored: DataFrame) -> Size | None:
+    """The size of the materialized table that `stored` selects from; `None` for other sources."""
+    tables = set(map(_table_name, stored.inputFiles()))
+    return _sizes.get(tables.pop()) if len(tables) == 1 else None
+
+
+def row_bound(stored: DataFrame) -> int:
+    """At least the rows of a selection from files; exact for a whole table."""
+    size = known_size(stored)
+    return stored.count() if size is None else size.rows
+
+
+def _remember_size(path: str, measured: Observation) -> None:
+    """Figures come as an event, which a busy driver may drop. The size then just stays unknown."""
+
+    def receive() -> None:
+        if figures := measured.get:
+            _sizes[_table_name(path)] = Size(**figures)
+
+    waiting = threading.Thread(target=receive, daemon=True)
+    waiting.start()
+    waiting.join(SECONDS_FOR_SIZE)
+
+
+def _table_name(path: str) -> str | None:
+    names = TABLE_NAME.findall(path)
+    return names[-1] if names else None

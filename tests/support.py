@@ -5,6 +5,7 @@ import datetime as dt
 import io
 import itertools
 import math
+import uuid
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from unittest import mock
@@ -63,6 +64,18 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def jobs_of(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards has the ids of the Spark jobs that this thread started inside."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 @contextlib.contextmanager
 def stop_at_commit(table_name: str, after: int = 0) -> Iterator[None]:
     """Stop the job inside once it has written rows to a table, just before they are committed."""
