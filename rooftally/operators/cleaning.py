@@ -79,12 +79,15 @@ class StatisticalCleaner:
     spreads: dict[str, Spread]
 
     @classmethod
-    def fit(cls, df: DataFrame, tested: Sequence[str] | None = None) -> "StatisticalCleaner":
+    def fit(
+        cls, df: DataFrame, tested: Sequence[str] | None = None, is_stored: bool = False
+    ) -> "StatisticalCleaner":
         """Medians come from all rows, spreads from the filled rows that are not held out.
 
         `tested` names the columns in which a row must be typical; by default all numeric ones.
+        A table that `is_stored` by `materialize` need not be measured again.
         """
-        medians = column_medians(read_heights(df), MEDIAN_COLUMNS)
+        medians = column_medians(read_heights(df), MEDIAN_COLUMNS, is_stored)
         filled = cls(medians, {}).filled(df)
         return cls(medians, column_spreads(filled, tested or numeric_columns(filled)))
 
@@ -106,8 +109,8 @@ class StatisticalCleaner:
         return filled.where(~is_typical(self.spreads)).select("unfilled.*")
 
 
-def clean_statistically(df: DataFrame) -> DataFrame:
-    return StatisticalCleaner.fit(df).clean(df)
+def clean_statistically(df: DataFrame, is_stored: bool = False) -> DataFrame:
+    return StatisticalCleaner.fit(df, is_stored=is_stored).clean(df)
 
 
 class CleaningOutcome(NamedTuple):

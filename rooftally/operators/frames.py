@@ -30,6 +30,14 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name` for a working column, lengthened until no column of `df` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are about to multiply out to a full set of tasks.
 

@@ -7,23 +7,29 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.logic import any_of, present
 from rooftally.operators.ranking import group_key, slice_by_range, slices_needed
-from rooftally.sources.scratch import materialize
+from rooftally.sources.scratch import known_size, materialize, row_bound
 
 MEDIAN = {"median_value": 0.5}
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
 
 def summarize(
-    df: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float] = MEDIAN
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    quantiles: Mapping[str, float] = MEDIAN,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Per group: `row_count`, `null_count`, `min_value`, `mean_value`, `max_value` and `quantiles`.
 
     Equal values are counted first. Spark's `percentile` holds a group's distinct values in memory,
-    so it gets them directly only if they fit one slice, and a condensed equivalent otherwise.
+    so it gets them directly only if they fit one slice, and a condensed equivalent otherwise. To
+    learn which, the counts are stored, unless `df` is known to have so few rows by `max_rows`.
     """
-    counts = materialize(
-        df.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("weight"))
-    )
+    counts = df.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("weight"))
+    if max_rows is None or slices_needed(max_rows) > 1:
+        counts = materialize(counts)
+        max_rows = row_bound(counts)
     runs = counts.select(
         group_key(keys).alias("group"),
         "value",
@@ -31,7 +37,7 @@ def summarize(
         "weight",
         (F.col("value") * F.col("weight")).alias("total"),
     )
-    if (slices := slices_needed(counts)) > 1:
+    if (slices := slices_needed(max_rows)) > 1:
         runs = _condense(runs, quantiles.values(), slices)
 
     known = F.coalesce(F.sum(F.when(F.isnotnull("value"), F.col("weight"))), F.lit(0))
@@ -52,19 +58,26 @@ def summarize_columns(
     columns: Sequence[str],
     quantiles: Mapping[str, float] = MEDIAN,
     keys: Sequence[str] = (),
+    max_rows: int | None = None,
 ) -> DataFrame:
     """`summarize` for several columns in one scan, with a row for each `column_name` and group."""
     # Places hash and compare faster than names do.
     values = df.select(*keys, F.posexplode(F.array(*columns)).alias("place", "value"))
-    summary = summarize(values, [*keys, "place"], "value", quantiles)
+    max_values = max_rows and max_rows * len(columns)
+    summary = summarize(values, [*keys, "place"], "value", quantiles, max_values)
     return summary.withColumn("column_name", F.get(F.lit(list(columns)), "place")).drop("place")
 
 
-def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The exact median of each column that has a value."""
-    return dict(
-        summarize_columns(df, columns).select("column_name", "median_value").dropna().collect()
-    )
+def column_medians(
+    df: DataFrame, columns: Sequence[str], is_stored: bool = False
+) -> dict[str, float]:
+    """The exact median of each column that has a value.
+
+    If `df` selects from a table that `is_stored`, the size seen in its write chooses the plan.
+    """
+    size = known_size(df) if is_stored else None
+    summary = summarize_columns(df, columns, max_rows=size and size.rows)
+    return dict(summary.select("column_name", "median_value").dropna().collect())
 
 
 def _condense(runs: DataFrame, probabilities: Iterable[float], slices: int) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.logic import nulls_last
-from rooftally.sources.scratch import materialize
+from rooftally.operators.frames import unused_name
+from rooftally.sources.scratch import materialize, row_bound
 
 ROWS_PER_SLICE = 500_000
 
@@ -66,29 +67,31 @@ def greatest_with_ties(df: DataFrame, column: str, count: int) -> DataFrame:
     return df.where(is_leading).select(rank.alias("rank_no"), "*")
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:
-    """All rows with `rank_no` counting from 1 by `order`, anew for each value of `keys`.
+def number_rows(
+    df: DataFrame, order: Sequence[Column], keys: Sequence[str] = (), name: str = "rank_no"
+) -> DataFrame:
+    """All rows with a first column `name` counting from 1 by `order`, anew for each of `keys`.
 
     More than `ROWS_PER_SLICE` rows are cut into consecutive slices, which are numbered side by
     side and shifted by the sizes of the slices before them.
     """
     rows = materialize(df)
-    slices = slices_needed(rows)
+    slices = slices_needed(row_bound(rows))
     if slices <= 1:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return rows.select(rank.cast("bigint").alias("rank_no"), "*")
+        return rows.select(rank.cast("bigint").alias(name), "*")
 
+    group, copy, part, offset = (unused_name(df, n) for n in ("group", "copy", "slice", "offset"))
     # A row's place in its file tells equal rows apart, so that copies can span several slices.
-    copy = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    grouped = rows.select("*", group_key(keys).alias("group"), copy.alias("copy"))
-    sliced = slice_by_range(grouped, ["group", *order, "copy"], slices)
-    through_slice = F.sum("count").over(Window.partitionBy("group").orderBy("slice"))
-    offsets = sliced.groupBy("group", "slice").count()
-    offsets = offsets.select("group", "slice", (through_slice - F.col("count")).alias("offset"))
-    in_slice = F.row_number().over(Window.partitionBy("group", "slice").orderBy(*order))
-    return sliced.join(offsets, ["group", "slice"]).select(
-        (F.col("offset") + in_slice).alias("rank_no"), *df.columns
-    )
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    grouped = rows.select("*", group_key(keys).alias(group), place.alias(copy))
+    sliced = slice_by_range(grouped, [group, *order, copy], slices, part)
+    through_slice = F.sum("count").over(Window.partitionBy(group).orderBy(part))
+    offsets = sliced.groupBy(group, part).count()
+    offsets = offsets.select(group, part, (through_slice - F.col("count")).alias(offset))
+    in_slice = F.row_number().over(Window.partitionBy(group, part).orderBy(*order))
+    rank = (F.col(offset) + in_slice).alias(name)
+    return sliced.join(offsets, [group, part]).select(rank, "*").drop(group, copy, part, offset)
 
 
 def group_key(keys: Sequence[str]) -> Column:
@@ -96,11 +99,13 @@ def group_key(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)
 
 
-def slices_needed(df: DataFrame) -> int:
-    return math.ceil(df.count() / ROWS_PER_SLICE)
+def slices_needed(rows: int) -> int:
+    return math.ceil(rows / ROWS_PER_SLICE)
 
 
-def slice_by_range(df: DataFrame, order: Sequence[Column | str], slices: int) -> DataFrame:
-    """Add `slice`, which rises with `order`. It is stored because Spark's cuts vary by run."""
+def slice_by_range(
+    df: DataFrame, order: Sequence[Column | str], slices: int, name: str = "slice"
+) -> DataFrame:
+    """Add `name`, which rises with `order`. It is stored because Spark's cuts vary by run."""
     cut = df.repartitionByRange(slices, *order)
-    return materialize(cut.withColumn("slice", F.spark_partition_id()))
+    return materialize(cut.withColumn(name, F.spark_partition_id()))

@@ -34,19 +34,23 @@ def clean_thresholds(
 def split_holdout(sightings: DataFrame, output: str) -> DataFrame:
     """Store the rows without price or position as `holdout`, and the others as `remaining`."""
     rows = sightings.select(CLEANED_COLUMNS)
-    store(rows.where(~is_held_out()), f"{output}/remaining")
-    return store(rows.where(is_held_out()), f"{output}/holdout")
+    holdout, _ = side_by_side(
+        rows.sparkSession,
+        lambda: store(rows.where(is_held_out()), f"{output}/holdout"),
+        lambda: store(rows.where(~is_held_out()), f"{output}/remaining"),
+    )
+    return holdout
 
 
 def clean_statistical(sightings: DataFrame, output: str) -> DataFrame:
     """Store the filled rows without outliers as `clean`, and the unfilled `holdout`.
 
-    The input is read four times, so it is first stored by column.
+    The input is read four times, so it is first stored by column. That is its only copy.
     """
     rows = materialize(sightings.select(CLEANED_COLUMNS))
     clean, _ = side_by_side(
         rows.sparkSession,
-        lambda: store(cleaning.clean_statistically(rows), f"{output}/clean"),
+        lambda: store(cleaning.clean_statistically(rows, is_stored=True), f"{output}/clean"),
         lambda: store(rows.where(is_held_out()), f"{output}/holdout"),
     )
     return clean

@@ -25,6 +25,14 @@ def test_numbering_equals_a_single_window(spark, any_size):
         assert_rows(ranking.number_rows(df, order, keys), expected)
 
 
+def test_numbering_keeps_columns_that_are_named_like_its_own(spark, any_size):
+    names = ["group", "Copy", "copy_", "slice", "offset", "count", "rank_no"]
+    df = spark.range(60).select([F.col("id").alias(name) for name in names])
+    numbered = ranking.number_rows(df, [F.desc("group")], name="place")
+    assert numbered.columns == ["place", *names]
+    assert_rows(numbered, ((60 - n, *[n] * len(names)) for n in range(60)))
+
+
 def test_ties_at_the_cut_are_kept_or_cut_as_asked(spark):
     df = small_table(spark, zip([None, 0.0, 1.0, 1.0, 5.0, 5.0]), "value double")
     assert_rows(ranking.greatest_with_ties(df, "value", 3), [(1, 5), (1, 5), (3, 1), (3, 1)])
