@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,12 +10,18 @@ from pyspark.sql import functions as F
 
 from rooftally.llm import bpe, quality, sharding, warc
 from rooftally.llm.boosting import Forest
+from rooftally.llm.diagonals import Run
 from rooftally.llm.embedding_duplicates import find_embedding_duplicates
 from rooftally.llm.language_model import score_texts, train_language_model
 from rooftally.llm.minhash import MinHash
 from rooftally.llm.mixing import Mixture, plan_mix
 from rooftally.llm.near_duplicates import find_near_duplicates
 from rooftally.llm.neighbours import nearest_neighbours
+from rooftally.llm.periodic_runs import find_periodic_runs, strongest_run
+from rooftally.llm.resampling import draw_by_importance
+from rooftally.llm.secret_candidates import RULE_KINDS, Span
+from rooftally.llm.secret_labels import label_findings
+from rooftally.llm.secret_scan import scan_secrets, train_secret_model
 from rooftally.llm.url_filter import ALLOW, BLOCK, judge_urls
 from rooftally.operators.joins import skew_join
 from rooftally.schema import DataError
@@ -136,6 +143,45 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("page_id", *payload, "record_type", "refers_to")
 
 
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its `rank` in the quarter that is drawn."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return draw_by_importance(docs, target)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secret `spans`, with the counts and a digest of those that the rules find."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    scanned = scan_secrets(docs, train_secret_model(label_findings(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        return F.array_join(_formatted(secrets, "%s:%s:%s", Span._fields), ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in RULE_KINDS),
+        F.sha2(listed(of_kinds(*RULE_KINDS)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its strongest one, and digests of what was found."""
+    lines = _formatted("runs", "%s,%s,%s\n", Run._fields)
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("strongest", strongest_run("runs")).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -171,3 +217,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
         "decoded_sha256": F.sha2("decoded", 256),
     }
     return coded.withColumns(figures).drop("text", "decoded")
+
+
+def _formatted(structs: Column | str, pattern: str, fields: Sequence[str]) -> Column:
+    return F.transform(structs, lambda one: F.format_string(pattern, *map(one.getField, fields)))

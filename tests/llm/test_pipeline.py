@@ -25,13 +25,15 @@ REPORTS = [
     queries.embedding_duplicate_groups,
     queries.language_model_scores,
     queries.archive_round_trip,
+    queries.importance_draw,
+    queries.secret_findings,
     corpus_pipeline.run,
 ]
 
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, data_dir, tmp_path_factory):
-    names = ("documents", "labels", "embeddings", "pages")
+    names = ("documents", "labels", "embeddings", "pages", "benchmark")
     tables = {name: queries.read_corpus_table(spark, data_dir, name).limit(0) for name in names}
     return write_tables(spark, tmp_path_factory.mktemp("empty"), **tables)
 
