@@ -1,8 +1,9 @@
-"""The part of connected components that is solved inside a task."""
+"""The parts of linking things that are solved inside a task."""
 
 import sys
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # This module travels with the tasks, so executors need no copy of the package.
@@ -18,3 +19,14 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray, count: int) -> np.nd
         while (root[root] != root).any():
             root = root[root]
     return root
+
+
+def shared_elements(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many elements each of the rows `left` of `sets` has in common with each of `right`."""
+    holders = np.repeat(np.arange(len(sets)), sets.value_lengths())
+    elements = sets.flatten().dictionary_encode().indices.to_numpy()
+    recurs = np.bincount(elements)[elements] > 1
+    recurring, columns = np.unique(elements[recurs], return_inverse=True)
+    holds = np.zeros((len(sets), len(recurring)), np.float32)
+    holds[holders[recurs], columns] = 1
+    return holds[left] @ holds[right].T

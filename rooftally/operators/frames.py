@@ -43,6 +43,11 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would size the tasks by the few rows before they multiply.
     """
+    return df.repartition(task_count(df), *keys)
+
+
+def task_count(df: DataFrame) -> int:
+    """Enough tasks for all cores, and at least as many as the session's shuffles have."""
     spark = df.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
