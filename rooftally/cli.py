@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.operators.layouts import align_files
 from rooftally.operators.shortlist import BuyerRules
 from rooftally.plans import cleaning
 from rooftally.plans.files import merge_files, read_drop_folder
@@ -53,30 +52,30 @@ def snapshot(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge the CSV files of a drop folder into one typed history."""
-    kind = KINDS[options.kind]
-    records = read_drop_folder(spark, options.drop_folder, kind)
-    return merge_files(records, _csv_headers(spark, options), kind, options.output, options.strict)
+    kind, csv_headers = KINDS[options.kind], _csv_headers(spark, options)
+    delivery = read_drop_folder(options.drop_folder, csv_headers, kind, strict=options.strict)
+    return merge_files(delivery, options.output)
 
 
 def clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Clean the apartment files of a drop folder."""
-    records = read_drop_folder(spark, options.drop_folder, APARTMENT)
-    rows = align_files(records, _csv_headers(spark, options), APARTMENT).rows()
+    rows = read_drop_folder(options.drop_folder, _csv_headers(spark, options), APARTMENT).rows()
     return RECIPES[options.recipe](rows, options.output)
 
 
 def shortlist(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rank the latest delivered apartments that are still online and meet a buyer's rules."""
-    records = read_drop_folder(spark, options.drop_folder, APARTMENT, is_latest_file(options.date))
     today, csv_headers = Crawls(spark, options.data, options.date), _csv_headers(spark, options)
-    ranked = write_shortlist(records, csv_headers, today, options.rules, options.output)
-    return ranked.orderBy("rank_no")
+    is_latest = is_latest_file(options.date)
+    snapshot = read_drop_folder(options.drop_folder, csv_headers, APARTMENT, is_latest).rows()
+    return write_shortlist(snapshot, today, options.rules, options.output).orderBy("rank_no")
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Append the files that are new in a drop folder to the stored history."""
-    job = SnapshotIngest(_csv_headers(spark, options), KINDS[options.kind], options.output)
-    job.ingest(options.drop_folder)
+    csv_headers = _csv_headers(spark, options)
+    job = SnapshotIngest(options.drop_folder, csv_headers, KINDS[options.kind], options.output)
+    job.ingest()
     return job.read()
 
 

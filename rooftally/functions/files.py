@@ -8,14 +8,19 @@ from rooftally.schema import KINDS
 
 MISSING = "NA"
 FILE_DATE = r"([0-9]{4}[-_][0-9]{1,2}[-_][0-9]{1,2})\.csv\z"
-PART_OF_FOLDER = r"\.csv/part-[^/]*\z"
+PART_OF_FOLDER = r"(\.csv)/part-[^/]*\z|(?<![^/])([^/]++)/part-[0-9]+-\2\z"
 # One field and its comma. A doubled quote reads as two quoted stretches side by side.
 FIELD = r'((?:"[^"]*+")*+[^,]*+),'
 
 
+def delivered_path(path: Column | str) -> Column:
+    """A file's path, or for a part `x.csv/part-*` or `x/part-<number>-x` that of its folder."""
+    return F.regexp_replace(path, PART_OF_FOLDER, "$1$2")
+
+
 def file_name(path: Column | str) -> Column:
-    """The last piece of a path. The parts in a folder named `*.csv` go by the folder's name."""
-    return F.substring_index(F.regexp_replace(path, PART_OF_FOLDER, ".csv"), "/", -1)
+    """The last piece of the `delivered_path`."""
+    return F.substring_index(delivered_path(path), "/", -1)
 
 
 def file_kind(path: Column | str) -> Column:
@@ -39,12 +44,6 @@ def record_fields(record: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD), 1)
 
 
-def quote(text: Column) -> Column:
-    """`text` as a field, in quotes only if it needs them."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike('[,"\n]'), quoted).otherwise(text)
-
-
 def unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')

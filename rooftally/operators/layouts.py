@@ -1,7 +1,7 @@
 """Lining up CSV files whose headers have drifted, and checking them.
 
-All functions work on records: one row per CSV record with `file_path`, `record_no` (the header is
-1), `arrived_at` and `record_text`. `csv_headers` says which column each header name means.
+All functions work on archived records: one row per CSV record with `file_path`, `record_no` (the
+header is 1), `arrived_at` and `record_text`. `csv_headers` says what each header name means.
 """
 
 import json
@@ -24,7 +24,6 @@ from rooftally.functions.text import plain_number
 from rooftally.operators.frames import compute_once
 from rooftally.operators.joins import skew_join
 from rooftally.schema import KINDS, DataError, Kind
-from rooftally.sources.scratch import materialize
 
 MAX_SPELLINGS = 100_000
 
@@ -107,28 +106,6 @@ class AlignedFiles:
         """The accepted records as snapshot rows; unreadable numbers and dates are null."""
         return self._typed(self._accepted(), *source_columns)
 
-    def rows_and_rejects(self, *source_columns: str) -> tuple[DataFrame, DataFrame]:
-        """`rows`, and the records that it leaves out with the reason, from a single parse.
-
-        Of a rejected file, all records are left out.
-        """
-        reason = (
-            F.when(F.isnull("record_text"), "hidden_file")
-            .when(F.isnull("places"), "unknown_layout")
-            .when(~_fits_layout(), "wrong_field_count")
-        )
-        is_rejected = F.isnotnull("reason")
-        judged = (
-            self._split()
-            .withColumn("reason", reason)
-            .where(is_rejected | (F.col("record_no") > 1))
-            .withColumn("record_text", F.when(is_rejected, F.col("record_text")))
-        )
-        reject = ["file_path", "record_no", "reason", "record_text"]
-        parsed = materialize(self._typed(_with_texts(judged), *reject))
-        rows = parsed.where(~is_rejected).select(*self.kind.columns, *source_columns)
-        return rows, parsed.where(is_rejected).select(reject)
-
     def value_errors(self) -> DataFrame:
         """The values that `rows` turns into null because they are no number or no date."""
         checked = {
@@ -162,23 +139,15 @@ class AlignedFiles:
         return read.selectExpr(*values, *source_columns)
 
 
-def align_files(
-    records: DataFrame, csv_headers: DataFrame, kind: Kind, strict: bool = False
-) -> AlignedFiles:
-    """Pick a kind's files by name and work out their layouts.
-
-    With `strict`, a file of unknown layout raises `DataError` instead of being rejected.
-    """
+def align_files(records: DataFrame, csv_headers: DataFrame, kind: Kind) -> AlignedFiles:
+    """Pick a kind's files by name and work out their layouts."""
     records = records.where(file_kind("file_path") == kind.name)
     places = F.transform(
         _names(kind.columns), lambda name: (F.array_position("columns", name) - 1).cast("int")
     )
     layouts = file_layouts(records, csv_headers).where(present("columns"))
     layouts = layouts.select("file_path", "header_fields", places.alias("places"))
-    aligned = skew_join(records, layouts, ["file_path"], "left", cheap_rows=True)
-    if strict and (unknown := aligned.where(F.isnull("places")).select("file_path").first()):
-        raise DataError(f"{unknown.file_path} is hidden or has an unknown layout")
-    return AlignedFiles(kind, aligned)
+    return AlignedFiles(kind, skew_join(records, layouts, ["file_path"], "left", cheap_rows=True))
 
 
 def file_inventory(records: DataFrame, csv_headers: DataFrame) -> DataFrame:

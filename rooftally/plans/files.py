@@ -6,47 +6,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.logic import present
+from rooftally.operators.deliveries import Delivery, open_delivery
 from rooftally.operators.layouts import align_files, current_header
-from rooftally.operators.records import number_records
 from rooftally.schema import Kind
 from rooftally.session import side_by_side
-from rooftally.sources.drop_folder import hidden_files, scan_drop_folder
+from rooftally.sources.drop_folder import list_drop_folder
+from rooftally.sources.folders import Folder
 from rooftally.sources.snapshots import CsvSnapshots
 from rooftally.sources.stored_table import store
 
 
 def read_drop_folder(
-    spark: SparkSession, folder: str, kind: Kind | None = None, only: Column | None = None
-) -> DataFrame:
-    """The records of a kind's CSV files, or of all files, anywhere below `folder`.
+    folder: str,
+    csv_headers: DataFrame,
+    kind: Kind,
+    only: Column | None = None,
+    strict: bool = False,
+) -> Delivery:
+    """The CSV files of a kind anywhere below `folder`.
 
-    `only` is a condition on `file_path`; files that fail it are not opened. A file of the kind that
-    is hidden from Spark gives one record without text, so that the merges can report it.
+    `only` is a condition on `file_path`; files that fail it are not opened. With `strict`, a file
+    that cannot be read raises `DataError` instead of being rejected.
     """
-    only = F.lit(True) if only is None else only
-    records = number_records(scan_drop_folder(spark, folder, kind).where(only))
-    if kind and (hidden := hidden_files(spark, folder, kind)):
-        return records.unionByName(hidden.where(only), allowMissingColumns=True)
-    return records
+    spark = csv_headers.sparkSession
+    listing = list_drop_folder(spark, folder, kind)
+    chosen = listing if only is None else listing.where(only)
+    return open_delivery(chosen, Folder(spark, folder).location, csv_headers, kind, strict)
 
 
-def merge_files(
-    records: DataFrame,
-    csv_headers: DataFrame,
-    kind: Kind,
-    output: str,
-    strict: bool = False,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """Store a kind's files as one typed history by date, and what is rejected beside it.
+def merge_files(delivery: Delivery, output: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Store the files as one typed history by date, and what is rejected beside it.
 
     The rows `keep` the named columns of their records, such as `file_path`.
     """
-    rows, rejects = align_files(records, csv_headers, kind, strict).rows_and_rejects(*keep)
+    rows, rejects = delivery.rows_and_rejects(*keep)
     history, _ = side_by_side(
-        records.sparkSession,
-        lambda: store(rows, f"{output}/{kind.name}_history", ["snapshot_date"]),
-        lambda: store(rejects, f"{output}/{kind.name}_rejects"),
+        rows.sparkSession,
+        lambda: store(rows, f"{output}/{delivery.kind.name}_history", ["snapshot_date"]),
+        lambda: store(rejects, f"{output}/{delivery.kind.name}_rejects"),
     )
     return history
 

@@ -60,6 +60,8 @@ def shortlist(
 
 
 def write_shortlist(
-    records: DataFrame, csv_headers: DataFrame, today: Crawls, rules: BuyerRules, output: str
+    snapshot: DataFrame, today: Crawls, rules: BuyerRules, output: str
 ) -> DataFrame:
-    return store(shortlist(records, csv_headers, today, rules), f"{output}/ranked_offers")
+    """Store the `shortlist` of the rows of `snapshot`."""
+    suitable = suitable_offers(snapshot, today.links(APARTMENT), rules)
+    return store(rank_offers(suitable), f"{output}/ranked_offers")

@@ -68,8 +68,7 @@ def publish_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
             published.write(rows.where(F.col("snapshot_date") == latest), latest)
 
     def merged(kind: Kind) -> DataFrame:
-        records = read_drop_folder(spark, folder, kind)
-        rows = merge_files(records, csv_headers, kind, output, keep=["file_path"])
+        rows = merge_files(read_drop_folder(folder, csv_headers, kind), output, keep=["file_path"])
         name = file_name("file_path").alias("snapshot_name")
         return rows.select(F.lit(kind.name).alias("kind"), name, *kind.columns)
 

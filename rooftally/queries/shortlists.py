@@ -10,6 +10,7 @@ from rooftally.plans import shortlist as jobs
 from rooftally.plans.pages import Crawls
 from rooftally.queries import inputs
 from rooftally.sources.scratch import scratch_path
+from rooftally.sources.stored_table import store
 from rooftally.sources.tables import read_table
 
 
@@ -34,7 +35,7 @@ def shortlist_full(
     """All live apartments that meet the rules, cheapest per square metre first."""
     records, csv_headers = inputs.records_and_headers(spark, data_dir)
     today = Crawls(spark, data_dir, as_of)
-    return jobs.write_shortlist(records, csv_headers, today, rules, scratch_path(spark))
+    return store(jobs.shortlist(records, csv_headers, today, rules), scratch_path(spark))
 
 
 def offers_online_status(

@@ -15,11 +15,6 @@ from rooftally.sources.scratch import scratch_path
 from rooftally.sources.tables import read_table
 
 
-def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted records of all apartment files, lined up but still as text."""
-    return inputs.aligned_files(spark, data_dir).texts()
-
-
 def dated_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of only those apartment files that the buyer's report reads."""
     return latest_snapshot(*inputs.records_and_headers(spark, data_dir), inputs.REPORT_DATE)
@@ -44,7 +39,7 @@ def rename_positional(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers read from each apartment record; text that is no number gives null."""
     numbers = (field.name for field in APARTMENT.fields if field.data_type == "double")
-    return snapshot_scan(spark, data_dir).select(
+    return inputs.aligned_files(spark, data_dir).texts().select(
         "file_path", "record_no", *(plain_number(F.col(name)).alias(name) for name in numbers)
     )
 
@@ -52,7 +47,7 @@ def lenient_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date read from each apartment record, whether it is year-first or day-first."""
     text = F.col("snapshot_date")
-    return snapshot_scan(spark, data_dir).select(
+    return inputs.aligned_files(spark, data_dir).texts().select(
         "file_path", "record_no", text.alias("text"), parse_date(text).alias("snapshot_date")
     )
 

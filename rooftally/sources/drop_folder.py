@@ -1,7 +1,10 @@
 """The folder in which weekly CSV files are delivered.
 
-Each file has a header of its own, so no single typed schema fits the folder. The scan only yields
-lines; `operators.records` makes records of them and `operators.layouts` lines those up.
+Each file has a header of its own, so no single schema fits the folder. It is therefore listed
+first, without opening any file, and `operators.deliveries` reads the files of each layout.
+
+A listing has a row per file: its `location`, and as `file_path` the path below the folder under
+which it was delivered. The parts of a snapshot that comes as a folder share that folder's path.
 """
 
 import itertools
@@ -10,33 +13,33 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rooftally.functions.files import file_kind
+from rooftally.functions.files import delivered_path, file_kind
 from rooftally.schema import Kind
 from rooftally.sources.folders import Folder
 from rooftally.sources.tables import KEEP_OLD_FILES, small_table
 
 HIDDEN = "[_.]"
+LISTING = "location string, file_path string"
+FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def scan_drop_folder(spark: SparkSession, folder: str, kind: Kind | None = None) -> DataFrame:
-    """The files of a kind, or all files, anywhere below `folder`, as lines of `text`.
-
-    A line comes with `file_path`, `arrived_at` and the offset of its `split`, and the lines of a
-    split are in order. A filter on `file_path` keeps the other files from being opened.
-    """
-    return _lines(spark.read, Folder(spark, folder).location, kind)
+def list_drop_folder(spark: SparkSession, folder: str, kind: Kind) -> DataFrame:
+    """The files of a kind anywhere below `folder`, including the `hidden_files`."""
+    listed = _listing(spark.read, Folder(spark, folder).location, kind)
+    hidden = hidden_files(spark, folder, kind)
+    return listed.union(hidden) if hidden else listed
 
 
 def watch_drop_folder(
-    spark: SparkSession, folder: str, kind: Kind, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, kind: Kind, files_per_batch: int
 ) -> DataFrame:
-    """`scan_drop_folder` as a stream. A file counts however old it is when it appears."""
+    """The listing as a stream of new files. A file counts however old it is when it appears."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **KEEP_OLD_FILES)
-    return _lines(reader, Folder(spark, folder).location, kind)
+    return _listing(reader, Folder(spark, folder).location, kind)
 
 
 def hidden_files(spark: SparkSession, folder: str, kind: Kind) -> DataFrame | None:
-    """A record without text for each file of a kind that Spark's readers skip, if there is any.
+    """A listing, without locations, of the files of a kind that Spark's readers skip, if any.
 
     They skip every file and folder whose name starts with `_` or `.`.
     """
@@ -46,19 +49,18 @@ def hidden_files(spark: SparkSession, folder: str, kind: Kind) -> DataFrame | No
             paths.update(root.glob("*/" * level + HIDDEN + "*/" * (depth - level) + name))
     if not paths:
         return None
-    return small_table(spark, ((path, 0) for path in paths), "file_path string, record_no bigint")
+    listed = small_table(spark, ((None, path) for path in paths), LISTING)
+    return listed.where(file_kind("file_path") == kind.name)
 
 
-def _lines(
-    reader: DataFrameReader | DataStreamReader, location: str, kind: Kind | None
-) -> DataFrame:
-    names = f"{{*{kind.file_word}*,part-*}}" if kind else "*"
-    scan = reader.text(location, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
-    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    lines = scan.select(
-        F.substr(full_path, F.lit(len(location) + 2)).alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("text"),
+def _listing(reader: DataFrameReader | DataStreamReader, location: str, kind: Kind) -> DataFrame:
+    files = reader.load(
+        location,
+        "binaryFile",
+        FILE_SOURCE_SCHEMA,
+        pathGlobFilter=f"{{*{kind.file_word}*,part-*}}",
+        recursiveFileLookup=True,
     )
-    return lines.where(file_kind("file_path") == kind.name) if kind else lines
+    below = F.substr("path", F.lit(len(location) + 2))
+    listed = files.select(F.col("path").alias("location"), delivered_path(below).alias("file_path"))
+    return listed.where(file_kind("file_path") == kind.name)

@@ -1,8 +1,11 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import contextlib
 import itertools
 import urllib.parse
 import uuid
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ class Folder:
     """A folder on any file system that the session's Hadoop settings can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -36,6 +40,15 @@ class Folder:
         finally:
             stream.close()
 
+    @contextlib.contextmanager
+    def reading(self, name: str) -> Iterator[Callable[[int], bytes]]:
+        """A function that gives so many next bytes of a file, unpacked if its name asks for it."""
+        path = self._child(name)
+        with contextlib.closing(self._fs.open(path)) as raw:
+            codec = self._codecs.getCodec(path)
+            with contextlib.closing(codec.createInputStream(raw) if codec else raw) as stream:
+                yield stream.readNBytes
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all; fails if the name is taken."""
         draft = f"_draft-{uuid.uuid4().hex}"
@@ -60,6 +73,11 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @cached_property
+    def _codecs(self):
+        factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        return factory(self._fs.getConf())
+
     def _relative(self, status) -> str:
         return status.getPath().toString()[len(self.location) + 1 :]
 

@@ -3,38 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.operators.layouts import align_files
-from rooftally.operators.records import number_records
+from rooftally.operators.deliveries import REJECT, Delivery, open_delivery
 from rooftally.schema import Kind
 from rooftally.sources.drop_folder import hidden_files, watch_drop_folder
+from rooftally.sources.folders import Folder
 from rooftally.sources.stored_table import StoredTable
+from rooftally.sources.tables import small_table
 from rooftally.streaming.job import IncrementalJob
 
 
 class SnapshotIngest(IncrementalJob):
-    """Adds each file of a kind exactly once, whatever its layout, with `file_path` on its rows."""
+    """Adds each file of a kind in `folder` exactly once, with `file_path` on its rows.
 
-    def __init__(self, csv_headers: DataFrame, kind: Kind, output: str):
+    A CSV stream has one schema for all its files, which drifting headers do not fit. So Spark's
+    file stream tracks which files are new, and each batch is read like the folder of a merge: by
+    the CSV reader, once for each layout that it has.
+    """
+
+    def __init__(self, folder: str, csv_headers: DataFrame, kind: Kind, output: str):
         spark = csv_headers.sparkSession
         super().__init__(spark, f"{output}/ingested_{kind.name}", ["snapshot_date"])
         self.rejects = StoredTable(spark, f"{output}/ingested_{kind.name}_rejects")
+        self._folder = Folder(spark, folder).location
         self._csv_headers = csv_headers
         self._kind = kind
 
-    def ingest(self, folder: str) -> None:
-        """Read the files below `folder` that no earlier call has seen, and report hidden ones."""
-        self.catch_up(watch_drop_folder(self._spark, folder, self._kind))
-        if hidden := hidden_files(self._spark, folder, self._kind):
-            reported = self.rejects.read().where(F.isnull("record_text"))
-            fresh = hidden.join(reported, "file_path", "left_anti")
-            _, rejects = self._parse(fresh.withColumn("record_text", F.lit(None).cast("string")))
-            self.rejects.append(rejects)
+    def ingest(self, files_per_batch: int = 10_000) -> None:
+        """Read the files that no earlier call has seen, and report hidden ones."""
+        self.catch_up(watch_drop_folder(self._spark, self._folder, self._kind, files_per_batch))
+        if hidden := hidden_files(self._spark, self._folder, self._kind):
+            reported = self.rejects.read().where(F.col("reason") == "hidden_file")
+            fresh = hidden.join(reported, "file_path", "left_anti").select(hidden.columns)
+            if refused := self._open(fresh).refused:
+                self.rejects.append(small_table(self._spark, refused, REJECT))
 
     def _fold(self, batch: DataFrame, label: str) -> None:
-        rows, rejects = self._parse(number_records(batch))
+        rows, rejects = self._open(batch).rows_and_rejects("file_path")
         if not self.rejects.has_applied(label):
             self.rejects.append(rejects, label)
         self.result.append(rows, label)
 
-    def _parse(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return align_files(records, self._csv_headers, self._kind).rows_and_rejects("file_path")
+    def _open(self, listing: DataFrame) -> Delivery:
+        return open_delivery(listing, self._folder, self._csv_headers, self._kind)

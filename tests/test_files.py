@@ -1,7 +1,10 @@
 """The malformed files here are made up for the tests."""
 
 import csv
+import gzip
+import io
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -11,12 +14,22 @@ from rooftally.operators.plausibility import is_plausible
 from rooftally.plans.files import export_history, merge_files, read_drop_folder
 from rooftally.plans.shortlist import is_latest_file
 from rooftally.schema import APARTMENT, DataError
-from rooftally.sources.drop_folder import scan_drop_folder
+from rooftally.sources import csv_files
+from rooftally.sources.scratch import materialize
 from rooftally.sources.snapshots import CsvSnapshots
 from rooftally.sources.stored_table import StoredTable
 from rooftally.sources.tables import read_table
 from rooftally.streaming.ingest import SnapshotIngest
-from tests.support import assert_rows, noon, plan_of, sightings, table, values_of, week
+from tests.support import (
+    assert_rows,
+    noon,
+    plan_of,
+    sightings,
+    stop_at_commit,
+    table,
+    values_of,
+    week,
+)
 
 TODAY = {field.name: field.csv_header for field in APARTMENT.fields}
 OLD = {name: header for name, header in TODAY.items() if name != "website"}
@@ -40,7 +53,7 @@ def csv_file(headers: dict[str, str], *ids: str) -> str:
 FILES = {
     "a/Apartamente_2020-06-02.csv": csv_file(TODAY, "today", "today", "too,long") + "short\n",
     "a/Apartamente_2020_06_09.csv": csv_file(OLD | {"construction_year": "An construcţie"}, "old"),
-    "b c+ă/Apartamente_turned.csv": csv_file(dict(reversed(TODAY.items())), "turned"),
+    "b c+ă[%]/Apartamente_turned.csv": csv_file(dict(reversed(TODAY.items())), "turned"),
     "Apartamente_garbled.csv": csv_file(OLD | {"construction_year": "An construcÅ£ie"}, "garbled"),
     "Apartamente_unknown.csv": csv_file({"id": "ID", "title": "Title"}, "unknown"),
     "Apartamente_header_only.csv": csv_file(TODAY),
@@ -51,21 +64,34 @@ FILES = {
 }
 
 
-def deliver(folder: Path, names) -> str:
-    for name in names:
+def line(offer: str, **fields: str) -> str:
+    """A record in today's layout, whose fields are taken as they are."""
+    return ",".join({"id": offer, **fields}.get(name, "NA") for name in TODAY) + "\n"
+
+
+def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
+    for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(FILES[name].encode())
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
     return str(folder)
 
 
+def deliver(folder: Path, names) -> str:
+    return write_files(folder, {name: FILES[name] for name in names})
+
+
 @pytest.fixture(scope="module")
 def drop_folder(tmp_path_factory):
     return deliver(tmp_path_factory.mktemp("drop"), FILES)
 
 
 @pytest.fixture(scope="module")
-def records(spark, drop_folder):
-    return read_drop_folder(spark, drop_folder)
+def records(spark):
+    """The visible files as archived records. Only the title's line break follows a CR."""
+    visible = (name for name in FILES if not re.search(r"(^|/)[_.]", name))
+    texts = {name: re.split(r"(?<!\r)\n", FILES[name])[:-1] for name in visible}
+    rows = ((name, n, None, text) for name in texts for n, text in enumerate(texts[name], start=1))
+    return materialize(table(spark, "snapshot_records", rows))
 
 
 @pytest.fixture(scope="module")
@@ -74,8 +100,7 @@ def csv_headers(spark, data_dir):
 
 
 def test_every_layout_merges_into_the_same_columns(spark, drop_folder, csv_headers, output):
-    records = read_drop_folder(spark, drop_folder, APARTMENT)
-    merged = merge_files(records, csv_headers, APARTMENT, output)
+    merged = merge_files(read_drop_folder(drop_folder, csv_headers, APARTMENT), output)
     common = {
         "title": TITLE,
         "snapshot_date": week(0),
@@ -92,94 +117,114 @@ def test_every_layout_merges_into_the_same_columns(spark, drop_folder, csv_heade
             ("a/Apartamente_2020-06-02.csv", 4, "wrong_field_count"),
             ("a/Apartamente_2020-06-02.csv", 5, "wrong_field_count"),
             ("Apartamente_unknown.csv", 1, "unknown_layout"),
-            ("Apartamente_unknown.csv", 2, "unknown_layout"),
             ("a/_Apartamente_hidden.csv", 0, "hidden_file"),
             (".old/a/Apartamente.csv", 0, "hidden_file"),
         ],
     )
 
 
-def plain_records(lines: list[str], max_lines: int) -> list[str]:
-    """The rule for records, followed character by character."""
-
-    def state_after(line: str, state: str) -> str:
-        is_continued = state == "quoted"
-        for character in line:
-            if state == "closed" and is_continued and character not in '",':
-                return "broken"
-            if state == "quoted":
-                state = "closed" if character == '"' else state
-            elif character == ",":
-                state, is_continued = "start", False
-            else:
-                state = "quoted" if character == '"' and state != "plain" else "plain"
-        return state
-
-    found, held = [], []
-    for line in lines:
-        if held and (state := state_after(line, "quoted")) == "broken":
-            found, held = found + held, []
-        if not held:
-            state = state_after(line, "start")
-        held.append(line)
-        if state != "quoted":
-            found, held = found + (["\n".join(held)] if len(held) <= max_lines else held), []
-    return found + held
-
-
-@pytest.mark.parametrize("split_bytes, block_lines", [(10**7, 512), (700, 4)])
-def test_records_do_not_depend_on_splits_and_stray_quotes_swallow_none(
-    spark, tmp_path, monkeypatch, split_bytes, block_lines
-):
-    monkeypatch.setattr("rooftally.operators.records.LINES_PER_BLOCK", block_lines)
-    monkeypatch.setattr("rooftally.operators.records.MAX_RECORD_LINES", 1600)
+def test_files_and_their_archived_records_give_the_same_rows(records, drop_folder, csv_headers):
+    archived = align_files(records, csv_headers, APARTMENT).rows("file_path")
+    assert_rows(read_drop_folder(drop_folder, csv_headers, APARTMENT).rows("file_path"), archived)
+
+
+def test_the_text_is_parsed_in_one_pass_without_a_shuffle_or_a_copy(drop_folder, csv_headers):
+    rows = read_drop_folder(drop_folder, csv_headers, APARTMENT).rows().where(is_plausible())
+    assert len(rows.inputFiles()) == 5 and all(drop_folder in uri for uri in rows.inputFiles())
+    plan = plan_of(rows)
+    assert len(re.findall(r"\(\d+\) Scan csv", plan)) == 3 and "Exchange" not in plan
+
+
+def test_well_formed_fields_come_back_as_they_were_written(csv_headers, tmp_path):
     rng = random.Random(1)
-    fields = ["", "plain", '"ă,b"', '"a\n\n""b""\r\nc"', '"\n"', '"' + "long\n" * 500 + '"']
-    sound = [",".join(rng.choices(fields, [30, 30, 30, 30, 30, 1], k=3)) for _ in range(100)]
-    stray = 'a,tv 27" nou'
-    files = {
-        "none.csv": sound,
-        "one.csv": [*sound[:10], stray, *sound[10:]],
-        "two.csv": [*sound[:10], stray, *sound[10:90], stray, *sound[90:]],
-        "unclosed.csv": ['a,"never closed', "b,plain", 'c,"two\nlines"', 'd,"nor this', "e,plain"],
-        "closed_too_late.csv": ['a,"opens', *["b,plain"] * 1600, 'c,27"', 'd,"two\nlines"'],
+    texts = ["".join(rng.choices(' #,,""\n\r\\\tăx', k=rng.randint(1, 9))) for _ in range(6000)]
+    written = [texts[at : at + len(TODAY)] for at in range(0, len(texts), len(TODAY))]
+    content = io.StringIO()
+    csv.writer(content, lineterminator="\n").writerows([TODAY.values(), *written])
+    folder = write_files(tmp_path, {"Apartamente.csv": content.getvalue()})
+    assert_rows(read_drop_folder(folder, csv_headers, APARTMENT).texts().drop("file_path"), written)
+
+
+def test_a_quoted_field_of_any_number_of_lines_is_one_record(csv_headers, tmp_path):
+    titles = {
+        f"{lines} of {len(text)}": text * lines
+        for lines in (3, 9990, 10_010, 60_000)
+        for text in ("a,b,c\n", line("like a record"))
     }
-    noise = ["".join(rng.choices('"",a', k=rng.randrange(6))) for _ in range(3000)]
-    files["noise.csv"] = plain_records(noise, 1600)
-    for name, content in files.items():
-        (tmp_path / name).write_bytes("".join(f"{text}\n" for text in content).encode())
+    body = "".join(line(offer, title=f'"{title}"') for offer, title in titles.items())
+    folder = write_files(tmp_path, {"Apartamente.csv": csv_file(TODAY) + body})
+    rows, rejects = read_drop_folder(folder, csv_headers, APARTMENT).rows_and_rejects()
+    assert dict(rows.select("id", "title").collect()) == titles and rejects.isEmpty()
+
+
+@pytest.mark.parametrize("between", [1, 10_010])
+def test_an_unclosed_quote_is_rejected_with_all_that_it_swallows(csv_headers, tmp_path, between):
+    plain, unclosed = line("swallowed") * between, line("broken", title='"never, closed')
+    bodies = {
+        "Apartamente_to_the_end.csv": unclosed + plain,
+        "Apartamente_last_field.csv": line("broken", longitude='"23') + plain,
+        "Apartamente_same_field.csv": unclosed + plain + line("x", title='"a"') + line("after"),
+        "Apartamente_other_field.csv": unclosed + plain + line("x", vat='"TVA"') + line("after"),
+    }
+    start = csv_file(TODAY) + line("before", title='tv 27" nou')
+    folder = write_files(tmp_path, {name: start + body for name, body in bodies.items()})
+    rows, rejects = read_drop_folder(folder, csv_headers, APARTMENT).rows_and_rejects()
 
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-    splits = set(values_of(scan_drop_folder(session, str(tmp_path)), "split"))
-    assert (len(splits) > 10) == (split_bytes == 700)
-    expected = ((name, *record) for name in files for record in enumerate(files[name], start=1))
-    assert_rows(read_drop_folder(session, str(tmp_path)).drop("arrived_at"), expected)
+    assert_rows(rows.select("id", "title"), [("before", 'tv 27" nou')] * 4 + [("after", None)] * 2)
+    reasons = ["wrong_field_count", "unclosed_quote", "unclosed_quote", "wrong_field_count"]
+    found = ((*reject[:3], reject.record_text.count("swallowed")) for reject in rejects.collect())
+    assert_rows(found, ((name, 3, reason, between) for name, reason in zip(bodies, reasons)))
 
 
-def test_a_record_of_very_many_lines_is_told_from_records_between_stray_quotes(spark, tmp_path):
-    header, long = "id,title,price", '1,"' + 'some ""long"", long text\n' * 12_000 + '",5'
-    between_strays = ['2,"opens,5', *["3,plain,5"] * 12_000, '4,tv 27",5']
+def test_parts_are_read_and_counted_as_the_file_that_they_stand_for(csv_headers, tmp_path):
+    parts = [line("a") + "short\n" + line("b"), "", line("c", title='"two\nlines"') + "last\n"]
     files = {
-        "long.csv": [header, long, "2,plain,5"],
-        "both.csv": [header, long, *between_strays, long, '5,"two\nlines",5'],
-        "other_header.csv": ["id,title", *between_strays],
+        f"{name}/part-{number}-{name}": csv_file(TODAY) + body
+        for name in ("Apartamente.csv", "Apartamente.txt")
+        for number, body in enumerate(parts)
     }
-    for name, content in files.items():
-        (tmp_path / name).write_bytes("".join(f"{text}\n" for text in content).encode())
+    delivery = read_drop_folder(write_files(tmp_path, files), csv_headers, APARTMENT)
+    rows, rejects = delivery.rows_and_rejects("file_path")
+    for name in ("Apartamente.csv", "Apartamente.txt"):
+        assert sorted(values_of(rows.where(rows.file_path == name), "id")) == ["a", "b", "c"]
+        own = rejects.where(rejects.file_path == name).select("record_no", "record_text")
+        assert_rows(own, [(3, "short"), (6, "last")])
+
+
+@pytest.mark.parametrize("headers_per_task", [1000, 2])
+def test_other_writers_files_are_read_too(csv_headers, tmp_path, monkeypatch, headers_per_task):
+    monkeypatch.setattr(csv_files, "HEADERS_PER_TASK", headers_per_task)
+    turned = dict(reversed(TODAY.items()))
+    sound = csv_file(turned) + ",".join(reversed(line("sound").strip().split(","))) + "\n"
+    files = {
+        "Apartamente_windows.csv": "\ufeff" + sound.replace("\n", "\r\n"),
+        "Apartamente_packed.csv.gz": gzip.compress(sound.encode()),
+        "Apartamente_unended.csv": sound.replace("\n", "\n\n").rstrip(),
+        "Apartamente_long_name.csv": sound.replace("Title", '"Ti' + ",\n" * 2000 + 'tle"'),
+        "Apartamente_no_header.csv": '"' + "x" * 200_000,
+    }
+    delivery = read_drop_folder(write_files(tmp_path, files), csv_headers, APARTMENT)
+    assert values_of(delivery.rows(), "id") == ["sound"] * 4
+    assert delivery.refused == [("Apartamente_no_header.csv", 1, "unknown_layout", "")]
 
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
-    expected = ((name, *record) for name in files for record in enumerate(files[name], start=1))
-    assert_rows(read_drop_folder(session, str(tmp_path)).drop("arrived_at"), expected)
 
+def test_a_header_costs_only_the_first_bytes_of_its_file(spark, tmp_path):
+    content = csv_file(OLD).encode() + random.Random(1).randbytes(500_000).hex("\n", 40).encode()
+    # Reading on would fail where the compressed file is cut off.
+    folder = write_files(tmp_path, {"cut.csv.gz": gzip.compress(content)[:200_000]})
+    headers = csv_files.read_headers(spark, [f"file:{folder}/cut.csv.gz"])
+    assert list(headers.values()) == [tuple(OLD.values())]
 
-def test_strict_mode_fails_only_on_an_unknown_layout(records, csv_headers):
-    align_files(
-        records.where("file_path NOT LIKE '%unknown%'"), csv_headers, APARTMENT, strict=True
-    )
+
+def test_a_folder_without_snapshots_gives_no_rows(csv_headers, tmp_path, output):
+    delivery = read_drop_folder(deliver(tmp_path / "drop", ["notes.txt"]), csv_headers, APARTMENT)
+    assert merge_files(delivery, output).columns == APARTMENT.columns and delivery.rows().isEmpty()
+
+
+def test_strict_mode_fails_only_on_an_unknown_layout(csv_headers, tmp_path):
+    read_drop_folder(deliver(tmp_path, list(FILES)[:4]), csv_headers, APARTMENT, strict=True)
     with pytest.raises(DataError, match="Apartamente_unknown.csv"):
-        align_files(records, csv_headers, APARTMENT, strict=True)
+        read_drop_folder(deliver(tmp_path, list(FILES)[:5]), csv_headers, APARTMENT, strict=True)
 
 
 def test_a_filter_on_the_rows_does_not_repeat_the_parsing(records, csv_headers):
@@ -195,7 +240,7 @@ def test_inventory_reports_every_file(records, csv_headers):
         [
             ("a/Apartamente_2020-06-02.csv", "apartment", week(0), 25, "by_name", 4, 2),
             ("a/Apartamente_2020_06_09.csv", "apartment", week(1), 24, "by_name", 1, 0),
-            ("b c+ă/Apartamente_turned.csv", "apartment", None, 25, "by_name", 1, 0),
+            ("b c+ă[%]/Apartamente_turned.csv", "apartment", None, 25, "by_name", 1, 0),
             ("Apartamente_garbled.csv", "apartment", None, 24, "by_position", 1, 0),
             ("Apartamente_unknown.csv", "apartment", None, 2, "rejected", 1, 0),
             ("Apartamente_header_only.csv", "apartment", None, 25, "by_name", 0, 0),
@@ -213,11 +258,11 @@ def test_a_file_that_lost_its_header_is_rejected(spark, csv_headers):
     assert align_files(records, csv_headers, APARTMENT).rows().isEmpty()
 
 
-def test_files_of_other_dates_are_not_opened(spark, tmp_path):
+def test_files_of_other_dates_are_not_opened(csv_headers, tmp_path):
     folder = deliver(tmp_path, ["a/Apartamente_2020_06_09.csv"])
     (tmp_path / "Apartamente_broken.csv.gz").write_bytes(b"not compressed")
-    latest = read_drop_folder(spark, folder, APARTMENT, is_latest_file(week(1, 2)))
-    assert values_of(latest, "file_path") == ["a/Apartamente_2020_06_09.csv"] * 2
+    latest = read_drop_folder(folder, csv_headers, APARTMENT, is_latest_file(week(1, 2)))
+    assert values_of(latest.texts(), "file_path") == ["a/Apartamente_2020_06_09.csv"]
 
 
 def test_an_export_reads_back_unchanged_and_replaces_the_last(spark, csv_headers, output):
@@ -256,17 +301,24 @@ def test_a_snapshot_written_again_replaces_only_its_date(spark, csv_headers, out
         assert [row["ID"] for row in csv.DictReader(file)] == [TITLE]
     assert len(list(Path(output).glob("_superseded/*/*"))) == 2
 
-    records = read_drop_folder(spark, output, APARTMENT)
-    rows, rejects = align_files(records, csv_headers, APARTMENT).rows_and_rejects()
+    rows, rejects = read_drop_folder(output, csv_headers, APARTMENT).rows_and_rejects("file_path")
     assert_rows(rows.select("id", "snapshot_date"), current)
-    assert rejects.isEmpty() and records.where(is_latest_file(week(1, 2))).count() == 2
-
-
-def test_ingesting_in_deliveries_equals_merging_at_once(spark, csv_headers, tmp_path, output):
-    for delivery in (list(FILES)[-1:], list(FILES)[:2], list(FILES)[2:-1], []):
-        job = SnapshotIngest(csv_headers, APARTMENT, output)
-        job.ingest(deliver(tmp_path / "drop", delivery))
-    records = read_drop_folder(spark, str(tmp_path / "drop"), APARTMENT)
-    rows, rejects = align_files(records, csv_headers, APARTMENT).rows_and_rejects("file_path")
+    assert rejects.isEmpty() and rows.where(is_latest_file(week(1, 2))).count() == 1
+
+
+@pytest.mark.parametrize("files_per_batch", [100, 2])
+def test_ingesting_equals_merging_at_any_cut(csv_headers, tmp_path, output, files_per_batch):
+    def ingest(names: list[str]) -> SnapshotIngest:
+        job = SnapshotIngest(deliver(tmp_path / "drop", names), csv_headers, APARTMENT, output)
+        job.ingest(files_per_batch)
+        return job
+
+    ingest(list(FILES)[-1:])
+    with stop_at_commit("ingested_apartment"):
+        ingest(list(FILES)[:2])
+    ingest(list(FILES)[2:-1])
+    job = ingest([])
+    delivery = read_drop_folder(str(tmp_path / "drop"), csv_headers, APARTMENT)
+    rows, rejects = delivery.rows_and_rejects("file_path")
     assert_rows(job.read(), rows)
     assert_rows(job.rejects.read(), rejects)
