@@ -1,12 +1,14 @@
 """Groups of near-duplicate texts: MinHash bands propose, and the full shingle sets confirm.
 
-The groups are those that confirming every pair with a common band would give, but pairs are never
-listed:
+No two texts with a common band and enough in common are left apart, but pairs are never listed:
 
 1. Texts with the same shingle set become one node.
-2. Each node is compared with the first node of each of its buckets. That joins most groups.
-3. Where a bucket still spans several groups, the nodes outside its largest group are compared with
-   all its nodes, in tiles of bounded size that return only the links that join two groups.
+2. Each node is compared with one leader, the most central node in its buckets. That joins most
+   groups, and moves each set once.
+3. Where a bucket still spans several groups, exact bounds on sizes and on rare shingles remove the
+   nodes that cannot join another group. No set is attached to a bucket before that.
+4. Overlapping buckets of what remains are merged, so that a pair meets once and not in every band.
+   They are compared in tiles of bounded size, which return only the links that join two groups.
 
 Texts are read twice and never stored: for the signatures, and for the sets of the candidates.
 """
@@ -23,7 +25,7 @@ from rooftally.llm.rows import fetch_rows, keyed_rows, number_copies
 from rooftally.operators.components import connected_components
 from rooftally.operators.joins import broadcast_if_small, skew_join
 from rooftally.operators.tiles import compare_in_tiles
-from rooftally.sources.scratch import materialize
+from rooftally.sources.scratch import materialize, row_bound
 
 # A block of a tile holds about this many shingles, and a set counts as at least so many.
 BLOCK_SHINGLES, LEAST_SHINGLES = 250_000, 100
@@ -36,7 +38,7 @@ def find_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     A text that is null or has no words is linked with nothing. Repeated rows get equal results, and
     rows that only share an id are unrelated. A row without an id takes part, but names no group: a
     group without any id has a null `component_id`, and its rows are kept. Other columns are
-    ignored.
+    ignored, and an empty table gives no rows.
     """
     members = _group_members(keyed_rows(docs.select("doc_id", "text")), settings)
     doc_id = F.col("key.doc_id")
@@ -108,84 +110,127 @@ def _sketch(texts: DataFrame, settings: MinHash) -> DataFrame:
 def _link(nodes: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     """`node` and `component` of every node that has a confirmed link."""
     placed = nodes.select("node", F.explode("buckets").alias("group"))
-    buckets = placed.groupBy("group").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    shared = buckets.where(F.col("size") > 1).drop("size")
+    shared = placed.groupBy("group").count().where(F.col("count") > 1)
     candidates = materialize(skew_join(placed, shared, ["group"], cheap_rows=True))
-    sets = _full_sets(nodes.join(candidates.select("node").distinct(), "node"), texts, settings)
-
-    followers = candidates.where(F.col("node") != F.col("other"))
-    pairs = followers.select("node", "other").distinct()
-    links = materialize(_confirm_pairs(pairs, sets, settings.min_percent))
-    groups = materialize(connected_components(links))
-
-    sizes = sets.select("node", "n_shingles").join(groups, "node", "left")
-    known = sizes.withColumn("component", F.coalesce("component", "node"))
-    members = materialize(followers.select("group", "node").join(known, "node"))
-    further = _confirm_rest(members, sets.drop("n_shingles"), settings.min_percent)
+    # The nearer a text is to the middle of its group, the more others share its buckets.
+    centrality = candidates.groupBy("node").agg(F.sum("count").alias("centrality"))
+    wanted = materialize(nodes.select("node", "n_shingles", "rank.key").join(centrality, "node"))
+    sets = _full_sets(wanted.drop("centrality"), texts, settings)
+    members = candidates.drop("count").join(broadcast_if_small(wanted.drop("key")), "node")
+
+    groups = materialize(connected_components(_confirm(_stars(members), sets, settings)))
+    known = members.drop("centrality").join(broadcast_if_small(groups), "node", "left")
+    unsettled = _in_divided_buckets(known.withColumn("component", F.coalesce("component", "node")))
+    if row_bound(unsettled):
+        unsettled = _in_divided_buckets(_within_reach(unsettled, sets, settings.min_percent))
+    if not row_bound(unsettled):
+        return groups
+    further = _confirm(_merge_buckets(unsettled), sets, settings)
     return connected_components(groups.toDF("node", "other").union(further))
 
 
-def _full_sets(nodes: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
-    """`node`, `n_shingles` and `shingles`, from the text of each node's first row."""
+def _full_sets(wanted: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """`node` and `shingles`, from the text with the `key` of each node in a stored table."""
 
     def shingle(values: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(values, settings.shingle_words)
         return [as_lists(np.concatenate(sets).view(np.int64), [len(found) for found in sets])]
 
-    wanted = materialize(nodes.select("node", "n_shingles", "rank.key"))
-    chosen = texts.join(broadcast_if_small(wanted), "key").drop("key").dropDuplicates(["node"])
-    sets = with_computed(chosen, "text", "shingles array<bigint>", lambda: shingle)
+    chosen = texts.join(broadcast_if_small(wanted), "key").select("node", "text")
+    first = chosen.dropDuplicates(["node"])
+    sets = with_computed(first, "text", "shingles array<bigint>", lambda: shingle)
     return materialize(sets.drop("text"))
 
 
-def _confirm_pairs(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of `node` and `other` whose sets are alike. `other` may be a hot key."""
-    own = pairs.join(sets, "node")
-    others = sets.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles"))
-    both = skew_join(own, others, ["other"], is_stored=True, cheap_rows=True)
-    common = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
-    sizes = F.col("n_shingles") + F.size("other_shingles")
-    return both.where(_are_alike(common, sizes, min_percent)).select("node", "other")
-
-
-def _confirm_rest(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Enough further links within each bucket to join all groups that any of its pairs joins."""
-    weight = F.greatest("n_shingles", F.lit(LEAST_SHINGLES)) / BLOCK_SHINGLES
-    parts = members.groupBy("group", "component").agg(F.sum(weight).alias("weight"))
-    divided = parts.groupBy("group").agg(
-        F.count("*").alias("parts"),
-        F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        (F.sum("weight") > 1).alias("is_crowded"),
-    )
-    divided = divided.where(F.col("parts") > 1)
-    unsettled = materialize(skew_join(members, divided, ["group"], cheap_rows=True))
+def _stars(members: DataFrame) -> DataFrame:
+    """A `group` for each leader, in which it is the probe and those that follow it the targets."""
+    standing = F.struct("centrality", "node", "n_shingles")
+    heads = members.groupBy("group").agg(F.max(standing).alias("leader"))
+    led = skew_join(members, heads, ["group"], cheap_rows=True)
+    chosen = led.groupBy("node", "n_shingles").agg(F.max("leader").alias("leader"))
+
+    def end(prefix: str, is_probe: bool) -> Column:
+        return F.struct(f"{prefix}node", f"{prefix}n_shingles", F.lit(is_probe).alias("is_probe"))
 
-    crowded = unsettled.where("is_crowded")
-    if not crowded.isEmpty():
-        hopeful = _sharing_enough(crowded.select("node", "component").distinct(), sets, min_percent)
-        unsettled = unsettled.where(~F.col("is_crowded")).unionByName(crowded.join(hopeful, "node"))
+    ends = F.inline(F.array(end("", is_probe=False), end("leader.", is_probe=True)))
+    followers = chosen.where(F.col("node") != F.col("leader.node"))
+    stars = followers.select(F.col("leader.node").alias("group"), ends).distinct()
+    return stars.withColumns({"component": F.col("node"), "is_target": ~F.col("is_probe")})
+
+
+def _confirm(members: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
+    """Links that join all components that a probe and a target of one `group` join."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _joining_links(tile, min_percent)
+        return _joining_links(tile, settings.min_percent)
+
+    with_sets = sets.join(broadcast_if_small(materialize(members)), "node")
+    return compare_in_tiles(with_sets, _blocks(), compare, "node bigint, other bigint")
 
-    sides = {"is_probe": F.col("component") != F.col("largest"), "is_target": F.lit(True)}
-    with_sets = unsettled.withColumns(sides).join(sets, "node")
-    return compare_in_tiles(with_sets, weight, compare, "node bigint, other bigint")
 
+def _in_divided_buckets(members: DataFrame) -> DataFrame:
+    """The members, stored, of the buckets that span several components."""
+    is_divided = (F.min("component") != F.max("component")).alias("is_divided")
+    divided = members.groupBy("group").agg(is_divided).where("is_divided").select("group")
+    return materialize(skew_join(members, divided, ["group"], cheap_rows=True))
 
-def _sharing_enough(nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The nodes that have enough shingles in common with all other groups together to join one.
 
-    This exact bound takes linear time. It empties the buckets that a common passage fills with
-    otherwise unrelated texts, before they are compared.
+def _within_reach(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The members that their sizes and their rare shingles allow a link within their bucket.
+
+    A shingle that no other component has is common to no pair that is still open. So a node has at
+    most its `usable` shingles in common with any partner, and must reach the similarity with those
+    and the smallest set of the bucket. Some partner must do the same with it.
+    """
+    nodes = materialize(members.select("node", "component").distinct())
+    held = sets.join(broadcast_if_small(nodes), "node")
+    held = held.select("node", "component", F.explode("shingles").alias("shingle"))
+    crosses = (F.min("component") != F.max("component")).alias("crosses")
+    common = held.groupBy("shingle").agg(crosses).where("crosses").drop("crosses")
+    usable = skew_join(held, common, ["shingle"], cheap_rows=True).groupBy("node").count()
+    counted = members.join(broadcast_if_small(materialize(usable.toDF("node", "usable"))), "node")
+
+    size = F.col("n_shingles")
+    largest_partner = F.floor(F.col("usable") * (100 + min_percent) / min_percent) - size
+    hopeful = counted.where(F.col("usable") * 100 >= size * min_percent)
+    extremes = F.min(size).alias("smallest"), F.max(largest_partner).alias("largest_admitted")
+    buckets = hopeful.groupBy("group").agg(*extremes)
+    bounded = skew_join(hopeful, buckets, ["group"], cheap_rows=True)
+    fits = (largest_partner >= F.col("smallest")) & (size <= F.col("largest_admitted"))
+    return bounded.where(fits).select(members.columns)
+
+
+def _merge_buckets(members: DataFrame) -> DataFrame:
+    """The members as probes and targets, with overlapping buckets as one `group`.
+
+    Buckets stay apart only where they chain so loosely that merging them would move more shingles.
     """
-    sized = nodes.join(sets, "node").withColumn("size", F.size("shingles"))
-    held = sized.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    crosses = F.min("component") != F.max("component")
-    common = held.groupBy("shingle").agg(crosses.alias("crosses")).where("crosses").drop("crosses")
-    shared = skew_join(held, common, ["shingle"], cheap_rows=True).groupBy("node", "size").count()
-    enough = F.col("count") * 100 >= F.col("size").cast("bigint") * min_percent
-    return materialize(shared.where(enough).select("node"))
+    overlaps = connected_components(members.select("node", F.col("group").alias("other")))
+    placed = materialize(members.join(overlaps.toDF("node", "merged"), "node"))
+    together = placed.withColumns({"group": F.col("merged"), "is_merged": F.lit(True)}).distinct()
+    both_ways = together.unionByName(placed.withColumn("is_merged", F.lit(False)))
+
+    group = ["merged", "is_merged", "group"]
+    parts = both_ways.groupBy(*group, "component").agg(F.sum(_blocks()).alias("blocks"))
+    sized = parts.groupBy(group).agg(
+        F.sum("blocks").alias("targets"),
+        (F.sum("blocks") - F.max("blocks")).alias("probes"),
+        F.max(F.struct("blocks", "component"))["component"].alias("largest"),
+    )
+    probes, targets, sized = F.col("probes"), F.col("targets"), materialize(sized)
+    moved = F.ceil(probes) * targets + (F.ceil(targets) - 1) * probes
+    saved = F.sum(F.when(F.col("is_merged"), -moved).otherwise(moved))
+    ways = sized.groupBy("merged").agg((saved >= 0).alias("is_merged"))
+    chosen = skew_join(sized, ways, ["merged", "is_merged"], cheap_rows=True)
+
+    sides = {"is_probe": F.col("component") != F.col("largest"), "is_target": F.lit(True)}
+    grouped = skew_join(both_ways, chosen.select(*group, "largest"), group, cheap_rows=True)
+    return grouped.withColumns(sides).select(*members.columns, *sides)
+
+
+def _blocks() -> Column:
+    """The share of a tile's block that a member takes."""
+    return F.greatest("n_shingles", F.lit(LEAST_SHINGLES)) / BLOCK_SHINGLES
 
 
 def _joining_links(tile: pa.Table, min_percent: int) -> pa.Table:

@@ -1,14 +1,17 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rooftally.llm import near_duplicates, queries
 from rooftally.llm import rows as row_helpers
 from rooftally.llm.minhash import CirculantHasher, MinHash, shingle_sets
 from rooftally.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from rooftally.operators.tiles import compare_in_tiles
 from rooftally.queries.sql import sql_of
 from tests.llm.support import (
     ODD_TEXTS,
@@ -19,7 +22,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 
 def edited(rng, text, changes):
@@ -75,6 +78,38 @@ def test_no_link_is_lost_when_all_texts_crowd_into_one_bucket(spark, any_size, m
     assert_rows(find_near_duplicates(documents(spark, rows), one_bucket), all_pairs_groups(rows, 2))
 
 
+def watch_tiles(spark, monkeypatch):
+    """For each comparison in tiles, a counter of the sets that it moves, and its plan."""
+    steps = []
+
+    def watched(members, weight, compare, ddl):
+        moved = spark.sparkContext.accumulator(0)
+        links = compare_in_tiles(members, weight, lambda t: moved.add(len(t)) or compare(t), ddl)
+        steps.append((moved, plan_of(links)))
+        return links
+
+    monkeypatch.setattr(near_duplicates, "compare_in_tiles", watched)
+    return steps
+
+
+def test_a_set_is_moved_once_more_at_most_however_many_bands_are_open(spark, monkeypatch):
+    steps, rows = watch_tiles(spark, monkeypatch), tangled_corpus()
+    find_near_duplicates(documents(spark, rows), MinHash(shingle_words=2))
+    _, (moved_again, _) = steps
+    assert 0 < moved_again.value < len(rows) / 2
+
+
+def test_the_sets_of_a_crowd_of_near_copies_move_once_and_are_not_broadcast(spark, monkeypatch):
+    steps = watch_tiles(spark, monkeypatch)
+    text = F.concat_ws(" ", F.lit(prose(random.Random(3), 300)), "id").alias("text")
+    docs = spark.range(15_000).select(F.col("id").alias("doc_id"), text)
+    assert_rows(find_near_duplicates(docs).groupBy("component_id").count(), [(0, 15_000)])
+    ((moved, plan),) = steps
+    assert moved.value < 15_100
+    broadcasts = "".join(re.findall(r"\) BroadcastExchange\n.*", plan))
+    assert "node#" in broadcasts and not re.search(r"\bshingles#", broadcasts)
+
+
 def test_one_whole_row_of_each_group_stays(spark, monkeypatch):
     monkeypatch.setattr(row_helpers, "COPIES_PER_BUNDLE", 2)
     rng = random.Random(2)
