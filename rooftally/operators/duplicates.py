@@ -1,232 +1,32 @@
-"""Finding the offers that advertise one and the same flat under different ids.
+"""Finding the offers that describe one and the same flat under different ids.
 
-Each offer gets keys that it shares with its likes, and is linked only to the first holder of each
-key, so a crowd of look-alikes costs one link per member. Only the titles of offers on a placeholder
-pin are compared in pairs, with the other holders of their keys and in tiles of bounded size.
+Each offer is linked only to the first holder of each of its descriptions, so a crowd of relistings
+costs one link per member.
 """
 
-import itertools
-import math
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.dates import latest_first
-from rooftally.functions.graphs import smallest_reachable
-from rooftally.functions.listing import position_in_metres
-from rooftally.functions.logic import count_nulls, present
-from rooftally.functions.text import distinct_words, first_digit_run
+from rooftally.functions.logic import present
 from rooftally.operators.components import label_groups
-from rooftally.operators.frames import spread_by
 from rooftally.operators.gaps import fill_implied_counts
 from rooftally.operators.joins import skew_join
-from rooftally.operators.ranking import best_row
-from rooftally.operators.tiles import compare_in_tiles
 from rooftally.sources.scratch import materialize
 
 FLAT_DESCRIPTION = ("latitude", "longitude", "rooms", "usable_area", "floor")
-# Facts that every agent states alike, and facts of which an agent may leave out or misstate one.
-FIRM_FACTS = ("rooms", "floor", "balconies")
-LOOSE_FACTS = ("construction_year", "built_area", "storeys")
-# A pin with this share of all offers is a placeholder. Among very few offers every pin has such a
-# share, so a smaller table counts as one of `MIN_MARKET_OFFERS`.
-PLACEHOLDER_SHARE, MIN_MARKET_OFFERS = 0.01, 1000
-TITLES_PER_BLOCK, WORDS_PER_BLOCK = 512, 8192
-
-
-@dataclass(frozen=True)
-class Tolerance:
-    """Differences below these always count as slight; those of twice as much never do."""
-
-    metres: float = 60
-    area_share: float = 0.015
-    price_share: float = 0.08
 
 
 def same_flat_groups(history: DataFrame) -> DataFrame:
-    """Group the ids that ever gave exactly the same description, over chains of any length."""
+    """Group the ids that ever gave exactly the same description, over chains of any length.
+
+    Each `id` gets `flat_id`, the smallest id of its group, and `group_size`.
+    """
     described = fill_implied_counts(history, ["floor"]).where(present("id", *FLAT_DESCRIPTION))
     key = F.struct(*FLAT_DESCRIPTION).alias("key")
     keys = materialize(described.select(F.col("id").alias("node"), key).distinct())
-    ids = history.select("id", F.col("id").alias("node")).dropna().distinct()
-    links = _links_by_shared_keys(keys.selectExpr("*", "true AS asks", "true AS answers"))
-    return _group_by_links(ids, links)
-
-
-def match_similar_offers(history: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """Offers that are probably one flat although pin, area, price and title differ slightly.
-
-    Each offer counts by its latest complete sighting. Two are candidates if they agree in all
-    `FIRM_FACTS`, and if pin, area and price lie in the same or adjoining steps of `tolerance`. They
-    are alike if they also agree in two of the `LOOSE_FACTS`. Where one states fewer, it is enough
-    that none contradicts and that their titles have the same words. A pin that holds
-    `PLACEHOLDER_SHARE` of all offers, such as the site's default, says little. If either offer lies
-    on one, more than half of the words in their titles must also be common to both.
-
-    Likeness is transitive. Every member of a group but the first is returned with that first one
-    (`matched_id`) and with how far the two differ.
-    """
-    rows = (
-        fill_implied_counts(history, ["floor", "balconies"])
-        .where(present("id", "rooms", "latitude", "longitude"))
-        .where((F.col("price") > 0) & (F.col("usable_area") > 0))
-        .withColumns({"storeys": first_digit_run("height_regime"), **position_in_metres()})
-    )
-    compared = ("y", "x", "usable_area", "price", "title")
-    rows = rows.select("id", "snapshot_date", *compared, *FIRM_FACTS, *LOOSE_FACTS)
-    latest = best_row(rows, ["id"], [latest_first("snapshot_date")])
-    # An offer has dozens of keys, which are far cheaper to group with a number than with an id.
-    title = F.sort_array(distinct_words(F.coalesce("title", F.lit(""))))
-    described = {"node": F.monotonically_increasing_id(), "words": F.array_join(title, " ")}
-    offers = materialize(latest.withColumns(described))
-
-    placed = _mark_placeholders(offers).where(~F.col("needs_title") | (F.col("words") != ""))
-    by_title = _claims_by_title(placed).withColumn("needs_title", F.lit(False))
-    claims = spread_by(_claims_by_facts(placed).unionByName(by_title), "node")
-    keys = materialize(_likeness_keys(claims, tolerance))
-    certain = _links_by_shared_keys(keys.where(~F.col("needs_title")).drop("needs_title"))
-    links = certain.unionByName(_links_by_similar_titles(offers, keys))
-    members = _group_by_links(offers, links).where(F.col("group_size") > 1)
-    is_first = F.col("id") == F.col("flat_id")
-    firsts = members.where(is_first).select("flat_id", F.struct(*compared).alias("first"))
-
-    words = distinct_words("title"), distinct_words("first.title")
-    shared_words = F.try_divide(
-        F.array_size(F.array_intersect(*words)), F.array_size(F.array_union(*words))
-    )
-    return skew_join(members.where(~is_first), firsts, ["flat_id"]).select(
-        "id",
-        F.col("flat_id").alias("matched_id"),
-        "group_size",
-        F.hypot(F.col("y") - F.col("first.y"), F.col("x") - F.col("first.x")).alias("distance_m"),
-        (F.col("usable_area") / F.col("first.usable_area")).alias("area_ratio"),
-        (F.col("price") / F.col("first.price")).alias("price_ratio"),
-        shared_words.alias("title_similarity"),
-    )
-
-
-def _mark_placeholders(offers: DataFrame) -> DataFrame:
-    """Add `needs_title`, which is true for the offers on a placeholder pin."""
-    least = PLACEHOLDER_SHARE * max(offers.count(), MIN_MARKET_OFFERS)
-    # However large the table is, at most 1 / PLACEHOLDER_SHARE pins hold that many.
-    pins = offers.groupBy("y", "x").count().where(F.col("count") >= least)
-    placed = offers.join(F.broadcast(pins), ["y", "x"], "left")
-    return placed.select(*offers.columns, F.isnotnull("count").alias("needs_title"))
-
-
-def _claims_by_facts(offers: DataFrame) -> DataFrame:
-    """A row for each two loose facts that an offer states."""
-    claims = (
-        F.when(present(*pair), _claim(" ".join(pair), *pair))
-        for pair in itertools.combinations(LOOSE_FACTS, 2)
-    )
-    return offers.select("*", F.inline(F.array_compact(F.array(*claims))))
-
-
-def _claims_by_title(offers: DataFrame) -> DataFrame:
-    """Rows by which an offer with at most one loose fact asks for those that do not contradict it.
+    shared = keys.groupBy("key").agg(F.when(F.count("*") > 1, F.min("node")).alias("other"))
+    links = skew_join(keys, shared.where(present("other")), ["key"], cheap_rows=True)
 
-    Every offer with the same title answers for each fact, with its value or with having none.
-    """
-    stated = len(LOOSE_FACTS) - count_nulls(LOOSE_FACTS)
-    alike = ["words", *FIRM_FACTS]
-    sparse = offers.where(stated < 2).select(alike).distinct()
-    claims = [_claim("any", "words", asks=stated == 0)]
-    for name in LOOSE_FACTS:
-        is_only_fact = (stated == 1) & F.isnotnull(name)
-        claims.append(_claim(name, "words", name, asks=is_only_fact))
-        claims.append(F.when(is_only_fact, _claim(name, "words", answers=False)))
-    concerned = skew_join(offers, sparse, alike, "left_semi", cheap_rows=True)
-    return concerned.select(*offers.columns, F.inline(F.array_compact(F.array(*claims))))
-
-
-def _claim(
-    topic: str, *values: Column | str, asks: Column | bool = True, answers: bool = True
-) -> Column:
-    """A null among the `values` counts as if it had not been given."""
-    claim = F.xxhash64(F.lit(topic), *values).alias("claim")
-    return F.struct(claim, F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
-
-
-def _likeness_keys(claims: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Keys for every corner of the offer's grid cell, since adjoining cells share a corner."""
-    steps = {
-        "y_corner": F.col("y") / tolerance.metres,
-        "x_corner": F.col("x") / tolerance.metres,
-        "area_corner": F.log("usable_area") / math.log1p(tolerance.area_share),
-        "price_corner": F.log("price") / math.log1p(tolerance.price_share),
-    }
-    for name, position in steps.items():
-        corners = F.array(F.floor(position), F.floor(position + 1))
-        claims = claims.withColumn(name, F.explode(corners))
-    parts = [*FIRM_FACTS, "claim", *steps]
-    # 128 bits, so that no two different keys collide even among trillions.
-    halves = (F.xxhash64(F.lit(half), *parts).alias(f"key_{half}") for half in (1, 2))
-    return claims.select("node", "asks", "answers", "needs_title", *halves)
-
-
-def _links_by_shared_keys(keys: DataFrame) -> DataFrame:
-    """Link each `node` to the first holder (`other`) of each of its keys.
-
-    The stored table `keys` has a row for each node and key. A key links all its holders if one of
-    them `asks` and one `answers`. All other columns make up the key.
-    """
-    key = keys.drop("node", "asks", "answers").columns
-    links_them = (F.count("*") > 1) & F.bool_or("asks") & F.bool_or("answers")
-    shared = keys.groupBy(key).agg(F.when(links_them, F.min("node")).alias("other"))
-    links = skew_join(keys, shared.where(present("other")), key, cheap_rows=True)
-    return links.select("node", "other")
-
-
-def _links_by_similar_titles(offers: DataFrame, keys: DataFrame) -> DataFrame:
-    """Connect each holder of a key that `needs_title` with all holders that have a similar one.
-
-    Holders with the same words are compared as one, and a tile gives at most one link per title.
-    """
-
-    def compare(tile: pa.Table) -> pa.Table:
-        titles = pc.split_pattern(tile["words"].combine_chunks(), " ")
-        holder = pc.list_parent_indices(titles).to_numpy()
-        word = titles.flatten().dictionary_encode().indices.to_numpy()
-        recurs = np.bincount(word)[word] > 1
-        vocabulary, column = np.unique(word[recurs], return_inverse=True)
-        has_word = np.zeros((len(tile), len(vocabulary)), np.float32)
-        has_word[holder[recurs], column] = 1
-
-        probes, targets = (np.flatnonzero(tile[role]) for role in ("is_probe", "is_target"))
-        sizes, common = np.bincount(holder), has_word[probes] @ has_word[targets].T
-        in_either = sizes[probes, None] + sizes[targets] - common
-        left, right = np.nonzero(2 * common > in_either)
-        first = smallest_reachable(probes[left], targets[right], len(tile))
-        links = pa.table({"node": tile["node"], "other": tile["node"].take(first)})
-        return links.filter(first != np.arange(len(tile)))
-
-    key = ["key_1", "key_2"]
-    is_open = (F.count("*") > 1) & F.bool_or("needs_title")
-    open_keys = keys.groupBy(key).agg(is_open.alias("is_open")).where("is_open").select(key)
-    holders = materialize(
-        skew_join(keys, open_keys, key, "left_semi", cheap_rows=True)
-        .join(offers.where(F.col("words") != "").select("node", "words"), "node")
-        .select(F.concat_ws(" ", *key).alias("group"), "words", "node", "needs_title")
-    )
-    titles = materialize(
-        holders.groupBy("group", "words").agg(
-            F.min("node").alias("other"), F.bool_or("needs_title").alias("is_probe")
-        )
-    )
-    equal = skew_join(holders, titles, ["group", "words"], is_stored=True, cheap_rows=True)
-    members = titles.withColumnRenamed("other", "node").withColumn("is_target", F.lit(True))
-    word_count = F.size(F.split("words", " "))
-    weight = F.greatest(word_count / WORDS_PER_BLOCK, F.lit(1 / TITLES_PER_BLOCK))
-    similar = compare_in_tiles(members, weight, compare, "node bigint, other bigint")
-    return equal.select("node", "other").unionByName(similar)
-
-
-def _group_by_links(offers: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace each offer's `node` by `flat_id`, the smallest id of its group, and `group_size`."""
-    grouped = label_groups(offers, links, F.col("id"))
+    ids = history.select("id", F.col("id").alias("node")).dropna().distinct()
+    grouped = label_groups(ids, links.select("node", "other"), F.col("id"))
     return grouped.drop("node").withColumnRenamed("group_label", "flat_id")

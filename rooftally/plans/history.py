@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.dates import week_start
 from rooftally.functions.logic import present
+from rooftally.operators.change_feed import apply_changes, weekly_changes
 from rooftally.operators.history import SIGHTING_KEY, merge_states, redeliver, sightings_as_states
-from rooftally.schema import APARTMENT, Kind
+from rooftally.schema import APARTMENT, DataError, Kind
 from rooftally.sources.scratch import materialize
 from rooftally.sources.snapshots import SnapshotStore
 from rooftally.sources.stored_table import StoredTable, store
@@ -49,6 +50,45 @@ class MergedHistory:
         self.table.update(delivery.where(present(*SIGHTING_KEY)), redeliver)
 
 
+class ChangeFeed:
+    """The weekly snapshots of a kind, stored by week as their changes (see `weekly_changes`)."""
+
+    def __init__(self, spark: SparkSession, output: str, kind: Kind = APARTMENT):
+        self.table = StoredTable(spark, f"{output}/{kind.name}_changes", ["week_start"])
+        self._kind = kind
+
+    def replace(self, history: DataFrame) -> None:
+        """Work the feed out anew from a whole history, which also takes in late rows."""
+        self.table.replace(weekly_changes(history.select(self._kind.columns)))
+
+    def extend(self, sightings: DataFrame) -> None:
+        """Add the whole weeks in `sightings`, without the history. Doing so twice changes nothing.
+
+        They replace what the feed has from their first week on, so they must not end before it.
+        """
+        if not self.table.exists():
+            self.replace(sightings)
+            return
+        week = week_start("snapshot_date")
+        first, last = sightings.agg(F.min(week), F.max(week)).first()
+        if first is None:
+            return
+        if any(part["week_start"] > str(last) for part in self.table.partitions()):
+            raise DataError(f"the feed goes on after the week of {last}; replace it as a whole")
+
+        eve = first - dt.timedelta(days=1)
+        before = materialize(self.snapshot(eve).withColumn("snapshot_date", F.lit(eve)))
+        changes = weekly_changes(sightings.select(self._kind.columns).unionByName(before))
+        self.table.replace_partitions(
+            changes.where(F.col("week_start") >= first),
+            also=lambda part: part["week_start"] >= str(first),
+        )
+
+    def snapshot(self, day: dt.date) -> DataFrame:
+        """The latest snapshot up to the week of `day`, rebuilt from the feed alone."""
+        return apply_changes(self.table.read(lambda part: part["week_start"] <= str(day)))
+
+
 class CurrentOffers:
     """The latest known state of every offer.
 

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.operators import duplicates, history, master_records
+from rooftally.operators import duplicates, history, master_records, similar_offers
 from rooftally.operators.estimates import estimate_distinct_offers
-from rooftally.plans.history import CurrentOffers, MergedHistory
+from rooftally.plans.history import ChangeFeed, CurrentOffers, MergedHistory
 from rooftally.plans.pages import Crawls
 from rooftally.plans.weekly import count_outputs, run_week
 from rooftally.queries import inputs
 from rooftally.sources.scratch import scratch_path
 from rooftally.sources.stored_table import store
+from rooftally.sources.tables import read_table
 
 
 def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,13 @@ def upsert_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.read()
 
 
+def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows added to and removed from each weekly snapshot, from which any can be rebuilt."""
+    feed = ChangeFeed(spark, scratch_path(spark))
+    feed.replace(inputs.apartments(spark, data_dir))
+    return feed.table.read()
+
+
 def offer_price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's price history as periods of validity."""
     return store(history.price_versions(inputs.apartments(spark, data_dir)), scratch_path(spark))
@@ -80,5 +88,6 @@ def consolidate_flats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_similar_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offers that are probably another offer's flat, advertised with slightly different details."""
-    return duplicates.match_similar_offers(inputs.apartments(spark, data_dir))
+    """The flat behind each offer, where several agents advertise it with slight differences."""
+    agents = read_table(spark, data_dir, "offer_agents")
+    return similar_offers.match_similar_offers(inputs.apartments(spark, data_dir), agents)

@@ -23,6 +23,7 @@ TABLE_SCHEMAS = {
     "page_labels": "page_label string, kind string, list_name string, column_name string",
     "pages": "page_id bigint, url string, html string",
     "corrections": "correction_id bigint, id string, balconies double, noted_at timestamp_ntz",
+    "offer_agents": "id string, agent_id bigint",
     "buyer_rules": (
         "buyer_id bigint, area_over double, built_after double, price_under double, "
         "position_under double, needs_parking boolean, blocked_words array<string>"

@@ -1,9 +1,5 @@
-import itertools
-import random
-
-from rooftally.operators import duplicates
-from rooftally.operators.duplicates import match_similar_offers, same_flat_groups
-from tests.support import assert_rows, sightings, week
+from rooftally.operators.duplicates import same_flat_groups
+from tests.support import assert_rows, sightings
 
 
 def test_a_moved_pin_links_relistings_into_a_chain(spark):
@@ -13,93 +9,3 @@ def test_a_moved_pin_links_relistings_into_a_chain(spark):
     rows = [flat | {"id": offer, "latitude": pin, "floor": floor} for offer, pin, floor in pins]
     alone = [(offer, offer, 1) for offer in ("upstairs", "lost", "also lost")]
     assert_rows(same_flat_groups(sightings(spark, rows * 2)), alone + [(o, "a", 3) for o in "abc"])
-
-
-def test_planted_twins_are_found_and_their_neighbours_are_not(spark):
-    rng = random.Random(1)
-    rows, expected = [{"id": "empty"}, {}], []
-    for number in range(150):
-        flat = {
-            "id": f"flat {number}",
-            "title": "Two rooms, quiet",
-            "snapshot_date": week(0),
-            "latitude": 46.7 + rng.random() / 20,
-            "longitude": 23.5 + rng.random() / 20,
-            "rooms": 2,
-            "usable_area": rng.randint(50, 90),
-            "built_area": 95,
-            "construction_year": 2020,
-            "height_regime": "P+4E",
-            "price": rng.randint(60_000, 120_000),
-        }
-        twin = flat | {
-            "id": f"twin {number}",
-            "title": rng.choice(["TWO ROOMS", None]),
-            "latitude": flat["latitude"] + rng.uniform(-4e-4, 4e-4),
-            "longitude": flat["longitude"] + rng.uniform(-6e-4, 6e-4),
-            "usable_area": flat["usable_area"] + rng.choice([-0.5, 0, 0.5]),
-            "price": flat["price"] * rng.uniform(0.94, 1.06),
-            "height_regime": "S+P+4E",
-            rng.choice(["built_area", "construction_year"]): None,
-        }
-        upstairs = flat | {"id": f"upstairs {number}", "floor": 1}
-        older = flat | {"id": f"older {number}", "construction_year": 1970, "built_area": 99}
-        rows += [flat, flat, twin, upstairs, older]
-        expected.append((twin["id"], flat["id"], 2))
-
-    matches = match_similar_offers(sightings(spark, rows)).collect()
-    assert_rows((match[:3] for match in matches), expected)
-    assert {match.title_similarity for match in matches} == {2 / 3, None}
-    assert max(match.distance_m for match in matches) < 70
-
-
-def test_titles_confirm_twins_with_missing_facts_or_on_the_default_pin(spark, any_size):
-    def offer(name, pin, title, **facts):
-        flat = {"longitude": 23.5, "rooms": 2, "usable_area": 50, "price": 90_000}
-        return {"id": name, "title": title, "latitude": 46 + pin / 10} | flat | facts
-
-    known = {"construction_year": 2020, "built_area": 60}
-    rows = [offer("bare 1", 1, "Sunny, quiet"), offer("bare 2", 1, "QUIET sunny!")]
-    rows += [offer("bare but different", 1, "Near the park")]
-    rows += [offer("dated 1", 2, "Loft", construction_year=2020)]
-    rows += [offer("dated 2", 2, "Loft", **known)]
-    rows += [offer("dated otherwise", 2, "Loft", construction_year=1970)]
-    rows += [offer("mixed 1", 3, "Loft", construction_year=1970)]
-    rows += [offer("mixed 2", 3, "Loft", built_area=60)]
-    rows += [offer(f"pinned {word}", 4, f"Flat in {word}", **known) for word in "abcdefghij"]
-    rows += [offer("pinned twin", 4, "flat in A", **known)]
-    rows += [offer(f"pinned untitled {n}", 4, None, **known) for n in range(2)]
-    twins = [(f"{name} 2", f"{name} 1") for name in ("bare", "dated", "mixed")]
-    matches = match_similar_offers(sightings(spark, rows)).select("id", "matched_id")
-    assert_rows(matches, [*twins, ("pinned twin", "pinned a")])
-
-
-def advert(name, title, latitude=46.0):
-    flat = {"rooms": 2, "usable_area": 50, "construction_year": 2020, "built_area": 60}
-    return flat | {"id": name, "title": title, "latitude": latitude, "longitude": 23, "price": 9e4}
-
-
-def test_many_adverts_of_one_flat_do_not_make_its_pin_a_placeholder(spark):
-    rows = [advert(f"ad {word}", word) for word in "abcdefghijkl"]
-    rows += [advert(f"elsewhere {n}", "Flat", 47 + n / 500) for n in range(1500)]
-    matches = match_similar_offers(sightings(spark, rows)).select("id", "matched_id", "group_size")
-    assert_rows(matches, [(f"ad {word}", "ad a", 12) for word in "bcdefghijkl"])
-
-
-def test_similar_titles_confirm_twins_on_and_beside_a_placeholder_pin(spark, monkeypatch):
-    monkeypatch.setattr(duplicates, "TITLES_PER_BLOCK", 16, raising=False)
-    rng = random.Random(1)
-    titles = {f"pinned {n:02}": set(rng.sample("abcdefghijklmn", 4)) for n in range(40)}
-    rows = [advert(name, " ".join(words)) for name, words in titles.items()]
-    titles["shifted"] = titles["pinned 00"]
-    rows += [advert("shifted", " ".join(titles["shifted"]), 46.00005), advert("untitled", None)]
-
-    groups = {name: {name} for name in titles}
-    for one, other in itertools.combinations(titles, 2):
-        if len(titles[one] & titles[other]) / len(titles[one] | titles[other]) > 0.5:
-            merged = groups[one] | groups[other]
-            groups |= dict.fromkeys(merged, merged)
-    expected = [(name, min(like), len(like)) for name, like in groups.items() if name != min(like)]
-    assert len({first for _, first, _ in expected}) > 1
-    matches = match_similar_offers(sightings(spark, rows)).select("id", "matched_id", "group_size")
-    assert_rows(matches, expected)
