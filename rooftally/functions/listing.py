@@ -68,6 +68,11 @@ def floor_number(text: Column) -> Column:
     return first_digit_run(F.substring_index(text, "/", 1))
 
 
+def single_digit_floor(text: Column) -> Column:
+    """The first digit, which older snapshots took for the floor: 1 for `Etaj 10 / 12`."""
+    return F.regexp_substr(text, F.lit("[0-9]")).cast("double")
+
+
 def house_price(text: Column) -> Column:
     """The amount in a displayed price whose dots group thousands.
 

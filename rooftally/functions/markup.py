@@ -37,16 +37,24 @@ BLOCK_TAGS = frozenset(
 
 
 class Step(NamedTuple):
-    """Matches an element by its tag, by the whole value of an attribute, or by both."""
+    """Matches an element by its tag, by the whole value of an attribute, or by both.
+
+    Without a `value`, any but an empty one will do. With `only_first`, the later matches on a page
+    are passed over.
+    """
 
     tag: str | None = None
     attribute: str | None = None
     value: str | None = None
+    only_first: bool = False
 
     def matches(self, tag: str, attributes: dict[str, str]) -> bool:
-        return (self.tag is None or self.tag.lower() == tag) and (
-            self.attribute is None or attributes.get(self.attribute.lower()) == self.value
-        )
+        if self.tag is not None and self.tag.lower() != tag:
+            return False
+        if self.attribute is None:
+            return True
+        found = attributes.get(self.attribute.lower())
+        return bool(found) if self.value is None else found == self.value
 
 
 class PageField(NamedTuple):
@@ -73,6 +81,7 @@ class PageReader:
             self._steps += field.path
             attribute = field.attribute and field.attribute.lower()
             self._last_steps.append((1 << (len(self._steps) - 1), place, attribute))
+        self._single_steps = sum(step.only_first << n for n, step in enumerate(self._steps))
         # Pages come from templates, so nearly every tag has been seen before.
         self._read_tag = lru_cache(maxsize=4096)(self._parse_tag)
 
@@ -85,7 +94,7 @@ class PageReader:
         stack = [([], self._first_steps, 0, ())]
         # Per tag: the places in the stack at which it is open, after a 0 for "nowhere".
         depths = defaultdict(lambda: [0])
-        items, paragraphs = depths["li"], depths["p"]
+        items, paragraphs, spent = depths["li"], depths["p"], 0
 
         def close(depth: int, end: int) -> None:
             while depth and len(stack) > depth:
@@ -104,7 +113,8 @@ class PageReader:
             if paragraphs[-1] and tag in BLOCK_TAGS:
                 close(paragraphs[-1], at)
             expected, slots = stack[-1][1], ()
-            if hits := matched & expected:
+            if matched and (hits := matched & expected & ~spent):
+                spent |= hits & self._single_steps
                 for bit, place, attribute in self._last_steps:
                     if hits & bit:
                         hits ^= bit

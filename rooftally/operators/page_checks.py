@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftally.functions.listing import link_id, map_point
-from rooftally.functions.logic import present
+from rooftally.functions.listing import floor_number, link_id, map_point, single_digit_floor
+from rooftally.functions.logic import holds, present
+from rooftally.functions.text import first_digit_run
+from rooftally.operators.assembly import OFFER_KEY, attribute_texts
 from rooftally.operators.extraction import ITEM_LISTS, offer_attributes, offer_fields
-from rooftally.schema import DataError
+from rooftally.operators.shortlist import BuyerRules
+from rooftally.schema import APARTMENT, DataError
 
 COVERED_FIELDS = {
     "title": "titles",
@@ -88,6 +91,35 @@ def id_mismatches(offer_pages: DataFrame) -> DataFrame:
     )
 
 
+def misread_floors(
+    offer_pages: DataFrame,
+    page_labels: DataFrame,
+    position_under: float = BuyerRules.position_under,
+) -> DataFrame:
+    """The apartments of each crawl whose `floor` is not the first digit of their `floor_text`.
+
+    `passed_before` and `passes_now` say whether each reading puts the flat fewer than
+    `position_under` floors below the top. An unknown floor or `height` does not.
+    """
+    text = F.col("floor")
+    readings = attribute_texts(_item_lists(offer_pages), page_labels, APARTMENT).select(
+        *OFFER_KEY,
+        text.alias("floor_text"),
+        single_digit_floor(text).alias("single_digit_floor"),
+        floor_number(text).alias("floor"),
+        first_digit_run("height_regime").alias("height"),
+    )
+    before, now = F.col("single_digit_floor"), F.col("floor")
+    verdicts = {
+        name: holds(F.col("height") - floor < position_under)
+        for name, floor in (("passed_before", before), ("passes_now", now))
+    }
+    return readings.where(~before.eqNullSafe(now)).withColumns(verdicts)
+
+
+def _item_lists(offer_pages: DataFrame) -> DataFrame:
+    return offer_fields(offer_pages.select("crawl_date", "html"), list(ITEM_LISTS.values()))
+
+
 def _attributes(offer_pages: DataFrame) -> DataFrame:
-    pages = offer_pages.select("crawl_date", "html")
-    return offer_attributes(offer_fields(pages, list(ITEM_LISTS.values())))
+    return offer_attributes(_item_lists(offer_pages))

@@ -11,7 +11,8 @@ from rooftally.operators.assembly import assemble_snapshot, linked_offers
 from rooftally.operators.crawl import fetch_backlog, offer_links
 from rooftally.operators.extraction import offer_fields
 from rooftally.operators.page_checks import attribute_conflicts
-from rooftally.schema import Kind
+from rooftally.operators.redesign import recover_offers, redesigned_offers
+from rooftally.schema import KINDS, Kind
 from rooftally.sources.scratch import materialize
 from rooftally.sources.snapshots import CsvSnapshots
 from rooftally.sources.stored_table import store, store_partitions
@@ -90,3 +91,15 @@ def take_snapshots(crawls: Crawls, kind: Kind, output: str, strict: bool = False
     snapshots = crawls.snapshots(kind)
     CsvSnapshots(crawls.spark, f"{output}/csv", kind).write(snapshots, crawls.day)
     return snapshots
+
+
+def recover_redesigned(crawls: Crawls, output: str) -> DataFrame:
+    """Store by kind and date the offers that the snapshots lack because of the new page layout.
+
+    Their facts come from earlier snapshots, so `crawls` should not be limited to one day.
+    """
+    links = materialize(crawls.links())
+    offers, labels = linked_offers(crawls.offer_pages, links), crawls.page_labels
+    snapshots = {kind: assemble_snapshot(offers, links, labels, kind) for kind in KINDS.values()}
+    recovered = recover_offers(redesigned_offers(crawls.offer_pages, links), snapshots)
+    return store(recovered, f"{output}/recovered_offers", ["kind", "snapshot_date"])

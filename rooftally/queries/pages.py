@@ -74,6 +74,17 @@ def offer_id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_checks.id_mismatches(Crawls(spark, data_dir).offer_pages)
 
 
+def misread_floors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The apartments whose floor a single digit gets wrong, and what that does to a shortlist."""
+    crawls = Crawls(spark, data_dir)
+    return page_checks.misread_floors(crawls.offer_pages, crawls.page_labels)
+
+
+def recover_redesigned_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers that the site's new layout hides from the snapshots, with their earlier facts."""
+    return jobs.recover_redesigned(Crawls(spark, data_dir), scratch_path(spark))
+
+
 def custom_page_fields(
     spark: SparkSession, data_dir: str, fields: Sequence[PageField] = ARTICLE_FIELDS
 ) -> DataFrame:

@@ -94,10 +94,13 @@ def pivot_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_floor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The floor number read from each offer's floor text."""
+    """Each offer's floor text, read as a whole number and, as older snapshots did, as one digit."""
     text = F.col("floor")
     return pivot_attributes(spark, data_dir).select(
-        *assembly.OFFER_KEY, text.alias("text"), listing.floor_number(text).alias("floor")
+        *assembly.OFFER_KEY,
+        text.alias("text"),
+        listing.single_digit_floor(text).alias("single_digit_floor"),
+        listing.floor_number(text).alias("floor"),
     )
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from rooftally.operators import assembly
 from rooftally.operators.extraction import OFFER_FIELDS
-from rooftally.operators.page_checks import COVERED_FIELDS, attribute_conflicts
+from rooftally.operators.page_checks import COVERED_FIELDS, attribute_conflicts, misread_floors
 from rooftally.plans.pages import Crawls, take_snapshots
 from rooftally.queries import pages as queries
 from rooftally.queries.files import publish_drop_folder
@@ -14,7 +14,7 @@ from rooftally.schema import APARTMENT, HOUSE, DataError
 from rooftally.sources.snapshots import CsvSnapshots
 from tests import plain_crawl as plain
 from tests.page_tree import read_page
-from tests.support import assert_rows, plan_of, table_rows, week
+from tests.support import assert_rows, noon, plan_of, table, table_rows, week
 
 
 @pytest.fixture(params=["data_dir", "site_dir"])
@@ -211,9 +211,45 @@ def test_steps_that_reshape_attributes(spark, site_dir):
     offers = plain.attribute_columns(site_dir, pages, APARTMENT)
     wide = steps.pivot_attributes(spark, site_dir)
     assert_rows(wide, ((*key, *map(texts.get, wide.columns[2:])) for key, texts in offers.items()))
-    assert_rows(steps.parse_floor(spark, site_dir), ((*key, "Etaj 10 / 11", 10) for key in offers))
+    floors = steps.parse_floor(spark, site_dir)
+    assert_rows(floors, ((*key, "Etaj 10 / 11", 1, 10) for key in offers))
 
 
 def test_assembly_step_names_the_parts_that_disagree(spark, site_dir):
     hot = steps.assemble_listing(spark, site_dir).where("id = 'XHOT'")
     assert_rows(hot, [(week(0), "XHOT", 72, 1, 6, 1, 2, 6)])
+
+
+def test_misread_floors_of_all_pages(spark, data_dir):
+    expected, pages = [], [page for page in plain.captures(data_dir) if page["id"]]
+    for key, texts in plain.attribute_columns(data_dir, pages, APARTMENT).items():
+        text = texts.get("floor")
+        floors = [plain.number(plain.found(rule, text)) for rule in (r"(\d)", r"\A[^/\d]*(\d+)")]
+        height = plain.number(plain.found(r"(\d+)", texts.get("height_regime")))
+        verdicts = (None not in (height, floor) and height - floor < 3 for floor in floors)
+        if floors[0] != floors[1]:
+            expected.append((*key, text, *floors, height, *verdicts))
+    assert expected
+    assert_rows(queries.misread_floors(spark, data_dir), expected)
+
+
+def test_a_misread_floor_can_flip_the_rule_either_way(spark, site_dir):
+    def capture(offer, floor, storeys):
+        html = (
+            f'<b class="identificator-oferta">{offer}</b>'
+            f'<ul class="lista-tabelara"><li>Etaj:{floor}</ul>'
+            f'<ul class="lista-tabelara mobile-list"><li>Regim înălţime:{storeys}</ul>'
+        )
+        return 1, week(0), noon(week(0)), "/", html
+
+    shown = [("XA", "Etaj 10 / 12", "P+12E")] * 2 + [("XA", "Etaj 9 / 12", "P+12E")]
+    shown += [("XB", "Parter / 4", "P+4E"), ("XC", "Etaj 11", "P"), ("", "Etaj 10", "P+10E")]
+    shown += [("XD", "Etaj 3 / 4", "P+4E"), ("XE", "Demisol", "P+4E")]
+    pages = table(spark, "offer_pages", (capture(*page) for page in shown))
+    expected = [
+        ("XA", "Etaj 10 / 12", 1, 10, 12, False, True),
+        ("XB", "Parter / 4", 4, None, 4, True, False),
+        ("XC", "Etaj 11", 1, 11, None, False, False),
+    ]
+    found = misread_floors(pages, Crawls(spark, site_dir).page_labels)
+    assert_rows(found.drop("crawl_date"), expected)
