@@ -1,55 +1,74 @@
 """Following a crawl while its pages come in."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rooftally.functions.dates import seconds_between
+from rooftally.functions.dates import latest_first, seconds_between
 from rooftally.functions.logic import holds, present
 from rooftally.functions.text import plain_number
 from rooftally.operators.extraction import offer_fields, page_links
 from rooftally.operators.frames import union_all
-from rooftally.operators.joins import replace_by_key, skew_join
+from rooftally.operators.joins import replace_by_key
+from rooftally.operators.ranking import best_row
 from rooftally.sources.scratch import materialize
 from rooftally.sources.stored_table import StoredTable
 from rooftally.streaming.job import IncrementalJob, with_id_bucket
 
+PRICE_KEY = ["id", "crawl_date"]
+
 
 class OfferPrices(IncrementalJob):
-    """From offer pages: each apartment's lowest price per crawl, and its change since the last."""
+    """From offer pages: each apartment's lowest price per crawl, and its change since the last.
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, f"{output}/prices", ["bucket", "crawl_date"])
-        self._captures = StoredTable(spark, f"{output}/priced_captures", ["bucket", "crawl_date"])
+    A batch reads only the crawls from its own earliest one on, and one row per offer with its
+    latest price. It therefore costs no more after many crawls than after a few.
+    """
 
-    def read(self) -> DataFrame:
-        return self.result.read().drop("bucket")
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, f"{output}/prices", ["crawl_date"])
+        self._captures = StoredTable(spark, f"{output}/priced_captures", ["crawl_date"])
+        self._latest = self._committed_last = StoredTable(spark, f"{output}/latest", ["bucket"])
 
     def _fold(self, batch: DataFrame, label: str) -> None:
         fields = offer_fields(batch.select("crawl_date", "capture_id", "html"), ["euro_prices"])
         lowest = F.array_min(F.transform("euro_prices", plain_number)).alias("price")
         priced = fields.select("crawl_date", "capture_id", "id", lowest).dropna()
-        priced = materialize(with_id_bucket(priced.distinct()))
+        priced = materialize(priced.distinct())
         if not self._captures.has_applied(label):
             self._captures.append(priced, label)
 
-        key = ["id", "crawl_date"]
-        ids = priced.select("id").distinct()
-        fresh = with_id_bucket(
+        fresh = materialize(
             self._captures.read(self._captures.partitions_of(priced))
-            .groupBy(key)
+            .groupBy(PRICE_KEY)
             .agg(F.min("price").alias("price"), F.count_distinct("capture_id").alias("captures"))
-            .join(ids, "id", "left_semi")
+            .join(priced.select(PRICE_KEY).distinct(), PRICE_KEY, "left_semi")
         )
-        # A late retry also changes what the offer's next crawl is compared with.
-        buckets = {str(row.bucket) for row in priced.select("bucket").distinct().collect()}
-        known = self.result.read_like(_with_changes(fresh), lambda part: part["bucket"] in buckets)
-        stored = skew_join(known, ids, ["id"], "left_semi", cheap_rows=True)
-        others = stored.join(fresh, key, "left_anti").select(fresh.columns)
-        changed = materialize(_with_changes(fresh.unionByName(others)).subtract(stored))
-        self.result.update(changed, lambda old, new: replace_by_key(old, new, key), label)
+        news = with_id_bucket(fresh.drop("captures"))
+        latest = self._latest.read_like(news, self._latest.partitions_of(news))
+        if not self.result.has_applied(label):
+            self.result.replace_partitions(self._revised_crawls(fresh, latest), label)
+        # A crawl's price can only fall, so of two for one crawl the lower is the newer.
+        order = [latest_first("crawl_date"), "price"]
+        self._latest.replace_partitions(best_row(news.unionByName(latest), ["id"], order), label)
+
+    def _revised_crawls(self, fresh: DataFrame, latest: DataFrame) -> DataFrame:
+        """All rows of the crawls from the earliest of `fresh` on, as a retry also affects the next.
+
+        An offer's price before these crawls is noted in its first row among them, or else it is
+        its latest price.
+        """
+        first = str(fresh.agg(F.min("crawl_date")).first()[0] or dt.date.max)
+        stored = self.result.read_like(_with_changes(fresh), lambda of: of["crawl_date"] >= first)
+        noted = stored.groupBy("id").agg(F.min_by("previous_price", "crawl_date").alias("price"))
+        ended = latest.where(F.col("crawl_date") < first).select("id", "price")
+        current = replace_by_key(stored.select(fresh.columns), fresh, PRICE_KEY)
+        return _with_changes(union_all([current, noted, ended])).where(present("crawl_date"))
 
 
 def _with_changes(prices: DataFrame) -> DataFrame:
+    """A price without a date comes first."""
     previous = F.lag("price").over(Window.partitionBy("id").orderBy("crawl_date"))
     return prices.withColumns(
         {"previous_price": previous, "is_reduced": holds(F.col("price") < previous)}

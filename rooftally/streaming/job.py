@@ -27,7 +27,7 @@ class IncrementalJob(ABC):
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._spark = spark
         self._checkpoint = f"{path}_checkpoint"
-        self.result = StoredTable(spark, path, partition_by)
+        self.result = self._committed_last = StoredTable(spark, path, partition_by)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last call, then stop."""
@@ -38,7 +38,7 @@ class IncrementalJob(ABC):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         label = f"batch {batch_no}"
-        if not self.result.has_applied(label):
+        if not self._committed_last.has_applied(label):
             self._fold(batch, label)
 
     def read(self) -> DataFrame:
@@ -46,4 +46,7 @@ class IncrementalJob(ABC):
 
     @abstractmethod
     def _fold(self, batch: DataFrame, label: str) -> None:
-        """Commit the batch under `label`: to any helper tables first, and to `result` last."""
+        """Commit the batch under `label` to each table that lacks it, `_committed_last` last.
+
+        That is `result`, unless a job's state must stay as it was until the result is safe.
+        """

@@ -58,17 +58,15 @@ def _row_digest() -> Column:
 class ShortlistAlerts(IncrementalJob):
     """An alert when an offer first meets the rules, and whenever it is then cheaper than ever.
 
-    Batches must come in `loaded_at` order. The alerts are their own state: an offer's lowest
-    price so far is that of its last alert.
+    Batches must come in `loaded_at` order. The state is one row per offer, with its lowest price so
+    far. Alerts are only appended and never read again, so a batch costs no more after many others.
     """
 
     def __init__(self, spark: SparkSession, output: str, rules: BuyerRules = BuyerRules()):
-        super().__init__(spark, f"{output}/alerts", ["bucket"])
+        super().__init__(spark, f"{output}/alerts")
+        self._lows = self._committed_last = StoredTable(spark, f"{output}/lows", ["bucket"])
         self._rules = rules
 
-    def read(self) -> DataFrame:
-        return self.result.read().drop("bucket")
-
     def _fold(self, batch: DataFrame, label: str) -> None:
         prices = (
             batch.where(F.isnotnull("id") & self._rules.are_met())
@@ -78,10 +76,16 @@ class ShortlistAlerts(IncrementalJob):
         # Only the record lows of an hour can be records at all, which thins a hot id out in parts.
         hourly = _record_lows(prices, "id", F.to_date("alerted_at"), F.hour("alerted_at"))
         hourly = materialize(hourly)
-        alerted = self.result.read_like(prices, self.result.partitions_of(with_id_bucket(hourly)))
-        lowest_so_far = alerted.groupBy("id").agg(F.min("total_price").alias("total_price"))
-        alerts = _record_lows(union_all([hourly, lowest_so_far]), "id")
-        self.result.append(with_id_bucket(alerts.where(present("alerted_at"))), label)
+        fresh = _lowest_prices(hourly)
+        lows = self._lows.read_like(fresh, self._lows.partitions_of(with_id_bucket(hourly)))
+        if not self.result.has_applied(label):
+            alerts = _record_lows(union_all([hourly, lows.drop("bucket")]), "id")
+            self.result.append(alerts.where(present("alerted_at")), label)
+        self._lows.replace_partitions(_lowest_prices(fresh.unionByName(lows)), label)
+
+
+def _lowest_prices(prices: DataFrame) -> DataFrame:
+    return with_id_bucket(prices.groupBy("id").agg(F.min("total_price").alias("total_price")))
 
 
 def _record_lows(prices: DataFrame, *within: Column | str) -> DataFrame:

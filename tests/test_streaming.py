@@ -2,11 +2,13 @@
 
 import pytest
 
+from rooftally.sources.stored_table import StoredTable
 from rooftally.sources.tables import watch_table
+from rooftally.streaming import job as jobs
 from rooftally.streaming.captures import CrawlProgress, OfferPrices, crawl_events
 from rooftally.streaming.sightings import ListingSpells, ShortlistAlerts, WeeklyTotals
 from tests.small_site import offer_page, result_page
-from tests.support import assert_rows, noon, sightings, stop_at_commit, week, write_tables
+from tests.support import assert_rows, noon, sightings, stop_at_commit, table, week, write_tables
 from tests.test_shortlist import SUITABLE
 
 
@@ -51,7 +53,8 @@ def test_a_late_row_merges_two_spells(spark, follow):
     assert_rows(spells.drop("id"), expected)
 
 
-def test_alerts_come_only_for_record_lows(spark, follow):
+@pytest.mark.parametrize("stopped_at", ["alerts", "lows"])
+def test_alerts_come_only_for_record_lows(spark, follow, stopped_at):
     def priced(*prices):
         return [
             SUITABLE | {"id": "a", "loaded_at": noon(week(0), minutes), "total_price": price}
@@ -60,7 +63,7 @@ def test_alerts_come_only_for_record_lows(spark, follow):
 
     first = priced((0, 200_000), (1, 90), (1, 95), (2, 90), (70, 99), (71, 92), (72, 80))
     alerts = follow(
-        ShortlistAlerts, "alerts", loads(spark, first, priced((80, 85), (81, 80), (82, 70)))
+        ShortlistAlerts, stopped_at, loads(spark, first, priced((80, 85), (81, 80), (82, 70)))
     )
     expected = [(1, 90, None), (72, 80, 90), (82, 70, 80)]
     assert_rows(alerts, (("a", noon(week(0), minutes), *prices) for minutes, *prices in expected))
@@ -85,6 +88,50 @@ def test_a_late_retry_revises_the_following_crawl(follow):
     assert_rows(follow(OfferPrices, "prices", deliveries), expected)
 
 
+def test_prices_are_compared_across_missed_crawls_and_a_stop_after_the_result(follow):
+    def crawl(number, **prices):
+        pages = (offer_page(offer, prices=[price]) for offer, price in prices.items())
+        return [(number, week(number), noon(week(number)), "/", html) for html in pages]
+
+    batches = [crawl(0, XA=100, XB=50, XC=7), crawl(3, XA=90, XB=60), crawl(2, XA=80, XC=6, XD=1)]
+    expected = [
+        ("XA", week(0), 100, 1, None, False),
+        ("XA", week(2), 80, 1, 100, True),
+        ("XA", week(3), 90, 1, 80, False),
+        ("XB", week(0), 50, 1, None, False),
+        ("XB", week(3), 60, 1, 50, False),
+        ("XC", week(0), 7, 1, None, False),
+        ("XC", week(2), 6, 1, 7, True),
+        ("XD", week(2), 1, 1, None, False),
+    ]
+    deliveries = [{"offer_pages": pages} for pages in batches]
+    assert_rows(follow(OfferPrices, "latest", deliveries), expected)
+
+
+@pytest.mark.parametrize("job_type", [ShortlistAlerts, OfferPrices])
+def test_a_batch_reads_no_more_state_after_more_batches(spark, output, monkeypatch, job_type):
+    def batch(number):
+        ids, price, day = [f"X{n}" for n in range(1000)], 90_000 - number, week(number)
+        if job_type is ShortlistAlerts:
+            row = SUITABLE | {"loaded_at": noon(day), "total_price": price}
+            return sightings(spark, (row | {"id": offer} for offer in ids))
+        pages = ((number, day, noon(day), "/", offer_page(offer, prices=[price])) for offer in ids)
+        return table(spark, "offer_pages", pages)
+
+    def counting(stored, *only):
+        rows_read[-1] += (rows := read(stored, *only)).count()
+        return rows
+
+    job, read, rows_read = job_type(spark, output), StoredTable.read, []
+    monkeypatch.setattr(jobs, "ID_BUCKETS", 2)
+    monkeypatch.setattr(StoredTable, "read", counting)
+    for number in range(4):
+        rows_read.append(0)
+        job.apply(batch(number), number)
+    assert rows_read[1] == rows_read[2] == rows_read[3] <= 2000
+    assert job.read().count() == 4000
+
+
 def test_link_and_page_may_come_in_either_order(follow):
     def at(minutes):
         return noon(week(0), minutes)
