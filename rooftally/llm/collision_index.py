@@ -5,17 +5,22 @@ Nearest Neighbor Search"). One more coordinate puts all vectors on the unit sphe
 inner product is a smaller distance (Neyshabur and Srebro, "On Symmetric and Asymmetric LSHs").
 """
 
+import io
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from rooftally.llm.vectors import unit_rows
+from rooftally.llm.vectors import random_lines
 
-QUERIES_PER_STEP = 16
-PROBES = 9
+# Cursors move by pages of this many entries, so only the first value of each page is kept.
+PAGE = 16
 SMALLEST_RADIUS, DIAMETER = 0.01, 2.0
+# Without a score to beat, a search starts at this share of the distance to the block's middle.
+FIRST_SHARE = 0.125
+# In many dimensions most vectors are about equally far, and a longer step would admit them all.
+LONGEST_STEP = 0.1
 
 
 @dataclass(frozen=True)
@@ -38,100 +43,127 @@ class CollisionCounting:
         deviation = math.sqrt(self.projections * chance * (1 - chance))
         return math.floor(self.projections * chance - self.margin * deviation)
 
+    def lines(self, dimension: int) -> np.ndarray:
+        """The directions on which vectors of this length are projected once they are lifted."""
+        return random_lines(self.projections, dimension + 1, self.seed)
 
+
+class Answer(NamedTuple):
+    """The best `ids` found with their `scores`, and the entries and vectors that this took."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+    touched: int
+    verified: int
+
+
+@dataclass(frozen=True)
 class CollisionIndex:
-    """One sorted array per random projection, and the place of every vector in each array."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: CollisionCounting):
-        self._ids, self._vectors, self._settings = ids, vectors, settings
-        lengths = np.linalg.norm(vectors, axis=1)
-        self._scale = lengths.max()
-        self._lines = _random_lines(vectors.shape[1] + 1, settings)
-        lift = np.sqrt(1 - (lengths / self._scale) ** 2)
-        projected = self._lines @ np.column_stack([vectors / self._scale, lift]).T
-        order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
+    """A block of vectors with one sorted array per projection.
+
+    `pages` has the rows of the vectors by projection, page and rising value, and `fences` the first
+    value of each page. A last page is filled up with the row after the last. `scale` is the
+    greatest length, and `middle` the projections of the mean.
+    """
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    pages: np.ndarray
+    fences: np.ndarray
+    scale: float
+    middle: np.ndarray
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, lines: np.ndarray) -> "CollisionIndex":
+        exact = vectors.astype(np.float64)
+        lengths = np.linalg.norm(exact, axis=1)
+        scale = lengths.max()
+        lifted = np.column_stack([exact / scale, np.sqrt(1 - (lengths / scale) ** 2)])
+        projected = (lines @ lifted.T).astype(np.float32)
+        order = np.argsort(projected, axis=1, kind="stable")
+        fences = np.take_along_axis(projected, order[:, ::PAGE], axis=1)
+        filled = np.pad(order, [(0, 0), (0, -len(ids) % PAGE)], constant_values=len(ids))
+        pages = filled.astype(np.min_scalar_type(len(ids))).reshape(-1, PAGE)
+        return cls(ids, vectors, pages, fences, scale, projected.mean(axis=1))
+
+    def to_bytes(self) -> bytes:
+        np.savez(file := io.BytesIO(), **vars(self))
+        return file.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "CollisionIndex":
+        return cls(**np.load(io.BytesIO(data)))
+
+
+class Searcher:
+    """Answers one query after another from an index that was built with these `lines`."""
+
+    def __init__(self, index: CollisionIndex, lines: np.ndarray, settings: CollisionCounting):
+        self._index, self._lines, self._settings = index, lines[:, :-1], settings
+        self._threshold = settings.threshold
+        # Shifted apart, the fences of all projections are one sorted array.
+        self._limit = float(np.abs(index.fences).max()) + 1
+        self._shifts = np.arange(len(lines)) * 2 * self._limit
+        self._fences = (index.fences + self._shifts[:, None]).ravel()
+        self._first_pages = np.arange(len(lines)) * index.fences.shape[1]
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, count: int
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each query its number, and the rows and scores of the best `count` with other ids."""
-        radius = self._first_radius(query_ids, queries, count)
-        for first in range(0, len(queries), QUERIES_PER_STEP):
-            step = slice(first, first + QUERIES_PER_STEP)
-            for query, rows, scores in self._widen(query_ids[step], queries[step], count, radius):
-                yield first + query, rows, scores
-
-    def _widen(
-        self, query_ids: np.ndarray, queries: np.ndarray, count: int, radius: float
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """A query is answered once `count` verified vectors lie within its radius.
-
-        Until then the radius grows, which widens its windows in the same sorted arrays. This is
-        virtual rehashing: nothing is hashed again, and a vector that has lost is not seen again.
+        self, query_id: int, query: np.ndarray, count: int, floor: float = -math.inf
+    ) -> Answer:
+        """The `count` best vectors with other ids, among those that score at least `floor`.
+
+        The search ends once its radius holds `count` verified vectors, or all that reach the floor.
+        Until then the radius grows. This is virtual rehashing: two cursors move apart in each
+        sorted array, and only the entries that they pass are added to the collision counts.
         """
-        centres = self._lines[:, :-1] @ unit_rows(queries).T
-        radii = np.full(len(queries), radius)
-        is_unseen = self._ids != query_ids[:, None]
-        best = [np.zeros(0, np.intp)] * len(queries)
-        waiting = list(range(len(queries)))
-        while waiting:
-            reach = np.where(radii < DIAMETER, radii * self._settings.window, np.inf)[waiting]
-            collisions = self._collisions(centres[:, waiting] - reach, centres[:, waiting] + reach)
-            for query, is_frequent in zip(tuple(waiting), collisions >= self._settings.threshold):
-                fresh = np.flatnonzero(is_frequent & is_unseen[query])
-                is_unseen[query, fresh] = False
-                best[query], scores = self._verify(queries[query], np.r_[best[query], fresh], count)
-                needed = self._distance(queries[query], scores, count)
-                if needed <= radii[query]:
-                    waiting.remove(query)
-                    yield query, best[query], scores
-                radii[query] = min(radii[query] * self._settings.growth, needed)
-
-    def _collisions(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        """For each column of windows, in how many of them each vector lies."""
-        place_type = self._places.dtype
-        starts = np.array(list(map(np.searchsorted, self._sorted, lows)), place_type)
-        widths = np.array(list(map(np.searchsorted, self._sorted, highs)), place_type) - starts
-        count_type = np.min_scalar_type(self._settings.projections)
-        collisions = np.zeros((starts.shape[1], len(self._ids)), count_type)
-        for places, start, width in zip(self._places, starts[..., None], widths[..., None]):
-            # A place before the start wraps around to a number above any width.
-            collisions += (places - start < width).view(np.uint8)
-        return collisions
-
-    def _verify(self, query: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-        """The best `count` of `rows`, and their exact scores."""
-        # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-        scores = (self._vectors[rows] * query).sum(axis=1)
-        best = np.lexsort((self._ids[rows], -scores))[:count]
-        return rows[best], scores[best]
-
-    def _distance(self, query: np.ndarray, scores: np.ndarray, count: int) -> float:
-        """The radius that holds `count` of the verified vectors, or else the whole sphere."""
-        if len(scores) < count:
-            return DIAMETER
-        cosine = scores[-1] / np.linalg.norm(query) / self._scale
-        return min(math.sqrt(max(2 - 2 * cosine, 0)), DIAMETER)
-
-    def _first_radius(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> float:
-        """What a few of the queries really need. It skips the radii that would find nothing."""
-        needed = []
-        for query_id, query in zip(query_ids[:PROBES], queries):
-            _, scores = self._verify(query, np.flatnonzero(self._ids != query_id), count)
-            needed.append(self._distance(query, scores, count))
-        return max(np.median(needed), SMALLEST_RADIUS)
-
-
-def _random_lines(dimension: int, settings: CollisionCounting) -> np.ndarray:
-    """Random directions in orthogonal sets, which makes collision counts vary less.
-
-    They are scaled so that a unit vector's projection has variance 1.
-    """
-    random = np.random.default_rng(settings.seed)
-    shape = dimension, min(dimension, settings.projections)
-    sets = range(0, settings.projections, dimension)
-    lines = np.vstack([np.linalg.qr(random.standard_normal(shape)).Q.T for _ in sets])
-    return lines[: settings.projections] * math.sqrt(dimension)
+        index, length = self._index, np.linalg.norm(query)
+        centres = self._lines @ (query / length)
+        lows = highs = self._window(centres, 0)[0]
+        collisions = np.zeros(len(index.ids) + 1, np.intp)
+        is_unseen = np.append(index.ids != query_id, False)
+        rows, scores, touched, verified = np.zeros(0, np.intp), np.zeros(0), 0, 0
+
+        needed = self._distance(floor / length)
+        to_middle = math.sqrt(np.mean((centres - index.middle) ** 2))
+        radius = min(needed, to_middle) if needed < DIAMETER else to_middle * FIRST_SHARE
+        radius = max(radius, SMALLEST_RADIUS)
+        while True:
+            wider_lows, wider_highs = self._window(centres, radius)
+            passed = _ranges(np.append(wider_lows, highs), np.append(lows, wider_highs))
+            entries = index.pages.take(passed, axis=0).ravel()
+            collisions += np.bincount(entries, minlength=len(collisions))
+            fresh = np.flatnonzero((collisions >= self._threshold) & is_unseen)
+            is_unseen[fresh] = False
+            lows, highs = wider_lows, wider_highs
+            touched, verified = touched + len(entries), verified + len(fresh)
+
+            # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
+            fresh_scores = (index.vectors[fresh] * query).sum(axis=1)
+            is_good = fresh_scores >= floor
+            rows, scores = np.append(rows, fresh[is_good]), np.append(scores, fresh_scores[is_good])
+            best = np.lexsort((index.ids[rows], -scores))[:count]
+            rows, scores = rows[best], scores[best]
+            if len(rows) == count:
+                needed = self._distance(scores[-1] / length)
+            if needed <= radius:
+                return Answer(index.ids[rows], scores, touched, verified)
+            radius = min(radius * self._settings.growth, radius + LONGEST_STEP, needed)
+
+    def _window(self, centres: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each projection, the first page of the window and the one after its last."""
+        reach = radius * self._settings.window if radius < DIAMETER else math.inf
+        ends = np.clip([centres - reach, centres + reach], -self._limit, self._limit)
+        lows, highs = self._fences.searchsorted(ends + self._shifts)
+        return np.maximum(lows - 1, self._first_pages), highs
+
+    def _distance(self, score_per_length: float) -> float:
+        """How far from the query a vector with this score lies on the sphere."""
+        cosine = min(max(float(score_per_length) / float(self._index.scale), -1), 1)
+        return math.sqrt(2 - 2 * cosine)
+
+
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The numbers from each start to before its stop, one range after another."""
+    lengths = stops - starts
+    ends = lengths.cumsum()
+    return np.arange(ends[-1]) + np.repeat(stops - ends, lengths)

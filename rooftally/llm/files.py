@@ -29,6 +29,12 @@ def published(location: str) -> Iterator[pa.NativeFile]:
     file_system.move(draft, path)
 
 
+def read_bytes(location: str) -> bytes:
+    file_system, path = locate(location)
+    with file_system.open_input_file(path) as file:
+        return file.read()
+
+
 def memory_mapped(location: str) -> pa.Buffer:
     """The bytes of a file that never changes. All workers of a machine share its pages.
 

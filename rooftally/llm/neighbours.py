@@ -1,19 +1,55 @@
-"""Approximate nearest neighbours by inner product, for a whole table of queries."""
+"""Approximate nearest neighbours by inner product, for a whole table of queries.
+
+The vectors are cut into blocks, and each block's collision index is built once and stored as a file
+in a shared folder. A search moves only the queries. Each first visits the block that points its
+way, which gives it a score to beat, and then only the blocks whose cones could reach that score.
+"""
+
+import dataclasses
+import functools
+import json
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rooftally.llm.collision_index import CollisionCounting, CollisionIndex
+from rooftally.llm.batches import as_lists
+from rooftally.llm.collision_index import CollisionCounting, CollisionIndex, Searcher
+from rooftally.llm.files import published, read_bytes
+from rooftally.llm.vector_blocks import Blocking, Cone, with_blocks
 from rooftally.llm.vectors import as_matrix, is_usable
+from rooftally.operators.frames import spread_by, task_count
 from rooftally.operators.ranking import top_rows_per_group
 from rooftally.operators.tiles import compare_in_tiles
-from rooftally.sources.scratch import materialize
+from rooftally.sources.folders import Folder
+from rooftally.sources.scratch import materialize, scratch_path
+
+CONES = "block string, embedding array<double>, angle double, length double"
+SETTINGS_FILE = "index.json"
+# So many queries meet so many cones at a time.
+TILE_ROWS = 1024
+VISITS_PER_TASK = 100_000
+
+
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """Where the files of an index lie, and the settings with which they were made."""
 
-# A block holds about this many numbers: the components and the projections of its vectors.
-BLOCK_NUMBERS = 2_000_000
+    folder: str
+    settings: CollisionCounting
+
+    def cones(self, spark: SparkSession) -> DataFrame:
+        """Each `block` with its cone, whose axis is called `embedding`."""
+        return spark.read.schema(CONES).parquet(f"{self.folder}/cones")
+
+    def block_file(self, block: str) -> str:
+        return f"{self.folder}/blocks/{block}.npz"
 
 
 def nearest_neighbours(
@@ -21,62 +57,162 @@ def nearest_neighbours(
     vectors: DataFrame,
     count: int,
     settings: CollisionCounting = CollisionCounting(),
+    blocking: Blocking = Blocking(),
 ) -> DataFrame:
-    """`query_id`, `rank` from 1, `vec_id` and `score` of the `count` best found for each query.
+    """`search_index` in an index of `vectors` that lasts until the application ends."""
+    index = build_index(vectors, scratch_path(vectors.sparkSession), settings, blocking)
+    return search_index(queries, index, count)
+
+
+def build_index(
+    vectors: DataFrame,
+    folder: str,
+    settings: CollisionCounting = CollisionCounting(),
+    blocking: Blocking = Blocking(),
+) -> NeighbourIndex:
+    """Index every `embedding` under its `vec_id`, in the new, shared `folder`.
+
+    Rows without an id and vectors that are null or zero or have a null or non-finite component take
+    no part. Other columns are ignored. An empty table gives an index in which nothing is found.
+    """
+    target = Folder(vectors.sparkSession, folder)
+    if target.last("*"):
+        raise FileExistsError(f"{target.location} is not empty")
+    index = NeighbourIndex(target.location, settings)
+
+    def store_block(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        # The order in which rows arrive must not change what a repeated task builds.
+        block, rows = key[0].as_py(), rows.sort_by("vec_id")
+        matrix = as_matrix(rows["embedding"], data_type=None)
+        lines = settings.lines(matrix.shape[1])
+        with published(index.block_file(block)) as file:
+            file.write(CollisionIndex.build(rows["vec_id"].to_numpy(), matrix, lines).to_bytes())
+        axis, angle, length = Cone.around(matrix.astype(np.float64))
+        return pa.table(dict(block=[block], embedding=[axis], angle=[angle], length=[length]))
 
-    Both tables have `vec_id` and `embedding`; other columns are ignored. The score is the exact
-    inner product in double precision, and ties go to the smaller id. A query meets every vector of
-    its own length that has another id, and gets them all if there are at most `count`. Rows without
-    an id and vectors that are null or zero or have a null or non-finite component take no part. A
-    repeated query is answered once, whereas each repeat of a vector fills a rank.
+    blocks = spread_by(with_blocks(_usable(vectors), blocking), "block").groupBy("block")
+    blocks.applyInArrow(store_block, CONES).write.parquet(f"{index.folder}/cones")
+    target.publish_text(SETTINGS_FILE, json.dumps(dataclasses.asdict(settings)))
+    return index
+
+
+def load_index(spark: SparkSession, folder: str) -> NeighbourIndex:
+    """The index that `build_index` has finished in `folder`."""
+    stored = Folder(spark, folder)
+    settings = CollisionCounting(**json.loads(stored.read_text(SETTINGS_FILE)))
+    return NeighbourIndex(stored.location, settings)
+
+
+def search_index(queries: DataFrame, index: NeighbourIndex, count: int) -> DataFrame:
+    """`query_id`, `rank` from 1, `vec_id` and `score` of the `count` best found for each query.
 
-    All vectors are hashed into blocks of bounded size. Each block is indexed and searched by each
-    block of queries, and only its `count` best per query are passed on.
+    `queries` is read like the vectors of `build_index`, and an empty table gives no rows. The score
+    is the exact inner product in double precision, and ties go to the smaller id. A query may find
+    every vector of its own length that has another id, and gets them all if there are at most
+    `count`. A repeated query is answered once, whereas each repeat of a vector fills a rank.
     """
-    members = materialize(_members(queries, is_query=True).union(_members(vectors, is_query=False)))
-    weight = (F.col("group") + settings.projections) / BLOCK_NUMBERS
+    distinct = _usable(queries).withColumn("embedding", F.col("embedding").cast("array<double>"))
+    numbered = distinct.distinct().withColumn("node", F.monotonically_increasing_id())
+    asked = materialize(numbered.withColumnRenamed("vec_id", "query_id"))
+    cones = index.cones(queries.sparkSession)
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, count, settings)
+    homes = materialize(asked.join(_home_blocks(asked, cones), "node"))
+    first = materialize(_visit(homes.withColumn("floor", F.lit(-math.inf)), index, count))
+    floor = F.when(F.count("*") == count, F.min("score")).alias("floor")
+    floored = homes.join(first.groupBy("node").agg(floor), "node", "left")
+    floored = materialize(floored.withColumn("floor", F.coalesce("floor", F.lit(-math.inf))))
+    further = _visit(materialize(_further_blocks(floored, cones)), index, count)
 
-    columns = "query_id bigint, query bigint, vec_id bigint, score double"
-    found = compare_in_tiles(members, weight, search, columns)
-    best = top_rows_per_group(found, ["query_id", "query"], [F.desc("score"), "vec_id"], count)
+    order = [F.desc("score"), "vec_id"]
+    best = top_rows_per_group(first.union(further), ["node"], order, count)
     return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
 
-def _members(df: DataFrame, is_query: bool) -> DataFrame:
-    usable = df.where(F.isnotnull("vec_id") & is_usable("embedding"))
-    distinct = usable.groupBy("vec_id", "embedding").agg(F.count("*").alias("copies"))
-    return distinct.withColumns(
-        {
-            "group": F.size("embedding"),
-            "node": F.xxhash64("vec_id", "embedding"),
-            "is_probe": F.lit(is_query),
-            "is_target": F.lit(not is_query),
-        }
-    )
+def _usable(df: DataFrame) -> DataFrame:
+    rows = df.select(F.col("vec_id").cast("bigint"), "embedding")
+    return rows.where(F.isnotnull("vec_id") & is_usable("embedding"))
+
+
+def _home_blocks(asked: DataFrame, cones: DataFrame) -> DataFrame:
+    """For each query's `node`, as its only `blocks` the one whose axis scores best."""
+
+    def choose(queries: pa.Table, blocks: pa.Array, cone: Cone) -> dict:
+        scores = as_matrix(queries["embedding"]) @ cone.axis.T * cone.length
+        return {"score": scores.max(axis=1), "home": blocks.take(scores.argmax(axis=1))}
+
+    chosen = _meet_cones(asked, cones, ["node"], choose, "score double, home string")
+    home = F.max(F.struct("score", "home"))["home"]
+    return chosen.groupBy("node").agg(F.array(home).alias("blocks"))
+
+
+def _further_blocks(floored: DataFrame, cones: DataFrame) -> DataFrame:
+    """The queries with, as `blocks`, some of the other ones that might reach their `floor`."""
+
+    def choose(queries: pa.Table, blocks: pa.Array, cone: Cone) -> dict:
+        bounds = cone.best_scores(as_matrix(queries["embedding"]))
+        homes = queries["blocks"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        is_open = bounds >= queries["floor"].to_numpy()[:, None]
+        is_open &= homes[:, None] != blocks.to_numpy(zero_copy_only=False)
+        return {"blocks": as_lists(blocks.take(is_open.nonzero()[1]), is_open.sum(axis=1))}
+
+    kept = floored.drop("blocks").columns
+    chosen = _meet_cones(floored, cones, kept, choose, "blocks array<string>")
+    return chosen.where(F.size("blocks") > 0)
+
 
+def _meet_cones(
+    queries: DataFrame, cones: DataFrame, kept: list[str], choose: Callable, ddl: str
+) -> DataFrame:
+    """For each query and tile of cones, its `kept` columns and the `ddl` that `choose` gives."""
+    schema = StructType([*queries.select(kept).schema, *StructType.fromDDL(ddl)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def meet(tile: pa.Table) -> pa.Table:
+        probes, targets = tile.filter(tile["is_probe"]), tile.filter(tile["is_target"])
+        if not len(probes) or not len(targets):
+            return arrow_schema.empty_table()
+        targets = targets.sort_by("block")
+        sizes = (targets[name].to_numpy() for name in ("angle", "length"))
+        cone = Cone(as_matrix(targets["embedding"]), *sizes)
+        chosen = choose(probes, targets["block"].combine_chunks(), cone)
+        return pa.table({name: probes[name] for name in kept} | chosen).cast(arrow_schema)
 
-def _search_tile(tile: pa.Table, count: int, settings: CollisionCounting) -> pa.Table:
-    # The order in which rows arrive must not change what a repeated task finds.
-    tile = tile.take(pc.sort_indices(tile["node"]))
-    queries, targets = tile.filter(tile["is_probe"]), tile.filter(tile["is_target"])
-    asked, rows, scores = [np.zeros(0, np.intp)], [np.zeros(0, np.intp)], [np.zeros(0)]
-    if len(queries) and len(targets):
-        ids, copies = targets["vec_id"].to_numpy(), targets["copies"].to_numpy().clip(max=count)
-        index = CollisionIndex(ids, as_matrix(targets["embedding"]), settings)
-        answers = index.search(queries["vec_id"].to_numpy(), as_matrix(queries["embedding"]), count)
-        for query, best_rows, best_scores in answers:
-            rows.append(np.repeat(best_rows, copies[best_rows])[:count])
-            scores.append(np.repeat(best_scores, copies[best_rows])[:count])
-            asked.append(np.full(len(rows[-1]), query))
-    asked, rows = np.concatenate(asked), np.concatenate(rows)
-    return pa.table(
-        {
-            "query_id": queries["vec_id"].take(asked).cast(pa.int64()),
-            "query": queries["node"].take(asked),
-            "vec_id": targets["vec_id"].take(rows).cast(pa.int64()),
-            "score": np.concatenate(scores),
-        }
+    members = queries.withColumn("is_probe", F.lit(True)).unionByName(
+        cones.withColumns({"node": F.xxhash64("block"), "is_probe": F.lit(False)}),
+        allowMissingColumns=True,
     )
+    sides = members.withColumns({"group": F.size("embedding"), "is_target": ~F.col("is_probe")})
+    return compare_in_tiles(sides, F.lit(1 / TILE_ROWS), meet, schema.toDDL())
+
+
+def _visit(queries: DataFrame, index: NeighbourIndex, count: int) -> DataFrame:
+    """What each of the stored `queries` finds in each of its `blocks`, down to its `floor`.
+
+    Visits are cut into equal ranges, so a block in demand is searched by many tasks side by side.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = functools.cache(index.settings.lines)
+
+        @functools.lru_cache(maxsize=1)
+        def searcher(block: str) -> Searcher:
+            stored = CollisionIndex.from_bytes(read_bytes(index.block_file(block)))
+            return Searcher(stored, lines(stored.vectors.shape[1]), index.settings)
+
+        for batch in batches:
+            details = (batch[name].to_pylist() for name in ("block", "query_id", "floor"))
+            answers = [
+                searcher(block).search(query_id, query.values.to_numpy(), count, floor)
+                for query, block, query_id, floor in zip(batch["embedding"], *details)
+            ]
+            ids, scores, *_ = zip(*answers)
+            rows = np.repeat(np.arange(len(batch)), list(map(len, ids)))
+            found = batch.select(["node", "query_id"]).take(rows)
+            found = found.append_column("vec_id", pa.array(np.concatenate(ids)))
+            yield found.append_column("score", pa.array(np.concatenate(scores)))
+
+    total = queries.agg(F.sum(F.size("blocks"))).first()[0] or 0
+    tasks = max(task_count(queries), math.ceil(total / VISITS_PER_TASK))
+    visits = queries.withColumn("block", F.explode("blocks")).drop("blocks")
+    in_turn = visits.repartitionByRange(tasks, "block", "node").sortWithinPartitions("block")
+    return in_turn.mapInArrow(search, "node bigint, query_id bigint, vec_id bigint, score double")

@@ -1,13 +1,25 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from rooftally.llm import neighbours, queries
-from rooftally.llm.collision_index import CollisionCounting, CollisionIndex
-from rooftally.llm.neighbours import nearest_neighbours
+from rooftally.llm.collision_index import PAGE, CollisionCounting, CollisionIndex, Searcher
+from rooftally.llm.neighbours import build_index, load_index, nearest_neighbours, search_index
+from rooftally.llm.vector_blocks import Blocking, Cone, with_blocks
+from rooftally.llm.vectors import unit_rows
 from tests.llm.support import embeddings, with_clashing_columns
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, table_rows, values_of
+
+
+def answers(vectors, queries, floor=-np.inf):
+    """What the first rows of `vectors` find in one block of them all, read back from its bytes."""
+    settings = CollisionCounting()
+    lines = settings.lines(vectors.shape[1])
+    stored = CollisionIndex.build(np.arange(len(vectors)), vectors, lines).to_bytes()
+    searcher = Searcher(CollisionIndex.from_bytes(stored), lines, settings)
+    return [searcher.search(query, vectors[query], 20, floor) for query in range(queries)]
 
 
 def best_rows(vectors, query, count):
@@ -41,32 +53,80 @@ def test_the_index_finds_most_neighbours(shape):
         "off_centre": noise + 2,
         "plane": noise[:, :2],
     }[shape]
-    ids = np.arange(len(vectors))
-    answers = CollisionIndex(ids, vectors, CollisionCounting()).search(ids[:100], vectors[:100], 20)
-    hits = [len(best_rows(vectors, query, 20) & set(rows)) for query, rows, _ in answers]
-    assert len(hits) == 100 and sum(hits) >= 0.95 * 2000
+    found = enumerate(answers(vectors, 100))
+    assert sum(len(best_rows(vectors, n, 20) & set(one.ids)) for n, one in found) >= 0.95 * 2000
+
+
+def test_only_a_small_part_of_the_vectors_is_verified():
+    vectors = unit_rows(np.random.default_rng(2).standard_normal((8000, 64)))
+    found = answers(vectors, 400)
+    assert sum(one.verified for one in found) < 0.25 * 400 * len(vectors)
+    # However often the radius grows, no entry is passed twice.
+    assert max(one.touched for one in found) < 128 * len(vectors)
 
 
-def test_only_a_small_part_of_the_vectors_is_verified(monkeypatch):
-    vectors = np.random.default_rng(2).standard_normal((8000, 64))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    ids = np.arange(len(vectors))
-    index, verified = CollisionIndex(ids, vectors, CollisionCounting()), []
-    verify = index._verify
-    monkeypatch.setattr(index, "_verify", lambda *call: verified.append(call[1]) or verify(*call))
-    list(index.search(ids[:400], vectors[:400], 20))
-    assert sum(map(len, verified)) < 0.25 * 400 * len(vectors)
+def test_cursors_pass_few_entries_where_the_neighbours_are_close():
+    rng = np.random.default_rng(2)
+    seeds = np.tile(rng.standard_normal((250, 64)), (32, 1))
+    vectors = unit_rows(seeds + 0.03 * rng.standard_normal(seeds.shape))
+    found = answers(vectors, 100)
+    assert all(set(one.ids % 250) == {n} for n, one in enumerate(found))
+    assert max(one.touched for one in found) < 0.15 * 128 * len(vectors)
+
+    unbeatable = answers(vectors, 100, floor=1.01)
+    assert not any(len(one.ids) for one in unbeatable)
+    assert max(one.touched for one in unbeatable) < 128 * (0.015 * len(vectors) + 2 * PAGE)
+
+
+def test_no_score_exceeds_the_bound_of_its_cone():
+    rng = np.random.default_rng(4)
+    queries = rng.standard_normal((200, 8)) * rng.lognormal(size=(200, 1))
+    opposite = np.array([np.ones(8), -np.ones(8)])
+    for vectors in (1 + 0.2 * rng.standard_normal((300, 8)), queries, queries[:1], opposite):
+        cone = Cone(*(np.array([field]) for field in Cone.around(vectors)))
+        assert (cone.best_scores(queries) >= queries @ vectors.T).all()
 
 
 def test_the_best_of_many_blocks_are_merged(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_NUMBERS", 30_000)
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 8)
     vectors = np.random.default_rng(3).standard_normal((900, 16)).astype(np.float32)
     table = embeddings(spark, enumerate(vectors.tolist()))
-    found = nearest_neighbours(table.where("vec_id < 300"), table, 5)
+    found = nearest_neighbours(table.where("vec_id < 300"), table, 5, blocking=Blocking(200))
     asked, share = recall(found, vectors.astype(float), 5)
     assert asked == set(range(300)) and share >= 0.95
 
 
+def test_a_stored_index_is_not_built_again_and_clusters_skip_blocks(spark, output, monkeypatch):
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((20, 32))[rng.integers(20, size=4000)]
+    vectors = (centres + 0.15 * rng.standard_normal((4000, 32))).astype(np.float32)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    build_index(table, output, blocking=Blocking(block_rows=250, sample_rows=1000))
+    files = {path: path.stat().st_mtime_ns for path in Path(output).glob("blocks/*.npz")}
+
+    visit, visits = neighbours._visit, []
+
+    def counting(queries, *rest):
+        visits.extend(block for blocks in values_of(queries, "blocks") for block in blocks)
+        return visit(queries, *rest)
+
+    monkeypatch.setattr(neighbours, "_visit", counting)
+    found = search_index(table.where("vec_id < 200"), load_index(spark, output), 10)
+    assert recall(found, vectors.astype(float), 10)[1] >= 0.95
+    assert len(files) >= 20 and 200 <= len(visits) < 0.15 * 200 * len(files)
+    assert files == {path: path.stat().st_mtime_ns for path in Path(output).glob("blocks/*.npz")}
+    with pytest.raises(FileExistsError):
+        build_index(table, output)
+
+
+def test_blocks_stay_small_and_part_long_vectors_from_short_ones(spark):
+    rows = [(7, [0.6, 0.8])] * 600 + [(n, [6.0, 8.0]) for n in range(100, 700)]
+    blocks = with_blocks(embeddings(spark, rows), Blocking(block_rows=100)).collect()
+    sizes = Counter(row.block for row in blocks)
+    assert sizes.total() == 1200 and max(sizes.values()) < 140
+    assert len({(row.block, row.embedding[0]) for row in blocks}) == len(sizes)
+
+
 def test_ties_repeats_and_vectors_that_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0])] * 2 + [(3, [2.0, 5.0]), (2, [2.0, -1.0]), (4, [-1.0, 0.0])]
@@ -78,11 +138,10 @@ def test_ties_repeats_and_vectors_that_take_no_part(spark):
     assert_rows(found, ((0, rank, *row) for rank, row in enumerate(expected, 1)))
 
 
-def test_a_crowd_of_equal_vectors_gives_the_smallest_ids(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_NUMBERS", 10_000)
+def test_a_crowd_of_equal_vectors_gives_the_smallest_ids(spark):
     table = embeddings(spark, ((n, [0.1, 0.7, 0.3]) for n in range(400)))
-    found = nearest_neighbours(table.where("vec_id IN (1, 399)"), table, 2).drop("score")
-    assert_rows(found, [(1, 1, 0), (1, 2, 2), (399, 1, 0), (399, 2, 1)])
+    found = nearest_neighbours(table.where("vec_id IN (1, 399)"), table, 2, blocking=Blocking(75))
+    assert_rows(found.drop("score"), [(1, 1, 0), (1, 2, 2), (399, 1, 0), (399, 2, 1)])
 
 
 def test_recall_on_all_embeddings(spark, data_dir):
