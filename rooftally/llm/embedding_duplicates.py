@@ -1,9 +1,12 @@
 """Groups of near-duplicate embeddings: a random-projection forest proposes, and cosines confirm.
 
-Equal vectors first become one node, which stands for its `copies`. Nodes are compared within the
-leaves of the forest, and the confirmed links are united into components. A pair may meet in many
-leaves, so links are counted afterwards, within each component, where every pair meets once. Neither
-step lists pairs: a task returns one row per linked node.
+1. Equal vectors become one node, which stands for its `copies`.
+2. A node travels to its leaves as a number and a bit sketch. Those with close sketches are
+   candidates, and every node joins the bundle of its first candidate.
+3. The leaves tell which bundles touch each other. A pair of bundles is kept once, in however many
+   leaves it meets, and a crowd of near copies is a few bundles and not a list of pairs.
+4. Vectors are fetched only for these nodes. They are compared within each bundle and between those
+   that touch, so every link is counted once, and the links are united into components.
 """
 
 import functools
@@ -15,16 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.graphs import smallest_reachable
-from rooftally.llm.batches import Computation, as_lists, with_computed
+from rooftally.llm.batches import Computation, as_lists, run_starts, with_computed
 from rooftally.llm.projection_forest import ProjectionForest
-from rooftally.llm.vectors import as_matrix, dot, is_usable, unit_rows
+from rooftally.llm.sign_sketch import SignSketch
+from rooftally.llm.vectors import as_matrix, by_dimension, dot, is_usable, unit_rows
 from rooftally.operators.components import connected_components
 from rooftally.operators.joins import skew_join
+from rooftally.operators.ranking import top_rows_per_group
 from rooftally.operators.tiles import compare_in_tiles
-from rooftally.sources.scratch import materialize
+from rooftally.sources.scratch import materialize, row_bound
 
-MEMBER = ("node", "copies", "embedding")
-BLOCK_ROWS = 1024
+# A block of a tile has about this many vectors, or this many sketches.
+BLOCK_ROWS, BLOCK_SKETCHES = 1024, 8192
+# In a leaf beyond one block, only so many nodes can lead a bundle.
+LEADERS = 256
 # Keeps rounding from admitting a vector to a core to which it does not belong.
 ROUNDING = 1e-9
 
@@ -39,26 +46,30 @@ def find_embedding_duplicates(
     reach, and `kept` says whether it is the row's own. A row whose label is null, or whose vector
     is null or zero or has a null or non-finite component, is linked with nothing. Repeated rows are
     linked with each other. A row without an id takes part, but names no group: a group without any
-    id has a null `component_id`, and its rows are kept. Other columns are ignored.
+    id has a null `component_id`, and its rows are kept. Other columns are ignored, and an empty
+    table gives no rows.
+
+    The sketches add a tenth to the forest's chance of missing a link of just its cosine.
     """
     takes_part = F.isnotnull("label") & is_usable("embedding")
     hashes = (F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2))
-    rows = embeddings.select("vec_id", "label", "embedding", F.array(*hashes).alias("fingerprint"))
-    space = F.struct("label", F.size("embedding").alias("dimension"))
-    nodes = materialize(
-        rows.where(takes_part)
-        .groupBy("fingerprint")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("vec_id").alias("first_id"),
-            F.any_value(space).alias("space"),
-            F.any_value("embedding").alias("embedding"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    fingerprint = F.when(takes_part, F.array(*hashes)).alias("fingerprint")
+    space = F.struct("label", F.size("embedding").alias("dimension")).alias("space")
+    rows = embeddings.select("vec_id", "embedding", space, fingerprint)
+
+    sketch = SignSketch(forest.min_cosine, forest.miss_chance / 10, seed=forest.seed)
+    nodes = materialize(_sketch_and_route(rows.where(F.isnotnull("fingerprint")), forest, sketch))
+    met = materialize(_find_leaders(nodes, sketch))
+    bundles = materialize(met.groupBy("node").agg(F.min("leader").alias("bundle")))
+    contacts = _touching_bundles(skew_join(met, bundles, ["node"], is_stored=True), sketch)
+
+    wanted = nodes.select("fingerprint", "node", "copies").join(bundles, "node")
+    fetched = skew_join(rows, wanted, ["fingerprint"], cheap_rows=True)
+    members = fetched.select(F.col("bundle").alias("group"), "node", "copies", "embedding")
+    links = _confirm(materialize(members.dropDuplicates(["node"])), contacts, forest.min_cosine)
 
-    keyed = rows.select("vec_id", F.when(takes_part, F.col("fingerprint")).alias("fingerprint"))
-    found = skew_join(keyed, _link(nodes, forest), ["fingerprint"], "left")
+    groups = _name_groups(nodes, materialize(links))
+    found = skew_join(rows.select("vec_id", "fingerprint"), groups, ["fingerprint"], "left")
     component_id = F.coalesce("smallest_id", "vec_id")
     return found.select(
         "vec_id",
@@ -68,71 +79,127 @@ def find_embedding_duplicates(
     )
 
 
-def _link(nodes: DataFrame, forest: ProjectionForest) -> DataFrame:
-    """`fingerprint`, `n_links` and `smallest_id` in reach of each node whose rows have links."""
-    links = _compare_within(_leaf_members(nodes, forest), forest.min_cosine)
-    components = connected_components(links.select("node", "other"))
-    linked = materialize(nodes.join(components.toDF("node", "group"), "node"))
-    counted = _compare_within(linked.select("group", *MEMBER), forest.min_cosine)
-    counts = counted.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-
-    names = linked.groupBy("group").agg(F.min("first_id").alias("smallest_id"))
-    named = skew_join(linked.select("node", "group"), names, ["group"], cheap_rows=True)
-    return (
-        nodes.join(named, "node", "left")
-        .join(counts, "node", "left")
-        .select(
-            "fingerprint",
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("smallest_id", "first_id").alias("smallest_id"),
-        )
-        .where(F.col("n_links") > 0)
+def _sketch_and_route(rows: DataFrame, forest: ProjectionForest, sketch: SignSketch) -> DataFrame:
+    """A `node` for each distinct vector, with its `sketch` and `leaves` but without the vector."""
+
+    def prepare() -> Computation:
+        directions, planes = functools.cache(forest.directions), functools.cache(sketch.planes)
+
+        def describe(values: pa.StructArray) -> list:
+            vectors, depths = values.field(0), values.field(1).to_numpy()
+            sketches, reached = np.zeros((len(values), 8 * sketch.words), np.uint8), []
+            for chosen, matrix in by_dimension(vectors):
+                units, dimension = unit_rows(matrix), matrix.shape[1]
+                sketches[chosen] = sketch.of(units, planes(dimension))
+                for depth in np.unique(depths[chosen]):
+                    is_own = depths[chosen] == depth
+                    places, leaves = forest.route(units[is_own], depth, directions(dimension))
+                    reached.append((chosen[is_own][places], leaves.view(np.int64)))
+            owners, leaves = map(np.concatenate, zip(*reached))
+            by_owner = as_lists(leaves[np.argsort(owners)], np.bincount(owners))
+            return [list(map(bytes, sketches)), by_owner]
+
+        return describe
+
+    depths = rows.groupBy("space").agg(forest.depth(F.count("*")).alias("depth"))
+    sized = skew_join(rows, depths, ["space"], cheap_rows=True)
+    added = "sketch binary, leaves array<bigint>"
+    described = with_computed(sized, F.struct("embedding", "depth"), added, prepare)
+    distinct = described.groupBy("fingerprint").agg(
+        F.count("*").alias("copies"),
+        F.min("vec_id").alias("first_id"),
+        *(F.any_value(name).alias(name) for name in ("space", "sketch", "leaves")),
     )
+    return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
-def _leaf_members(nodes: DataFrame, forest: ProjectionForest) -> DataFrame:
-    """A row for each node and each leaf that it reaches, which is its `group`."""
+def _find_leaders(nodes: DataFrame, sketch: SignSketch) -> DataFrame:
+    """A row for each leaf (`group`) and each of its nodes that may have a candidate there.
+
+    `leader` is the first node with a close sketch. Any choice of leaders gives the same links, so a
+    crowded leaf looks among only `LEADERS` nodes, and passes all of its nodes on.
+    """
+
+    def lead(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        numbers, is_probe = tile["node"].to_numpy(), tile["is_probe"].to_numpy()
+        probes, targets = np.flatnonzero(is_probe), np.flatnonzero(tile["is_target"])
+        leaders, goes_on = numbers.copy(), is_probe & tile["is_crowded"].to_numpy()
+        for rows, is_close in sketch.candidates(tile["sketch"], probes, targets):
+            is_close &= rows[:, None] != targets
+            has_any = is_close.any(axis=1)
+            rows, firsts = rows[has_any], targets[is_close[has_any].argmax(axis=1)]
+            leaders[rows], goes_on[rows] = numbers[np.minimum(rows, firsts)], True
+        found = tile.select(["group", "node", "sketch"]).append_column("leader", [leaders])
+        return found.filter(goes_on)
+
+    group = F.struct("space.*", "leaf").alias("group")
+    placed = nodes.withColumn("leaf", F.explode("leaves")).select(group, "node", "sketch")
+    crowded = materialize(placed.groupBy("group").count().where(F.col("count") > BLOCK_SKETCHES))
+    if row_bound(crowded):
+        crowds = skew_join(placed, crowded, ["group"], is_stored=True, cheap_rows=True)
+        leading = top_rows_per_group(crowds.select("group", "node"), ["group"], ["node"], LEADERS)
+        lasts = leading.groupBy("group").agg(F.max("node").alias("last_leader"))
+        placed = skew_join(placed, lasts, ["group"], "left", cheap_rows=True)
+    else:
+        placed = placed.withColumn("last_leader", F.lit(None))
+    roles = {
+        "is_crowded": F.isnotnull("last_leader"),
+        "is_probe": F.lit(True),
+        "is_target": F.isnull("last_leader") | (F.col("node") <= F.col("last_leader")),
+    }
+    members = placed.withColumns(roles).drop("last_leader")
+    columns = f"group {dict(members.dtypes)['group']}, node bigint, sketch binary, leader bigint"
+    return compare_in_tiles(members, F.lit(1 / BLOCK_SKETCHES), lead, columns)
 
-    def prepare() -> Computation:
-        directions = functools.cache(forest.directions)
-
-        def route(values: pa.StructArray) -> list[pa.Array]:
-            vectors, depths = values.flatten()
-            shapes = np.column_stack([vectors.value_lengths(), depths])
-            reached = []
-            for dimension, depth in np.unique(shapes, axis=0):
-                chosen = np.flatnonzero((shapes == (dimension, depth)).all(axis=1))
-                units = unit_rows(as_matrix(vectors.take(chosen)))
-                places, leaves = forest.route(units, depth, directions(dimension))
-                reached.append((chosen[places], leaves.view(np.int64)))
-            owners, leaves = map(np.concatenate, zip(*reached))
-            return [as_lists(leaves[np.argsort(owners)], np.bincount(owners))]
 
-        return route
+def _touching_bundles(members: DataFrame, sketch: SignSketch) -> DataFrame:
+    """Each two bundles, an earlier `host` and a later `guest`, that have candidates in a leaf.
 
-    depth = F.greatest(F.ceil(F.log2(F.count("*") / forest.leaf_size)), F.lit(0))
-    depths = nodes.groupBy("space").agg(depth.alias("depth"))
-    sized = skew_join(nodes, depths, ["space"], cheap_rows=True)
-    routed = with_computed(sized, F.struct("embedding", "depth"), "leaves array<bigint>", prepare)
-    placed = materialize(routed).withColumn("leaf", F.explode("leaves"))
-    return placed.select(F.struct("space.*", "leaf").alias("group"), *MEMBER)
+    The nodes of a leaf's largest bundle are not compared with each other.
+    """
+
+    def touch(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("bundle")
+        bundles, pairs = tile["bundle"].to_numpy(), [np.zeros((0, 2), np.int64)]
+        probes, targets = (np.flatnonzero(tile[side]) for side in ("is_probe", "is_target"))
+        starts = run_starts(bundles[targets])
+        for rows, is_close in sketch.candidates(tile["sketch"], probes, targets):
+            left, right = np.logical_or.reduceat(is_close, starts, axis=1).nonzero()
+            pairs.append(np.column_stack([bundles[rows[left]], bundles[targets[starts[right]]]]))
+        hosts, guests = np.unique(np.sort(np.vstack(pairs), axis=1), axis=0).T
+        return pa.table({"host": hosts, "guest": guests}).filter(hosts != guests)
 
+    shares = members.groupBy("group", "bundle").count()
+    largest = F.when(F.count("*") > 1, F.max(F.struct("count", "bundle"))["bundle"])
+    mixed = shares.groupBy("group").agg(largest.alias("largest")).dropna()
+    roles = {"is_probe": F.col("bundle") != F.col("largest"), "is_target": F.lit(True)}
+    sides = skew_join(members.drop("leader"), mixed, ["group"]).withColumns(roles)
+    columns = "host bigint, guest bigint"
+    return compare_in_tiles(sides, F.lit(1 / BLOCK_SKETCHES), touch, columns).distinct()
 
-def _compare_within(members: DataFrame, min_cosine: float) -> DataFrame:
-    """The links within each `group`, as rows of a `node`, an `other` that it reaches and `n_links`.
+
+def _confirm(members: DataFrame, contacts: DataFrame, min_cosine: float) -> DataFrame:
+    """The links within each bundle (`group`) and with its guests, as `node`, `other`, `n_links`.
 
     The rows connect what the links connect, and a node's `n_links` add up to the `copies` of all
     other nodes that it is linked with.
 
-    A group beyond one block is mostly a crowd of near copies. Its core, the vectors within half the
-    greatest allowed angle of its mean, are all linked with each other and need not be compared.
+    A bundle beyond one block is mostly a crowd of near copies. Its core, the vectors within half
+    the greatest allowed angle of its mean, are all linked with each other and need not be compared.
     """
+    visits = contacts.withColumnRenamed("guest", "group")
+    guests = skew_join(members, visits, ["group"], cheap_rows=True).drop("group")
+    as_guest = {"is_probe": F.lit(True), "is_target": F.lit(False)}
+    guests = guests.withColumnRenamed("host", "group").withColumns(as_guest)
+    hosts = members.withColumns({"is_probe": F.lit(True), "is_target": F.lit(True)})
+
     crowded = materialize(members.groupBy("group").count().where(F.col("count") > BLOCK_ROWS))
-    if crowded.isEmpty():
-        return _compare_probes(members.withColumn("is_probe", F.lit(True)), min_cosine)
+    if not row_bound(crowded):
+        return _compare_vectors(hosts.unionByName(guests), min_cosine)
 
     crowds = skew_join(members, crowded, ["group"], is_stored=True, cheap_rows=True)
-    centred = skew_join(members, _mean_directions(crowds), ["group"], "left", cheap_rows=True)
+    centred = skew_join(hosts, _mean_directions(crowds), ["group"], "left", cheap_rows=True)
     lengths = F.sqrt(dot("embedding", "embedding")) * F.sqrt(dot("centre", "centre"))
     least = math.sqrt((1 + min_cosine) / 2) + ROUNDING
     is_core = F.isnotnull("centre") & (dot("embedding", "centre") > lengths * least)
@@ -143,7 +210,7 @@ def _compare_within(members: DataFrame, min_cosine: float) -> DataFrame:
         "node", "other", (F.col("rows") - F.col("copies")).alias("n_links")
     )
     marked = centred.withColumn("is_probe", ~is_core).drop("centre")
-    return within_cores.unionByName(_compare_probes(marked, min_cosine))
+    return within_cores.unionByName(_compare_vectors(marked.unionByName(guests), min_cosine))
 
 
 def _mean_directions(members: DataFrame) -> DataFrame:
@@ -155,22 +222,41 @@ def _mean_directions(members: DataFrame) -> DataFrame:
     return sums.groupBy("group").agg(centre.alias("centre"))
 
 
-def _compare_probes(members: DataFrame, min_cosine: float) -> DataFrame:
-    """`_compare_within` for the pairs of which at least one vector `is_probe`."""
+def _compare_vectors(members: DataFrame, min_cosine: float) -> DataFrame:
+    """`_confirm` for the pairs of a probe and a target."""
 
     def compare(tile: pa.Table) -> pa.Table:
         nodes, units = tile["node"].to_numpy(), unit_rows(as_matrix(tile["embedding"]))
         probes, targets = (np.flatnonzero(tile[side]) for side in ("is_probe", "is_target"))
         is_link = (units[probes] @ units[targets].T >= min_cosine) & (probes[:, None] != targets)
+        # Two vectors that each have both roles meet twice, and count when the later one probes.
+        has_both = tile["has_both_roles"].to_numpy()
+        meets_twice = has_both[probes, None] & has_both[targets]
+        is_link &= ~meets_twice | (nodes[probes, None] > nodes[targets])
         copies, counts = tile["copies"].to_numpy(), np.zeros(len(nodes), np.int64)
         counts[probes] += is_link @ copies[targets]
-        # A vector that is nowhere a probe counts its links where it is a target.
-        counts[targets] += (copies[probes] @ is_link) * tile["is_core"].to_numpy()[targets]
+        counts[targets] += copies[probes] @ is_link
         left, right = (side[ends] for side, ends in zip((probes, targets), np.nonzero(is_link)))
         others = nodes[smallest_reachable(left, right, len(nodes))]
-        found = pa.table({"node": nodes, "other": others, "n_links": counts})
-        return found.filter((counts > 0) | (others != nodes))
+        return pa.table({"node": nodes, "other": others, "n_links": counts}).filter(counts > 0)
 
-    sides = members.withColumns({"is_core": ~F.col("is_probe"), "is_target": F.lit(True)})
+    sides = members.withColumn("has_both_roles", F.col("is_probe") & F.col("is_target"))
     columns = "node bigint, other bigint, n_links bigint"
     return compare_in_tiles(sides, F.lit(1 / BLOCK_ROWS), compare, columns)
+
+
+def _name_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """`fingerprint`, `n_links` and `smallest_id` in reach of each node whose rows have links."""
+    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    linked = counts.join(connected_components(links.select("node", "other")), "node", "left")
+    known = nodes.select("node", "fingerprint", "copies", "first_id")
+    members = skew_join(known, linked, ["node"], "left", cheap_rows=True).select(
+        "fingerprint",
+        "first_id",
+        F.coalesce("component", "node").alias("component"),
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
+    members = materialize(members.where(F.col("n_links") > 0))
+    names = members.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
+    named = skew_join(members, names, ["component"], cheap_rows=True)
+    return named.select("fingerprint", "n_links", "smallest_id")

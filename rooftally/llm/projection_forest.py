@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from statistics import NormalDist
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from rooftally.llm.words import extend_hashes, sequence_hashes
 
@@ -20,14 +22,14 @@ DIRECTIONS = 4096
 
 @dataclass(frozen=True)
 class ProjectionForest:
-    """Trees are as deep as it takes to halve a table down to `leaf_size` rows.
+    """Trees are as deep as it takes to leave about `leaf_size` rows in a leaf.
 
     At each node the share `spill` of the vectors goes both ways. There are enough trees that a pair
     of just `min_cosine` shares no leaf with a probability of at most `miss_chance`.
     """
 
     min_cosine: float = 0.93
-    leaf_size: int = 512
+    leaf_size: int = 1536
     spill: float = 0.1
     miss_chance: float = 1e-4
     seed: int = 0
@@ -37,6 +39,10 @@ class ProjectionForest:
         """Up to this projection a vector spills; that of a unit vector is standard normal."""
         return NormalDist().inv_cdf(0.5 + self.spill / 2)
 
+    def depth(self, rows: Column) -> Column:
+        levels = F.log(rows / self.leaf_size) / math.log(2 / (1 + self.spill))
+        return F.greatest(F.round(levels), F.lit(0)).cast("int")
+
     def tree_count(self, depth: int) -> int:
         """A node parts a pair only if the gap between its projections covers the whole margin."""
         normal, gap = NormalDist(), math.sqrt(2 - 2 * self.min_cosine)

@@ -3,12 +3,13 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from rooftally.llm import embedding_duplicates
+from rooftally.llm import embedding_duplicates, queries
 from rooftally.llm.embedding_duplicates import find_embedding_duplicates
 from rooftally.llm.projection_forest import ProjectionForest
+from rooftally.llm.sign_sketch import SignSketch
 from rooftally.llm.vectors import unit_rows
 from tests.llm.support import embeddings, smallest_linked_ids, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, write_tables
 
 
 def turned(rng, units, cosine):
@@ -18,6 +19,22 @@ def turned(rng, units, cosine):
     return cosine * units + np.sqrt(1 - cosine**2) * across
 
 
+def all_pairs_result(ids, vectors, labels):
+    exact = unit_rows(vectors.astype(float))
+    close = [np.flatnonzero((exact @ v >= 0.93) & (labels == of)) for v, of in zip(exact, labels)]
+    firsts = smallest_linked_ids(ids, ((n, other) for n, row in enumerate(close) for other in row))
+    counts = [len(row) - 1 for row in close]
+    return [(*row, row[0] == row[2]) for row in zip(ids, counts, firsts)]
+
+
+def test_sketches_keep_close_pairs_as_often_as_promised_and_no_random_ones():
+    rng, sketch = np.random.default_rng(3), SignSketch(0.93, miss_chance=0.01)
+    units = unit_rows(rng.standard_normal((5000, 64)))
+    own, close = (sketch.of(side, sketch.planes(64)) for side in (units, turned(rng, units, 0.93)))
+    assert (np.bitwise_count(own ^ close).sum(axis=1) > sketch.max_distance).sum() <= 50
+    assert np.bitwise_count(own[1:] ^ own[:-1]).sum(axis=1).min() > sketch.max_distance
+
+
 def test_close_pairs_share_a_leaf_as_often_as_promised_and_others_seldom():
     rng = np.random.default_rng(1)
     forest = ProjectionForest(miss_chance=0.01)
@@ -32,7 +49,8 @@ def test_close_pairs_share_a_leaf_as_often_as_promised_and_others_seldom():
 
 
 def test_links_and_groups_equal_those_of_all_pairs(spark, any_size, monkeypatch):
-    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 60)
+    for name, size in {"BLOCK_ROWS": 60, "BLOCK_SKETCHES": 100, "LEADERS": 8}.items():
+        monkeypatch.setattr(embedding_duplicates, name, size)
     rng = np.random.default_rng(2)
     loners = unit_rows(rng.standard_normal((200, 32)))
     crowd = turned(rng, loners[[0] * 200], rng.uniform(0.97, 1, size=(200, 1)) ** 2)
@@ -46,13 +64,46 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, any_size, monkeypatch)
     labels = (np.arange(len(vectors)) % 10 == 9).astype(int)
     ids = rng.permutation(len(vectors)).tolist()
 
-    exact = unit_rows(vectors.astype(float))
-    is_link = (exact @ exact.T >= 0.93) & (labels[:, None] == labels)
-    firsts = smallest_linked_ids(ids, zip(*np.nonzero(is_link)))
-    counts = (is_link.sum(axis=1) - 1).tolist()
     table = embeddings(spark, zip(ids, vectors.tolist(), labels.tolist()))
     found = find_embedding_duplicates(table, ProjectionForest(leaf_size=40))
-    assert_rows(found, ((*row, row[0] == row[2]) for row in zip(ids, counts, firsts)))
+    assert_rows(found, all_pairs_result(ids, vectors, labels))
+
+
+def test_the_report_finds_the_links_planted_in_a_table(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    loners = unit_rows(rng.standard_normal((5000, 64)))
+    planted = [turned(rng, loners[:150], cosine) for cosine in (0.925, 0.935, 0.97, 0.999)]
+    crowd = turned(rng, loners[[200] * 300], rng.uniform(0.95, 1, size=(300, 1)))
+    vectors = np.vstack([loners, *planted, crowd]).astype(np.float32)
+    labels = (rng.random(len(vectors)) < 0.1).astype(int)
+    ids = rng.permutation(len(vectors)).tolist()
+    table = embeddings(spark, zip(ids, vectors.tolist(), labels.tolist()))
+    folder = write_tables(spark, tmp_path, embeddings=table)
+    found = queries.embedding_duplicate_groups(spark, folder)
+    assert_rows(found, all_pairs_result(ids, vectors, labels))
+
+
+def test_a_long_chain_is_not_compared_all_against_all(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    chain = [unit_rows(rng.standard_normal((1, 64)))]
+    for _ in range(1999):
+        chain.append(turned(rng, chain[-1], 0.95))
+    vectors = np.vstack([*chain, rng.standard_normal((3000, 64))]).astype(np.float32)
+    compare, sizes = embedding_duplicates._compare_vectors, []
+
+    def counting(members, min_cosine):
+        sides = (F.count_if(side) for side in ("is_probe", "is_target"))
+        sizes.extend(row[1:] for row in members.groupBy("group").agg(*sides).collect())
+        return compare(members, min_cosine)
+
+    monkeypatch.setattr(embedding_duplicates, "_compare_vectors", counting)
+    found = find_embedding_duplicates(embeddings(spark, enumerate(vectors.tolist())))
+    expected = all_pairs_result(list(range(5000)), vectors, np.zeros(5000))
+    assert_rows(found, expected)
+    assert expected[1999][2] == 0
+    assert sum(probes * targets for probes, targets in sizes) < 40 * 2000
+    # Hardly any vector without a link is even fetched.
+    assert sum(targets for _, targets in sizes) < 2100
 
 
 def test_several_crowds_of_copies_are_not_compared_pair_by_pair(spark):
