@@ -84,6 +84,7 @@ def shard_placement(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
         F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
+        "is_split",
     )
 
 

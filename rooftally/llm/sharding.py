@@ -35,9 +35,11 @@ class SlotMap:
     slot_bytes: Sequence[int]
     split_groups: Sequence[int]
 
+    def is_split(self, text_hash: Column) -> Column:
+        return text_hash.isin(list(self.split_groups))
+
     def virtual_slot(self, text_hash: Column, doc_id: Column) -> Column:
-        is_split = text_hash.isin(list(self.split_groups))
-        place = F.when(is_split, F.xxhash64(text_hash, doc_id)).otherwise(text_hash)
+        place = F.when(self.is_split(text_hash), F.xxhash64(text_hash, doc_id)).otherwise(text_hash)
         return F.pmod(place, F.lit(len(self.owners))).cast("int")
 
     def shard(self, virtual_slot: Column) -> Column:
@@ -49,6 +51,13 @@ class SlotMap:
             loads[owner] += size
         return loads
 
+    def fair_share(self) -> float:
+        return sum(self.slot_bytes) / self.shards
+
+    def overfull_shards(self) -> set[int]:
+        limit = self.fair_share() * (1 + TOLERANCE)
+        return {shard for shard, load in enumerate(self.shard_bytes()) if load > limit}
+
 
 class SlotMapStore:
     """All versions of a slot map, each a small JSON file that is never changed."""
@@ -65,18 +74,18 @@ class SlotMapStore:
         """Store and return the next version, balanced for the result of `measure_records`.
 
         The first version fixes the number of `slots`, which should be dozens of times `shards`.
-        Copies of a text are only parted if the shards cannot be balanced otherwise. Rows equal in
-        both id and text cannot be told apart and always stay together.
+        Copies of a text stay together, with one exception: a shard that is still overfull gives up
+        its largest group of copies, and the map is balanced anew until none is. Rows equal in both
+        id and text cannot be told apart and are never parted. An empty table gives an even map.
         """
         current = self.load() or SlotMap(0, 0, [-1] * slots, [0] * slots, [])
         if not 0 < shards <= len(current.owners):
             raise ValueError(f"there must be between 1 and {len(current.owners)} shards")
         edited = _edit(current, records, shards)
-        share = sum(edited.slot_bytes) / shards
-        if max(edited.shard_bytes()) > share * (1 + TOLERANCE):
-            if heavy := _heavy_groups(records, share * TOLERANCE) - set(current.split_groups):
-                split = sorted(heavy.union(current.split_groups))
-                edited = _edit(dataclasses.replace(current, split_groups=split), records, shards)
+        heavy = _heavy_groups(records, edited) if edited.overfull_shards() else []
+        while too_large := _largest_in_overfull_shards(edited, heavy):
+            split = sorted([*edited.split_groups, *too_large])
+            edited = _edit(dataclasses.replace(current, split_groups=split), records, shards)
         self._folder.publish_text(f"slot-map-{edited.version:08d}.json", json.dumps(vars(edited)))
         return edited
 
@@ -91,17 +100,23 @@ def measure_records(docs: DataFrame, *extra: Column) -> DataFrame:
 
 
 def place_records(records: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Add `virtual_slot`, `shard` and `position` to the result of `measure_records`.
+    """Add `virtual_slot`, `shard`, `position` and `is_split` to the result of `measure_records`.
 
     Positions count from 0 within each shard, by virtual slot and id. Equal rows get one each.
+    `is_split` marks the copies of a text that are spread over the shards. The new columns replace
+    any of their names, and all others stay as they are.
     """
-    slotted = records.withColumn(
-        "virtual_slot", slot_map.virtual_slot(F.col("text_hash"), F.col("doc_id"))
+    text_hash = F.col("text_hash")
+    slotted = records.drop("position").withColumns(
+        {
+            "virtual_slot": slot_map.virtual_slot(text_hash, F.col("doc_id")),
+            "is_split": slot_map.is_split(text_hash),
+        }
     )
     placed = slotted.withColumn("shard", slot_map.shard(F.col("virtual_slot")))
     order = [F.col(name) for name in ("virtual_slot", "doc_id", "text_hash")]
-    numbered = number_rows(placed, order, ["shard"])
-    return numbered.withColumn("position", F.col("rank_no") - 1).drop("rank_no")
+    numbered = number_rows(placed, order, ["shard"], "position")
+    return numbered.withColumn("position", F.col("position") - 1)
 
 
 def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
@@ -120,11 +135,24 @@ def _text_hash() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def _heavy_groups(records: DataFrame, above: float) -> set[int]:
-    """The groups of copies with more than `above` bytes: fewer than `1 / TOLERANCE` per shard."""
-    groups = records.groupBy("text_hash").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-    heavy = groups.where((F.col("size") > above) & (F.col("n") > 1))
-    return {row.text_hash for row in heavy.collect()}
+def _heavy_groups(records: DataFrame, slot_map: SlotMap) -> list[tuple[int, int]]:
+    """The slot and hash of each group that is worth splitting and can be split, smallest first.
+
+    These hold more than `TOLERANCE` of a share, so there are fewer than `1 / TOLERANCE` per shard.
+    """
+    own_id = F.xxhash64("doc_id")
+    groups = records.groupBy("text_hash").agg(
+        F.sum("size").alias("size"), (F.min(own_id) < F.max(own_id)).alias("can_split")
+    )
+    heavy = groups.where(F.col("can_split") & (F.col("size") > slot_map.fair_share() * TOLERANCE))
+    by_size = sorted(heavy.select("size", "text_hash").collect())
+    return [(text_hash % len(slot_map.owners), text_hash) for _, text_hash in by_size]
+
+
+def _largest_in_overfull_shards(slot_map: SlotMap, heavy: list[tuple[int, int]]) -> list[int]:
+    split = set(slot_map.split_groups)
+    largest = {slot_map.owners[slot]: group for slot, group in heavy if group not in split}
+    return [largest[shard] for shard in slot_map.overfull_shards() & largest.keys()]
 
 
 def _edit(current: SlotMap, records: DataFrame, shards: int) -> SlotMap:

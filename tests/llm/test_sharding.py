@@ -1,8 +1,11 @@
+import itertools
 import random
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from rooftally.llm import queries
 from rooftally.llm.sharding import (
@@ -61,6 +64,56 @@ def test_copies_that_would_overfill_a_shard_are_spread(spark, rows, output, any_
     assert_balanced_and_gapless(placed, 8)
 
 
+def test_one_oversized_group_leaves_the_small_ones_whole(spark, rows, output):
+    ids = itertools.count(5000)
+    copies = [(next(ids), "one and the same text " * 5) for _ in range(1500)]
+    copies += [(next(ids), f"small group {n:02} " * 7) for n in range(50) for _ in range(12)]
+    records = measure_records(documents(spark, rows + copies), F.col("text"))
+    slot_map = SlotMapStore(spark, output).rebalance(records, shards=8)
+    assert 12 * 106 > 0.015 * slot_map.fair_share()
+
+    placed = place_records(records, slot_map).collect()
+    assert_balanced_and_gapless(((row.shard, row.position, row.size) for row in placed), 8)
+    shards = Counter(text for text, _ in {(row.text, row.shard) for row in placed})
+    assert [text for text, count in shards.items() if count > 1] == [copies[0][1]]
+    assert all(row.is_split == (row.text == copies[0][1]) for row in placed)
+
+
+def test_of_groups_that_each_fit_only_as_many_are_split_as_must_be(spark, rows, output):
+    # Five groups of about 0.6 shares cannot lie whole in four shards, but four of them can.
+    copies = [(5000 + n, f"group {n % 5} " * 12) for n in range(3000)]
+    records = measure_records(documents(spark, rows[:900] + copies))
+    slot_map = SlotMapStore(spark, output).rebalance(records, shards=4)
+    assert 0.5 < 600 * 97 / slot_map.fair_share() < 0.7
+    assert len(slot_map.split_groups) == 1 and not slot_map.overfull_shards()
+
+
+def test_places_equal_those_worked_out_row_by_row(spark, rows, output, any_size):
+    rows = [*rows[:300], *((400 + n, text) for n, text in enumerate(ODD_TEXTS)), rows[0]]
+    slots = defaultdict(list)
+    for doc_id, text in sorted(rows, key=lambda row: row[0]):
+        data = (text or "").encode()
+        slots[xxhash.xxh64_intdigest(data, seed=42) % 4096].append((doc_id, len(data) + 1))
+    sizes = {slot: sum(size for _, size in held) for slot, held in slots.items()}
+    loads, owners = [0] * 4, {}
+    for slot in sorted(sizes, key=lambda slot: (-sizes[slot], slot)):
+        owners[slot] = loads.index(min(loads))
+        loads[owners[slot]] += sizes[slot]
+    positions = defaultdict(itertools.count)
+    expected = [
+        (doc_id, size, slot, owners[slot], next(positions[owners[slot]]))
+        for slot in sorted(slots)
+        for doc_id, size in slots[slot]
+    ]
+
+    clashing = ["rank_no", "group", "copy", "slice", "offset"]
+    extra = (F.lit(f"my {name}").alias(name) for name in [*clashing, "position", "shard"])
+    records = measure_records(documents(spark, rows), *extra)
+    placed = place_records(records, SlotMapStore(spark, output).rebalance(records, shards=4))
+    found = placed.select("doc_id", "size", "virtual_slot", "shard", "position", *clashing)
+    assert_rows(found, ((*row, *(f"my {name}" for name in clashing)) for row in expected))
+
+
 def test_rebalancing_moves_little_and_keeps_every_version(spark, rows, output):
     records, store = measure_records(documents(spark, rows)), SlotMapStore(spark, output)
     first, same, grown, shrunk = (store.rebalance(records, shards) for shards in (8, 8, 9, 6))
