@@ -2,16 +2,20 @@
 
 1. The budget is shared out by weight, which gives each source a target in words.
 2. A source's documents are laid end to end in a seeded random order, again and again, up to the
-   target. That stream is cut into blocks of equal length, whose number is the source's quota.
+   target. A document that would overshoot it gives way to later ones that fit. That stream is cut
+   into blocks of equal length, whose number is the source's quota.
 3. A splitting tree deals the quotas out to the shards. Each shard draws its own range of a
    permutation of each source's blocks, and shuffles the documents that it has drawn.
 
 All of this is decided on ids and sizes. Texts move only at the end, in `mix_sources`.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,13 +23,15 @@ from rooftally.functions.logic import look_up
 from rooftally.llm.rows import fetch_rows, keyed_rows, number_copies
 from rooftally.llm.splitting_tree import split_quotas
 from rooftally.llm.words import word_count
-from rooftally.operators.frames import compute_once, spread_by
+from rooftally.operators.frames import compute_once, spread_by, union_all
 from rooftally.operators.joins import skew_join
 from rooftally.sources.scratch import materialize
 
 # A prime above any quota, so that multiplying by it permutes the numbers of a source's blocks.
 BLOCK_STRIDE = 2**31 - 1
-MIN_SHARDS = 256
+MIN_SHARDS, SHARD_WORDS = 64, 2**25
+# A source that misses its target by more than this share is filled up with shorter documents.
+TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -36,7 +42,7 @@ class Mixture:
     `source_size`. A source without a positive weight is left out. The sources share `budget` times
     the size of all documents, but none gives more than `max_repeats` times its own size; the excess
     is shared among the others by weight. Choose `block_words` so that no source has 2**31 blocks.
-    Without `shards` there is one per shuffle partition, but at least `MIN_SHARDS`.
+    Without `shards` there is one per `SHARD_WORDS` of the mix, but at least `MIN_SHARDS`.
     """
 
     weights: Mapping[str, float] | Column
@@ -47,16 +53,25 @@ class Mixture:
     seed: int = 0
 
 
+class Draw(NamedTuple):
+    """The documents with the figures of their sources, and a row for each time one is taken."""
+
+    units: DataFrame
+    taken: DataFrame
+    shards: int
+
+
 def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """For each row of `docs`: `doc_id`, `source`, `size`, `source_size`, `target` and `shards`.
 
     `shards` names the shard of each time that the mix takes the document. Documents are taken
-    whole, so a source misses its target by at most half a document, and those of one source are
-    taken equally often or once more. A null source is a source of its own, a null text has size 0,
-    and each of several equal rows is a document. The result depends on the rows but not on their
-    order.
+    whole, so a source misses its target by at most half a document, and by at most `TOLERANCE`
+    while any that are left fit. Those of one source are taken equally often or once more. A
+    null source is a source of its own, a null text has size 0, each of several equal rows is a
+    document, and an empty table gives no rows. The result depends on the rows, but neither on their
+    order nor on the session.
     """
-    units, draws = _draw(keyed_rows(docs), mixture)
+    units, draws, _ = _draw(keyed_rows(docs), mixture)
     taken = draws.groupBy("key", "copy").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     shards = F.coalesce("shards", F.array()).alias("shards")
     planned = units.join(taken, ["key", "copy"], "left")
@@ -66,17 +81,35 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mix_sources(docs: DataFrame, mixture: Mixture, shard_column: str | None = None) -> DataFrame:
     """The rows of `docs`, each as often as `plan_mix` says, gathered by shard and shuffled in it.
 
-    All columns stay as they are. If `shard_column` is given, it is set to the shard's number.
+    Partition n holds shard n, so Spark writes it as the file `part-n`. All columns stay as they
+    are. If `shard_column` is given, it is set to the shard's number.
     """
     rows = keyed_rows(docs)
-    _, draws = _draw(rows, mixture)
+    draw = _draw(rows, mixture)
     turn = F.xxhash64(F.lit(mixture.seed), "key", "copy", "epoch")
-    mixed = spread_by(fetch_rows(draws, rows), "shard").sortWithinPartitions("shard", turn)
+    dealt = fetch_rows(draw.taken, rows).repartitionById(draw.shards, F.col("shard").cast("int"))
+    mixed = dealt.sortWithinPartitions(turn)
     if shard_column:
         mixed = mixed.select(F.col("row").withField(shard_column, F.col("shard")).alias("row"))
     return mixed.select("row.*")
 
 
+def with_places(mixed: DataFrame) -> DataFrame:
+    """Add the `shard` of each row of a mix and its `position` there, in place of such columns.
+
+    `mixed` is the result of `mix_sources`, either as it is or read from the Parquet files that it
+    was written to. Positions count from 0.
+    """
+    try:
+        file = mixed.metadataColumn("_metadata")
+    except AnalysisException:
+        shard, position = F.spark_partition_id(), F.monotonically_increasing_id() % 2**33
+    else:
+        shard = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("int")
+        position = file["row_index"]
+    return mixed.withColumns({"shard": shard, "position": position})
+
+
 def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     """Add `target` to a table with one row for each `source` and its `source_size`.
 
@@ -98,8 +131,7 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     return bounded.withColumn("target", target).drop("weight", "level")
 
 
-def _draw(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]:
-    """The documents with the figures of their sources, and a row for each time one is taken."""
+def _draw(rows: DataFrame, mixture: Mixture) -> Draw:
     origin = F.struct("row.source").alias("origin")
     sized = compute_once(rows, "size", word_count("row.text")).select("key", origin, "size")
     units = materialize(number_copies(sized))
@@ -115,42 +147,93 @@ def _draw(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]:
     sources = materialize(source_targets(totals, mixture).withColumns(described).drop("source"))
     units = skew_join(units, sources, ["origin"], is_stored=True, cheap_rows=True)
 
-    blocks = _deal_blocks(sources, mixture)
+    shards = mixture.shards or _shard_count(sources)
+    blocks = _deal_blocks(sources, shards, mixture)
     draws = _cut_into_blocks(units, mixture).join(blocks, ["source_no", "block"])
-    return units, draws.select("key", "copies", "copy", "epoch", "shard")
+    return Draw(units, draws.select("key", "copies", "copy", "epoch", "shard"), shards)
+
+
+def _shard_count(sources: DataFrame) -> int:
+    words = sources.agg(F.sum(F.ceil("target"))).first()[0] or 0
+    return max(math.ceil(words / SHARD_WORDS), MIN_SHARDS)
 
 
 def _cut_into_blocks(units: DataFrame, mixture: Mixture) -> DataFrame:
-    """A row for each `epoch` in which a document's middle lies before the target, with its `block`.
+    """A row for each `epoch` in which a document is taken, with its `block`.
+
+    All epochs are whole but the last, which has only so much `room`.
+    """
+    last_epoch = F.ceil(F.col("target") / F.col("source_size")) - 1
+    room = F.col("target") - last_epoch * F.col("source_size")
+    active = units.where(F.col("quota") > 0).drop("origin").withColumn("room", room)
+    laid = _end_to_end(active, F.col("size"), mixture.seed)
+
+    last_block = F.col("quota") - 1
+    middle = F.col("epoch") * F.col("source_size") + F.col("start") + F.col("size") / 2
+    in_turn = (
+        laid.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+        .where((F.col("epoch") < last_epoch) | _ends_in_room())
+        .withColumn("block", F.least(F.floor(middle / mixture.block_words), last_block))
+    )
+    fillers = _fill_up(laid, mixture.seed).withColumns({"epoch": last_epoch, "block": last_block})
+    return union_all([in_turn, fillers])
+
+
+def _fill_up(laid: DataFrame, seed: int) -> DataFrame:
+    """The documents that close the gap between those that end in their source's room and its end.
+
+    Mostly that is one, whose size is nearest to the gap. Where even that is far off, the documents
+    that fit into the gap are laid end to end in it, which leaves a smaller gap for the next pass.
+    """
+    size, room, fillers = F.col("size"), F.col("room"), []
+    while True:
+        used = F.sum(F.when(_ends_in_room(), size).otherwise(0))
+        gaps = laid.groupBy("source_no").agg((F.max(room) - used).alias("room"))
+        later = laid.where(~_ends_in_room() & (size > 0)).drop("room", "start")
+        waiting = skew_join(later, gaps, ["source_no"], cheap_rows=True)
+
+        miss, turn = F.abs(room - size), F.xxhash64(F.lit(seed), "key", "copy")
+        nearest = F.min(F.struct(miss, turn, F.struct("*").alias("unit")))["unit"]
+        is_far_off = F.min(F.least(miss, room) / F.col("target")) > TOLERANCE
+        closers = materialize(
+            waiting.groupBy("source_no").agg(
+                nearest.alias("unit"), (is_far_off & F.bool_or(size <= room)).alias("is_open")
+            )
+        )
+        fillers.append(closers.where(~F.col("is_open")).select("unit.*").where(size < 2 * room))
+        still_open = closers.where("is_open").select("source_no")
+        if still_open.isEmpty():
+            return union_all(fillers)
+        waiting = skew_join(waiting, still_open, ["source_no"], is_stored=True)
+        laid = _end_to_end(waiting, F.when(size <= room, size).otherwise(0), seed)
+        fillers.append(laid.where(_ends_in_room()))
+
+
+def _ends_in_room() -> Column:
+    return F.col("start") + F.col("size") <= F.col("room")
+
+
+def _end_to_end(units: DataFrame, length: Column, seed: int) -> DataFrame:
+    """Stored, and with the `start` of each document when those of a source lie in a random order.
 
     The running sum is taken within hashed cells and then over the cells' totals. A source of n rows
     has the root of n cells, so neither window sees much more than the root of n rows.
     """
-    turn = F.xxhash64(F.lit(mixture.seed), "key", "copy")
-    placed = units.where(F.col("quota") > 0).withColumn("cell", F.pmod(turn, "cells"))
-    cell = ["source_no", "cell"]
-    earlier_cells = _sum_before(F.col("size"), Window.partitionBy("source_no").orderBy("cell"))
-    totals = placed.groupBy(cell).agg(F.sum("size").alias("size"))
-    starts = totals.select(*cell, earlier_cells.alias("cell_start"))
-
-    in_cell = _sum_before(F.col("size"), Window.partitionBy(cell).orderBy(turn, "key", "copy"))
-    middle = F.col("cell_start") + in_cell + F.col("size") / 2
-    epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")) - 1)
-    position = F.col("epoch") * F.col("source_size") + F.col("middle")
-    return (
-        placed.join(starts, cell)
-        .withColumn("middle", middle)
-        .withColumn("epoch", F.explode(epochs))
-        .where(position < F.col("target"))
-        .withColumn("block", F.floor(position / mixture.block_words))
-    )
+    turn = F.xxhash64(F.lit(seed), "key", "copy")
+    placed, cell = units.withColumn("cell", F.pmod(turn, "cells")), ["source_no", "cell"]
+    earlier_cells = _sum_before(F.col("length"), Window.partitionBy("source_no").orderBy("cell"))
+    totals = placed.groupBy(cell).agg(F.sum(length).alias("length"))
+    starts = totals.select(*cell, earlier_cells.alias("start"))
+
+    in_cell = _sum_before(length, Window.partitionBy(cell).orderBy(turn, "key", "copy"))
+    laid = placed.join(starts, cell).withColumn("start", F.col("start") + in_cell)
+    return materialize(laid.drop("cell"))
 
 
-def _deal_blocks(sources: DataFrame, mixture: Mixture) -> DataFrame:
+def _deal_blocks(sources: DataFrame, shards: int, mixture: Mixture) -> DataFrame:
     """The `shard` of every `source_no` and `block`."""
     quotas = sources.select("source_no", "quota")
-    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = split_quotas(quotas, mixture.shards or max(partitions, MIN_SHARDS), mixture.seed)
+    ranges = split_quotas(quotas, shards, mixture.seed)
     ranges = skew_join(ranges, quotas, ["source_no"], is_stored=True)
     numbers = F.sequence("first", F.col("first") + F.col("count") - 1)
     shift = F.pmod(F.xxhash64(F.lit(mixture.seed), "source_no"), "quota")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rooftally.llm import queries
 from rooftally.llm import rows as row_helpers
-from rooftally.llm.mixing import Mixture, mix_sources, plan_mix, source_targets
+from rooftally.llm.mixing import Mixture, mix_sources, plan_mix, source_targets, with_places
 from rooftally.llm.splitting_tree import hypergeometric, split_quotas
 from rooftally.sources.tables import small_table
 from tests.llm.support import (
@@ -114,6 +114,33 @@ def test_odd_rows_are_mixed_as_planned(spark, any_size, monkeypatch):
         assert sum(one.source != other.source for one, other in itertools.pairwise(run)) > 20
 
 
+def test_very_long_documents_give_way_to_short_ones_that_meet_the_target(spark):
+    rng = random.Random(2)
+    sizes = {"a": [200_000] * 2 + [rng.randrange(500, 3000) for _ in range(150)], "b": [900, 400]}
+    rows = [(n, "word " * size, source) for source in sizes for n, size in enumerate(sizes[source])]
+    planned = plan_mix(documents(spark, rows), Mixture({"a": 1000.0, "b": 1.0}, budget=0.38))
+    taken = F.sum(F.col("size") * F.size("shards"))
+    (_, large, target), (_, small, _) = sorted(
+        planned.groupBy("source").agg(taken, F.max("target")).collect()
+    )
+    assert large == pytest.approx(target, rel=0.01)
+    # No document of the small source fits, and its shorter one comes nearer than none.
+    assert small == 400
+
+
+def test_a_written_mix_keeps_its_shards_and_their_order(spark, output):
+    docs = documents(spark, ((n, "some words " * 5, "ab"[n % 2]) for n in range(200)))
+    mixture = Mixture({"a": 1.0, "b": 1.0}, shards=3, block_words=50)
+    mixed = mix_sources(docs, mixture, shard_column="planned")
+    mixed.write.parquet(output)
+    places = with_places(spark.read.parquet(output)).collect()
+    assert_rows(with_places(mixed), places)
+    assert all(row.shard == row.planned for row in places)
+    sizes = Counter(row.shard for row in places)
+    expected = [(shard, position) for shard in range(3) for position in range(sizes[shard])]
+    assert sorted((row.shard, row.position) for row in places) == expected
+
+
 def test_the_mix_of_all_documents_meets_the_targets(spark, data_dir):
     mix = queries.source_mix(spark, data_dir)
     assert not runs_python(mix)
