@@ -22,7 +22,7 @@ OVERLAP_BYTES = len(b"WARC/1.1\r\n") - 1
 # A gzip member with more content is not held while it is checked, but inflated a second time.
 HELD_MEMBER_BYTES = 2**24
 TRUNCATED_MEMBER, CORRUPT_MEMBER = "truncated gzip member", "corrupt gzip member"
-# A larger header is taken for damage. A larger block would not fit into a row.
+# A record with a larger header or block is set aside unread. Such a block would not fit into a row.
 MAX_HEADER_BYTES, MAX_BLOCK_BYTES = 2**24, 2**30
 
 
@@ -30,6 +30,14 @@ class Damage(Exception):
     """Why the bytes at some place are no sound record."""
 
 
+class SpoiltRecord(Damage):
+    """A record that fails only a digest and ends at `end`. What it quotes is no record."""
+
+    def __init__(self, reason: str, end: int):
+        super().__init__(reason)
+        self.end = end
+
+
 @dataclass(frozen=True)
 class Record:
     """Header fields by their lower-case names, and the payload without any HTTP header."""
@@ -70,7 +78,8 @@ def salvage(file: BinaryIO, start: int, stop: int) -> Iterator[Span]:
 
     Where a check fails, a gap runs up to the next gzip member or version line at which all checks
     pass, or to the end of the file. Inside a gzip member, which may be of any size, it runs up to
-    the next sound record of the content. Records are read as they are asked for.
+    the next sound record of the content. The search skips a record whose length is sound, since its
+    payload may quote others. Records are read as they are asked for.
     """
     while start < stop:
         try:
@@ -78,7 +87,8 @@ def salvage(file: BinaryIO, start: int, stop: int) -> Iterator[Span]:
                 yield span
                 start = span.end
         except Damage as damage:
-            gap = Span(start, _next_sound_start(file, start + 1), [], str(damage))
+            resume = damage.end if isinstance(damage, SpoiltRecord) else start + 1
+            gap = Span(start, _next_sound_start(file, resume), [], str(damage))
             yield gap
             start = gap.end
 
@@ -88,11 +98,17 @@ def _next_sound_start(file: BinaryIO, offset: int) -> int:
         file.seek(offset)
         data = file.read(READ_BYTES + OVERLAP_BYTES)
         for mark in RECORD_START.finditer(data):
-            with contextlib.suppress(Damage):
+            try:
                 return next(_read_spans(file, offset + mark.start())).start
-        if len(data) <= READ_BYTES:
-            return offset + len(data)
-        offset += READ_BYTES
+            except SpoiltRecord as spoilt:
+                offset = spoilt.end
+                break
+            except Damage:
+                continue
+        else:
+            if len(data) <= READ_BYTES:
+                return offset + len(data)
+            offset += READ_BYTES
 
 
 def _read_spans(file: BinaryIO, start: int) -> Iterator[Span]:
@@ -206,6 +222,7 @@ class _Content:
                 if not is_in_gap:
                     yield str(damage), self._dropped
                 is_in_gap = True
+                self._drop(damage.end - self._dropped if isinstance(damage, SpoiltRecord) else 1)
                 self._skip_to_version_line()
                 continue
             is_proven = not needs_digest or _states_digest(record)
@@ -225,6 +242,9 @@ class _Content:
         self._at += len(data)
         return data
 
+    def tell(self) -> int:
+        return self._dropped + self._at
+
     def readline(self, limit: int) -> bytes:
         searched, stop = self._at, self._at + limit
         while (found := self._held.find(b"\n", searched, stop)) < 0:
@@ -234,7 +254,6 @@ class _Content:
         return self.read(found + 1 - self._at)
 
     def _skip_to_version_line(self) -> None:
-        self._drop(1)
         while not (mark := VERSION_LINE.search(self._held)):
             self._drop(max(len(self._held) - OVERLAP_BYTES, 0))
             if not self._extend():
@@ -262,13 +281,15 @@ def _states_digest(record: Record) -> bool:
 def _read_record(file: BinaryIO) -> Record:
     fields = _read_header(file)
     length = fields["content-length"]
-    if not re.fullmatch("[0-9]{1,18}", length) or int(length) > MAX_BLOCK_BYTES:
+    if not re.fullmatch("[0-9]{1,18}", length):
         raise Damage("bad content length")
+    if int(length) > MAX_BLOCK_BYTES:
+        raise Damage("block too large")
     block = file.read(int(length))
     if file.read(len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("block does not end where its length says")
     if not _has_digest(block, fields.get("warc-block-digest")):
-        raise Damage("wrong block digest")
+        raise _failed_digest(file, "wrong block digest")
 
     head, payload = b"", block
     if fields.get("content-type", "").startswith("application/http"):
@@ -279,10 +300,17 @@ def _read_record(file: BinaryIO) -> Record:
     # Of a chunked or cut-off body, writers may state the digest of other bytes than they store.
     is_verbatim = b"transfer-encoding" not in head.lower() and "warc-truncated" not in fields
     if is_verbatim and not _has_digest(payload, stated):
-        raise Damage("wrong payload digest")
+        raise _failed_digest(file, "wrong payload digest")
     return Record(fields, payload, sha1_base32(payload))
 
 
+def _failed_digest(file: BinaryIO, reason: str) -> Damage:
+    """A cut-off record may reach a blank line by chance, so another must start there, or none."""
+    end, following = file.tell(), file.read(OVERLAP_BYTES + 1)
+    is_whole = not following or RECORD_START.match(following)
+    return SpoiltRecord(reason, end) if is_whole else Damage(reason)
+
+
 def _read_header(file: BinaryIO) -> dict[str, str]:
     if not VERSION_LINE.fullmatch(file.readline(16)):
         raise Damage("no version line")
@@ -291,7 +319,7 @@ def _read_header(file: BinaryIO) -> dict[str, str]:
         room -= len(line)
         text = line.decode(errors="replace")
         if not text.endswith("\r\n"):
-            raise Damage("truncated header")
+            raise Damage("truncated header" if room else "header too large")
         if name and text[0] in " \t":
             fields[name] += f" {text.strip()}"
             continue

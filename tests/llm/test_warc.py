@@ -81,7 +81,22 @@ def test_the_size_limit_holds_for_each_record_of_a_gzip_member(monkeypatch):
     monkeypatch.setattr("rooftally.llm.warc_records.MAX_BLOCK_BYTES", 1000)
     sound = [b"%d" % n * 300 for n in range(20)]
     data = gzip.compress(b"".join(map(resource, [*sound, b"x" * 1001, *sound])))
-    assert salvaged(data) == [*sound, "bad content length", *sound]
+    assert salvaged(data) == [*sound, "block too large", *sound]
+
+
+def test_an_oversized_header_is_logged_as_such(monkeypatch):
+    monkeypatch.setattr("rooftally.llm.warc_records.MAX_HEADER_BYTES", 1000)
+    wordy = resource(b"1").replace(b"WARC-Date", b"Note: " + b"x" * 1000 + b"\r\nWARC-Date")
+    assert salvaged(wordy + resource(b"2")) == ["header too large", b"2"]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_record_quoted_in_a_spoilt_one_stays_in_quarantine(pack):
+    # Made-up damage: one byte has changed in a payload that quotes a whole record.
+    spoilt = resource(b"look: " + resource(b"quoted")).replace(b"look", b"book")
+    data = resource(b"1") + spoilt + resource(b"2") + b"junk" + spoilt + resource(b"3") + spoilt
+    wrong = "wrong block digest"
+    assert salvaged(pack(data)) == [b"1", wrong, b"2", "no version line", b"3", wrong]
 
 
 def test_a_large_gzip_member_is_not_held_in_memory():
