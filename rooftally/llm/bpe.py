@@ -146,7 +146,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False)
     They are an array of integers or, if `packed`, the bytes of little-endian unsigned 32-bit
     integers, as training jobs read them. A null or empty text has no ids. There are no special
     tokens, and a byte sequence that is not UTF-8 counts as U+FFFD. What is a letter or a digit
-    follows Unicode 16. Nothing is shuffled.
+    follows Unicode 16. An empty table gives no rows. Nothing is shuffled.
     """
 
     def prepare() -> Computation:

@@ -10,6 +10,7 @@ import dataclasses
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +38,19 @@ class LanguageModel:
     empty_context: Sequence[int]
 
 
-def train_language_model(docs: DataFrame, folder: str, order: int = ORDER) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, folder: str, order: int = ORDER, key_bits: Literal[32, 64] = 32
+) -> LanguageModel:
     """Learn from every whole `text` of `docs`, and store the model in the new, shared `folder`.
 
     A null text is an empty one, which still has its end. Repeated rows count as often as they
-    occur.
+    occur. With 32 `key_bits`, about one unseen n-gram in 10**8 is taken for a seen one. With 64,
+    whole hashes are compared, and the model is nearly twice as large.
     """
     target = Folder(docs.sparkSession, folder)
     if target.last("*"):
         raise FileExistsError(f"{target.location} is not empty")
-    counts = count_ngrams(docs, order, target.location)
+    counts = count_ngrams(docs, order, target.location, key_bits)
     spectra = _counts_of_counts(docs.sparkSession, counts.orders)
     total, once, twice, *more = spectra[0]
     discounts = [estimate_discounts(*spectrum[1:5]) for spectrum in spectra]

@@ -120,7 +120,7 @@ class Tally:
         return pa.RecordBatch.from_pylist(rows, schema)
 
 
-def count_ngrams(texts: DataFrame, order: int, folder: str) -> NgramCounts:
+def count_ngrams(texts: DataFrame, order: int, folder: str, key_bits: int) -> NgramCounts:
     """Count the n-grams of up to `order` tokens in the column `text`; store them in `folder`."""
     texts = texts.select("text")
     spark = texts.sparkSession
@@ -130,8 +130,8 @@ def count_ngrams(texts: DataFrame, order: int, folder: str) -> NgramCounts:
     train_tokens, distinct_tokens = _count_tokens(texts, vocabulary)
 
     shards = max(math.ceil(train_tokens / TOKENS_PER_SHARD), cores)
-    orders = [HashArrays(f"{folder}/order-{n}", shards, 5) for n in range(1, order)]
-    orders.append(HashArrays(f"{folder}/order-{order}", shards, 1))
+    orders = [HashArrays(f"{folder}/order-{n}", shards, 5, key_bits) for n in range(1, order)]
+    orders.append(HashArrays(f"{folder}/order-{order}", shards, 1, key_bits))
 
     def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = MappedTable(vocabulary)

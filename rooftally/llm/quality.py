@@ -48,7 +48,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: Forest, text: str = "text") -> DataFrame:
     """Add `score`, the probability that the text is good, in place of any column of that name.
 
-    Only the text decides, and a null text scores as an empty one. Nothing is shuffled.
+    Only the text decides, and a null text scores as an empty one. An empty table gives no rows.
+    Nothing is shuffled.
     """
 
     def score(values: pa.Array) -> list[np.ndarray]:

@@ -31,7 +31,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     starts with the rule's; a null path is an empty one, which fits all. The longest rule wins, of
     equally long ones a blocking one, and then the one with the longer host. Without a fitting rule,
     `rule` is null and the verdict is `default`. Rules without a host or a known verdict are
-    ignored. Every row of `pages` is returned exactly once, also if rows or rules are repeated.
+    ignored. Every row of `pages` is returned exactly once, also if rows or rules are repeated,
+    so an empty table gives no rows.
     """
     host, path = _lower_ascii(_url_part(1)).alias("host"), _url_part(2).alias("path")
     others = F.struct(*columns_except(pages, *ADDRESS, "rule", "verdict")).alias("row")

@@ -94,14 +94,16 @@ def test_a_remote_file_is_fetched_once_and_then_mapped(spark, tmp_path, monkeypa
         assert files.memory_mapped(f"store://{tmp_path}/shard") == b"first"
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_equal_the_textbook_definition(spark, output, order, monkeypatch):
+@pytest.mark.parametrize("order, key_bits", [(1, 32), (2, 32), (3, 64), (4, 32)])
+def test_scores_equal_the_textbook_definition(spark, output, order, key_bits, monkeypatch):
     monkeypatch.setattr(ngram_counts, "BYTES_PER_RUN", 5000)
     monkeypatch.setattr(ngram_counts, "ENTRIES_PER_MERGE", 500)
     rng = random.Random(1)
     training = [prose(rng, rng.randrange(40), 2000) for _ in range(1500)] + ODD_TEXTS * 2
     texts = [*training[:30], *ODD_TEXTS, "never seen w1 w1 w1 words", prose(rng, 300)]
-    model = train_language_model(documents(spark, ((None, t) for t in training)), output, order)
+    docs = documents(spark, ((None, text) for text in training))
+    model = train_language_model(docs, output, order, key_bits)
+    assert {table.key_bits for table in model.counts.orders} == {key_bits}
 
     plain = PlainKneserNey(training, order)
     for context in [(), (START,), ("w1", "w2", "w1")]:
