@@ -2,17 +2,23 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. All but
 the last return rows of `docs` with their columns unchanged, whatever further columns there are.
-Every stage accepts nulls in any column and an empty table.
+Every stage accepts nulls in any column, texts of any length and an empty table.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.llm.mixing import mix_sources
+from rooftally.llm.mixing import mix_sources, with_places
 from rooftally.llm.near_duplicates import drop_near_duplicates
 from rooftally.llm.quality import keep_good_documents
 from rooftally.llm.queries import encode_and_decode, quality_model, read_corpus_table, usual_mixture
+from rooftally.sources.folders import Folder
 from rooftally.sources.scratch import scratch_path
 
+# Spark then ends a write with the file `_SUCCESS`, whatever the cluster's default is.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the labelled documents in `sf_dir`.
@@ -41,9 +47,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `source` and token ids, with the digests of encoding and decoding.
 
-    A null text has no tokens, and a document that the mix repeats is there as often.
+    `shard` and `position` give the order of the mix. A null text has no tokens, and a document that
+    the mix repeats is there as often.
     """
-    return encode_and_decode(docs.select("doc_id", "source", "text"))
+    placed = with_places(docs).select("doc_id", "source", "shard", "position", "text")
+    return encode_and_decode(placed)
 
 
 STAGES = [
@@ -57,12 +65,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the documents in `sf_dir`, and return the result of the last.
 
-    Each stage is written as Parquet to `<output>/<name>` and read from there by the next. Without
-    `output`, they go to the shared scratch folder and last until the application ends.
+    Each stage is written as Parquet to `<output>/<name>/attempt-<id>` and read from there by
+    the next. A rerun with the same `output` skips the finished stages, and writes an unfinished one
+    as a new attempt. Without `output`, they go to the shared scratch folder and last until the
+    application ends.
     """
-    output = output or scratch_path(spark)
+    root = Folder(spark, output or scratch_path(spark))
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        if not finished_stage(root, name):
+            attempt = f"{root.location}/{name}/attempt-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.options(**MARK_SUCCESS).parquet(attempt)
+        docs = spark.read.parquet(finished_stage(root, name))
     return docs
+
+
+def finished_stage(root: Folder, name: str) -> str | None:
+    """The folder with the whole result of a stage, if an attempt below `root` has finished."""
+    marker = root.last(f"{name}/attempt-*/_SUCCESS")
+    return marker and f"{root.location}/{marker.removesuffix('/_SUCCESS')}"
