@@ -1,7 +1,11 @@
 import hashlib
+import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyarrow.parquet import read_table
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rooftally.llm import queries
@@ -10,9 +14,10 @@ from tests.llm.support import (
     all_pairs_groups,
     documents,
     has_clashing_columns,
+    prose,
     with_clashing_columns,
 )
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, values_of, write_tables
 
 REPORTS = [
     queries.quality_scores,
@@ -45,7 +50,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path,
     folder = write_tables(spark, tmp_path, documents=docs, labels=labels)
     tokens = corpus_pipeline.run(spark, folder, output)
 
-    stages = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [spark.read.parquet(f"{output}/{name}/attempt-*") for name in names]
     assert all(stage.dtypes == docs.dtypes and has_clashing_columns(stage) for stage in stages)
     good, distinct, mixed = (stage.select("doc_id", "text").collect() for stage in stages)
 
@@ -58,6 +64,46 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path,
     digests = ((n, hashlib.sha256((text or "").encode()).hexdigest()) for n, text in mixed)
     assert_rows(tokens.select("doc_id", "decoded_sha256"), digests)
 
+    files = sorted(Path(output).glob("mixing/attempt-*/part-*"))
+    in_files = [row["doc_id"] for file in files for row in read_table(file).to_pylist()]
+    assert values_of(tokens.orderBy("shard", "position"), "doc_id") == in_files
+
+
+def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, tmp_path, monkeypatch):
+    folder = write_tables(spark, tmp_path, documents=documents(spark, [(1, "a"), (2, "b")]))
+    calls = []
+
+    def stage(name):
+        def fails_at_first(spark, docs, sf_dir):
+            calls.append(name)
+            mark = F.lit(name) if calls.count(name) > 1 else F.raise_error("stopped by the test")
+            return docs.withColumn("text", F.concat_ws(" ", "text", mark.cast("string")))
+
+        return name, fails_at_first
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, names)))
+    for _ in names:
+        with pytest.raises(Exception, match="stopped by the test"):
+            corpus_pipeline.run(spark, folder, f"{folder}/out")
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, folder, f"{folder}/out")
+        assert sorted(values_of(result, "text")) == [" ".join([text, *names]) for text in "ab"]
+    assert calls == [name for name in names for _ in range(2)]
+
+
+def test_every_stage_takes_a_very_long_text_whole(spark, data_dir):
+    long = prose(random.Random(1), 300_000)
+    docs = documents(spark, [(1, long), (2, f"{long} again"), (3, None)])
+    assert set(values_of(corpus_pipeline.filter_by_quality(spark, docs, data_dir), "text")) <= {
+        long,
+        f"{long} again",
+    }
+    distinct = corpus_pipeline.deduplicate(spark, docs, data_dir).where("text IS NOT NULL")
+    tokens = corpus_pipeline.encode(spark, corpus_pipeline.mix(spark, distinct, data_dir), data_dir)
+    digest = hashlib.sha256(long.encode()).hexdigest()
+    assert_rows(tokens.select("doc_id", "decoded_sha256"), [(1, digest)])
+
 
 @pytest.mark.parametrize("report", REPORTS)
 def test_empty_tables_give_an_empty_result(spark, empty_dir, report):
