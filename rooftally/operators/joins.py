@@ -47,7 +47,8 @@ def skew_join(
         rows = materialize(rows)
 
     # Equal keys must hash alike on both sides, even if one side has them in a wider type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    fields = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(fields[key].dataType) for key in keys))
     crowded = rows.groupBy(key_hash.alias("key")).count().where(F.col("count") > HOT_KEY_ROWS)
     # A key beyond the limit holds under a thousandth of the rows, and is shuffled like any other.
     hot_keys = [row.key for row in crowded.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]

@@ -91,3 +91,9 @@ def test_the_combinations_of_one_key_are_made_by_many_tasks(spark):
     combined = combine_by_key(parts, ["key"])
     assert combined.distinct().count() == combined.count() == 160_000
     assert largest_task_share(combined) < 0.25
+
+
+def test_a_hot_key_may_be_a_computed_array(spark, any_size):
+    rows = spark.range(20).selectExpr("array(least(id, 2)) AS key")
+    joined = skew_join(rows, rows.groupBy("key").count(), ["key"], cheap_rows=True)
+    assert_rows(joined, [([0], 1), ([1], 1), *[([2], 18)] * 18])
