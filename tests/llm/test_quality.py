@@ -1,5 +1,6 @@
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from rooftally.llm import quality, queries
 from rooftally.llm.boosting import Boosting, fit_forest
 from rooftally.llm.quality import keep_good_documents, score_quality, train_quality_model
-from rooftally.llm.text_statistics import text_statistics
+from rooftally.llm.text_statistics import BYTE_CLASSES, text_statistics
 from rooftally.sources.tables import small_table
 from tests.llm.support import (
     ODD_TEXTS,
@@ -16,6 +17,7 @@ from tests.llm.support import (
     has_clashing_columns,
     prose,
     with_clashing_columns,
+    words,
 )
 from tests.support import table_rows, values_of, write_tables
 
@@ -119,3 +121,56 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark, corpus):
 def test_without_labels_every_text_is_presumed_good(spark, corpus):
     model = train_quality_model(corpus[0], labels(spark, []))
     assert values_of(score_quality(corpus[0], model), "score") == pytest.approx([0.75] * 120)
+
+
+def plain_statistics(text):
+    data = (text or "").encode()
+    found = {"bytes": len(data)}
+    for name, members in BYTE_CLASSES.items():
+        found[f"{name}_share"] = sum(byte in members for byte in data) / max(len(data), 1)
+    tokens, lines = [word.encode() for word in words(text)], list(filter(None, data.split(b"\n")))
+    for name, pieces in (("word", tokens), ("line", lines)):
+        found[f"{name}s"] = len(pieces)
+        found[f"mean_{name}_bytes"] = sum(map(len, pieces)) / max(len(pieces), 1)
+        found[f"longest_{name}_bytes"] = max(map(len, pieces), default=0)
+    for name, width in (("line", 1), ("word", 1), ("word_pair", 2), ("phrase", 5)):
+        pieces = lines if name == "line" else tokens
+        runs = Counter(zip(*(pieces[step:] for step in range(width))))
+        total = max(runs.total(), 1)
+        found[f"repeated_{name}_share"] = (runs.total() - len(runs)) / total
+        found[f"top_{name}_share"] = (max(runs.values(), default=1) - 1) / total
+    return found
+
+
+def test_statistics_equal_those_counted_text_by_text():
+    rng = random.Random(3)
+    texts = [*ODD_TEXTS, "Buy now!\n\nBuy now!\n(50% off)", *(prose(rng, 200, 6) for _ in range(5))]
+    found = text_statistics(pa.array(texts))
+    for row, text in enumerate(texts):
+        assert {name: found[name][row] for name in found} == pytest.approx(plain_statistics(text))
+
+
+def test_every_split_is_the_best_of_all_that_the_bins_allow():
+    rng, settings = np.random.default_rng(4), Boosting(trees=3, depth=2, bins=8)
+    rows = rng.standard_normal((300, 3))
+    labels = (rows[:, 0] + rows[:, 1] * rows[:, 2] + rng.standard_normal(300) > 0).astype(float)
+    forest = fit_forest(rows, labels, settings)
+    cuts = [column > edge for column in rows.T for edge in np.quantile(column, np.arange(1, 8) / 8)]
+
+    def worth(*parts):
+        return sum(pull[part].sum() ** 2 / (curvature[part].sum() + settings.l2) for part in parts)
+
+    margins = np.full(len(rows), forest.base)
+    for features, thresholds, values in zip(forest.features, forest.thresholds, forest.leaf_values):
+        chances = 1 / (1 + np.exp(-margins))
+        pull, curvature, nodes = labels - chances, chances * (1 - chances), [labels >= 0]
+        for node in range(3):
+            inside, right = nodes[node], rows[:, features[node]] > thresholds[node]
+            nodes += [inside & ~right, inside & right]
+            best = max(worth(inside & ~cut, inside & cut) for cut in cuts)
+            expected = best if best - worth(inside) > settings.min_gain else worth(inside)
+            assert worth(*nodes[-2:]) == pytest.approx(expected)
+        for leaf, value in zip(nodes[3:], values):
+            step = pull[leaf].sum() / (curvature[leaf].sum() + settings.l2)
+            assert value == pytest.approx(settings.learning_rate * step)
+            margins[leaf] += value
