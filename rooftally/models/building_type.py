@@ -3,15 +3,16 @@
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import trim_white_space
 from rooftally.models.features import describe, fit_encoders, training_examples
 from rooftally.operators.history import first_seen_from
 from rooftally.schema import BLOCK, VILLA
+from rooftally.sources.scratch import scratch_path
 
 RIDGE_PENALTY = 0.05
 MAX_PASSES = 25
@@ -51,5 +52,18 @@ def _villa_probabilities(training: DataFrame, wanted: DataFrame) -> DataFrame:
         weightCol="weight", regParam=RIDGE_PENALTY, maxIter=MAX_PASSES, tol=1e-4
     )
     model = Pipeline(stages=[*fit_encoders(examples), classifier]).fit(balanced)
+    model.stages[-1] = _without_summary(wanted.sparkSession, model.stages[-1])
     scored = model.transform(describe(wanted, with_building_type=False))
     return scored.withColumn("villa_probability", vector_to_array("probability")[1])
+
+
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """A saved model leaves its training summary behind.
+
+    The summary holds the session, which cannot be sent to tasks once it has observed a write.
+    """
+    path = scratch_path(spark)
+    model.save(path)
+    return LogisticRegressionModel.load(path)

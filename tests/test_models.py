@@ -10,6 +10,7 @@ from rooftally.plans.prediction import backtest_price_model
 from rooftally.queries import models as queries
 from rooftally.queries.inputs import TEST_WEEKS_FROM, apartments
 from rooftally.schema import BLOCK, VILLA
+from rooftally.sources.scratch import materialize
 from rooftally.sources.stored_table import StoredTable
 from rooftally.sources.tables import small_table
 from tests.support import assert_rows, sightings, values_of, week
@@ -232,6 +233,7 @@ def test_a_rare_type_is_learnt_and_a_stated_type_is_never_looked_at(spark):
         late | new | {"id": "3", "building_type": BLOCK},
         new | {"id": "untyped", "building_type": "?", "floor": 1e300},
     ]
-    found = building_type.predict_building_types(sightings(spark, rows), week(5))
+    # After an observed write, the session can no longer travel to the tasks with a model.
+    found = building_type.predict_building_types(materialize(sightings(spark, rows)), week(5))
     expected = [("mislabelled", BLOCK, VILLA), ("untyped", None, BLOCK)]
     assert_rows(found.select("id", "known_type", "predicted_type"), expected)
