@@ -22,6 +22,9 @@ FIRST_SHARE = 0.125
 # In many dimensions most vectors are about equally far, and a longer step would admit them all.
 LONGEST_STEP = 0.1
 
+# For each projection, the first page of a window and the one after its last.
+Cursors = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class CollisionCounting:
@@ -106,6 +109,7 @@ class Searcher:
         self._shifts = np.arange(len(lines)) * 2 * self._limit
         self._fences = (index.fences + self._shifts[:, None]).ravel()
         self._first_pages = np.arange(len(lines)) * index.fences.shape[1]
+        self._whole = self._first_pages, self._first_pages + index.fences.shape[1]
 
     def search(
         self, query_id: int, query: np.ndarray, count: int, floor: float = -math.inf
@@ -114,11 +118,12 @@ class Searcher:
 
         The search ends once its radius holds `count` verified vectors, or all that reach the floor.
         Until then the radius grows. This is virtual rehashing: two cursors move apart in each
-        sorted array, and only the entries that they pass are added to the collision counts.
+        sorted array, and only the entries that they pass are added to the collision counts. If a
+        step passes more entries than it leaves outside, the same counts are taken from those.
         """
         index, length = self._index, np.linalg.norm(query)
         centres = self._lines @ (query / length)
-        lows = highs = self._window(centres, 0)[0]
+        window = (self._window(centres, 0)[0],) * 2
         collisions = np.zeros(len(index.ids) + 1, np.intp)
         is_unseen = np.append(index.ids != query_id, False)
         rows, scores, touched, verified = np.zeros(0, np.intp), np.zeros(0), 0, 0
@@ -128,14 +133,11 @@ class Searcher:
         radius = min(needed, to_middle) if needed < DIAMETER else to_middle * FIRST_SHARE
         radius = max(radius, SMALLEST_RADIUS)
         while True:
-            wider_lows, wider_highs = self._window(centres, radius)
-            passed = _ranges(np.append(wider_lows, highs), np.append(lows, wider_highs))
-            entries = index.pages.take(passed, axis=0).ravel()
-            collisions += np.bincount(entries, minlength=len(collisions))
+            wider = self._window(centres, radius)
+            collisions, entries = self._widen(collisions, window, wider)
             fresh = np.flatnonzero((collisions >= self._threshold) & is_unseen)
             is_unseen[fresh] = False
-            lows, highs = wider_lows, wider_highs
-            touched, verified = touched + len(entries), verified + len(fresh)
+            window, touched, verified = wider, touched + entries, verified + len(fresh)
 
             # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
             fresh_scores = (index.vectors[fresh] * query).sum(axis=1)
@@ -149,8 +151,16 @@ class Searcher:
                 return Answer(index.ids[rows], scores, touched, verified)
             radius = min(radius * self._settings.growth, radius + LONGEST_STEP, needed)
 
-    def _window(self, centres: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """For each projection, the first page of the window and the one after its last."""
+    def _widen(self, counts: np.ndarray, window: Cursors, wider: Cursors) -> tuple[np.ndarray, int]:
+        """The collision counts in `wider` from those in `window`, and the entries read for them."""
+        is_short_step = _pages(wider) - _pages(window) <= len(self._index.pages) - _pages(wider)
+        inner, outer = (window, wider) if is_short_step else (wider, self._whole)
+        between = _ranges(np.append(outer[0], inner[1]), np.append(inner[0], outer[1]))
+        entries = self._index.pages.take(between, axis=0).ravel()
+        tally = np.bincount(entries, minlength=len(counts))
+        return counts + tally if is_short_step else len(self._lines) - tally, len(entries)
+
+    def _window(self, centres: np.ndarray, radius: float) -> Cursors:
         reach = radius * self._settings.window if radius < DIAMETER else math.inf
         ends = np.clip([centres - reach, centres + reach], -self._limit, self._limit)
         lows, highs = self._fences.searchsorted(ends + self._shifts)
@@ -162,6 +172,10 @@ class Searcher:
         return math.sqrt(2 - 2 * cosine)
 
 
+def _pages(window: Cursors) -> int:
+    return (window[1] - window[0]).sum()
+
+
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The numbers from each start to before its stop, one range after another."""
     lengths = stops - starts

@@ -78,6 +78,22 @@ def test_cursors_pass_few_entries_where_the_neighbours_are_close():
     assert max(one.touched for one in unbeatable) < 128 * (0.015 * len(vectors) + 2 * PAGE)
 
 
+def test_wide_windows_are_counted_from_outside_with_the_same_collisions():
+    vectors = unit_rows(np.random.default_rng(6).standard_normal((1003, 64)))
+    settings = CollisionCounting()
+    lines = settings.lines(64)
+    index = CollisionIndex.build(np.arange(len(vectors)), vectors, lines)
+    searcher, centres = Searcher(index, lines, settings), lines[:, :-1] @ vectors[0]
+    window, counts = (searcher._window(centres, 0)[0],) * 2, np.zeros(len(vectors) + 1, int)
+    for radius in (0.05, 0.1, 1.1, 1.2, 2.0):
+        wider = searcher._window(centres, radius)
+        counts, entries = searcher._widen(counts, window, wider)
+        inside = Counter(row for low, high in zip(*wider) for row in index.pages[low:high].flat)
+        assert counts[:-1].tolist() == [inside[row] for row in range(len(vectors))]
+        assert entries < 0.35 * index.pages.size
+        window = wider
+
+
 def test_no_score_exceeds_the_bound_of_its_cone():
     rng = np.random.default_rng(4)
     queries = rng.standard_normal((200, 8)) * rng.lognormal(size=(200, 1))
