@@ -94,7 +94,7 @@ def _sketch_and_route(rows: DataFrame, forest: ProjectionForest, sketch: SignSke
                 for depth in np.unique(depths[chosen]):
                     is_own = depths[chosen] == depth
                     places, leaves = forest.route(units[is_own], depth, directions(dimension))
-                    reached.append((chosen[is_own][places], leaves.view(np.int64)))
+                    reached.append((chosen[is_own][places], leaves))
             owners, leaves = map(np.concatenate, zip(*reached))
             by_owner = as_lists(leaves[np.argsort(owners)], np.bincount(owners))
             return [list(map(bytes, sketches)), by_owner]

@@ -59,16 +59,21 @@ class ProjectionForest:
     def route(
         self, units: np.ndarray, depth: int, directions: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row of `units` and a leaf that it reaches, named by a hash of its path."""
+        """Pairs of a row of `units` and a leaf that it reaches.
+
+        A leaf's number is that of its tree followed by a bit for each turn. Unlike hashes, such
+        small numbers compress well in a shuffle. They differ among the leaves of one `depth`.
+        """
         reached = []
         for tree in range(self.tree_count(depth)):
-            rows = np.arange(len(units))
-            nodes = sequence_hashes([np.full(len(units), tree), self.seed])
+            rows, paths = np.arange(len(units)), np.full(len(units), tree, np.int64)
+            nodes = sequence_hashes([paths, self.seed])
             for _ in range(depth):
                 heights = (units[rows] * directions[nodes % DIRECTIONS]).sum(axis=1)
                 left, right = heights <= self.margin, heights > -self.margin
                 rows = np.r_[rows[left], rows[right]]
                 nodes = np.r_[extend_hashes(nodes[left], 0), extend_hashes(nodes[right], 1)]
-            reached.append((rows, nodes))
+                paths = np.r_[2 * paths[left], 2 * paths[right] + 1]
+            reached.append((rows, paths))
         rows, leaves = map(np.concatenate, zip(*reached))
         return rows, leaves

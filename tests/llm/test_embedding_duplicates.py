@@ -48,6 +48,16 @@ def test_close_pairs_share_a_leaf_as_often_as_promised_and_others_seldom():
     assert min(map(len, leaves.values())) >= forest.tree_count(12) > 1
 
 
+def test_a_leaf_is_numbered_by_its_tree_and_its_turns():
+    forest = ProjectionForest()
+    units = unit_rows(np.random.default_rng(6).standard_normal((300, 16)))
+    parents, leaves = (list(zip(*forest.route(units, n, forest.directions(16)))) for n in (5, 6))
+    assert len(set(leaves)) == len(leaves)
+    assert {leaf >> 6 for _, leaf in leaves} == set(range(forest.tree_count(6)))
+    above = {(row, leaf >> 1) for row, leaf in leaves if leaf >> 6 < forest.tree_count(5)}
+    assert above == set(parents)
+
+
 def test_links_and_groups_equal_those_of_all_pairs(spark, any_size, monkeypatch):
     for name, size in {"BLOCK_ROWS": 60, "BLOCK_SKETCHES": 100, "LEADERS": 8}.items():
         monkeypatch.setattr(embedding_duplicates, name, size)
