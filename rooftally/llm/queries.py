@@ -19,7 +19,7 @@ from rooftally.llm.near_duplicates import find_near_duplicates
 from rooftally.llm.neighbours import nearest_neighbours
 from rooftally.llm.periodic_runs import find_periodic_runs, strongest_run
 from rooftally.llm.resampling import draw_by_importance
-from rooftally.llm.secret_candidates import RULE_KINDS, Span
+from rooftally.llm.secret_candidates import KINDS, RULE_KINDS, Span
 from rooftally.llm.secret_labels import label_findings
 from rooftally.llm.secret_scan import scan_secrets, train_secret_model
 from rooftally.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -151,15 +151,24 @@ def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secret `spans`, with the counts and a digest of those that the rules find."""
+    """Each document's secret `spans`, with the counts and a digest of those that the rules find.
+
+    The span of a rule is its whole match, so that of an assignment starts at the keyword.
+    """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     scanned = scan_secrets(docs, train_secret_model(label_findings(docs)))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def whole_match(secret: Column) -> Column:
+        start, place = secret["match_start"], F.array_position(F.lit(list(KINDS)), secret["kind"])
+        fields = {"start": start, "place": place, "kind": secret["kind"], "end": secret["end"]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
     def listed(secrets: Column | str) -> Column:
-        return F.array_join(_formatted(secrets, "%s:%s:%s", Span._fields), ",")
+        matches = F.sort_array(F.transform(secrets, whole_match))
+        return F.array_join(_formatted(matches, "%s:%s:%s", Span._fields), ",")
 
     return scanned.select(
         "doc_id",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rooftally.llm.batches import columns_except, with_computed
 from rooftally.llm.calibration import Histogram, Scaling, fit_scaling, recall_threshold
 from rooftally.llm.character_network import Excerpt, Training, Weights, fit_network, log_odds
-from rooftally.llm.secret_candidates import CANDIDATES, RULE_KINDS, Span, find_spans
+from rooftally.llm.secret_candidates import CANDIDATES, RULE_KINDS, Span, find_matches, find_spans
 from rooftally.schema import DataError
 from rooftally.sources.scratch import materialize
 
@@ -38,19 +38,19 @@ class SecretModel:
     def probabilities(self, excerpts: Sequence[Excerpt]) -> np.ndarray:
         return self.scaling.probabilities(log_odds(self.weights, excerpts))
 
-    def secrets(self, texts: pa.Array) -> Iterator[tuple[int, Span, float]]:
-        """The row, span and probability of every finding of a rule and every admitted candidate.
+    def secrets(self, texts: pa.Array) -> Iterator[tuple[int, Span, float, int]]:
+        """The row, span, probability and match start of every finding and admitted candidate.
 
         A candidate that adds no character to the spans before it is left out.
         """
-        found, covered = find_spans(texts), (0, 0)
+        found, covered = find_matches(texts), (0, 0)
         while step := list(itertools.islice(found, EXCERPTS_PER_STEP)):
-            rows, spans, excerpts = zip(*step)
-            for row, span, probability in zip(rows, spans, self.probabilities(excerpts).tolist()):
+            probabilities = self.probabilities([excerpt for _, _, excerpt, _ in step]).tolist()
+            for (row, span, _, match_start), probability in zip(step, probabilities):
                 is_new = (row, span.end) > covered
                 if span.kind in RULE_KINDS or is_new and probability >= self.thresholds[span.kind]:
                     covered = max(covered, (row, span.end))
-                    yield row, span, probability
+                    yield row, span, probability, match_start
 
 
 def train_secret_model(
@@ -91,15 +91,17 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text: str = "text") -> Dat
     findings of the rules all stay, even where they overlap; the model only adds to them. A null or
     empty text has none, repeated rows get equal results, and an empty table stays empty. Other
     columns pass through, unless one is named `secrets`. Nothing is shuffled.
+
+    Each also has a `match_start`: that of the keyword for an assigned value, otherwise its `start`.
     """
 
     def scan(texts: pa.Array) -> list[list]:
         found = [[] for _ in range(len(texts))]
-        for row, span, probability in model.secrets(texts):
-            found[row].append((*span, probability))
+        for row, span, probability, match_start in model.secrets(texts):
+            found[row].append((*span, probability, match_start))
         return [found]
 
-    column = f"secrets array<struct<{SPAN}, probability double>>"
+    column = f"secrets array<struct<{SPAN}, probability double, match_start bigint>>"
     return with_computed(docs, text, column, lambda: scan)
 
 
@@ -113,7 +115,7 @@ def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "<SECRET>")
         changed = [None] * len(texts)
         for row, found in itertools.groupby(model.secrets(texts), key=lambda secret: secret[0]):
             text, pieces, done = texts[row].as_py(), [], 0
-            for _, span, _ in found:
+            for _, span, *_ in found:
                 if span.start >= done:
                     pieces += [text[done : span.start], mask]
                 done = max(done, span.end)
