@@ -5,8 +5,9 @@ import datetime as dt
 import io
 import itertools
 import math
+import tracemalloc
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from unittest import mock
 
@@ -64,6 +65,16 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def peak_bytes(work: Callable[[], None]) -> int:
+    """The most memory that the Python objects made by `work` take at one time."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @contextlib.contextmanager
 def jobs_of(spark: SparkSession) -> Iterator[list[int]]:
     """A list that afterwards has the ids of the Spark jobs that this thread started inside."""
