@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from rooftally.functions.markup import PageField, PageReader, Step
 from rooftally.operators.extraction import of_class
 from tests.page_tree import read_page
+from tests.support import peak_bytes
 
 ITEMS = PageField("items", [of_class("list"), Step("li")])
 TARGETS = PageField("targets", [Step("a")], "href")
@@ -56,6 +57,18 @@ def test_hostile_pages_are_read_to_the_end(piece):
     assert len(PageReader([ITEMS]).read(html)[0]) == 1
 
 
+@pytest.mark.parametrize("piece", ["<script>{}</script>", "<!--{}-->", '<img src="data:{}">'])
+def test_long_markup_of_earlier_pages_is_not_kept(piece):
+    reader = PageReader([ITEMS])
+
+    def read_all():
+        for n in range(150):
+            html = f"<ul class=list>{piece.format(str(n) + 'x' * 100_000)}<li>{n}"
+            assert reader.read(html) == [[str(n)]]
+
+    assert peak_bytes(read_all) < 3_000_000
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 def test_agrees_with_searching_a_tree(html):
