@@ -37,14 +37,24 @@ def first_seen_from(history: DataFrame, day: dt.date) -> DataFrame:
 def redeliver(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Let the delivered rows of each offer and day take the place of the stored ones.
 
-    `origin` becomes `replaced` or `inserted` for them; the other stored rows keep theirs.
+    `origin` becomes `replaced` or `inserted` for them; the other stored rows keep theirs. Both
+    sides are read for their keys and again for their rows, so they should be stored tables.
     """
-    pairs = delivered.select(*SIGHTING_KEY, F.lit(True).alias("is_delivered")).distinct()
-    matched = skew_join(stored, pairs, SIGHTING_KEY, "left", cheap_rows=True)
-    known = matched.where("is_delivered").select(*SIGHTING_KEY, F.lit("replaced").alias("origin"))
-    marked = skew_join(delivered, known.distinct(), SIGHTING_KEY, "left")
-    kept = matched.where(F.isnull("is_delivered")).select(stored.columns)
-    return kept.unionByName(marked.fillna({"origin": "inserted"}))
+    is_delivered, came_again = F.col("is_delivered"), F.col("came_again")
+    rows = union_all(
+        side.withColumn("is_delivered", F.lit(flag))
+        for side, flag in ((stored, False), (delivered, True))
+    )
+    # The keys that both sides have decide about every row, so one lookup serves both.
+    on_both_sides = F.bool_or(is_delivered) & F.bool_or(~is_delivered)
+    keys = rows.where(present(*SIGHTING_KEY)).groupBy(SIGHTING_KEY)
+    overlap = keys.agg(on_both_sides.alias("came_again")).where(came_again)
+    marked = skew_join(rows, overlap, SIGHTING_KEY, "left", cheap_rows=True)
+    origin = (
+        F.when(~is_delivered, F.col("origin")).when(came_again, "replaced").otherwise("inserted")
+    )
+    remaining = marked.where(is_delivered | came_again.isNull())
+    return remaining.withColumn("origin", origin).select(stored.columns)
 
 
 def one_row_per_week(history: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ import pytest
 
 from rooftally.operators import history
 from rooftally.plans import history as jobs
-from rooftally.sources.stored_table import StoredTable
-from tests.support import assert_rows, noon, sightings, stop_at_commit, values_of, week
+from rooftally.sources.stored_table import StoredTable, store
+from rooftally.sources.tables import small_table
+from tests.support import assert_rows, noon, plan_of, sightings, stop_at_commit, values_of, week
 
 
 def seen(offer, number, loaded=None, **facts):
@@ -69,6 +70,34 @@ def test_a_stopped_or_repeated_merge_neither_loses_nor_doubles_rows(spark, outpu
     assert_rows(merged.table.read().select("id", "snapshot_date", "price"), result.drop("origin"))
 
 
+def test_redelivery_matches_only_whole_and_exact_keys(spark, any_size):
+    day, ddl = week(0), "id string, snapshot_date date, price int"
+    others = [("A", day), ("a ", day), ("a", week(1)), (None, day), ("a", None), (None, None)]
+    kept = [(*key, 1, "kept") for key in others * 4] + [("b", day, 1, "inserted")]
+    old = kept + [("a", day, 1, "kept")] * 5 + [("", day, None, "inserted")]
+    again = [("a", day, 2)] * 2 + [("", day, 2)]
+    fresh = [("b", week(1), 2), (None, day, 2), ("a", None, 2)] * 2
+    stored = small_table(spark, old, f"{ddl}, origin string")
+    delivered = small_table(spark, again + fresh, ddl)
+
+    assert_rows(
+        history.redeliver(stored, delivered),
+        kept + [(*row, "replaced") for row in again] + [(*row, "inserted") for row in fresh],
+    )
+    assert_rows(history.redeliver(stored, delivered.limit(0)), old)
+    assert_rows(
+        history.redeliver(stored.limit(0), delivered), ((*row, "inserted") for row in again + fresh)
+    )
+
+
+def test_redelivery_joins_both_sides_with_a_single_lookup(spark, output):
+    ddl = "id string, snapshot_date date"
+    old = small_table(spark, [("a", week(0), "kept")], f"{ddl}, origin string")
+    new = small_table(spark, [("a", week(0)), ("b", week(0))], ddl)
+    plan = plan_of(history.redeliver(store(old, f"{output}/old"), store(new, f"{output}/new")))
+    assert (plan.count(") Scan parquet"), plan.count(") BroadcastExchange")) == (3, 1)
+
+
 @pytest.mark.parametrize("deltas", [1000, 2])
 def test_current_offers_survive_late_rows_stops_and_repeats(spark, output, monkeypatch, deltas):
     monkeypatch.setattr(jobs, "DELTAS_PER_COMPACTION", deltas)
