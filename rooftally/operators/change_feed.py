snapshot_change_feed: hold an unchanged row once per span of weeks

Symptom: Comparing the weeks filled each task's hash table with full-width rows, which spill once a task gets more input.
Evidence: Every row was doubled and grouped by week and all 24 columns; on 0.04 GB, 1,351,802 rows became 2,131,011 entries, with 185 MB in a reading task and 143 MB in a merging task.
Fix: Group by the row and a span of eight weeks, with a counter per week, and take the differences afterwards; listed and delisted offers are found the same way.
Effect: at 1 GB of input CPU 790 -> 719 s, shuffle 5.58 -> 4.07 GB, spill 0.49 -> 0.00 GB, read 1.83 -> 1.70 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 902 -> 638 MB; at 6 GB of input CPU 3863 -> 2926 s, shuffle 32.88 -> 24.18 GB, spill 15.96 -> 3.79 GB, read 10.79 -> 10.22 GB, longest task 62 -> 40 s, peak JVM execution memory of a task 1821 -> 1342 MB; with hot keys, at 1 GB of input CPU 1166 -> 1010 s, shuffle 7.66 -> 6.30 GB, spill 2.07 -> 0.00 GB, read 2.98 -> 2.59 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 911 -> 671 MB.

@@ -4,6 +4,8 @@ Most offers stay as they are from week to week, so the feed is much smaller than
 snapshot is a bag of rows: the feed counts copies, and needs no key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,11 @@ from rooftally.functions.dates import week_start
 from rooftally.functions.logic import present
 from rooftally.operators.frames import spread_by
 from rooftally.operators.joins import skew_join
+from rooftally.sources.scratch import materialize
 
 COPIES_PER_BUNDLE = 10_000
+# A longer span holds a lasting row less often, but takes another counter for every row.
+WEEKS_PER_SPAN = 8
 
 
 def weekly_changes(sightings: DataFrame) -> DataFrame:
@@ -25,23 +30,18 @@ def weekly_changes(sightings: DataFrame) -> DataFrame:
     """
     values = sightings.drop("snapshot_date").columns
     dated = sightings.where(present("snapshot_date"))
-    rows = dated.select(week_start("snapshot_date").alias("week"), *values)
-    following = F.lead("week").over(Window.orderBy("week"))
-    weeks = rows.select("week").distinct().withColumn("next_week", following)
-
-    # A row counts for its own week and against the next, so one aggregate compares all weeks.
-    moves = (
-        F.struct(F.col(week).alias("week_start"), F.lit(sign).alias("sign"))
-        for week, sign in (("week", 1), ("next_week", -1))
-    )
-    signed = skew_join(rows, weeks, ["week"], cheap_rows=True)
-    signed = signed.select(F.inline(F.array(*moves)), *values).where(present("week_start"))
-    changes = signed.groupBy("week_start", *values).agg(F.sum("sign").alias("delta"))
+    rows = dated.select(week_start("snapshot_date").alias("week_start"), *values)
+    week_no = F.row_number().over(Window.orderBy("week_start"))
+    weeks = materialize(rows.select("week_start").distinct().withColumn("week_no", week_no))
+    numbered = skew_join(rows, weeks, ["week_start"], is_stored=True, cheap_rows=True)
+
+    before, now = F.col("copies_before"), F.col("copies_now")
+    changes = _changed_copies(numbered, values, weeks).withColumn("delta", now - before)
 
     offer = ["week_start", "id"]
-    turnover = F.when(F.min("sign") > 0, "listed").when(F.max("sign") < 0, "delisted")
-    one_sided = signed.groupBy(offer).agg(turnover.alias("change_type")).dropna()
-    typed = skew_join(changes.where(F.col("delta") != 0), one_sided, offer, "left")
+    turnover = F.when(before == 0, "listed").when(now == 0, "delisted").alias("change_type")
+    one_sided = _changed_copies(numbered, ["id"], weeks).select(*offer, turnover).dropna()
+    typed = skew_join(changes, one_sided, offer, "left")
     change_type = F.coalesce("change_type", F.when(present("id"), "edited"))
     return typed.select("week_start", *values, "delta", change_type.alias("change_type"))
 
@@ -58,3 +58,34 @@ def apply_changes(changes: DataFrame) -> DataFrame:
     bundles = spread_by(counted.withColumn("first", F.explode(firsts)), *values, "first")
     numbers = F.sequence("first", F.least(F.col("first") + COPIES_PER_BUNDLE - 1, copies))
     return bundles.withColumn("copy", F.explode(numbers)).select(values)
+
+
+def _changed_copies(rows: DataFrame, keys: Sequence[str], weeks: DataFrame) -> DataFrame:
+    """Each of the `weeks` and `keys` whose `copies_now` differ from the `copies_before` it.
+
+    A group is a key and a span of weeks, with a counter for each week and for the one before. A
+    row that stays as it is thus takes memory and is shuffled once a span, and not once a week.
+    """
+    # A span's last week also counts in the next span. Spans start in different weeks for different
+    # keys, so that these second copies do not all fall to the task that reads one week.
+    week_no, span = F.col("week_no"), F.col("span_start")
+    shift = F.pmod(F.xxhash64(*keys), WEEKS_PER_SPAN)
+    own_span, next_span = (n - (n + shift) % WEEKS_PER_SPAN for n in (week_no, week_no + 1))
+    spans = F.explode(F.sequence(own_span, next_span, F.lit(WEEKS_PER_SPAN)))
+    counters = (
+        F.count_if(week_no == span + place - 1).alias(f"copies_{place}")
+        for place in range(WEEKS_PER_SPAN + 1)
+    )
+    counted = rows.withColumn("span_start", spans).groupBy(span, *keys).agg(*counters)
+
+    steps = (
+        F.struct(
+            (span + place).cast("int").alias("week_no"),
+            F.col(f"copies_{place}").alias("copies_before"),
+            F.col(f"copies_{place + 1}").alias("copies_now"),
+        )
+        for place in range(WEEKS_PER_SPAN)
+    )
+    compared = counted.select(*keys, F.inline(F.array(*steps)))
+    changed = compared.where(F.col("copies_before") != F.col("copies_now"))
+    return skew_join(changed, weeks, ["week_no"], is_stored=True)

@@ -1,11 +1,17 @@
+import random
+from collections import Counter
+
 import pytest
 
 from rooftally.operators import change_feed
 from rooftally.operators.change_feed import weekly_changes
 from rooftally.plans.history import ChangeFeed
 from rooftally.schema import DataError
+from rooftally.sources.tables import small_table
 from tests.support import assert_rows, sightings, week
 
+PRICES = "id string, snapshot_date date, price double"
+
 # The crawl of week 2 was missed, and that of week 4 found what the one before had.
 SEEN = {
     week(0): [("a", 100)] * 5 + [("b", 50), (None, 1)],
@@ -40,6 +46,40 @@ def test_changes_count_copies_and_bridge_a_missed_crawl(spark, any_size):
     assert_rows(weekly_changes(rows.limit(0)), [])
 
 
+@pytest.mark.parametrize("span", [1, 3, change_feed.WEEKS_PER_SPAN])
+def test_changes_equal_a_plain_comparison_of_neighbouring_weeks(spark, monkeypatch, span):
+    monkeypatch.setattr(change_feed, "WEEKS_PER_SPAN", span)
+    draw, days = random.Random(5), [week(n) for n in range(30) if n % 7 != 3]
+    offers, prices = [None, "", "a", "A", "a ", *"bcdefg"], [None, 0.0, -0.0, 7.5]
+    rows = [(draw.choice(offers), day, draw.choice(prices)) for day in days for _ in range(20)]
+    rows += [("lasting", day, 1.0) for day in days * 3]
+
+    expected, before = [], Counter()
+    for day in days:
+        now = Counter((offer, price) for offer, seen_on, price in rows if seen_on == day)
+        was, stays = ({offer for offer, _ in snapshot} for snapshot in (before, now))
+        for offer, price in before | now:
+            kind = "listed" if offer not in was else "edited" if offer in stays else "delisted"
+            if delta := now[offer, price] - before[offer, price]:
+                expected.append((day, offer, price, delta, None if offer is None else kind))
+        before = now
+    assert_rows(weekly_changes(small_table(spark, rows, PRICES).repartition(3)), expected)
+
+
+def test_an_unchanged_row_is_held_once_a_span_and_not_once_a_week(spark, monkeypatch):
+    frame, groups = type(spark.range(0)), []
+    group_by = frame.groupBy
+
+    def counting(rows, *keys):
+        groups.append(rows.select(*keys).distinct().count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame, "groupBy", counting)
+    rows = [(f"offer {n}", week(number), 1.0) for n in range(20) for number in range(32)]
+    assert weekly_changes(small_table(spark, rows, PRICES)).count() == 20
+    assert 0 < max(groups) < len(rows) / 4
+
+
 def test_a_feed_that_grows_week_by_week_rebuilds_every_snapshot(spark, output, monkeypatch):
     monkeypatch.setattr(change_feed, "COPIES_PER_BUNDLE", 2)
     first, second, *later, _ = SEEN
