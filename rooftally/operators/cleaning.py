@@ -14,6 +14,7 @@ from rooftally.operators.outliers import Spread, column_spreads, is_typical
 from rooftally.operators.plausibility import BOUNDS, Bound, correct_balconies, is_plausible
 from rooftally.operators.quantiles import column_medians
 from rooftally.schema import APARTMENT, numeric_columns, text_columns
+from rooftally.sources.scratch import materialize
 
 # Cleaning leaves out the address, which older snapshots lack.
 CLEANED_COLUMNS = [name for name in APARTMENT.columns if name not in APARTMENT.late_columns]
@@ -103,10 +104,12 @@ class StatisticalCleaner:
             rows = categories.cross_fill_categories(rows)
         return categories.rank_levels(rows)
 
-    def outliers(self, df: DataFrame) -> DataFrame:
-        """The rows that `clean` drops as untypical, as they were before filling."""
-        filled = self.filled(df.withColumn("unfilled", F.struct(*df.columns)))
-        return filled.where(~is_typical(self.spreads)).select("unfilled.*")
+    def outliers(self, df: DataFrame, also: Column | bool = False) -> DataFrame:
+        """The rows that `clean` drops as untypical or `also` picks, as they were before filling."""
+        rows = df.withColumns({"unfilled": F.struct(*df.columns), "is_picked": F.lit(also)})
+        filled = gaps.fill_implied_counts(read_heights(rows)).fillna(self.medians)
+        is_outlier = ~is_held_out() & ~is_typical(self.spreads)
+        return filled.where(F.col("is_picked") | is_outlier).select("unfilled.*")
 
 
 def clean_statistically(df: DataFrame, is_stored: bool = False) -> DataFrame:
@@ -132,16 +135,28 @@ def apply_all_rules(
     is_sparse = gaps.is_sparse(len(CLEANED_COLUMNS))
     reason = F.when(is_sparse, "sparse_row").when(~is_plausible(bounds), "bounds")
     screened = corrected.select(*CLEANED_COLUMNS, reason.alias("removed_by"))
-    prepared = (
-        categories.infer_building_types(screened.where(F.isnull("removed_by")))
-        .select(CLEANED_COLUMNS)
+    screened_out = present("removed_by")
+    # Screened-out rows have no say in the modes, and get their own text back afterwards.
+    imputed = (
+        screened.withColumn("as_read", F.struct(*MODE_COLUMNS))
+        .transform(categories.infer_building_types)
         .transform(trim_text, MODE_COLUMNS)
+        .withColumns({name: F.when(~screened_out, F.col(name)) for name in MODE_COLUMNS})
         .transform(gaps.fill_modes, MODE_COLUMNS)
     )
+    texts = {
+        name: F.when(screened_out, F.col("as_read")[name]).otherwise(F.col(name))
+        for name in MODE_COLUMNS
+    }
+    rows = imputed.withColumns(texts).select(screened.columns)
+    prepared = imputed.where(~screened_out).select(CLEANED_COLUMNS)
     cleaner = StatisticalCleaner.fit(prepared, SIZE_AND_PRICE)
-    outliers = cleaner.outliers(prepared).withColumn("removed_by", F.lit("outlier"))
+
+    # One pass finds every row that is not clean, so the two side tables need not read the input.
+    set_aside = materialize(cleaner.outliers(rows, also=screened_out | is_held_out()))
+    held_out = ~screened_out & is_held_out()
     return CleaningOutcome(
         clean=cleaner.clean(prepared),
-        holdout=prepared.where(is_held_out()),
-        removed=screened.where(present("removed_by")).unionByName(outliers),
+        holdout=set_aside.where(held_out).drop("removed_by"),
+        removed=set_aside.where(~held_out).fillna({"removed_by": "outlier"}),
     )

@@ -110,6 +110,40 @@ def test_all_rules_account_for_every_row(spark, data_dir, output):
     assert clean.count() + holdout.count() + len(steps) == history.count()
 
 
+def test_holdout_and_removed_rows_are_found_in_one_pass(spark, output):
+    full = {
+        name: "1" if kind == "string" else 1
+        for name, kind in sightings(spark, []).dtypes
+        if kind in ("string", "double")
+    }
+    rows = [full] * 20 + [
+        full | {"id": None, "structure": None, "price": 1000, "rooms": None},
+        full | {"id": None, "structure": None, "price": None},
+        {"structure": " raw "},
+        *[full | {"structure": " raw ", "kitchens": 9, "price": None}] * 25,
+    ]
+    sightings(spark, rows).write.parquet(output)
+    history = spark.read.parquet(output)
+    clean, holdout, removed = cleaning.apply_all_rules(history, table(spark, "corrections", []))
+    assert clean.count() == 20
+    assert_rows(holdout.select("id", "structure"), [(None, "1")])
+    assert_rows(
+        removed.select("id", "structure", "vat", "rooms", "removed_by"),
+        [
+            (None, "1", "1", None, "outlier"),
+            (None, " raw ", None, None, "sparse_row"),
+            *[("1", " raw ", "1", 1, "bounds")] * 25,
+        ],
+    )
+    assert set(holdout.inputFiles()) == set(removed.inputFiles())
+    assert set(removed.inputFiles()).isdisjoint(history.inputFiles())
+
+
+def test_all_rules_accept_an_empty_history(spark):
+    outcome = cleaning.apply_all_rules(sightings(spark, []), table(spark, "corrections", []))
+    assert [part.count() for part in outcome] == [0, 0, 0]
+
+
 def test_exactly_the_allowed_share_may_be_missing(spark):
     rows = [[None] * missing + [1] * (10 - missing) for missing in (0, 0, 0, 0, 0, 0, 1, 2, 3, 4)]
     df = small_table(spark, rows, ", ".join(f"c{place} int" for place in range(10)))
